@@ -9,8 +9,6 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spatewatch.functions.numeric import finite
-
 # Ways to write "no value". Case matters, because "Na" and "Nan" are names of provinces.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "None")
 NO_PROVINCE = "nan"
@@ -34,42 +32,40 @@ _ISO_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _ISO_CLOCK = r"T\d\d:\d\d:\d\d"
 
 
-def stripped(text: Column) -> Column:
-    """``text`` without Unicode white space at either end. Plain ``trim`` removes only blanks."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
-
+def is_missing(field: str) -> Column:
+    return F.expr(_is_missing(_text(field)))
 
-def is_missing(text: Column) -> Column:
-    return text.isNull() | text.isin(*MISSING_TOKENS)
 
-
-def province_name(text: Column) -> Column:
+def province_name(field: str) -> Column:
     """The stripped name. Missing names share one label, so that their readings still count."""
-    return F.when(is_missing(text), NO_PROVINCE).otherwise(stripped(text))
+    text = _text(field)
+    return F.expr(f"if({_is_missing(text)}, '{NO_PROVINCE}', {_stripped(text)})")
 
 
-def number(text: Column) -> Column:
-    """A finite ASCII decimal with optional sign, exponent and padding.
+def number(field: str) -> Column:
+    """A finite ASCII decimal with optional sign, exponent and padding."""
+    return F.expr(_number(_text(field)))
 
-    Nearly all values are plain digits and take the first branch, at half the cost of the second.
-    """
-    return F.when(text.rlike(_PLAIN_NUMBER), text.cast("double")).when(
-        text.rlike(_ANY_NUMBER), finite(stripped(text).cast("double"))
-    )
 
+def flag(field: str) -> Column:
+    """1 for any number of at least 1, and 0 for any other number."""
+    text = _text(field)
+    return F.expr(f"CASE {text} WHEN '0' THEN 0 WHEN '1' THEN 1 ELSE int({_number(text)} >= 1) END")
 
-def local_time(text: Column) -> Column:
+
+def local_time(field: str) -> Column:
     """The wall-clock time of ``yyyy-MM-dd[ HH:mm[:ss]]``. A zone after the time is ignored."""
-    return F.nullif(F.regexp_extract(text, _LOCAL_TIME, 1), F.lit("")).try_cast("timestamp_ntz")
+    return F.expr(f"try_cast(nullif(regexp_extract({_text(field)}, r'{_LOCAL_TIME}', 1), '') AS timestamp_ntz)")
 
 
-def may_be_dated(text: Column, first: date, last: date) -> Column:
+def may_be_dated(field: str, first: date, last: date) -> Column:
     """False only for text that ``local_time`` cannot read as a time on these days.
 
     ISO dates sort as text, so these comparisons reach the file scan and spare most parsing.
     Padded text sorts before or after all digits and is let through.
     """
-    return text.between(first.isoformat(), f"{last.isoformat()}~") | (text < "0") | (text > "~")
+    text = _text(field)
+    return F.expr(f"({text} >= '{first}' AND {text} <= '{last}~') OR {text} < '0' OR {text} > '~'")
 
 
 def iso_date(text: Column) -> Column:
@@ -96,3 +92,26 @@ def file_name(path: Column) -> Column:
 def folder_name(path: Column) -> Column:
     """``path`` before its last slash; empty if it has none."""
     return F.left(path, F.length(path) - F.length(file_name(path)) - 1)
+
+
+def _text(field: str) -> str:
+    return f"string(`{field}`)"
+
+
+def _stripped(text: str) -> str:
+    """Without Unicode white space at either end. Plain ``trim`` removes only blanks."""
+    return f"btrim({text}, '{WHITE_SPACE}')"
+
+
+def _is_missing(text: str) -> str:
+    longest = max(map(len, MISSING_TOKENS))
+    return f"({text} IS NULL OR octet_length({text}) <= {longest} AND {text} IN {MISSING_TOKENS})"
+
+
+def _number(text: str) -> str:
+    """Nearly all values are plain digits and take the first branch, at half the cost of the second."""
+    value = f"double({_stripped(text)})"
+    return f"""CASE
+        WHEN {text} RLIKE r'{_PLAIN_NUMBER}' THEN double({text})
+        WHEN {text} RLIKE r'{_ANY_NUMBER}' THEN if(abs({value}) < double('Infinity'), {value}, NULL)
+    END"""

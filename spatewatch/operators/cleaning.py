@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spatewatch.functions.parsing import local_time, may_be_dated, number, province_name
+from spatewatch.functions.parsing import flag, local_time, may_be_dated, number, province_name
 from spatewatch.operators.columns import with_columns_once
 from spatewatch.operators.windows import DateWindow
 from spatewatch.schemas import RAW_FIELDS, READING, require_columns
@@ -19,16 +19,16 @@ def parse_observations(observations: DataFrame) -> DataFrame:
     """
     require_columns(observations, RAW_FIELDS, "The dataset")
     essential = {
-        "observed_at": local_time(_text("date")),
-        "rainfall_mm": number(_text("rainfall_mm")),
-        "water_level_m": number(_text("water_level_m")),
-        "is_flood": (number(_text("is_flood")) >= 1).cast("int"),
+        "observed_at": local_time("date"),
+        "rainfall_mm": number("rainfall_mm"),
+        "water_level_m": number("water_level_m"),
+        "is_flood": flag("is_flood"),
     }
     others = {
         "obs_date": F.col("observed_at").cast("date"),
-        "province": province_name(_text("province")),
-        "temperature_c": number(_text("temperature_c")),
-        "humidity_percent": number(_text("humidity_percent")),
+        "province": province_name("province"),
+        "temperature_c": number("temperature_c"),
+        "humidity_percent": number("humidity_percent"),
     }
     return with_columns_once(observations, essential).withColumns(others).drop("date")
 
@@ -55,14 +55,10 @@ def valid_readings(dataset: DataFrame, window: DateWindow | None = None) -> Data
         readings = dataset
     else:
         require_columns(dataset, RAW_FIELDS, "The dataset")
-        candidates = dataset.where(may_be_dated(_text("date"), window.start, window.end)) if window else dataset
+        candidates = dataset.where(may_be_dated("date", window.start, window.end)) if window else dataset
         readings = parse_observations(candidates).where(is_valid())
     return readings.where(window.holds(F.col("obs_date"))) if window else readings
 
 
 def _is_cleaned(dataset: DataFrame) -> bool:
     return READING.items() <= dict(dataset.dtypes).items()
-
-
-def _text(name: str) -> Column:
-    return F.col(name).cast("string")

@@ -34,6 +34,11 @@ def measured_side(side: DataFrame) -> DataFrame:
     return F.broadcast(stored) if is_small else stored
 
 
+def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal out rows that a join is about to multiply. By their size alone they would share one task."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def answer_per_key(
     rows: DataFrame,
     keys: Sequence[str],

@@ -49,7 +49,7 @@ def field_quality(observations: DataFrame, centroids: DataFrame) -> DataFrame:
     """Per source and required field: the missing, unreadable and readable values, and their range."""
 
     def profile(field: str) -> Column:
-        missing = is_missing(F.col(field).cast("string"))
+        missing = is_missing(field)
         value = F.col(f"read_{field}")
         ranged = value if field in _NUMERIC_FIELDS else F.lit(None).cast("double")
         missing_count, readable_count = F.count_if(missing), F.count(F.when(~missing, value))
@@ -156,7 +156,7 @@ def _with_read_values(observations: DataFrame, centroids: DataFrame, fields: lis
     """Keep the raw text and add ``read_FIELD`` for each of ``fields``, null if it is of no use."""
     require_columns(observations, RAW_FIELDS, "The dataset")
     readers = {"date": local_time, "province": province_name, **dict.fromkeys(_NUMERIC_FIELDS, number)}
-    values = {f"read_{field}": readers[field](F.col(field).cast("string")) for field in fields}
+    values = {f"read_{field}": readers[field](field) for field in fields}
     located = with_located_flag(with_columns_once(observations, values), centroids, "read_province")
     return located.withColumn("read_province", F.when(F.col("is_located"), F.col("read_province")))
 

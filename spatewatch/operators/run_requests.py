@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spatewatch.functions.parsing import iso_date
-from spatewatch.operators.joins import answer_per_key
+from spatewatch.operators.joins import answer_per_key, measured_side, spread_by
 from spatewatch.operators.province_scores import DEFAULT_MIN_SAMPLES, score_provinces
 from spatewatch.operators.totals import DailyTotals, totals_of_totals
 from spatewatch.operators.windows import DEFAULT_DAYS_BACK, join_days_in_windows
@@ -60,7 +60,8 @@ def score_runs(runs: DataFrame, keys: Sequence[str], daily: DailyTotals, centroi
 
     A run has a ``window_start`` and a ``window_end``; ``keys`` identify it and include ``min_samples``.
     """
-    totals = join_days_in_windows(runs, daily.rows, daily.span).groupBy(*keys, "province").agg(*totals_of_totals())
+    days = join_days_in_windows(spread_by(runs, keys), measured_side(daily.rows), daily.span)
+    totals = days.groupBy(*keys, "province").agg(*totals_of_totals())
     large_enough = materialize(totals.where("sample_count >= min_samples"))
     return score_provinces(large_enough, centroids, F.col("min_samples"), keys)
 

@@ -10,11 +10,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spatewatch.functions.numeric import clip
+from spatewatch.functions.numeric import clip, weighted_mean
 from spatewatch.functions.styling import map_caption
 from spatewatch.functions.times import second_of_day, two_digits
-from spatewatch.operators.events import merge_cells
-from spatewatch.operators.joins import answer_per_key, measured_side
+from spatewatch.operators.joins import answer_per_key, measured_side, spread_by
 from spatewatch.operators.ranking import headline_figures
 
 ALL_LOCATIONS = "All locations"
@@ -129,11 +128,13 @@ def selection_figures(requests: DataFrame, cells: DataFrame) -> DataFrame:
     Equal selections are worked out once, however often they were made.
     """
     keys = ["view_date", "location", "hour_mask"]
+    scores = measured_side(_by_location(cells).select(*keys[:2], "event_hour", "province", "scored_count", "risk_score"))
     top = F.min(F.when(F.isnotnull("risk_score"), F.struct((-F.col("risk_score")).alias("negated"), "province")))
 
     def figures(selections: DataFrame) -> DataFrame:
-        selected = selections.join(_by_location(cells), keys[:2]).where("getbit(hour_mask, event_hour) = 1")
-        provinces = merge_cells(selected, *keys, "province")
+        selected = spread_by(selections, keys).join(scores, keys[:2]).where("getbit(hour_mask, event_hour) = 1")
+        mean_score = weighted_mean("risk_score", "scored_count").alias("risk_score")
+        provinces = selected.groupBy(*keys, "province").agg(mean_score)
         return provinces.groupBy(*keys).agg(*headline_figures(), top.alias("top")).drop("avg_risk_label")
 
     return answer_per_key(_resolved(requests, cells), keys, figures, "view_id").selectExpr(

@@ -47,12 +47,13 @@ def replay_table(spark: SparkSession, path: str, layout: Layout, batches: int) -
     """A stored table as a feed of about ``batches`` batches, to catch up on history or to try a job out.
 
     A batch is a set of files. A table with enough files is read where it is; only one with too
-    few is first cut into more.
+    few is first cut into more, so that every batch has one for each core.
     """
     table = require_columns(read_rows(spark, path), layout, "The table")
     file_count = len(table.inputFiles())
     if file_count < batches:
         path = new_folder(spark, "replay")
-        table.select(*layout).write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
+        rows_per_file = math.ceil(table.count() / (batches * spark.sparkContext.defaultParallelism))
+        table.select(*layout).write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         file_count = len(spark.read.schema(ddl(layout)).parquet(path).inputFiles())
     return watch_table(spark, path, layout, math.ceil(file_count / batches))
