@@ -47,25 +47,35 @@ def is_utm(srid: Column) -> Column:
     return srid.between(32601, 32660) | srid.between(32701, 32760)
 
 
-def from_web_mercator(x: Column, y: Column) -> tuple[Column, Column]:
-    return F.degrees(x / EQUATOR_RADIUS_M), F.degrees(F.atan(F.sinh(y / EQUATOR_RADIUS_M)))
+def lon_lat(lon: Column, lat: Column) -> Column:
+    return F.struct(lon.alias("lon"), lat.alias("lat"))
 
 
-def from_utm(x: Column, y: Column, srid: Column) -> tuple[Column, Column]:
+def from_web_mercator(x: Column, y: Column) -> Column:
+    return lon_lat(F.degrees(x / EQUATOR_RADIUS_M), F.degrees(F.atan(F.sinh(y / EQUATOR_RADIUS_M))))
+
+
+def from_utm(x: Column, y: Column, srid: Column) -> Column:
     """Longitude and latitude by Krüger's series to the third order: a millimetre within a zone."""
     n = FLATTENING / (2 - FLATTENING)
     radius = UTM_SCALE * EQUATOR_RADIUS_M / (1 + n) * (1 + n**2 / 4 + n**4 / 64)
-    to_sphere = (n / 2 - 2 * n**2 / 3 + 37 * n**3 / 96, n**2 / 48 + n**3 / 15, 17 * n**3 / 480)
-    to_ellipsoid = (2 * n - 2 * n**2 / 3 - 2 * n**3, 7 * n**2 / 3 - 8 * n**3 / 5, 56 * n**3 / 15)
+    to_sphere = {2: n / 2 - 2 * n**2 / 3 + 37 * n**3 / 96, 4: n**2 / 48 + n**3 / 15, 6: 17 * n**3 / 480}
+    to_ellipsoid = {2: 2 * n - 2 * n**2 / 3 - 2 * n**3, 4: 7 * n**2 / 3 - 8 * n**3 / 5, 6: 56 * n**3 / 15}
 
     north = (y - F.when(srid > 32700, UTM_FALSE_NORTHING_SOUTH_M).otherwise(0.0)) / radius
     east = (x - UTM_FALSE_EASTING_M) / radius
-    xi = north - sum(c * F.sin(2 * j * north) * F.cosh(2 * j * east) for j, c in enumerate(to_sphere, 1))
-    eta = east - sum(c * F.cos(2 * j * north) * F.sinh(2 * j * east) for j, c in enumerate(to_sphere, 1))
-    conformal = F.asin(F.sin(xi) / F.cosh(eta))
-    lat = conformal + sum(c * F.sin(2 * j * conformal) for j, c in enumerate(to_ellipsoid, 1))
+    xi = north - sum(c * F.sin(k * north) * F.cosh(k * east) for k, c in to_sphere.items())
+    eta = east - sum(c * F.cos(k * north) * F.sinh(k * east) for k, c in to_sphere.items())
     central_meridian = srid % 100 * 6 - 183
-    return central_meridian + F.degrees(F.atan2(F.sinh(eta), F.cos(xi))), F.degrees(lat)
+
+    def on_ellipsoid(angles: Column) -> Column:
+        conformal = F.asin(F.sin(angles["xi"]) / F.cosh(angles["eta"]))
+        lat = conformal + sum(c * F.sin(k * conformal) for k, c in to_ellipsoid.items())
+        lon = F.atan2(F.sinh(angles["eta"]), F.cos(angles["xi"]))
+        return lon_lat(central_meridian + F.degrees(lon), F.degrees(lat))
+
+    # As the argument of a lambda the two sums are computed once, not once for every use.
+    return F.transform(F.array(F.struct(xi.alias("xi"), eta.alias("eta"))), on_ellipsoid)[0]
 
 
 def has_point(lon: Column, lat: Column) -> Column:

@@ -1,9 +1,12 @@
 """Strict readers for delivered text. Whatever is unreadable becomes null.
 
-Spark's casts alone are too lenient: they read ``1d`` and ``0x1p3`` as numbers and ``2025-10``
-as a time. A pattern therefore decides on the form and the cast only does the arithmetic.
+Spark's casts alone are too lenient: they read ``1d`` and ``0x1p3`` as numbers and ``2025-10`` as
+a time. A pattern therefore decides on the form, and the cast only does the arithmetic. Matching
+costs more than everything else that most jobs do to a row, so text in which a few byte
+comparisons rule out every leniency goes straight to the cast.
 """
 
+import sys
 from datetime import date
 
 from pyspark.sql import Column
@@ -20,8 +23,7 @@ WHITE_SPACE = (
 )
 
 _PADDING = r"\p{IsWhite_Space}*+"
-_PLAIN_NUMBER = r"\A\d{1,15}+\.?+\d*+\z"
-_ANY_NUMBER = rf"\A{_PADDING}[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+{_PADDING}\z"
+_NUMBER = rf"\A{_PADDING}[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+{_PADDING}\z"
 _YEARS_1678_TO_2261 = r"(?:2[01]\d\d|22[0-5]\d|226[01]|1[7-9]\d\d|16[89]\d|167[89])"
 _ZONE = r"(?:Z|[+-]\d\d:\d\d)"
 _LOCAL_TIME = (
@@ -39,33 +41,56 @@ def is_missing(field: str) -> Column:
 def province_name(field: str) -> Column:
     """The stripped name. Missing names share one label, so that their readings still count."""
     text = _text(field)
-    return F.expr(f"if({_is_missing(text)}, '{NO_PROVINCE}', {_stripped(text)})")
+    return F.expr(f"""CASE
+        WHEN {_is_missing(text)} THEN '{NO_PROVINCE}'
+        WHEN {text} BETWEEN '!' AND '~' AND {_byte(text, -1)} BETWEEN binary('!') AND binary('~') THEN {text}
+        ELSE {_stripped(text)}
+    END""")
 
 
 def number(field: str) -> Column:
     """A finite ASCII decimal with optional sign, exponent and padding."""
-    return F.expr(_number(_text(field)))
+    text = _text(field)
+    # Between two digits, hexadecimal is all that the cast would wrongly accept.
+    is_decimal = f"NOT contains({text}, 'x') AND NOT contains({text}, 'X')"
+    is_plain = f"{text} BETWEEN '0' AND ':' AND {_ends_in_digit(text)} AND {is_decimal}"
+    return F.expr(_finite_value(f"if({is_plain}, {text}, {_if_number(text)})"))
 
 
 def flag(field: str) -> Column:
     """1 for any number of at least 1, and 0 for any other number."""
     text = _text(field)
-    return F.expr(f"CASE {text} WHEN '0' THEN 0 WHEN '1' THEN 1 ELSE int({_number(text)} >= 1) END")
+    return F.expr(f"CASE {text} WHEN '0' THEN 0 WHEN '1' THEN 1 ELSE int({_finite_value(_if_number(text))} >= 1) END")
+
+
+def word_flag(text: Column) -> Column:
+    """``True`` and ``False`` as the text that ``flag`` reads."""
+    return F.when(text == "True", "1").when(text == "False", "0")
 
 
 def local_time(field: str) -> Column:
     """The wall-clock time of ``yyyy-MM-dd[ HH:mm[:ss]]``. A zone after the time is ignored."""
-    return F.expr(f"try_cast(nullif(regexp_extract({_text(field)}, r'{_LOCAL_TIME}', 1), '') AS timestamp_ntz)")
+    text = _text(field)
+    # Completed up to a fraction, these lengths leave no room for a zone or a one-digit field.
+    completed = f"""CASE octet_length({text})
+        WHEN 19 THEN {text} || '.0'
+        WHEN 16 THEN {text} || ':00.0'
+        WHEN 10 THEN {text} || ' 00:00:00.0'
+    END"""
+    has_year = f"{text} BETWEEN '1678' AND '2262' AND {_byte(text, 5)} = binary('-')"
+    plain = f"if({has_year} AND {_ends_in_digit(text)}, {completed}, NULL)"
+    matched = f"regexp_extract({text}, r'{_LOCAL_TIME}', 1)"
+    return F.expr(f"try_cast(nullif(coalesce({plain}, {matched}), '') AS timestamp_ntz)")
 
 
 def may_be_dated(field: str, first: date, last: date) -> Column:
     """False only for text that ``local_time`` cannot read as a time on these days.
 
     ISO dates sort as text, so these comparisons reach the file scan and spare most parsing.
-    Padded text sorts before or after all digits and is let through.
+    Text with padding in front sorts before or after all digits and is let through.
     """
-    text = _text(field)
-    return F.expr(f"({text} >= '{first}' AND {text} <= '{last}~') OR {text} < '0' OR {text} > '~'")
+    text, end_of_last = _text(field), f"{last}{chr(sys.maxunicode)}"
+    return F.expr(f"({text} >= '{first}' AND {text} < '{end_of_last}') OR {text} < '0' OR {text} > '~'")
 
 
 def iso_date(text: Column) -> Column:
@@ -98,20 +123,28 @@ def _text(field: str) -> str:
     return f"string(`{field}`)"
 
 
+def _is_missing(text: str) -> str:
+    longest = max(map(len, MISSING_TOKENS))
+    return f"({text} IS NULL OR octet_length({text}) <= {longest} AND {text} IN {MISSING_TOKENS})"
+
+
+def _byte(text: str, position: int) -> str:
+    return f"substring(binary({text}), {position}, 1)"
+
+
+def _ends_in_digit(text: str) -> str:
+    return f"contains(binary('0123456789'), {_byte(text, -1)})"
+
+
 def _stripped(text: str) -> str:
     """Without Unicode white space at either end. Plain ``trim`` removes only blanks."""
     return f"btrim({text}, '{WHITE_SPACE}')"
 
 
-def _is_missing(text: str) -> str:
-    longest = max(map(len, MISSING_TOKENS))
-    return f"({text} IS NULL OR octet_length({text}) <= {longest} AND {text} IN {MISSING_TOKENS})"
+def _if_number(text: str) -> str:
+    return f"if({text} RLIKE r'{_NUMBER}', {_stripped(text)}, NULL)"
 
 
-def _number(text: str) -> str:
-    """Nearly all values are plain digits and take the first branch, at half the cost of the second."""
-    value = f"double({_stripped(text)})"
-    return f"""CASE
-        WHEN {text} RLIKE r'{_PLAIN_NUMBER}' THEN double({text})
-        WHEN {text} RLIKE r'{_ANY_NUMBER}' THEN if(abs({value}) < double('Infinity'), {value}, NULL)
-    END"""
+def _finite_value(text: str) -> str:
+    """The remainder by infinity keeps finite values and makes NaN of the others, with a single cast."""
+    return f"nanvl(try_cast({text} AS double) % double('Infinity'), NULL)"

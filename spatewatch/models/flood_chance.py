@@ -1,37 +1,43 @@
 """What the reporters' flood flags teach about the measurements."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spatewatch.functions.numeric import clip
 from spatewatch.models.logistic import COEFFICIENT, INTERCEPT, LogisticModel
+from spatewatch.models.weather import AXES, reading_features, scaled_weather
 from spatewatch.operators.columns import named
-from spatewatch.operators.events import EventScale, metric_bounds
-from spatewatch.workspace import cached, report_frame
+from spatewatch.workspace import materialize_and_measure, report_frame
 
 _WEIGHT_REPORT = {**COEFFICIENT, "weight_share": "double", "event_count": "bigint"}
-_WEIGHED_METRICS = {"water": "water_level_m", "rainfall": "rainfall_mm", "humidity": "humidity_percent"}
 
-
-def reading_features() -> dict[str, Column]:
-    """A reading's metrics, damped so that a faulty gauge cannot dominate, and never null."""
-    return {
-        "water": F.asinh(F.col("water_level_m") / 5),
-        "rainfall": F.asinh(F.col("rainfall_mm") / 100),
-        "humidity": F.coalesce(clip(F.col("humidity_percent"), 0.0, 100.0) - 80, F.lit(0.0)),
-        "temperature": F.coalesce(clip(F.col("temperature_c"), -50.0, 60.0) - 25, F.lit(0.0)),
-        "no_humidity": F.isnull("humidity_percent").cast("double"),
-        "no_temperature": F.isnull("temperature_c").cast("double"),
-    }
+# The width of a grid cell along each feature, narrow enough that the chance of a flood hardly varies in it.
+_CELL_WIDTHS = {
+    "water": 0.01,
+    "rainfall": 0.05,
+    "humidity": 10.0,
+    "temperature": 4.0,
+    "no_humidity": 1.0,
+    "no_temperature": 1.0,
+}
 
 
 def train_flood_classifier(readings: DataFrame) -> LogisticModel | None:
-    """Learn the chance of a flood from all given readings; None if there are none."""
+    """Learn the chance of a flood from all given readings; None if there are none.
+
+    One pass counts the readings in the cells of a fixed grid. The solver then iterates over the
+    cells, weighted by their counts, so its cost does not grow with the data.
+    """
     features = reading_features()
-    with cached(readings.select("is_flood", *named(features))) as cases:
-        if not cases.count():
-            return None
-        return LogisticModel.fit(cases, list(features), "is_flood", regParam=1e-4, tol=1e-9)
+    cells = (
+        readings.select("is_flood", *named(features))
+        .groupBy("is_flood", *(F.floor(F.col(name) / width) for name, width in _CELL_WIDTHS.items()))
+        .agg(F.count("*").alias("readings"), *(F.avg(name).alias(name) for name in features))
+        .select("is_flood", "readings", *features)
+    )
+    cases, facts = materialize_and_measure(cells, cells=F.count("*"))
+    if not facts["cells"]:
+        return None
+    return LogisticModel.fit(cases, list(features), "is_flood", "readings", regParam=1e-4, tol=1e-9)
 
 
 def with_flood_probability(readings: DataFrame, model: LogisticModel) -> DataFrame:
@@ -45,24 +51,20 @@ def fit_score_weights(events: DataFrame, penalty: float = 1e-4) -> DataFrame:
     Minimizes the mean log loss plus ``penalty`` times the sum of the squared weights. There is
     nothing to fit, and no row, unless both flag values occur.
     """
-    spark, metrics = events.sparkSession, list(_WEIGHED_METRICS.values())
-    with cached(events.select("is_flood", *metrics)) as narrow:
-        facts = narrow.agg(F.count("*").alias("events"), F.sum("is_flood").alias("floods"), *metric_bounds(metrics)).first()
-        if facts.floods in (None, 0, facts.events):
-            return report_frame(spark, [], _WEIGHT_REPORT)
-        scale = EventScale(facts.asDict())
-        cases = narrow.withColumns({term: scale.scaled(metric) for term, metric in _WEIGHED_METRICS.items()})
-        # MLlib halves its penalty.
-        options = {"regParam": 2 * penalty, "standardization": False, "tol": 1e-14, "maxIter": 500}
-        fitted = LogisticModel.fit(cases, list(_WEIGHED_METRICS), "is_flood", **options).coefficients
-    total = sum(abs(fitted[term]) for term in _WEIGHED_METRICS)
+    # MLlib halves its penalty.
+    options = {"regParam": 2 * penalty, "standardization": False, "tol": 1e-14, "maxIter": 500}
+    fitted = {}
+    with scaled_weather(events) as weather:
+        if 0 < weather.flood_count < weather.event_count:
+            fitted = LogisticModel.fit(weather.points, list(AXES), "is_flood", "events", **options).coefficients
+    total = sum(abs(coefficient) for term, coefficient in fitted.items() if term != INTERCEPT)
     rows = [
         {
             "term": term,
             "coefficient": coefficient,
             "weight_share": abs(coefficient) / total if total and term != INTERCEPT else None,
-            "event_count": facts.events,
+            "event_count": weather.event_count,
         }
         for term, coefficient in fitted.items()
     ]
-    return report_frame(spark, rows, _WEIGHT_REPORT)
+    return report_frame(events.sparkSession, rows, _WEIGHT_REPORT)

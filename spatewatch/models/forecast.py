@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spatewatch.models.flood_chance import reading_features
 from spatewatch.models.logistic import LogisticModel
+from spatewatch.models.weather import reading_features
+from spatewatch.operators.columns import named
 from spatewatch.workspace import materialize_and_measure
 
 _STATE = ("previous_rate", "water", "rainfall")
@@ -25,12 +26,13 @@ def forecast_cases(readings: DataFrame) -> DataFrame:
     )
     calendar = Window.partitionBy("province").orderBy(F.unix_date("obs_date"))
     day_before, day_after = calendar.rangeBetween(-1, -1), calendar.rangeBetween(1, 1)
+    changes = {f"{name}_change": F.zeroifnull(F.col(name) - F.max(name).over(day_before)) for name in _STATE}
     return days.select(
         "province",
         F.date_add("obs_date", 1).alias("target_date"),
         F.max("previous_rate").over(day_after).alias("actual_rate"),
         *_STATE,
-        *(F.coalesce(F.col(name) - F.max(name).over(day_before), F.lit(0.0)).alias(f"{name}_change") for name in _STATE),
+        *named(changes),
     )
 
 
@@ -49,5 +51,5 @@ def forecast_flood_rates(readings: DataFrame, first_target: date) -> DataFrame:
     # A day counts as a flood with the weight of its rate, and as no flood with the rest.
     outcomes = F.expr("stack(2, 1, actual_rate, 0, 1 - actual_rate) AS (is_flood, weight)")
     training = cases.where(is_known).select(*_FEATURES, outcomes)
-    model = LogisticModel.fit(training, _FEATURES, "is_flood", weightCol="weight", regParam=1e-3, tol=1e-10)
+    model = LogisticModel.fit(training, _FEATURES, "is_flood", "weight", regParam=1e-3, tol=1e-10)
     return ahead.select(*shown, model.probability({name: F.col(name) for name in _FEATURES}).alias("forecast_rate"))

@@ -22,10 +22,12 @@ class LogisticModel:
     coefficients: Mapping[str, float]
 
     @classmethod
-    def fit(cls, cases: DataFrame, features: Sequence[str], label: str, **options: float | bool | str) -> "LogisticModel":
-        """Fit to at least one case. ``options`` go to MLlib's ``LogisticRegression``."""
+    def fit(
+        cls, cases: DataFrame, features: Sequence[str], label: str, weight: str, **options: float | bool
+    ) -> "LogisticModel":
+        """Fit to at least one weighted case. ``options`` go to MLlib's ``LogisticRegression``."""
         vectors = cases.withColumn("features", array_to_vector(F.array(*features).cast("array<double>")))
-        fitted = LogisticRegression(labelCol=label, family="binomial", **options).fit(vectors)
+        fitted = LogisticRegression(labelCol=label, weightCol=weight, family="binomial", **options).fit(vectors)
         return cls({INTERCEPT: fitted.intercept, **dict(zip(features, fitted.coefficients.toArray().tolist()))})
 
     @classmethod

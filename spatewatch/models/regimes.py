@@ -6,15 +6,15 @@ along the diagonal keeps the regimes in order from calm to severe and makes runs
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spatewatch.operators.columns import named
-from spatewatch.operators.events import EventScale, metric_bounds
-from spatewatch.workspace import cached, report_frame
+from spatewatch.functions.numeric import weighted_mean
+from spatewatch.models.weather import scaled_weather
+from spatewatch.workspace import report_frame
 
-_AXES = {"center_rainfall": "rainfall_mm", "center_water": "water_level_m", "center_humidity": "humidity_percent"}
-_REGIME = {"regime": "int", **dict.fromkeys(_AXES, "double"), "event_count": "bigint", "flood_rate": "double"}
+_CENTRE = {"center_rainfall": "rainfall", "center_water": "water", "center_humidity": "humidity"}
+_REGIME = {"regime": "int", **dict.fromkeys(_CENTRE, "double"), "event_count": "bigint", "flood_rate": "double"}
 
 
 def find_regimes(events: DataFrame, regimes: int = 4, iterations: int = 10) -> DataFrame:
@@ -22,30 +22,34 @@ def find_regimes(events: DataFrame, regimes: int = 4, iterations: int = 10) -> D
 
     A centre that attracts no event stays where it is.
     """
-    metrics = list(_AXES.values())
-    centres = [[(index + 0.5) / regimes] * len(_AXES) for index in range(regimes)]
-    members = {}
-    figures = [F.count("*").alias("event_count"), F.avg("is_flood").alias("flood_rate")]
-    means = [F.avg(axis).alias(axis) for axis in _AXES]
-    with cached(events.select("is_flood", *metrics)) as narrow:
-        scale = EventScale(narrow.agg(*metric_bounds(metrics)).first().asDict())
-        points = narrow.select("is_flood", *named({axis: scale.scaled(metric) for axis, metric in _AXES.items()}))
+    centres = [[(index + 0.5) / regimes] * len(_CENTRE) for index in range(regimes)]
+    figures = [
+        F.expr("sum(events) AS event_count"),
+        weighted_mean("is_flood", "events").alias("flood_rate"),
+        *(weighted_mean(axis, "events").alias(name) for name, axis in _CENTRE.items()),
+    ]
+    clusters = {}
+    with scaled_weather(events) as weather:
         for _ in range(iterations):
-            clusters = points.groupBy(_nearest(centres).alias("regime")).agg(*figures, *means).collect()
-            members = {cluster.regime: cluster.asDict() for cluster in clusters}
-            for regime, cluster in members.items():
-                centres[regime - 1] = [cluster[axis] for axis in _AXES]
+            found = _with_nearest(weather.points, centres).groupBy("regime").agg(*figures).collect()
+            clusters = {cluster.regime: cluster.asDict() for cluster in found}
+            for regime, cluster in clusters.items():
+                centres[regime - 1] = [cluster[name] for name in _CENTRE]
     rows = [
-        members.get(regime, {"regime": regime, **dict(zip(_AXES, centre)), "event_count": 0})
+        clusters.get(regime, {"regime": regime, **dict(zip(_CENTRE, centre)), "event_count": 0})
         for regime, centre in enumerate(centres, 1)
     ]
     return report_frame(events.sparkSession, rows, _REGIME)
 
 
-def _nearest(centres: Sequence[Sequence[float]]) -> Column:
-    """The number of the closest centre, counted from 1; ties go to the lower one."""
-    distances = ", ".join(
-        " + ".join(f"({axis} - {place!r}D) * ({axis} - {place!r}D)" for axis, place in zip(_AXES, centre))
-        for centre in centres
-    )
-    return F.expr(f"array_position(array({distances}), array_min(array({distances})))")
+def _with_nearest(points: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
+    """Add ``regime``: the number of the closest centre, counted from 1. Ties go to the lower one."""
+
+    def squared_distance(centre: Sequence[float]) -> str:
+        gaps = (f"({axis} - {place!r}D)" for axis, place in zip(_CENTRE.values(), centre))
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+
+    distances = {f"to_{regime}": F.expr(squared_distance(centre)) for regime, centre in enumerate(centres, 1)}
+    choices = " ".join(f"WHEN {name} THEN {regime}" for regime, name in enumerate(distances, 1))
+    nearest = F.expr(f"CASE least(double('Infinity'), {', '.join(distances)}) {choices} END")
+    return points.withColumns(distances).withColumn("regime", nearest)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spatewatch.functions.numeric import weighted_mean
 from spatewatch.functions.times import second_of_day
-from spatewatch.models.flood_chance import reading_features
+from spatewatch.models.weather import reading_features
 from spatewatch.operators.joins import measured_side
 from spatewatch.workspace import materialize_and_measure
 

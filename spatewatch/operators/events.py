@@ -183,3 +183,8 @@ def merge_cells(cells: DataFrame, *keys: str) -> DataFrame:
         F.expr("max(last_observed_at) AS last_observed_at"),
         F.expr("sum(flood_events) / sum(event_count) AS flood_rate"),
     )
+
+
+def events_per_day(cells: DataFrame) -> DataFrame:
+    """The ``population`` of each day of summary rows, to draw samples by."""
+    return cells.groupBy("event_date").agg(F.sum("event_count").alias("population"))

@@ -22,7 +22,7 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
     adaptive execution splits.
     """
     size = int(side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return F.broadcast(side) if size <= _broadcast_limit(side) else side
+    return F.broadcast(side) if fits_broadcast(side, size) else side
 
 
 def measured_side(side: DataFrame) -> DataFrame:
@@ -34,6 +34,11 @@ def measured_side(side: DataFrame) -> DataFrame:
     return F.broadcast(stored) if is_small else stored
 
 
+def fits_broadcast(side: DataFrame, size: int) -> bool:
+    """Whether a table of ``size`` bytes is within the limit of its session."""
+    return size <= int(side.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Deal out rows that a join is about to multiply. By their size alone they would share one task."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
@@ -72,8 +77,19 @@ def answer_per_key(
     return salted.join(copied, [*keys, "lane"], how).drop("lane")
 
 
-def _broadcast_limit(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+def unseen_rows(arrived: DataFrame, arrived_count: int, known: DataFrame) -> DataFrame:
+    """The distinct rows of ``arrived`` that ``known`` lacks, with null equal to null.
+
+    This is an aggregation, so any number of copies shrinks to one per task before the shuffle.
+    If few rows arrived, their hashes are broadcast to keep nearly all known rows out of it.
+    """
+    columns = arrived.columns
+    if fits_broadcast(arrived, 16 * arrived_count):
+        fingerprint = F.xxhash64(*columns).alias("fingerprint")
+        suspects = known.select(*columns, fingerprint)
+        known = suspects.join(F.broadcast(arrived.select(fingerprint)), "fingerprint", "left_semi")
+    both = arrived.withColumn("is_known", F.lit(False)).union(known.select(*columns, F.lit(True)))
+    return both.groupBy(*columns).agg(F.max("is_known").alias("is_known")).where("NOT is_known").drop("is_known")
 
 
 def _store_and_weigh(frame: DataFrame) -> tuple[DataFrame, bool]:
@@ -82,4 +98,4 @@ def _store_and_weigh(frame: DataFrame) -> tuple[DataFrame, bool]:
         if isinstance(field.dataType, StringType) or not isinstance(field.dataType, AtomicType):
             row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
     stored, measured = materialize_and_measure(frame, size=F.sum(row_bytes))
-    return stored, (measured["size"] or 0) <= _broadcast_limit(frame)
+    return stored, fits_broadcast(frame, measured["size"] or 0)

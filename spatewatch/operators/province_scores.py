@@ -16,6 +16,7 @@ DEFAULT_MIN_SAMPLES = 300
 PROVINCE_WEIGHTS = {"water": 0.40, "rainfall": 0.30, "flood_rate": 0.20, "humidity": 0.10}
 
 _SCALED_MEANS = {"water": "water_level_m_mean", "rainfall": "rainfall_mm_mean", "humidity": "humidity_percent_mean"}
+_TERMS = {"water": "water_term", "rainfall": "rainfall_term", "flood_rate": "flood_term", "humidity": "humidity_term"}
 
 
 def with_factors(totals: DataFrame, min_samples: int | Column, per: Sequence[str] = ()) -> DataFrame:
@@ -60,12 +61,11 @@ def score_provinces(
 
 def explain_scores(totals: DataFrame, centroids: DataFrame, min_samples: int = DEFAULT_MIN_SAMPLES) -> DataFrame:
     """For every name in ``totals``: what each factor adds to its score, or why it is not on the map."""
-    terms = {"water": "water_term", "rainfall": "rainfall_term", "flood_rate": "flood_term", "humidity": "humidity_term"}
     scored = with_located_flag(with_factors(totals, min_samples), centroids).select(
         "province",
         "sample_count",
         F.when(F.col("is_located"), "published").otherwise("no_centroid").alias("outcome"),
-        *((F.col(factor) * PROVINCE_WEIGHTS[factor]).alias(term) for factor, term in terms.items()),
+        *((F.col(factor) * PROVINCE_WEIGHTS[factor]).alias(term) for factor, term in _TERMS.items()),
         province_score().alias("risk_score"),
     )
     too_few = totals.where(F.col("sample_count") < min_samples).select(

@@ -155,9 +155,11 @@ def metric_extremes(events: DataFrame) -> DataFrame:
 def _with_read_values(observations: DataFrame, centroids: DataFrame, fields: list[str]) -> DataFrame:
     """Keep the raw text and add ``read_FIELD`` for each of ``fields``, null if it is of no use."""
     require_columns(observations, RAW_FIELDS, "The dataset")
-    readers = {"date": local_time, "province": province_name, **dict.fromkeys(_NUMERIC_FIELDS, number)}
-    values = {f"read_{field}": readers[field](field) for field in fields}
-    located = with_located_flag(with_columns_once(observations, values), centroids, "read_province")
+    numbers = {f"read_{field}": number(field) for field in fields if field in _NUMERIC_FIELDS}
+    place_and_time = {"read_date": local_time("date"), "read_province": province_name("province")}
+    # In one step the generated method would be too long for the JVM to compile.
+    values = with_columns_once(with_columns_once(observations, numbers), place_and_time)
+    located = with_located_flag(values, centroids, "read_province")
     return located.withColumn("read_province", F.when(F.col("is_located"), F.col("read_province")))
 
 

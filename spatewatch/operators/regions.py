@@ -38,8 +38,8 @@ def connected_regions(links: DataFrame, per: Sequence[str]) -> DataFrame:
     links = materialize(links)
     labels = links.groupBy(*per, "province").agg(F.min("neighbour").alias("region"))
     while True:
-        shortcuts = labels.withColumnRenamed("region", "neighbour")
-        offers = links.unionByName(shortcuts).join(labels.withColumnRenamed("province", "neighbour"), [*per, "neighbour"])
+        with_shortcuts = links.unionByName(labels.withColumnRenamed("region", "neighbour"))
+        offers = with_shortcuts.join(labels.withColumnRenamed("province", "neighbour"), [*per, "neighbour"])
         adopted = offers.groupBy(*per, "province").agg(
             F.min("region").alias("region"), F.expr("min(if(province = neighbour, region, NULL)) AS before")
         )

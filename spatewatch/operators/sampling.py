@@ -1,47 +1,46 @@
-"""Repeatable uniform samples of an exact size.
+"""Repeatable uniform samples.
 
-Every row gets a draw from its ``row_id``, and the sample is the rows with the smallest draws.
-Finding them by sorting a whole day would put that day into one task. A census of the draws
-tells beforehand how small a draw must be, so only about twice the sample is ever shuffled.
+Every row gets a draw from its ``row_id``, and a sample is the rows with the smallest draws.
+Finding them by sorting a whole day would put that day into one task. But the size of a group tells
+beforehand how small those draws will be, so little more than the sample is ever shuffled
+(Meng, "Scalable Simple Random Sampling and Stratified Sampling", 2013).
 """
 
-from collections.abc import Sequence
+import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spatewatch.functions.draws import DEFAULT_SEED, uniform_draw
 from spatewatch.operators.joins import measured_side
-
-
-def draw_level(seed: int = DEFAULT_SEED) -> Column:
-    """0 for half of all rows, 1 for a quarter, 2 for an eighth and so on; smaller draws lie higher."""
-    return (-F.log2(_draw(seed))).cast("int").alias("draw_level")
-
-
-def draw_census(rows: DataFrame, per: Sequence[str], seed: int = DEFAULT_SEED) -> DataFrame:
-    return rows.groupBy(*per, draw_level(seed)).agg(F.count("*").alias("event_count"))
+from spatewatch.workspace import materialize_and_measure
 
 
 def exact_sample(
-    rows: DataFrame, per: Sequence[str], size: int, census: DataFrame | None = None, seed: int = DEFAULT_SEED
+    rows: DataFrame, populations: DataFrame, size: int, seed: int = DEFAULT_SEED, margin: float = 8.0
 ) -> DataFrame:
     """Draw ``size`` rows from each group, or all of a smaller one, and add the group's ``population``.
 
-    A caller that passes over the rows anyway can count them by ``draw_level`` and hand in that
-    ``census``, which saves a pass.
+    ``populations`` has the keys of each group and its number of rows. The first attempt admits
+    ``margin`` standard deviations more candidates than it needs. Should a group fall short all
+    the same, the next admits twice as many, so the margin never affects the result.
     """
-    if census is None:
-        census = draw_census(rows, per, seed)
-    at_or_above = F.sum("event_count").over(Window.partitionBy(*per).orderBy(F.desc("draw_level")))
-    cuts = (
-        census.withColumn("suffices", at_or_above >= size)
-        .groupBy(*per)
-        .agg(F.expr("max(if(suffices, draw_level, 0)) AS cut"), F.sum("event_count").alias("population"))
-    )
-    candidates = rows.join(measured_side(cuts), list(per)).where(draw_level(seed) >= F.col("cut"))
-    place = F.row_number().over(Window.partitionBy(*per).orderBy(_draw(seed), "row_id"))
-    return candidates.withColumn("place", place).where(F.col("place") <= size).drop("place", "cut")
+    keys = [name for name in populations.columns if name != "population"]
+    groups = measured_side(populations)
+    wanted, smallest, largest = groups.selectExpr(
+        f"coalesce(sum(least(population, {size})), 0)", "coalesce(min(population), 1)", "max(population)"
+    ).first()
+    draw = _draw(seed)
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(draw, "row_id"))
+    admitted = size + margin * (math.sqrt(size) + 1)
+    while True:
+        # The first filter needs nothing but the row's id, so Spark applies it before parsing.
+        candidates = rows.where(draw * smallest < admitted).join(groups, keys)
+        placed = candidates.where(draw * F.col("population") < admitted).withColumn("place", place)
+        sample, facts = materialize_and_measure(placed.where(F.col("place") <= size).drop("place"), rows=F.count("*"))
+        if facts["rows"] >= wanted or admitted >= largest:
+            return sample
+        admitted *= 2
 
 
 def share_sample(rows: DataFrame, share: float, seed: int = DEFAULT_SEED) -> DataFrame:

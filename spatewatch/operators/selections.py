@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spatewatch.functions.numeric import clip, weighted_mean
@@ -15,11 +15,20 @@ from spatewatch.functions.styling import map_caption
 from spatewatch.functions.times import second_of_day, two_digits
 from spatewatch.operators.joins import answer_per_key, measured_side, spread_by
 from spatewatch.operators.ranking import headline_figures
+from spatewatch.workspace import report_frame
 
 ALL_LOCATIONS = "All locations"
 DEFAULT_MAP_POINTS = 15_000
 MAP_POINT_LIMITS = (1_000, 60_000)
 
+VIEW_REQUEST = {
+    "view_id": "bigint",
+    "selected_date": "date",
+    "selected_location": "string",
+    "selected_hours": "array<int>",
+    "max_points": "int",
+}
+
 _EVERY_HOUR = 2**24 - 1
 
 
@@ -40,6 +49,11 @@ class Selection:
             condition &= F.col("event_hour").isin(*self.hours)
         return condition
 
+    def as_request(self, spark: SparkSession, max_points: int) -> DataFrame:
+        """The selection as a log of one request."""
+        request = dict(zip(VIEW_REQUEST, (0, self.day, self.location, self.hours, max_points)))
+        return report_frame(spark, [request], VIEW_REQUEST)
+
 
 def hourly_counts(events: DataFrame) -> DataFrame:
     """Summary cells without scores, which is all that option lists and record counts need."""
@@ -128,7 +142,8 @@ def selection_figures(requests: DataFrame, cells: DataFrame) -> DataFrame:
     Equal selections are worked out once, however often they were made.
     """
     keys = ["view_date", "location", "hour_mask"]
-    scores = measured_side(_by_location(cells).select(*keys[:2], "event_hour", "province", "scored_count", "risk_score"))
+    needed = cells.select("event_date", "event_hour", "province", "scored_count", "risk_score")
+    scores = measured_side(_by_location(needed))
     top = F.min(F.when(F.isnotnull("risk_score"), F.struct((-F.col("risk_score")).alias("negated"), "province")))
 
     def figures(selections: DataFrame) -> DataFrame:
@@ -159,7 +174,7 @@ def _resolved(requests: DataFrame, cells: DataFrame) -> DataFrame:
     mask = F.expr("aggregate(chosen, 0, (mask, hour) -> mask | shiftleft(1, hour))")
     count = F.size("chosen")
     return (
-        requests.select("view_id", "selected_date", "selected_location", "selected_hours", "max_points")
+        requests.select(*VIEW_REQUEST)
         .distinct()
         .withColumn("chosen", chosen)
         .select(

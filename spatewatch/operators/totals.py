@@ -67,6 +67,11 @@ class DailyTotals:
     def of_readings(cls, readings: DataFrame) -> "DailyTotals":
         return cls.of_totals(readings.groupBy("province", "obs_date").agg(*totals_of_readings()))
 
+    @classmethod
+    def counting(cls, readings: DataFrame) -> "DailyTotals":
+        """Only each day's ``sample_count``, which is enough to resolve windows and spares three columns."""
+        return cls.of_totals(readings.groupBy("obs_date").agg(F.count("*").alias("sample_count")))
+
     @classmethod
     def of_totals(cls, totals: DataFrame) -> "DailyTotals":
         rows, facts = materialize_and_measure(totals, days=F.collect_set("obs_date"))

@@ -12,6 +12,7 @@ from spatewatch.functions.styling import percent_label, risk_colour
 from spatewatch.operators.columns import named
 from spatewatch.operators.events import (
     EVENT,
+    events_per_day,
     located_events,
     merge_cells,
     scored_events,
@@ -22,7 +23,13 @@ from spatewatch.operators.events import (
 from spatewatch.operators.locating import with_centroid, with_map_centre
 from spatewatch.operators.ranking import headline_figures
 from spatewatch.operators.sampling import exact_sample
-from spatewatch.operators.selections import DEFAULT_MAP_POINTS, MAP_POINT_LIMITS, Selection, filter_options
+from spatewatch.operators.selections import (
+    DEFAULT_MAP_POINTS,
+    MAP_POINT_LIMITS,
+    Selection,
+    count_selections,
+    filter_options,
+)
 from spatewatch.operators.trends import with_daily_rank
 from spatewatch.operators.windows import DateWindow
 from spatewatch.sinks.tables import VersionedTable
@@ -63,6 +70,13 @@ def store_hour_summary(dataset: DataFrame, centroids: DataFrame, path: str) -> V
     return table
 
 
+def store_page(dataset: DataFrame, centroids: DataFrame, folder: str) -> None:
+    """Rebuild both tables. The summary is taken from the stored events, which need no parsing."""
+    events = store_events(dataset, centroids, f"{folder}/events").read()
+    cells = summarize_events(events, "event_hour", "province").cells
+    hour_summary_table(dataset.sparkSession, f"{folder}/hours").replace(merge_cells(cells, *_CELL_KEYS))
+
+
 @dataclass(frozen=True)
 class EventPage:
     """Answers selections. Figures come from summary cells; only the map reads a day's events."""
@@ -83,9 +97,10 @@ class EventPage:
         return cls(summary.cells, centroids, summary.newest_day, events_on)
 
     @classmethod
-    def from_tables(cls, events: VersionedTable, summary: VersionedTable, centroids: DataFrame) -> "EventPage":
-        """Open the page on stored tables. A selection then reads a single partition."""
-        cells = summary.read()
+    def from_folder(cls, folder: str, centroids: DataFrame) -> "EventPage":
+        """Open the page on the tables of ``store_page``. A selection then reads a single partition."""
+        spark = centroids.sparkSession
+        events, cells = event_table(spark, f"{folder}/events"), hour_summary_table(spark, f"{folder}/hours").read()
         return cls(cells, centroids, cells.agg(F.max("event_date")).first()[0], lambda day: events.read([day]))
 
     def options(self) -> DataFrame:
@@ -142,6 +157,23 @@ class EventPage:
         fewest, most = MAP_POINT_LIMITS
         if not fewest <= max_points <= most:
             raise ValueError(f"The map's point limit must be from {fewest} to {most}, not {max_points}")
-        shown = with_map_centre(exact_sample(self.events(selection), ["event_date"], max_points, seed=seed).select(*EVENT, "population"))
+        selected = self.cells.where(selection.matches(self.newest_day))
+        events = self.events(selection).select(*EVENT)
+        shown = with_map_centre(exact_sample(events, events_per_day(selected), max_points, seed))
         points = styled_events(shown, "lon", "lat", "center_lon", "center_lat", "population")
         return points.withColumnRenamed("population", "selected_points")
+
+    def counts(self, selection: Selection = Selection(), max_points: int = DEFAULT_MAP_POINTS) -> DataFrame:
+        """One row with the record counts, the hour summary and the map's caption."""
+        return count_selections(selection.as_request(self.cells.sparkSession, max_points), self.cells).drop("view_id")
+
+    def tables(self, selection: Selection = Selection(), max_points: int = DEFAULT_MAP_POINTS) -> dict[str, DataFrame]:
+        """All parts of the page."""
+        return {
+            "options": self.options(),
+            "counts": self.counts(selection, max_points),
+            "headline": self.headline(selection),
+            "map_points": self.map_points(selection, max_points),
+            "top_labels": self.top_labels(selection),
+            "ranking": self.ranking(selection),
+        }

@@ -23,7 +23,9 @@ def accept_csv_files(files: DataFrame, refused: AppendTable, delivery: str | Non
     return csv_records(files)
 
 
-def ingest_csv_files(files: DataFrame, readings_path: str, refused_path: str, delivery: str | None = None) -> AppendTable:
+def ingest_csv_files(
+    files: DataFrame, readings_path: str, refused_path: str, delivery: str | None = None
+) -> AppendTable:
     """Append the valid readings of delivered CSV files to a table. A named delivery goes in only once."""
     spark = files.sparkSession
     records = accept_csv_files(files, refused_files_table(spark, refused_path), delivery)

@@ -49,3 +49,7 @@ class ProvincePage:
         """A styled point for each province whose latest record has one. No older record stands in."""
         points = self.latest.dropna(subset=["lon", "lat"]).select("province", "risk_score", "flood_rate", "lon", "lat")
         return with_map_centre(points.withColumns(province_style(F.col("risk_score"))))
+
+    def tables(self) -> dict[str, DataFrame]:
+        """All parts of the page."""
+        return {"headline": self.headline(), "map_points": self.map_points(), "ranking": self.ranking()}

@@ -75,7 +75,9 @@ def snapshot_source(open_files: Opener) -> Source:
     return load
 
 
-def dataset_source(open_dataset: Opener, centroids: DataFrame, name: str, settings: RunSettings, now: datetime) -> Source:
+def dataset_source(
+    open_dataset: Opener, centroids: DataFrame, name: str, settings: RunSettings, now: datetime
+) -> Source:
     """A fresh run over the observations that publishes nothing."""
     return lambda: LoadedRisk.read("csv", score_dataset(open_dataset(), centroids, name, settings).records(now))
 
@@ -90,19 +92,3 @@ def load_first_working(sources: Iterable[Source]) -> LoadedRisk:
             failures.append(describe_failure(failure))
             log.warning("Skipping a risk source. %s", failures[-1])
     raise NoSourceError(f"No risk source works: {'; '.join(failures) or 'none is configured'}")
-
-
-def has_events(open_events: Opener) -> bool:
-    """Whether the event page has anything to show. Failing to load it is only worth a warning."""
-    try:
-        return not open_events().isEmpty()
-    except Exception as failure:
-        log.warning("The event page is unavailable. %s", describe_failure(failure))
-        return False
-
-
-def view_to_show(events_available: bool, risk: LoadedRisk) -> str:
-    """``events`` if possible, else ``provinces``, or ``none`` if there is nothing at all."""
-    if events_available:
-        return "events"
-    return "provinces" if risk.row_count else "none"

@@ -8,15 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spatewatch.operators.history import as_stored
+from spatewatch.plans.dashboard import has_events, view_to_show
 from spatewatch.plans.risk_run import publish_run, score_dataset
-from spatewatch.plans.source_chain import (
-    dataset_source,
-    has_events,
-    load_first_working,
-    snapshot_source,
-    table_source,
-    view_to_show,
-)
+from spatewatch.plans.source_chain import dataset_source, load_first_working, snapshot_source, table_source
 from spatewatch.queries.inputs import MONTHLY_RUN, REPORT_TIME, SCHEDULED_RUN, SCHEDULED_TIME, Inputs
 from spatewatch.sinks.risk_table import RiskTable
 from spatewatch.workspace import new_folder, report_frame

@@ -5,11 +5,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spatewatch.operators.events import merge_cells, scored_events, styled_events, summarize_events, with_scatter
+from spatewatch.operators.events import (
+    events_per_day,
+    merge_cells,
+    scored_events,
+    styled_events,
+    summarize_events,
+    with_scatter,
+)
 from spatewatch.operators.quality import metric_extremes
 from spatewatch.operators.ranking import headline_figures
 from spatewatch.operators.regions import regions_of_high_risk
-from spatewatch.operators.sampling import draw_level, exact_sample
+from spatewatch.operators.sampling import exact_sample
 from spatewatch.operators.selections import (
     Selection,
     count_selections,
@@ -57,7 +64,8 @@ def event_top_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_selection(spark: SparkSession, data_dir: str, selection: Selection = _RUSH_HOURS_IN_MAROVAN) -> DataFrame:
     """The scored events of one day, location and choice of hours."""
-    return _page(spark, data_dir).events(selection).select("row_id", "observed_at", "province", "event_hour", *_MEASURED)
+    events = _page(spark, data_dir).events(selection)
+    return events.select("row_id", "observed_at", "province", "event_hour", *_MEASURED)
 
 
 def event_view_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,9 +89,10 @@ def event_jitter(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_map_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable uniform sample of 1,000 events from each day."""
     events = Inputs(spark, data_dir).events
-    summary = summarize_events(events, draw_level())
-    sample = exact_sample(summary.scale.apply(events), ["event_date"], 1000, census=summary.cells)
-    return sample.selectExpr("row_id", "event_date", "event_hour", "province", "event_risk_score", "population AS day_events")
+    summary = summarize_events(events)
+    shown = ("row_id", "event_date", "event_hour", "province", "event_risk_score")
+    sample = exact_sample(summary.scale.apply(events).select(*shown), events_per_day(summary.cells), size=1000)
+    return sample.selectExpr(*shown, "population AS day_events")
 
 
 def event_metric_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +124,8 @@ def view_request_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_province_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The province ranking of every day, with the move since the day before."""
     daily, _ = _daily_scores(Inputs(spark, data_dir))
-    return ranking_moves(daily.selectExpr("event_date", "province", "event_count AS sample_count", "flood_rate", "risk_score"))
+    shown = ("event_date", "province", "event_count AS sample_count", "flood_rate", "risk_score")
+    return ranking_moves(daily.selectExpr(*shown))
 
 
 def top_events_per_province_day(spark: SparkSession, data_dir: str) -> DataFrame:

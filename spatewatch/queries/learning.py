@@ -40,7 +40,8 @@ def flood_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         return unseen.select("row_id", "is_flood", F.lit(None).cast("double").alias("flood_probability")).limit(0)
     path = new_folder(spark, "flood-model")
     model.save(spark, path)
-    return with_flood_probability(unseen, LogisticModel.load(spark, path)).select("row_id", "is_flood", "flood_probability")
+    scored = with_flood_probability(unseen, LogisticModel.load(spark, path))
+    return scored.select("row_id", "is_flood", "flood_probability")
 
 
 def temperature_impute(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,5 +55,5 @@ def temperature_impute(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_day_flood_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """A backtest of the one-day forecast of flood rates, from the month's last two weeks on."""
     inputs = Inputs(spark, data_dir)
-    first_target = LAST_WEEK_START - timedelta(weeks=1)
-    return forecast_flood_rates(only_located(inputs.readings, inputs.centroids), first_target).dropna(subset=["actual_rate"])
+    readings, first_target = only_located(inputs.readings, inputs.centroids), LAST_WEEK_START - timedelta(weeks=1)
+    return forecast_flood_rates(readings, first_target).dropna(subset=["actual_rate"])

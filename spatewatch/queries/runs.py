@@ -81,7 +81,7 @@ def dataset_province_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_request_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each requested run has usable dates, and which window it would end up scoring."""
     inputs = Inputs(spark, data_dir)
-    windows = effective_windows(inputs.table("run_requests"), DailyTotals.of_readings(inputs.readings))
+    windows = effective_windows(inputs.table("run_requests"), DailyTotals.counting(inputs.readings))
     return windows.select("request_id", "status", "window_start", "window_end", "records_used")
 
 

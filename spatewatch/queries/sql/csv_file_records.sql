@@ -11,6 +11,7 @@ quoted AS (
     FROM marked
 )
 SELECT path,
-    len([field FOR field IN flatten(records) IF NOT regexp_full_match(field, '[^"]*|"([^"]|"")*"')]) = 0 AS is_well_quoted,
+    len([field FOR field IN flatten(records) IF NOT regexp_full_match(field, '[^"]*|"([^"]|"")*"')]) = 0
+        AS is_well_quoted,
     [[if(field LIKE '"%', replace(field[2:-2], '""', '"'), field) FOR field IN fields] FOR fields IN records] AS records
 FROM quoted

@@ -1,5 +1,6 @@
 WITH required AS (
-    SELECT *, ['date', 'humidity_percent', 'is_flood', 'province', 'rainfall_mm', 'temperature_c', 'water_level_m'] AS names
+    SELECT *,
+        ['date', 'humidity_percent', 'is_flood', 'province', 'rainfall_mm', 'temperature_c', 'water_level_m'] AS names
     FROM (${csv_file_records})
 ),
 judged AS (

@@ -8,7 +8,9 @@ SELECT event_date, province,
     max(observed_at) AS detected_at,
     lon,
     lat,
-    row_number() OVER (PARTITION BY event_date ORDER BY risk_score DESC NULLS LAST, flood_rate DESC, province)::INTEGER AS risk_rank,
+    row_number() OVER (
+        PARTITION BY event_date ORDER BY risk_score DESC NULLS LAST, flood_rate DESC, province
+    )::INTEGER AS risk_rank,
     event_date = max(event_date) OVER () AS is_newest
 FROM (${scored_events})
 GROUP BY event_date, province, lon, lat

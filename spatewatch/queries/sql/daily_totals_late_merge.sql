@@ -1,5 +1,6 @@
 WITH totals AS (
-    SELECT province, obs_date, ${reading_figures}, count(*) FILTER (received_at >= TIMESTAMP '2025-10-25') AS added_count
+    SELECT province, obs_date, ${reading_figures},
+        count(*) FILTER (received_at >= TIMESTAMP '2025-10-25') AS added_count
     FROM (${valid_readings})
     GROUP BY province, obs_date
 )

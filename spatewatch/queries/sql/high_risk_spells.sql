@@ -6,7 +6,8 @@ WITH high AS (
 dated AS (
     SELECT *, max(if(begins, event_date, NULL)) OVER (PARTITION BY province ORDER BY event_date) AS first_date FROM high
 )
-SELECT province, first_date, max(event_date) AS last_date, count(*)::INTEGER AS day_count, max(risk_score) AS peak_score,
+SELECT province, first_date, max(event_date) AS last_date, count(*)::INTEGER AS day_count,
+    max(risk_score) AS peak_score,
     first(event_date ORDER BY risk_score DESC, event_date) AS peak_date,
     sum(flood_events)::BIGINT AS flood_events, bool_or(is_newest) AS ongoing
 FROM dated

@@ -9,7 +9,11 @@ names AS (SELECT province, count(*) AS sample_count FROM run_readings GROUP BY p
 SELECT
     province,
     names.sample_count,
-    CASE WHEN names.sample_count < 300 THEN 'too_few' WHEN lon IS NULL THEN 'no_centroid' ELSE 'published' END AS outcome,
+    CASE
+        WHEN names.sample_count < 300 THEN 'too_few'
+        WHEN lon IS NULL THEN 'no_centroid'
+        ELSE 'published'
+    END AS outcome,
     0.40 * water AS water_term,
     0.30 * rainfall AS rainfall_term,
     0.20 * flood_rate AS flood_term,

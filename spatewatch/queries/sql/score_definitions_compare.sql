@@ -2,7 +2,8 @@ WITH readings AS (${valid_readings}),
 asked AS (SELECT DATE '2025-10-01' AS first_day, DATE '2025-10-31' AS last_day),
 effective AS (${effective_window}),
 by_batch AS (
-    SELECT province, risk_score AS batch_score, row_number() OVER (ORDER BY risk_score DESC, province)::INTEGER AS batch_rank
+    SELECT province, risk_score AS batch_score,
+        row_number() OVER (ORDER BY risk_score DESC, province)::INTEGER AS batch_rank
     FROM (${province_risk_run})
     WHERE risk_score IS NOT NULL
 ),

@@ -12,7 +12,9 @@ WITH weighted AS (
 ),
 ranked AS (
     SELECT scenario, province, least(total, 1) AS risk_score,
-        row_number() OVER (PARTITION BY scenario ORDER BY least(total, 1) DESC, flood_rate DESC, province)::INTEGER AS risk_rank
+        row_number() OVER (
+            PARTITION BY scenario ORDER BY least(total, 1) DESC, flood_rate DESC, province
+        )::INTEGER AS risk_rank
     FROM weighted
 )
 SELECT ranked.*, usual.risk_rank - ranked.risk_rank AS places_gained, ranked.risk_score >= 0.70 AS high_risk

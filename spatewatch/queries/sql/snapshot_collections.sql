@@ -2,7 +2,8 @@
 WITH parsed AS (SELECT path, if(json_valid(content), content, 'null')::JSON AS document FROM (${snapshot_names})),
 listed AS (SELECT *, json_extract(document, '$.features[*]') AS items FROM parsed)
 SELECT path,
-    if(json_type(document, '$.crs.properties.name') = 'VARCHAR', document ->> '$.crs.properties.name', NULL) AS crs_name,
+    if(json_type(document, '$.crs.properties.name') = 'VARCHAR', document ->> '$.crs.properties.name', NULL)
+        AS crs_name,
     CASE
         WHEN (document ->> '$.type') = 'FeatureCollection'
             AND json_type(document, '$.features') = 'ARRAY'

@@ -10,7 +10,8 @@ typed AS (
         [if(json_type(value) IN ('BIGINT', 'UBIGINT'), try_cast(value AS BIGINT), NULL) FOR value IN json_extract(
             feature -> 'properties', ['sample_count', 'flood_events']
         )] AS counts,
-        [if(json_type(value) IN ('BIGINT', 'UBIGINT', 'DOUBLE'), value::DOUBLE, NULL) FOR value IN json_extract(feature, [
+        [if(json_type(value) IN ('BIGINT', 'UBIGINT', 'DOUBLE'), value::DOUBLE, NULL)
+        FOR value IN json_extract(feature, [
             '$.properties.flood_rate', '$.properties.rainfall_mm_mean', '$.properties.water_level_m_mean',
             '$.properties.temperature_c_mean', '$.properties.humidity_percent_mean', '$.properties.risk_score',
             '$.geometry.coordinates[0]', '$.geometry.coordinates[1]'
@@ -20,11 +21,13 @@ typed AS (
 dated AS (
     SELECT *,
         [
-            if(regexp_full_match(text, '\d{4}-\d\d-\d\d(T([01]\d|2[0-3])(:[0-5]\d){2})?'), try_cast(text[:10] AS DATE), NULL)
+            if(regexp_full_match(text, '\d{4}-\d\d-\d\d(T([01]\d|2[0-3])(:[0-5]\d){2})?'),
+                try_cast(text[:10] AS DATE), NULL)
             FOR text IN texts[3:4]
         ] AS days,
         regexp_extract(
-            texts[5], '^(\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3])(?::[0-5]\d){2}(?:\.\d{1,6})?)(Z|[+-]\d\d:\d\d)?$', ['clock', 'zone']
+            texts[5], '^(\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3])(?::[0-5]\d){2}(?:\.\d{1,6})?)(Z|[+-]\d\d:\d\d)?$',
+            ['clock', 'zone']
         ) AS instant,
         (feature ->> '$.geometry.type') = 'Point' AND numbers[7] + numbers[8] IS NOT NULL AS is_point
     FROM typed

@@ -7,7 +7,10 @@ WITH keyed AS (
         ] AS required
     FROM (${snapshot_collections})
 ),
-compared AS (SELECT *, [name FOR name IN required IF feature_count > 0 AND NOT list_contains(present, name)] AS lacking FROM keyed)
+compared AS (
+    SELECT *, [name FOR name IN required IF feature_count > 0 AND NOT list_contains(present, name)] AS lacking
+    FROM keyed
+)
 SELECT path,
     CASE
         WHEN feature_count IS NULL THEN 'unreadable'

@@ -13,11 +13,13 @@ arriving AS (
     WHERE event_date >= DATE '2025-10-01'
 ),
 scaled AS (
-    SELECT *, [if(high[i] - low[i] >= 1e-9, (metrics[i] - low[i]) / (high[i] - low[i]), 0) FOR i IN [1, 2, 3, 4]] AS factors
+    SELECT *,
+        [if(high[i] - low[i] >= 1e-9, (metrics[i] - low[i]) / (high[i] - low[i]), 0) FOR i IN [1, 2, 3, 4]] AS factors
     FROM arriving
 ),
 weighted AS (
-    SELECT *, 0.42 * factors[1] + 0.30 * factors[2] + 0.15 * is_flood::DOUBLE + 0.08 * factors[3] + 0.05 * factors[4] AS total
+    SELECT *,
+        0.42 * factors[1] + 0.30 * factors[2] + 0.15 * is_flood::DOUBLE + 0.08 * factors[3] + 0.05 * factors[4] AS total
     FROM scaled
 )
 SELECT row_id, observed_at, province, rainfall_mm, water_level_m, is_flood, least(total, 1) AS event_risk_score

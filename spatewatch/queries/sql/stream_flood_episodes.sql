@@ -6,7 +6,8 @@ WITH reports AS (
     WHERE is_flood = 1
 ),
 dated AS (
-    SELECT *, max(if(begins, observed_at, NULL)) OVER (PARTITION BY province ORDER BY observed_at) AS started_at FROM reports
+    SELECT *, max(if(begins, observed_at, NULL)) OVER (PARTITION BY province ORDER BY observed_at) AS started_at
+    FROM reports
 )
 SELECT province, started_at, max(observed_at) AS ended_at, count(*) AS flood_readings,
     max(water_level_m) AS peak_water_level_m, max(rainfall_mm) AS peak_rainfall_mm

@@ -7,7 +7,7 @@ from spatewatch.operators.cleaning import is_late
 from spatewatch.operators.totals import with_means
 from spatewatch.plans.intake import refused_files_table
 from spatewatch.queries.inputs import MONTHLY_RUN, Inputs
-from spatewatch.schemas import MEANS, OBSERVATION, READING_VALUES, STORED_RISK, TEXT_FILE, Layout, ddl
+from spatewatch.schemas import MEANS, OBSERVATION, RAW_FIELDS, READING_VALUES, STORED_RISK, TEXT_FILE, Layout, ddl
 from spatewatch.streaming import intake, monitoring
 from spatewatch.streaming.runtime import StreamRun, replay_table
 from spatewatch.workspace import new_folder
@@ -32,7 +32,7 @@ def stream_observation_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading of the feed once, however often it was sent."""
-    feed, folder, run = _replay(spark, data_dir, "observations", OBSERVATION)
+    feed, folder, run = _replay(spark, data_dir, "observations", _raw_fields())
     table = intake.distinct_readings_table(spark, f"{folder}/readings")
     intake.pass_distinct_readings(feed, table, run).awaitTermination()
     return table.read().select(*READING_VALUES)
@@ -50,7 +50,7 @@ def stream_csv_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_province_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The province scores of the newest seven days, kept current as readings arrive."""
-    feed, folder, run = _replay(spark, data_dir, "observations", OBSERVATION)
+    feed, folder, run = _replay(spark, data_dir, "observations", _raw_fields())
     table = monitoring.live_scores_table(spark, f"{folder}/scores")
     monitoring.publish_live_scores(feed, Inputs(spark, data_dir).centroids, table, run).awaitTermination()
     return table.read()
@@ -58,7 +58,7 @@ def stream_province_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly totals per province, with readings more than two days late counted apart."""
-    feed, folder, run = _replay(spark, data_dir, "observations", OBSERVATION)
+    feed, folder, run = _replay(spark, data_dir, "observations", _raw_fields("received_at"))
     table = monitoring.hourly_totals_table(spark, f"{folder}/hours")
     monitoring.keep_hourly_totals(feed, Inputs(spark, data_dir).centroids, table, run).awaitTermination()
     return table.read().select(*monitoring.HOURLY_TOTALS)
@@ -67,7 +67,7 @@ def stream_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_event_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each high-risk event from the report's month on, scored against the time before it."""
     inputs, since = Inputs(spark, data_dir), MONTHLY_RUN.start_date
-    feed, folder, run = _replay(spark, data_dir, "observations", OBSERVATION)
+    feed, folder, run = _replay(spark, data_dir, "observations", _raw_fields("row_id"))
     scale = monitoring.fixed_scale(inputs.observations, inputs.centroids, since, f"{folder}/bounds")
     monitoring.raise_alerts(feed, inputs.centroids, scale, since, f"{folder}/alerts", run).awaitTermination()
     return spark.read.schema(ddl(monitoring.ALERT)).parquet(f"{folder}/alerts")
@@ -75,7 +75,7 @@ def stream_event_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_flood_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each province's flood reports, grouped into episodes by gaps of more than six hours."""
-    feed, folder, run = _replay(spark, data_dir, "observations", OBSERVATION)
+    feed, folder, run = _replay(spark, data_dir, "observations", _raw_fields())
     table = monitoring.episodes_table(spark, f"{folder}/episodes")
     monitoring.keep_flood_episodes(feed, Inputs(spark, data_dir).centroids, table, run).awaitTermination()
     return table.read()
@@ -89,6 +89,10 @@ def stream_latest_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def _raw_fields(*also: str) -> Layout:
+    return {name: OBSERVATION[name] for name in (*RAW_FIELDS, *also)}
+
+
 def _replay(spark: SparkSession, data_dir: str, name: str, layout: Layout) -> tuple[DataFrame, str, StreamRun]:
     """An input table as a feed, a new folder for the job's tables, and a run with its checkpoint there."""
     feed = replay_table(spark, Inputs(spark, data_dir).path(name), layout, REPLAY_BATCHES)

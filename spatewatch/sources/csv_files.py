@@ -9,8 +9,10 @@ matching linear and free of recursion however long a file or a field is.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spatewatch.operators.columns import with_columns_once
+from spatewatch.functions.parsing import word_flag
+from spatewatch.operators.columns import named, with_columns_once
 from spatewatch.schemas import RAW_FIELDS
+from spatewatch.sources.datasets import on_all_cores
 
 FILE_REPORT = {"path": "string", "status": "string", "missing_columns": "array<string>", "record_count": "bigint"}
 
@@ -30,7 +32,7 @@ def check_csv_files(files: DataFrame) -> DataFrame:
     Malformed means broken quoting or a record with more fields than the header.
     """
     is_readable = F.col("status").isin("ok", "missing_columns")
-    return _inspected(files).select(
+    return _inspected(on_all_cores(files)).select(
         "path",
         "status",
         F.when(is_readable, _lacking_columns()).alias("missing_columns"),
@@ -49,7 +51,7 @@ def csv_records(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> D
     False, they become 1 and 0.
     """
     is_large = F.octet_length("content") > large_file_bytes
-    whole = _accepted(files.where(~is_large)).withColumn("first_no", F.lit(1))
+    whole = _accepted(on_all_cores(files).where(~is_large)).withColumn("first_no", F.lit(1))
     sliced = (
         _accepted(files.where(is_large))
         .withColumn("first_no", F.explode(F.sequence(F.lit(1), F.size("records") + 1, F.lit(RECORDS_PER_SLICE))))
@@ -61,11 +63,11 @@ def csv_records(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> D
     )
     values = {name: _field(F.col("fields"), F.col(f"positions.{name}")) for name in RAW_FIELDS}
     flag = values["is_flood"]
-    values["is_flood"] = F.when(~F.col("has_word_flags"), flag).when(flag == "True", "1").when(flag == "False", "0")
+    values["is_flood"] = F.when(F.col("has_word_flags"), word_flag(flag)).otherwise(flag)
     return with_columns_once(records, {"fields": _fields(F.col("record"))}).select(
         "path",
         (F.col("first_no") + F.col("offset")).cast("bigint").alias("record_no"),
-        *(value.alias(name) for name, value in values.items()),
+        *named(values),
     )
 
 
@@ -85,11 +87,9 @@ def _inspected(files: DataFrame) -> DataFrame:
 def _accepted(files: DataFrame) -> DataFrame:
     """Per accepted file: its records after the header, and how to find and read their fields."""
     positions = F.struct(*(F.expr(f"int(array_position(header, '{name}')) - 1 AS {name}") for name in RAW_FIELDS))
-    bodies = (
-        _inspected(files)
-        .where(F.col("status") == "ok")
-        .select("path", positions.alias("positions"), F.slice(_records(), 2, F.octet_length("content")).alias("records"))
-    )
+    after_header = F.slice(_records(), 2, F.octet_length("content"))
+    accepted = _inspected(files).where(F.col("status") == "ok")
+    bodies = accepted.select("path", positions.alias("positions"), after_header.alias("records"))
 
     def is_word_or_absent(record: Column) -> Column:
         flag = F.get(_fields(record), F.col("positions.is_flood"))

@@ -4,11 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spatewatch.filesystem import FileSystem, literal_glob
+from spatewatch.functions.parsing import word_flag
 
 _CSV_ENDINGS = (".csv", ".csv.gz", ".csv.bz2")
+_CSV_PATTERN = f"*{{{','.join(_CSV_ENDINGS)}}}"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+def dataset_name(path: str) -> str:
+    return path.rstrip("/").rpartition("/")[2]
+
+
 def read_rows(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """A CSV file, a folder of CSV files with one common header, or else a Parquet dataset.
 
@@ -16,18 +22,16 @@ def read_rows(spark: SparkSession, path: str, multiline: bool = False) -> DataFr
     quoted fields may hold line breaks. A file with another header fails the read instead of
     being read by position; ``csv_files`` is for folders whose headers differ.
     """
-    files = FileSystem(spark, path)
-    if not files.exists(path):
+    if not FileSystem(spark, path).exists(path):
         raise FileNotFoundError(f"There is no dataset at {path}")
-    csv_pattern = f"*{{{','.join(_CSV_ENDINGS)}}}"
-    if path.endswith(_CSV_ENDINGS) or files.find(path, csv_pattern):
+    if _is_csv(spark, path):
         return spark.read.csv(
             literal_glob(path),
             header=True,
             escape='"',
             multiLine=multiline,
             enforceSchema=False,
-            pathGlobFilter=csv_pattern,
+            pathGlobFilter=_CSV_PATTERN,
         )
     return spark.read.parquet(literal_glob(path))
 
@@ -45,7 +49,8 @@ def read_observations(spark: SparkSession, path: str, multiline: bool = False) -
         "received_at": "CAST(_metadata.file_modification_time AS timestamp_ntz)",
     }
     lacking = {name: F.expr(value) for name, value in landing.items() if name not in rows.columns}
-    return rows.withColumns(lacking) if lacking else rows
+    landed = rows.withColumns(lacking) if lacking else rows
+    return _with_word_flags_read(landed) if _is_csv(spark, path) else landed
 
 
 def read_text_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
@@ -66,6 +71,26 @@ def watch_text_files(spark: SparkSession, folder: str, pattern: str, files_per_b
     return _as_text(reader.load(folder))
 
 
+def on_all_cores(files: DataFrame) -> DataFrame:
+    """Deal out a table of files that has fewer splits than there are cores; leave a larger one as it is.
+
+    Text compresses so well that one small split can hold minutes of parsing.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(cores, "path") if files.rdd.getNumPartitions() < cores else files
+
+
+def _is_csv(spark: SparkSession, path: str) -> bool:
+    return path.endswith(_CSV_ENDINGS) or bool(FileSystem(spark, path).find(path, _CSV_PATTERN))
+
+
+def _with_word_flags_read(rows: DataFrame) -> DataFrame:
+    """Turn True and False into 1 and 0 if there is no other flag. One numeric flag ends the search."""
+    if "is_flood" not in rows.columns or not rows.where("is_flood NOT IN ('', 'True', 'False')").isEmpty():
+        return rows
+    return rows.withColumn("is_flood", word_flag(F.col("is_flood")))
+
+
 def _as_text(files: DataFrame) -> DataFrame:
     return files.select(
         "path",

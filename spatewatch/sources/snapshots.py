@@ -3,26 +3,29 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spatewatch.functions.geo import WEB_MERCATOR, WGS84, from_utm, from_web_mercator, is_utm, srid_of
+from spatewatch.functions import geo
 from spatewatch.functions.numeric import finite
 from spatewatch.functions.parsing import file_name, folder_name, iso_day_of, iso_instant
-from spatewatch.operators.columns import with_columns_once
+from spatewatch.operators.columns import named, with_columns_once
 from spatewatch.schemas import PAGE_PROPERTIES, RISK_PROPERTIES, ddl
+from spatewatch.sources.datasets import on_all_cores
 
 SNAPSHOT_PREFIX = "flood_risk_"
 SNAPSHOT_SUFFIX = ".geojson"
 SNAPSHOT_PATTERN = f"{SNAPSHOT_PREFIX}*{SNAPSHOT_SUFFIX}"
 
-# Values are declared as variants: they keep their JSON type, and a null differs from an absent key.
-FEATURE_COLLECTION = f"""struct<
-    type string,
-    crs struct<properties struct<name variant>>,
-    features array<struct<
-        properties struct<{ddl(dict.fromkeys(RISK_PROPERTIES, "variant"))}>,
-        geometry struct<type string, coordinates array<variant>>
-    >>
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
+
+# A string field would take the number 12 for text, whereas a variant keeps its JSON type.
+_DECLARED = {"string": "variant", "date": "string", "timestamp": "string"}
+_TYPED_FEATURE = f"""struct<
+    properties struct<{ddl({name: _DECLARED.get(kind, kind) for name, kind in RISK_PROPERTIES.items()})}>,
+    geometry struct<type string, coordinates array<variant>>
 >"""
 
+# As variants, a key with a null value differs from an absent key.
+_KEYED_FEATURE = f"struct<properties struct<{ddl(dict.fromkeys(PAGE_PROPERTIES, 'variant'))}>>"
+
 
 def only_snapshots(files: DataFrame) -> DataFrame:
     name = file_name(F.col("path"))
@@ -48,9 +51,7 @@ def newest_snapshot_path(files: DataFrame) -> str | None:
 
 def check_snapshots(files: DataFrame) -> DataFrame:
     """One row per snapshot with its ``status``: unreadable, empty, missing_columns or ok."""
-    return _inspected(files).select(
-        "path", "status", "missing_columns", F.array_size("features").cast("bigint").alias("feature_count")
-    )
+    return _inspected(on_all_cores(only_snapshots(files))).drop("content")
 
 
 def snapshot_features(files: DataFrame, complete_only: bool = False) -> DataFrame:
@@ -59,20 +60,21 @@ def snapshot_features(files: DataFrame, complete_only: bool = False) -> DataFram
     A value of the wrong JSON type becomes null and affects nothing else. With ``complete_only``,
     snapshots that lack a column of the province page are skipped as well.
     """
-    snapshots = _inspected(files).where(F.col("status") == "ok") if complete_only else _parsed(files)
-    features = snapshots.select("path", "crs_name", F.posexplode("features").alias("offset", "feature"))
+    snapshots = on_all_cores(only_snapshots(files))
+    if complete_only:
+        snapshots = _inspected(snapshots).where(F.col("status") == "ok")
+    features = _parsed(snapshots, _TYPED_FEATURE).select(
+        "path", "crs_name", F.posexplode("features").alias("offset", "feature")
+    )
     coordinates = F.when(F.col("feature.geometry.type") == "Point", F.col("feature.geometry.coordinates"))
-    values = {
-        **{name: _typed(F.col(f"feature.properties.{name}"), kind) for name, kind in RISK_PROPERTIES.items()},
-        "x": _typed(F.get(coordinates, 0), "double"),
-        "y": _typed(F.get(coordinates, 1), "double"),
-    }
-    return with_columns_once(features, values).select(
+    located = with_columns_once(features, {axis: _number(F.get(coordinates, index)) for index, axis in enumerate("xy")})
+    readers = {"string": _text, "bigint": F.lit, "double": finite, "date": iso_day_of, "timestamp": iso_instant}
+    is_point = geo.has_point(F.col("x"), F.col("y"))
+    return located.select(
         "path",
         (F.col("offset") + 1).alias("feature_no"),
-        *RISK_PROPERTIES,
-        F.when(F.col("y").isNotNull(), F.col("x")).alias("x"),
-        F.when(F.col("x").isNotNull(), F.col("y")).alias("y"),
+        *named({name: readers[kind](F.col(f"feature.properties.{name}")) for name, kind in RISK_PROPERTIES.items()}),
+        *named({axis: F.when(is_point, F.col(axis)) for axis in "xy"}),
         "crs_name",
     )
 
@@ -83,15 +85,15 @@ def with_degrees(features: DataFrame, utm: bool = False) -> DataFrame:
     All three are null for any other system: foreign coordinates never pass as degrees.
     """
     x, y, srid = F.col("x"), F.col("y"), F.col("source_srid")
-    conversions = [(srid == WGS84, (x, y)), (srid == WEB_MERCATOR, from_web_mercator(x, y))]
+    point = F.when(srid == geo.WGS84, geo.lon_lat(x, y)).when(srid == geo.WEB_MERCATOR, geo.from_web_mercator(x, y))
     if utm:
-        conversions.append((is_utm(srid), from_utm(x, y, srid)))
-    return features.withColumn("source_srid", srid_of(F.col("crs_name"))).withColumns(
-        {
-            "source_srid": F.coalesce(*(F.when(applies, srid) for applies, _ in conversions)),
-            "lon": F.coalesce(*(F.when(applies, lon) for applies, (lon, _) in conversions)),
-            "lat": F.coalesce(*(F.when(applies, lat) for applies, (_, lat) in conversions)),
-        }
+        point = point.when(geo.is_utm(srid), geo.from_utm(x, y, srid))
+    return (
+        features.withColumn("source_srid", geo.srid_of(F.col("crs_name")))
+        .withColumn("point", point)
+        .withColumn("source_srid", F.when(F.isnotnull("point"), srid))
+        .select("*", "point.*")
+        .drop("point")
     )
 
 
@@ -99,27 +101,32 @@ def _newest_file() -> Column:
     return F.max(F.struct("modified_at", "path"))
 
 
-def _parsed(files: DataFrame) -> DataFrame:
-    """Per snapshot: ``crs_name`` and ``features``, which is null unless the file is a FeatureCollection.
+def _parsed(snapshots: DataFrame, feature: str) -> DataFrame:
+    """Add ``crs_name`` and ``features``, which is null unless the file is one whole FeatureCollection.
 
-    Spark's JSON parser stops after the first value and overlooks what follows. The text is
-    therefore parsed as the first item of a list whose second item must be the text's own hash.
+    Spark's JSON parser stops after the first value and overlooks what follows, so the text is
+    parsed as the first item of a list whose second must hold the text's own hash. The parser also
+    reports a mistyped value and broken syntax alike; a second look tells the two apart.
     """
-    seal = F.xxhash64("content").cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), "content", F.lit(","), seal, F.lit("]")))
-    is_whole = F.try_variant_get("sealed", "$[1]", "string") == seal
-    collection = F.when(is_whole, F.try_variant_get("sealed", "$[0]", FEATURE_COLLECTION))
-    parsed = with_columns_once(only_snapshots(files).withColumn("sealed", sealed), {"collection": collection})
-    features = F.col("collection.features")
-    is_readable = (F.col("collection.type") == "FeatureCollection") & F.forall(features, F.isnotnull)
-    return parsed.select(
-        "path",
-        _typed(F.col("collection.crs.properties.name"), "string").alias("crs_name"),
-        F.when(is_readable, features).alias("features"),
+    item = f"struct<type string, crs struct<properties struct<name variant>>, features array<{feature}>, seal bigint>"
+    seal = F.xxhash64("content")
+    sealed = F.concat(F.lit('{"items":['), "content", F.lit(',{"seal":'), seal.cast("string"), F.lit("}]}"))
+    parsed = F.from_json(sealed, f"items array<{item}>, flawed string", _STRICT_JSON)
+    collection, closing = F.get("parsed.items", 0), F.get("parsed.items", 1)
+    is_readable = (
+        (closing["seal"] == seal)
+        & (collection["type"] == "FeatureCollection")
+        & F.forall(collection["features"], F.isnotnull)
+        & (F.isnull("parsed.flawed") | F.isnotnull(F.try_parse_json(sealed)))
     )
+    contents = {
+        "crs_name": _text(collection["crs"]["properties"]["name"]),
+        "features": F.when(is_readable, collection["features"]),
+    }
+    return with_columns_once(snapshots.withColumn("parsed", parsed), contents)
 
 
-def _inspected(files: DataFrame) -> DataFrame:
+def _inspected(snapshots: DataFrame) -> DataFrame:
     lacking = F.array(
         *(
             F.expr(f"if(forall(features, item -> item.properties.{name} IS NULL), '{name}', NULL)")
@@ -127,22 +134,23 @@ def _inspected(files: DataFrame) -> DataFrame:
         )
     )
     size = F.array_size("features")
-    missing_columns = F.when(size > 0, F.array_compact(lacking)).when(size == 0, F.array())
     status = (
         F.when(size.isNull(), "unreadable")
         .when(size == 0, "empty")
         .when(F.size("missing_columns") > 0, "missing_columns")
         .otherwise("ok")
     )
-    return _parsed(files).withColumn("missing_columns", missing_columns).withColumn("status", status)
-
-
-def _typed(value: Column, kind: str) -> Column:
-    """A variant as ``kind``, but only from the matching JSON type: "12" is no number, 12 no text."""
-    json_type = F.schema_of_variant(value)
-    if kind == "bigint":
-        return F.when(json_type == "BIGINT", value.try_cast("bigint"))
-    if kind == "double":
-        return F.when(json_type.rlike(r"\A(?:BIGINT|DECIMAL|DOUBLE)"), finite(value.try_cast("double")))
-    read = {"date": iso_day_of, "timestamp": iso_instant, "string": lambda text: text}[kind]
-    return F.when(json_type == "STRING", read(value.try_cast("string")))
+    return (
+        _parsed(snapshots, _KEYED_FEATURE)
+        .withColumn("missing_columns", F.when(size > 0, F.array_compact(lacking)).when(size == 0, F.array()))
+        .withColumns({"status": status, "feature_count": size.cast("bigint")})
+        .select("path", "status", "missing_columns", "feature_count", "content")
+    )
+
+
+def _text(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
+def _number(value: Column) -> Column:
+    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))

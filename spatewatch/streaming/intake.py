@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spatewatch.operators.cleaning import is_valid, parse_observations, valid_readings
+from spatewatch.operators.joins import unseen_rows
 from spatewatch.operators.totals import TOTALS, totals_of_readings, totals_of_totals
 from spatewatch.plans.intake import accept_csv_files
 from spatewatch.schemas import OBSERVATION, READING
@@ -32,7 +33,9 @@ def file_totals_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, FILE_TOTALS)
 
 
-def split_valid_from_invalid(feed: DataFrame, clean: AppendTable, invalid: AppendTable, run: StreamRun) -> StreamingQuery:
+def split_valid_from_invalid(
+    feed: DataFrame, clean: AppendTable, invalid: AppendTable, run: StreamRun
+) -> StreamingQuery:
     """Send each row to exactly one table: typed to ``clean`` if it is a valid reading, else raw to ``invalid``."""
 
     def write(batch: DataFrame, change_id: str) -> None:
@@ -52,8 +55,8 @@ def pass_distinct_readings(feed: DataFrame, table: AppendTable, run: StreamRun)
 
     def write(batch: DataFrame, change_id: str) -> None:
         with cached(batch) as arrived:
-            known = table.read(arrived.agg(F.collect_set("obs_date")).first()[0])
-            table.append(arrived.distinct().subtract(known), change_id)
+            days, count = arrived.agg(F.collect_set("obs_date"), F.count("*")).first()
+            table.append(unseen_rows(arrived, count, table.read(days)), change_id)
 
     return run.each_batch(valid_readings(feed).select(*READING), write)
 
@@ -66,7 +69,7 @@ def total_csv_files(files: DataFrame, totals: VersionedTable, refused: AppendTab
             return
         readings = valid_readings(accept_csv_files(batch, refused, change_id))
         per_file = readings.groupBy("province", "path").agg(*totals_of_readings()).withColumn("file_count", F.lit(1))
-        both = totals.read().unionByName(per_file.drop("path"))
-        totals.replace(both.groupBy("province").agg(F.sum("file_count").alias("file_count"), *totals_of_totals()), change_id)
+        provinces = totals.read().unionByName(per_file.drop("path")).groupBy("province")
+        totals.replace(provinces.agg(F.sum("file_count").alias("file_count"), *totals_of_totals()), change_id)
 
     return run.each_batch(files, write)

@@ -77,7 +77,8 @@ def publish_live_scores(
             scores = score_provinces(daily.per_province(week), centroids, min_samples)
             table.replace(scores.withColumns({"window_start": F.lit(week.start), "window_end": F.lit(week.end)}))
 
-    return run.each_batch(valid_readings(feed).groupBy("province", "obs_date").agg(*totals_of_readings()), write, "complete")
+    days = valid_readings(feed).groupBy("province", "obs_date").agg(*totals_of_readings())
+    return run.each_batch(days, write, "complete")
 
 
 def keep_hourly_totals(feed: DataFrame, centroids: DataFrame, table: VersionedTable, run: StreamRun) -> StreamingQuery:
@@ -93,7 +94,8 @@ def keep_hourly_totals(feed: DataFrame, centroids: DataFrame, table: VersionedTa
             F.expr("max(if(is_late, NULL, water_level_m)) AS water_level_m_max"),
             F.expr("count_if(is_late) AS late_count"),
         )
-        .withColumns({"hour_start": hour_start(F.col("obs_date"), F.col("hour")), "month": F.trunc("obs_date", "month")})
+        .withColumn("hour_start", hour_start(F.col("obs_date"), F.col("hour")))
+        .withColumn("month", F.trunc("obs_date", "month"))
     )
     return run.each_batch(totals, lambda changed, _: table.upsert(changed, ["province", "hour_start"]), "update")
 
@@ -147,7 +149,8 @@ def keep_flood_episodes(
         numbered = after_gaps.withColumn("episode", F.count_if("follows_gap").over(in_order))
         table.replace(numbered.groupBy("province", "episode").agg(*spanned))
 
-    return run.each_batch(reports.groupBy("province", F.floor(start / gap).alias("slot")).agg(*spanned), write, "complete")
+    in_slots = reports.groupBy("province", F.floor(start / gap).alias("slot")).agg(*spanned)
+    return run.each_batch(in_slots, write, "complete")
 
 
 def keep_current_records(appends: DataFrame, table: VersionedTable, run: StreamRun) -> StreamingQuery:

@@ -11,6 +11,8 @@ from spatewatch.schemas import Layout, ddl, require_columns
 from spatewatch.sources.datasets import read_rows
 from spatewatch.workspace import new_folder
 
+BatchWriter = Callable[[DataFrame, str], None]
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -27,7 +29,7 @@ class StreamRun:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return stream.writeStream.option("checkpointLocation", self.checkpoint).trigger(**trigger)
 
-    def each_batch(self, stream: DataFrame, write: Callable[[DataFrame, str], None], mode: str = "append") -> StreamingQuery:
+    def each_batch(self, stream: DataFrame, write: BatchWriter, mode: str = "append") -> StreamingQuery:
         """Call ``write`` with every batch and an id that stays the same when a restart repeats the batch."""
 
         def with_change_id(batch: DataFrame, number: int) -> None:
