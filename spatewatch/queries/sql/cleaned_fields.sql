@@ -20,7 +20,8 @@ typed AS (
 ),
 dated AS (
     SELECT *,
-        CASE WHEN year(try_cast(parts.day AS DATE)) BETWEEN 1678 AND 2261 THEN try_cast(parts.day AS DATE) END AS obs_date
+        CASE WHEN year(try_cast(parts.day AS DATE)) BETWEEN 1678 AND 2261 THEN try_cast(parts.day AS DATE) END
+            AS obs_date
     FROM typed
 )
 SELECT

@@ -3,9 +3,11 @@ from pathlib import Path
 
 import pytest
 
+from spatewatch.queries.inputs import Inputs
 from spatewatch.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from spatewatch.sources.centroids import CENTROID
+from tests import made_up
+from tests.support import frame
 
 
 @pytest.fixture(scope="session")
@@ -19,10 +21,48 @@ def spark(tmp_path_factory):
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setSystemProperty("derby.system.home", str(scratch))
     yield session
     session.stop()
 
 
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(name, value):
+        before.setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def inputs(spark, data_dir):
+    return Inputs(spark, data_dir)
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return made_up.write_tables(tmp_path_factory.mktemp("odd"), made_up.odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return made_up.write_tables(tmp_path_factory.mktemp("empty"), made_up.tables_without_readings())
+
+
+@pytest.fixture(scope="session")
+def centroids(spark):
+    return frame(spark, made_up.centroid_rows(), CENTROID)

@@ -1,30 +1,78 @@
-"""Builders for small made-up inputs, and comparison with DuckDB."""
+"""Small DataFrames from plain rows, and independent answers to compare with."""
 
 import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
+from pyspark.sql import functions as F
 
+from spatewatch.operators.history import risk_records
 from spatewatch.queries.statements import statement
+from spatewatch.schemas import OBSERVATION, STORED_RISK, TEXT_FILE, ddl
+from tests import made_up
 
-TABLES = ("observations", "province_centroids", "csv_files", "risk_history", "snapshot_files", "run_requests", "view_requests")
+
+def frame(spark, rows, layout):
+    return spark.createDataFrame(made_up.arrow_table(rows, layout), ddl(layout))
+
+
+def observations(spark, rows):
+    return frame(spark, made_up.landed(rows), OBSERVATION)
+
+
+def records(spark, rows):
+    return risk_records(frame(spark, rows, STORED_RISK))
+
+
+def text_files(spark, contents):
+    return frame(spark, made_up.file_rows(contents), TEXT_FILE)
+
+
+def rows_of(result):
+    """The rows as dictionaries, with instants in UTC."""
+    return result.toArrow().to_pylist()
+
+
+def by_key(result, key, value=None):
+    """The rows, or one of their values, by a column that must be unique."""
+    rows = rows_of(result)
+    keyed = {row[key]: row if value is None else row[value] for row in rows}
+    assert len(keyed) == len(rows), f"{key} is not unique"
+    return keyed
+
+
+def without_half_points(rows):
+    """A point has both coordinates or none, so a lone one cannot survive in GeoJSON or a database."""
+    return rows.withColumns({axis: F.expr(f"if(lon + lat IS NULL, NULL, {axis})") for axis in ("lon", "lat")})
+
+
+def to_utm(lon, lat, srid):
+    """The forward projection by the classic series (Snyder, 1987), which the library does not use."""
+    e2, phi = 0.00669437999014, math.radians(lat)
+    steps = (np.arange(10_000) + 0.5) / 10_000 * phi
+    arc = phi * float(np.mean((1 - e2) / (1 - e2 * np.sin(steps) ** 2) ** 1.5))
+    nu, t, c = (1 - e2 * math.sin(phi) ** 2) ** -0.5, math.tan(phi) ** 2, e2 / (1 - e2) * math.cos(phi) ** 2
+    a = math.radians(lon - (srid % 100 * 6 - 183)) * math.cos(phi)
+    east = nu * (a + (1 - t + c) * a**3 / 6 + (5 - 18 * t + t**2) * a**5 / 120)
+    north = arc + nu * math.tan(phi) * (a**2 / 2 + (5 - t + 9 * c) * a**4 / 24 + (61 - 58 * t) * a**6 / 720)
+    return 500_000 + 0.9996 * 6378137 * east, (srid > 32700) * 1e7 + 0.9996 * 6378137 * north
 
 
 def stated(name, folder):
     """The result of a SQL statement over the tables in ``folder``, as an Arrow table."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for table in TABLES:
+        for table in made_up.LAYOUTS:
             path = Path(folder) / f"{table}.parquet"
-            if path.exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
         return database.sql(statement(name)).to_arrow_table()
 
 
 def assert_same_table(actual, expected):
     """Two Arrow tables hold the same rows in any order, up to the rounding noise of sums."""
-    assert actual.column_names == expected.column_names
-    assert actual.num_rows == expected.num_rows
+    assert actual.column_names == expected.column_names, f"{actual.column_names} are not {expected.column_names}"
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(map(_is_close, got, wanted)), f"{dict(zip(actual.column_names, got))} is not {wanted}"
 
