@@ -1,4 +1,4 @@
-"""Makes ``python -m spatewatch`` work, and is the file to hand to ``spark-submit``."""
+"""Makes ``python -m spatewatch`` work."""
 
 import sys
 

@@ -11,10 +11,11 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
 
 
 def with_columns_once(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Like ``withColumns``, but each expression is evaluated exactly once per row.
+    """Add the columns one after another, each evaluated exactly once per row.
 
     Catalyst moves a filter below a projection by copying the projected expressions into it, so a
     parsed field would be parsed again for every test on it. It never does that to a generator.
     """
-    packed = frame.select("*", F.explode(F.array(F.struct(*named(columns)))).alias("computed"))
-    return packed.drop(*columns).select("*", "computed.*").drop("computed")
+    for name, value in columns.items():
+        frame = frame.withColumn(name, F.explode(F.array(value)))
+    return frame

@@ -64,7 +64,8 @@ def newest_per(records: DataFrame, keys: Sequence[str], count_as: str | None = N
     precedence = [name for name in dict.fromkeys((*_RECENCY, *RISK_RECORD)) if name not in keys]
     counts = [count_as] if count_as else []
     winners = records.groupBy(*keys).agg(F.max(F.struct(*precedence)).alias("winner"), *map(F.count("*").alias, counts))
-    return winners.select(*(name if name in keys else f"winner.{name}" for name in RISK_RECORD), *counts)
+    columns = dict.fromkeys((*RISK_RECORD, *keys))
+    return winners.select(*(name if name in keys else f"winner.{name}" for name in columns), *counts)
 
 
 def score_changes(records: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
+from spatewatch.operators.spreading import stored_bytes
 from spatewatch.workspace import materialize_and_measure
 
 BROADCAST_LIMIT_SETTING = "spark.spatewatch.broadcastLimitBytes"
@@ -21,8 +22,7 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
     A larger table, or one of unknown size, is joined by a shuffle, whose oversized partitions
     adaptive execution splits.
     """
-    size = int(side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return F.broadcast(side) if fits_broadcast(side, size) else side
+    return F.broadcast(side) if _fits_broadcast(side, stored_bytes(side)) else side
 
 
 def measured_side(side: DataFrame) -> DataFrame:
@@ -34,16 +34,6 @@ def measured_side(side: DataFrame) -> DataFrame:
     return F.broadcast(stored) if is_small else stored
 
 
-def fits_broadcast(side: DataFrame, size: int) -> bool:
-    """Whether a table of ``size`` bytes is within the limit of its session."""
-    return size <= int(side.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-
-
-def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Deal out rows that a join is about to multiply. By their size alone they would share one task."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
-
-
 def answer_per_key(
     rows: DataFrame,
     keys: Sequence[str],
@@ -84,7 +74,7 @@ def unseen_rows(arrived: DataFrame, arrived_count: int, known: DataFrame) -> Dat
     If few rows arrived, their hashes are broadcast to keep nearly all known rows out of it.
     """
     columns = arrived.columns
-    if fits_broadcast(arrived, 16 * arrived_count):
+    if _fits_broadcast(arrived, 16 * arrived_count):
         fingerprint = F.xxhash64(*columns).alias("fingerprint")
         suspects = known.select(*columns, fingerprint)
         known = suspects.join(F.broadcast(arrived.select(fingerprint)), "fingerprint", "left_semi")
@@ -92,10 +82,14 @@ def unseen_rows(arrived: DataFrame, arrived_count: int, known: DataFrame) -> Dat
     return both.groupBy(*columns).agg(F.max("is_known").alias("is_known")).where("NOT is_known").drop("is_known")
 
 
+def _fits_broadcast(side: DataFrame, size: int) -> bool:
+    return size <= int(side.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def _store_and_weigh(frame: DataFrame) -> tuple[DataFrame, bool]:
     row_bytes = F.lit(8 + 8 * len(frame.columns)).cast("bigint")
     for field in frame.schema:
         if isinstance(field.dataType, StringType) or not isinstance(field.dataType, AtomicType):
             row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
     stored, measured = materialize_and_measure(frame, size=F.sum(row_bytes))
-    return stored, fits_broadcast(frame, measured["size"] or 0)
+    return stored, _fits_broadcast(frame, measured["size"] or 0)

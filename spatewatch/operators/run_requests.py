@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spatewatch.functions.parsing import iso_date
-from spatewatch.operators.joins import answer_per_key, measured_side, spread_by
+from spatewatch.operators.joins import answer_per_key, measured_side
 from spatewatch.operators.province_scores import DEFAULT_MIN_SAMPLES, score_provinces
+from spatewatch.operators.spreading import spread_by
 from spatewatch.operators.totals import DailyTotals, totals_of_totals
 from spatewatch.operators.windows import DEFAULT_DAYS_BACK, join_days_in_windows
 from spatewatch.schemas import PROVINCE_SCORE

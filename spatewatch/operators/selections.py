@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from spatewatch.functions.numeric import clip, weighted_mean
 from spatewatch.functions.styling import map_caption
 from spatewatch.functions.times import second_of_day, two_digits
-from spatewatch.operators.joins import answer_per_key, measured_side, spread_by
-from spatewatch.operators.ranking import headline_figures
+from spatewatch.operators.joins import answer_per_key, measured_side
+from spatewatch.operators.ranking import headline_figures, riskiest_first
+from spatewatch.operators.spreading import spread_by
 from spatewatch.workspace import report_frame
 
 ALL_LOCATIONS = "All locations"
@@ -30,6 +31,7 @@ VIEW_REQUEST = {
 }
 
 _EVERY_HOUR = 2**24 - 1
+_CHOICE = ("view_date", "location", "hour_mask")
 
 
 @dataclass(frozen=True)
@@ -141,18 +143,13 @@ def selection_figures(requests: DataFrame, cells: DataFrame) -> DataFrame:
 
     Equal selections are worked out once, however often they were made.
     """
-    keys = ["view_date", "location", "hour_mask"]
-    needed = cells.select("event_date", "event_hour", "province", "scored_count", "risk_score")
-    scores = measured_side(_by_location(needed))
     top = F.min(F.when(F.isnotnull("risk_score"), F.struct((-F.col("risk_score")).alias("negated"), "province")))
 
-    def figures(selections: DataFrame) -> DataFrame:
-        selected = spread_by(selections, keys).join(scores, keys[:2]).where("getbit(hour_mask, event_hour) = 1")
-        mean_score = weighted_mean("risk_score", "scored_count").alias("risk_score")
-        provinces = selected.groupBy(*keys, "province").agg(mean_score)
-        return provinces.groupBy(*keys).agg(*headline_figures(), top.alias("top")).drop("avg_risk_label")
+    def figures(choices: DataFrame) -> DataFrame:
+        provinces = _selected_provinces(choices, cells)
+        return provinces.groupBy(*_CHOICE).agg(*headline_figures(), top.alias("top")).drop("avg_risk_label")
 
-    return answer_per_key(_resolved(requests, cells), keys, figures, "view_id").selectExpr(
+    return answer_per_key(_resolved(requests, cells), _CHOICE, figures, "view_id").selectExpr(
         "view_id",
         "coalesce(provinces_monitored, 0) AS provinces_monitored",
         "avg_risk_score",
@@ -162,6 +159,32 @@ def selection_figures(requests: DataFrame, cells: DataFrame) -> DataFrame:
     )
 
 
+def selection_rankings(requests: DataFrame, cells: DataFrame) -> DataFrame:
+    """Per logged selection: its provinces, ranked. A selection has no more of them than the lookup."""
+    rank = F.row_number().over(Window.partitionBy(*_CHOICE).orderBy(*riskiest_first()))
+
+    def rankings(choices: DataFrame) -> DataFrame:
+        return _selected_provinces(choices, cells).withColumn("risk_rank", rank)
+
+    ranked = answer_per_key(_resolved(requests, cells), _CHOICE, rankings, "view_id", "inner")
+    return ranked.select("view_id", "province", "risk_rank", "risk_score", "flood_rate", "sample_count")
+
+
+def _selected_provinces(choices: DataFrame, cells: DataFrame) -> DataFrame:
+    hours = cells.drop("rainfall_mm_mean", "water_level_m_mean", "first_observed_at", "last_observed_at")
+    return (
+        spread_by(choices, _CHOICE)
+        .join(measured_side(_by_location(hours)), ["view_date", "location"])
+        .where("getbit(hour_mask, event_hour) = 1")
+        .groupBy(*_CHOICE, "province")
+        .agg(
+            weighted_mean("risk_score", "scored_count").alias("risk_score"),
+            F.expr("sum(flood_events) / sum(event_count) AS flood_rate"),
+            F.expr("sum(event_count) AS sample_count"),
+        )
+    )
+
+
 def _resolved(requests: DataFrame, cells: DataFrame) -> DataFrame:
     """Each distinct request with its defaults filled in and its hours as bits of ``hour_mask``."""
     newest_day, present, times_vary = cells.agg(

@@ -3,13 +3,16 @@
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spatewatch.functions.parsing import folder_name
 from spatewatch.functions.styling import province_style
 from spatewatch.operators.history import DEFAULT_LOOKBACK_DAYS, newest_per, within_lookback
+from spatewatch.operators.joins import measured_side
 from spatewatch.operators.locating import with_map_centre
 from spatewatch.operators.ranking import headline_figures, riskiest_first, with_position
+from spatewatch.sources.snapshots import newest_snapshots, snapshot_features
 
 
 @dataclass(frozen=True)
@@ -53,3 +56,22 @@ class ProvincePage:
     def tables(self) -> dict[str, DataFrame]:
         """All parts of the page."""
         return {"headline": self.headline(), "map_points": self.map_points(), "ranking": self.ranking()}
+
+
+def rankings_from_snapshots(files: DataFrame) -> DataFrame:
+    """The ranking that each output folder would serve from its newest snapshot if the risk table were down.
+
+    A folder whose newest snapshot is unusable has no rows. A ranking is no longer than one file.
+    """
+    newest = files.join(measured_side(newest_snapshots(files).select("path")), "path", "left_semi")
+    records = snapshot_features(newest, complete_only=True).withColumnsRenamed({"x": "lon", "y": "lat"})
+    return newest_per(records, ["path", "province"]).select(
+        folder_name(F.col("path")).alias("folder"),
+        "path",
+        "province",
+        F.row_number().over(Window.partitionBy("path").orderBy(*riskiest_first())).alias("risk_rank"),
+        "risk_score",
+        "flood_rate",
+        "sample_count",
+        "detected_at",
+    )

@@ -24,6 +24,7 @@ from spatewatch.operators.selections import (
     hour_precision,
     hourly_counts,
     selection_figures,
+    selection_rankings,
 )
 from spatewatch.operators.trends import ranking_moves, riskiest_events, spells_of_high_risk
 from spatewatch.plans.event_page import EventPage, store_events, store_hour_summary
@@ -121,6 +122,11 @@ def view_request_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection_figures(Inputs(spark, data_dir).table("view_requests"), _page(spark, data_dir).cells)
 
 
+def view_request_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of ranked provinces for every logged selection."""
+    return selection_rankings(Inputs(spark, data_dir).table("view_requests"), _page(spark, data_dir).cells)
+
+
 def daily_province_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The province ranking of every day, with the move since the day before."""
     daily, _ = _daily_scores(Inputs(spark, data_dir))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spatewatch.plans.province_page import rankings_from_snapshots
 from spatewatch.plans.upkeep import export_snapshots, recover_from_snapshots
 from spatewatch.queries.inputs import Inputs
 from spatewatch.sinks.risk_table import RiskTable
@@ -29,6 +30,11 @@ def snapshot_newest_per_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     return newest_snapshots(_files(spark, data_dir))
 
 
+def snapshot_folder_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The province ranking that each output folder would serve from its newest snapshot."""
+    return rankings_from_snapshots(_files(spark, data_dir))
+
+
 def snapshot_points_wgs84(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot points as longitude and latitude, for files in degrees or Web Mercator."""
     return _points(_files(spark, data_dir), utm=False)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from spatewatch.functions.parsing import word_flag
 from spatewatch.operators.columns import named, with_columns_once
+from spatewatch.operators.spreading import on_all_cores
 from spatewatch.schemas import RAW_FIELDS
-from spatewatch.sources.datasets import on_all_cores
 
 FILE_REPORT = {"path": "string", "status": "string", "missing_columns": "array<string>", "record_count": "bigint"}
 

@@ -71,15 +71,6 @@ def watch_text_files(spark: SparkSession, folder: str, pattern: str, files_per_b
     return _as_text(reader.load(folder))
 
 
-def on_all_cores(files: DataFrame) -> DataFrame:
-    """Deal out a table of files that has fewer splits than there are cores; leave a larger one as it is.
-
-    Text compresses so well that one small split can hold minutes of parsing.
-    """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, "path") if files.rdd.getNumPartitions() < cores else files
-
-
 def _is_csv(spark: SparkSession, path: str) -> bool:
     return path.endswith(_CSV_ENDINGS) or bool(FileSystem(spark, path).find(path, _CSV_PATTERN))
 

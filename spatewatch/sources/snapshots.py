@@ -7,8 +7,8 @@ from spatewatch.functions import geo
 from spatewatch.functions.numeric import finite
 from spatewatch.functions.parsing import file_name, folder_name, iso_day_of, iso_instant
 from spatewatch.operators.columns import named, with_columns_once
+from spatewatch.operators.spreading import on_all_cores
 from spatewatch.schemas import PAGE_PROPERTIES, RISK_PROPERTIES, ddl
-from spatewatch.sources.datasets import on_all_cores
 
 SNAPSHOT_PREFIX = "flood_risk_"
 SNAPSHOT_SUFFIX = ".geojson"
