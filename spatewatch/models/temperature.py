@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spatewatch.functions.numeric import weighted_mean
 from spatewatch.functions.times import second_of_day
 from spatewatch.models.weather import reading_features
-from spatewatch.operators.joins import measured_side
+from spatewatch.operators.joins import broadcast_if_small, total_bytes
 from spatewatch.workspace import materialize_and_measure
 
 _TARGET = "temperature_c"
@@ -56,9 +56,8 @@ class TemperatureModel:
                 *(F.expr(f"covar_pop({names[i]}, {names[j]}) AS {pair}") for pair, (i, j) in pairs.items()),
             )
         )
-        moments, pooled = materialize_and_measure(
-            per_province, **{name: weighted_mean(name, "events") for name in (*names, *pairs)}
-        )
+        overall = {name: weighted_mean(name, "events") for name in (*names, *pairs)}
+        moments, pooled = materialize_and_measure(per_province, size=total_bytes(per_province), **overall)
         if pooled[_TARGET] is None:
             return None
         covariance = np.empty((len(names), len(names)))
@@ -68,7 +67,8 @@ class TemperatureModel:
         slopes = dict(zip(features, solution.tolist()))
         level = F.col(_TARGET) - sum(F.col(name) * slope for name, slope in slopes.items())
         common_level = pooled[_TARGET] - sum(pooled[name] * slope for name, slope in slopes.items())
-        return cls(slopes, measured_side(moments.select("province", level.alias("level"))), common_level)
+        levels = broadcast_if_small(moments.select("province", level.alias("level")), pooled["size"])
+        return cls(slopes, levels, common_level)
 
     def predict(self, events: DataFrame) -> DataFrame:
         """Add ``predicted_c``. A province that the model has not seen gets the common level."""

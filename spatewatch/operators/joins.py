@@ -6,23 +6,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
-from spatewatch.operators.spreading import stored_bytes
+from spatewatch.operators.spreading import rows_per_task, stored_bytes
 from spatewatch.workspace import materialize_and_measure
 
 BROADCAST_LIMIT_SETTING = "spark.spatewatch.broadcastLimitBytes"
-ROWS_PER_TASK_SETTING = "spark.spatewatch.rowsPerTask"
-
 DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
-DEFAULT_ROWS_PER_TASK = 2_000_000
 
 
-def broadcast_if_small(side: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcast if the size of its files is within the limit.
+def total_bytes(frame: DataFrame) -> Column:
+    """Aggregate: about how much memory the rows of ``frame`` take."""
+    varying = [
+        f"coalesce(octet_length(string(`{field.name}`)), 0)"
+        for field in frame.schema
+        if isinstance(field.dataType, StringType) or not isinstance(field.dataType, AtomicType)
+    ]
+    fixed = f"{8 + 8 * len(frame.columns)}L"
+    return F.expr(f"coalesce(sum({' + '.join([fixed, *varying])}), 0)")
+
+
+def broadcast_if_small(side: DataFrame, size: int | None = None) -> DataFrame:
+    """Mark ``side`` for broadcast if its measured ``size``, or else that of its files, is within the limit.
 
     A larger table, or one of unknown size, is joined by a shuffle, whose oversized partitions
     adaptive execution splits.
     """
-    return F.broadcast(side) if _fits_broadcast(side, stored_bytes(side)) else side
+    return F.broadcast(side) if _fits_broadcast(side, stored_bytes(side) if size is None else size) else side
 
 
 def measured_side(side: DataFrame) -> DataFrame:
@@ -30,8 +38,8 @@ def measured_side(side: DataFrame) -> DataFrame:
 
     Adaptive execution would find the same, but only after shuffling the other side.
     """
-    stored, is_small = _store_and_weigh(side)
-    return F.broadcast(stored) if is_small else stored
+    stored, facts = materialize_and_measure(side, size=total_bytes(side))
+    return broadcast_if_small(stored, facts["size"])
 
 
 def answer_per_key(
@@ -46,17 +54,15 @@ def answer_per_key(
     Small answers are broadcast. Otherwise a key with more rows than one task should take is
     salted by ``row_key`` into as many lanes as it needs, and only its answers are copied.
     """
-    rows_per_task = int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
-    demand, measured = materialize_and_measure(
-        rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_task).alias("lanes")), most_lanes=F.max("lanes")
-    )
-    answers, is_small = _store_and_weigh(answer(demand.drop("lanes")))
-    if is_small:
-        return rows.join(F.broadcast(answers), list(keys), how)
-    if measured["most_lanes"] == 1:
-        return rows.join(answers, list(keys), how)
-
-    hot_keys = measured_side(demand.where(F.col("lanes") > 1))
+    demand, load = materialize_and_measure(rows.groupBy(*keys).count(), total=F.sum("count"), most=F.max("count"))
+    unmeasured = answer(demand.drop("count"))
+    answers, facts = materialize_and_measure(unmeasured, size=total_bytes(unmeasured))
+    lane_rows = rows_per_task(rows.sparkSession, load["total"] or 0)
+    if _fits_broadcast(answers, facts["size"]) or (load["most"] or 0) <= lane_rows:
+        return rows.join(broadcast_if_small(answers, facts["size"]), list(keys), how)
+
+    hot = demand.where(F.col("count") > lane_rows)
+    hot_keys = measured_side(hot.select(*keys, F.ceil(F.col("count") / lane_rows).alias("lanes")))
     lanes = F.coalesce("lanes", F.lit(1))
 
     def in_lanes(frame: DataFrame, lane: Column) -> DataFrame:
@@ -67,14 +73,14 @@ def answer_per_key(
     return salted.join(copied, [*keys, "lane"], how).drop("lane")
 
 
-def unseen_rows(arrived: DataFrame, arrived_count: int, known: DataFrame) -> DataFrame:
-    """The distinct rows of ``arrived`` that ``known`` lacks, with null equal to null.
+def unseen_rows(arrived: DataFrame, at_most: int, known: DataFrame) -> DataFrame:
+    """The distinct rows of ``arrived``, of which there are ``at_most``, that ``known`` lacks. Null equals null.
 
     This is an aggregation, so any number of copies shrinks to one per task before the shuffle.
     If few rows arrived, their hashes are broadcast to keep nearly all known rows out of it.
     """
     columns = arrived.columns
-    if _fits_broadcast(arrived, 16 * arrived_count):
+    if _fits_broadcast(arrived, 64 * at_most):
         fingerprint = F.xxhash64(*columns).alias("fingerprint")
         suspects = known.select(*columns, fingerprint)
         known = suspects.join(F.broadcast(arrived.select(fingerprint)), "fingerprint", "left_semi")
@@ -84,12 +90,3 @@ def unseen_rows(arrived: DataFrame, arrived_count: int, known: DataFrame) -> Dat
 
 def _fits_broadcast(side: DataFrame, size: int) -> bool:
     return size <= int(side.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-
-
-def _store_and_weigh(frame: DataFrame) -> tuple[DataFrame, bool]:
-    row_bytes = F.lit(8 + 8 * len(frame.columns)).cast("bigint")
-    for field in frame.schema:
-        if isinstance(field.dataType, StringType) or not isinstance(field.dataType, AtomicType):
-            row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    stored, measured = materialize_and_measure(frame, size=F.sum(row_bytes))
-    return stored, _fits_broadcast(frame, measured["size"] or 0)

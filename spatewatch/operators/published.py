@@ -1,19 +1,25 @@
-"""Backtesting: the score that the province page showed when each reading was taken."""
+"""Backtesting: the score that the province page showed when each reading was taken.
 
-from pyspark.sql import DataFrame
+This is an as-of join. Joining by province and filtering by time would pair every reading with
+every record of its province. Instead each province and hour gets one sorted list of what the page
+showed in it, and a reading searches the one list that it joins. Readings are timed to the second,
+so only the last record up to each second can be seen, and no list is longer than 3,601.
+"""
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spatewatch.functions.numeric import clip, weighted_mean
 from spatewatch.functions.times import epoch_second
 from spatewatch.operators.history import DEFAULT_LOOKBACK_DAYS
 from spatewatch.operators.joins import answer_per_key
-from spatewatch.operators.timelines import with_preceding
+from spatewatch.operators.timelines import with_entry_in_force
 from spatewatch.workspace import materialize
 
 # Readings are timed in Indochina Time.
 DEFAULT_UTC_OFFSET_HOURS = 7
 
-_MOMENT = ("province", "observed_at")
+_HOUR = 3600
 
 
 def with_published_score(
@@ -21,13 +27,17 @@ def with_published_score(
     records: DataFrame,
     utc_offset_hours: int = DEFAULT_UTC_OFFSET_HOURS,
     lookback_days: int = DEFAULT_LOOKBACK_DAYS,
+    row_key: str = "row_id",
 ) -> DataFrame:
     """Add ``published_at`` and ``published_score`` of the province's newest record at each reading's time."""
-
-    def look_up(moments: DataFrame) -> DataFrame:
-        return _as_of(moments, records, utc_offset_hours, lookback_days).where(F.isnotnull("published_at"))
-
-    return answer_per_key(readings, _MOMENT, look_up, "row_id")
+    timed = _with_hour(readings.withColumn("second", epoch_second(F.col("observed_at"), utc_offset_hours)))
+    listed = answer_per_key(timed, ["province", "hour"], lambda hours: _shown_during(hours, records), row_key)
+    is_recent = F.unix_seconds("entry.detected_at") >= F.col("second") - lookback_days * 24 * _HOUR
+    return with_entry_in_force(listed, "shown", "second", longest=_HOUR + 1).select(
+        *readings.columns,
+        F.when(is_recent, F.col("entry.detected_at")).alias("published_at"),
+        F.when(is_recent, F.col("entry.risk_score")).alias("published_score"),
+    )
 
 
 def calibration(
@@ -37,10 +47,11 @@ def calibration(
     lookback_days: int = DEFAULT_LOOKBACK_DAYS,
 ) -> DataFrame:
     """How often readings reported a flood under each tenth of the score's range; band -1 had no score."""
-    moments = readings.groupBy(*_MOMENT).agg(F.count("*").alias("readings"), F.sum("is_flood").alias("floods"))
+    counts = F.count("*").alias("readings"), F.sum("is_flood").alias("floods")
+    moments = materialize(readings.groupBy("province", "observed_at").agg(*counts))
     band = F.coalesce(clip(F.col("published_score") * 10, 0.0, 9.0).cast("int"), F.lit(-1))
     return (
-        _as_of(materialize(moments), records, utc_offset_hours, lookback_days)
+        with_published_score(moments, records, utc_offset_hours, lookback_days, row_key="observed_at")
         .groupBy(band.alias("score_band"))
         .agg(
             F.sum("readings").alias("reading_count"),
@@ -52,29 +63,27 @@ def calibration(
     )
 
 
-def _as_of(moments: DataFrame, records: DataFrame, utc_offset_hours: int, lookback_days: int) -> DataFrame:
-    """An as-of join by merging distinct moments and publications into one timeline per province.
+def _with_hour(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("hour", F.floor(F.col("second") / _HOUR))
+
 
-    Readings are timed to the second, so only the last publication up to each second can ever be
-    seen. An hour of a timeline thus has at most 7,200 rows, however busy the province is.
-    """
+def _shown_during(hours: DataFrame, records: DataFrame) -> DataFrame:
+    """Per province and hour: the record from before the hour, and then those that replace it, as ``shown``."""
     shown_from = F.unix_seconds(F.col("detected_at") + F.expr("INTERVAL '0.999999' SECOND"))
     publications = (
         records.dropna(subset=["province", "detected_at"])
         .groupBy("province", shown_from.alias("second"))
-        .agg(F.max(F.struct("detected_at", "event_end", "risk_score")).alias("publication"))
-        .withColumn("is_reading", F.lit(False))
+        .agg(F.max(F.struct("detected_at", "event_end", "risk_score")).alias("newest"))
+        .select("province", "second", F.struct("second", "newest.detected_at", "newest.risk_score").alias("entry"))
     )
-    second = epoch_second(F.col("observed_at"), utc_offset_hours)
-    timeline = moments.withColumns({"second": second, "is_reading": F.lit(True)}).unionByName(publications, True)
-    hour = F.floor(F.col("second") / 3600)
-    is_recent = F.unix_seconds("preceding.detected_at") >= F.col("second") - lookback_days * 86400
+    earlier_hours = Window.partitionBy("province").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.last(F.expr("try_element_at(entries, -1)"), ignorenulls=True).over(earlier_hours)
     return (
-        with_preceding(timeline, ["province"], hour, ["second", "is_reading"], "publication")
-        .where("is_reading")
-        .select(
-            *moments.columns,
-            F.when(is_recent, F.col("preceding.detected_at")).alias("published_at"),
-            F.when(is_recent, F.col("preceding.risk_score")).alias("published_score"),
-        )
+        _with_hour(publications)
+        .unionByName(hours, allowMissingColumns=True)
+        .groupBy("province", "hour")
+        .agg(F.sort_array(F.collect_list("entry")).alias("entries"), F.bool_or(F.isnull("entry")).alias("is_asked"))
+        .withColumn("shown", F.array_compact(F.concat(F.array(carried), "entries")))
+        .where("is_asked AND size(shown) > 0")
+        .select("province", "hour", "shown")
     )

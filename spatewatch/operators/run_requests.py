@@ -1,54 +1,53 @@
 """Many runs in one job. The readings are reduced to daily totals once, and all runs share them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date, timedelta
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spatewatch.functions.parsing import iso_date
-from spatewatch.operators.joins import answer_per_key, measured_side
+from spatewatch.operators.joins import answer_per_key, broadcast_if_small
 from spatewatch.operators.province_scores import DEFAULT_MIN_SAMPLES, score_provinces
 from spatewatch.operators.spreading import spread_by
-from spatewatch.operators.totals import DailyTotals, totals_of_totals
-from spatewatch.operators.windows import DEFAULT_DAYS_BACK, join_days_in_windows
+from spatewatch.operators.totals import DailyTotals, readings_per_day, totals_of_totals
+from spatewatch.operators.windows import DEFAULT_DAYS_BACK, FALLBACK_DAYS_BACK, DateWindow, join_days_in_windows
 from spatewatch.schemas import PROVINCE_SCORE
-from spatewatch.workspace import materialize
+from spatewatch.workspace import materialize, report_frame
 
 _WINDOW = ("window_start", "window_end")
+_STRETCH = {"first_day": "date", "last_day": "date", "readings": "bigint"}
 
 
-def effective_windows(requests: DataFrame, daily: DailyTotals) -> DataFrame:
+def effective_windows(requests: DataFrame, per_day: Mapping[date, int]) -> DataFrame:
     """Add to each request its ``status``, the window it ends up with, and the readings in that window.
 
-    The status is bad_date or reversed for unusable dates, as_asked if the asked window holds a
-    reading, fallback if the newest week stands in, and no_data if there is no reading at all.
+    ``per_day`` is the result of ``readings_per_day``. The status is bad_date or reversed for unusable
+    dates, as_asked if the asked window holds a reading, fallback if the newest week stands in, and
+    no_data if there is no reading at all.
     """
-    days = daily.rows.groupBy("obs_date").agg(F.sum("sample_count").alias("readings"))
-
-    def count_readings(windows: DataFrame) -> DataFrame:
-        return join_days_in_windows(windows, days, daily.span).groupBy(*_WINDOW).agg(F.sum("readings").alias("found"))
-
-    week = daily.newest_week
-    status = F.when(F.isnotnull("found"), "as_asked").otherwise("fallback" if week else "no_data")
-    outcome = {"window_start": "window_start", "window_end": "window_end", "records_used": "found"}
-    values = {name: F.when(F.col("status") == "as_asked", F.col(asked)) for name, asked in outcome.items()}
-    if week:
-        in_week = daily.rows.where(week.holds(F.col("obs_date"))).agg(F.sum("sample_count")).scalar()
-        for name, stand_in in zip(outcome, (week.start, week.end, in_week)):
-            values[name] = values[name].when(F.col("status") == "fallback", stand_in)
-    return (
-        answer_per_key(_with_asked_window(requests), _WINDOW, count_readings, "request_id")
-        .withColumn("status", F.coalesce("fault", status))
-        .withColumns(values)
-        .select(*requests.columns, "status", *outcome)
-    )
+    counted = _with_asked_window(requests)
+    for name, day in (("before", F.date_sub("window_start", 1)), ("through", F.col("window_end"))):
+        counted = _with_running_total(counted, per_day, day, name)
+    asked = {**{name: F.col(name) for name in _WINDOW}, "records_used": F.col("through") - F.col("before")}
+    status = F.when(asked["records_used"] > 0, "as_asked").otherwise("fallback" if per_day else "no_data")
+    outcome = {name: F.when(F.col("status") == "as_asked", value) for name, value in asked.items()}
+    if per_day:
+        week = DateWindow.ending(max(per_day), FALLBACK_DAYS_BACK)
+        in_week = sum(count for day, count in per_day.items() if day >= week.start)
+        for name, stand_in in zip(asked, (week.start, week.end, in_week)):
+            outcome[name] = outcome[name].when(F.col("status") == "fallback", stand_in)
+    resolved = counted.withColumn("status", F.coalesce("fault", status)).withColumns(outcome)
+    return resolved.select(*requests.columns, "status", *outcome)
 
 
 def score_requests(requests: DataFrame, daily: DailyTotals, centroids: DataFrame) -> DataFrame:
     """The provinces of every requested run. Requests that come to the same settings are scored once."""
     settings = (*_WINDOW, "min_samples")
     minimum = F.greatest(F.coalesce("min_samples", F.lit(DEFAULT_MIN_SAMPLES)), F.lit(1))
-    runs = effective_windows(requests, daily).select("request_id", *_WINDOW, minimum.alias("min_samples")).dropna()
+    windows = effective_windows(requests, readings_per_day(daily.rows, count="sample_count"))
+    runs = windows.select("request_id", *_WINDOW, minimum.alias("min_samples")).dropna()
 
     def score(distinct_runs: DataFrame) -> DataFrame:
         return score_runs(distinct_runs, settings, daily, centroids).select(*settings, *PROVINCE_SCORE)
@@ -61,17 +60,14 @@ def score_runs(runs: DataFrame, keys: Sequence[str], daily: DailyTotals, centroi
 
     A run has a ``window_start`` and a ``window_end``; ``keys`` identify it and include ``min_samples``.
     """
-    days = join_days_in_windows(spread_by(runs, keys), measured_side(daily.rows), daily.span)
+    days = join_days_in_windows(spread_by(runs, keys), broadcast_if_small(daily.rows, daily.size), daily.span)
     totals = days.groupBy(*keys, "province").agg(*totals_of_totals())
     large_enough = materialize(totals.where("sample_count >= min_samples"))
     return score_provinces(large_enough, centroids, F.col("min_samples"), keys)
 
 
 def _with_asked_window(requests: DataFrame) -> DataFrame:
-    """Add the window that each request asks for and, if its dates are unusable, the ``fault``.
-
-    Faulty requests keep the default window, so that they do not pile up under a null join key.
-    """
+    """Add the window that each request asks for and, if its dates are unusable, the ``fault``."""
     is_dated = (F.col("start_date") != "") & (F.col("end_date") != "")
     start, end = iso_date(F.col("start_date")), iso_date(F.col("end_date"))
     return requests.withColumns(
@@ -81,3 +77,20 @@ def _with_asked_window(requests: DataFrame) -> DataFrame:
             "window_end": F.when(start <= end, end).otherwise(F.col("run_date")),
         }
     )
+
+
+def _with_running_total(rows: DataFrame, per_day: Mapping[date, int], day: Column, name: str) -> DataFrame:
+    """Add the number of readings up to ``day``, so that any window's count is a difference of two lookups.
+
+    The calendar of running totals is always broadcast: it has at most 213,301 rows of two numbers.
+    """
+    if not per_day:
+        return rows.withColumn(name, F.lit(0).cast("bigint"))
+    first_days = list(per_day)
+    last_days = [later - timedelta(days=1) for later in first_days[1:]] + first_days[-1:]
+    stretches = [dict(zip(_STRETCH, values)) for values in zip(first_days, last_days, accumulate(per_day.values()))]
+    calendar = report_frame(rows.sparkSession, stretches, _STRETCH).select(
+        F.explode(F.sequence("first_day", "last_day")).alias("day"), F.col("readings").alias(name)
+    )
+    dated = rows.withColumn("day", F.least(day, F.lit(last_days[-1])))
+    return dated.join(F.broadcast(calendar), "day", "left").fillna(0, [name]).drop("day")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spatewatch.functions.draws import DEFAULT_SEED, uniform_draw
-from spatewatch.operators.joins import measured_side
+from spatewatch.operators.joins import broadcast_if_small, total_bytes
 from spatewatch.workspace import materialize_and_measure
 
 
@@ -26,19 +26,23 @@ def exact_sample(
     the same, the next admits twice as many, so the margin never affects the result.
     """
     keys = [name for name in populations.columns if name != "population"]
-    groups = measured_side(populations)
-    wanted, smallest, largest = groups.selectExpr(
-        f"coalesce(sum(least(population, {size})), 0)", "coalesce(min(population), 1)", "max(population)"
-    ).first()
+    stored, known = materialize_and_measure(
+        populations,
+        size=total_bytes(populations),
+        wanted=F.expr(f"coalesce(sum(least(population, {size})), 0)"),
+        smallest=F.min("population"),
+        largest=F.max("population"),
+    )
+    groups = broadcast_if_small(stored, known["size"])
     draw = _draw(seed)
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(draw, "row_id"))
     admitted = size + margin * (math.sqrt(size) + 1)
     while True:
         # The first filter needs nothing but the row's id, so Spark applies it before parsing.
-        candidates = rows.where(draw * smallest < admitted).join(groups, keys)
+        candidates = rows.where(draw * known["smallest"] < admitted).join(groups, keys)
         placed = candidates.where(draw * F.col("population") < admitted).withColumn("place", place)
         sample, facts = materialize_and_measure(placed.where(F.col("place") <= size).drop("place"), rows=F.count("*"))
-        if facts["rows"] >= wanted or admitted >= largest:
+        if facts["rows"] >= known["wanted"] or admitted >= known["largest"]:
             return sample
         admitted *= 2
 

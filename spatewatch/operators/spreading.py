@@ -1,8 +1,13 @@
-"""Sharing out inputs that are small in bytes but cause much work. By size alone they would get one task."""
+"""Sharing out work where the size of the input alone would put too much of it into one task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+ROWS_PER_TASK_SETTING = "spark.spatewatch.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 2_000_000
+
+_FEWEST_ROWS_WORTH_A_TASK = 10_000
 
 # Spark does not cut files into smaller splits than this by default.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
@@ -13,12 +18,22 @@ def stored_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def rows_per_task(spark: SparkSession, total_rows: int) -> int:
+    """How many rows of a single key one task should get: a quarter of its even share, within limits."""
+    share = max(total_rows // (4 * _shuffle_tasks(spark)), _FEWEST_ROWS_WORTH_A_TASK)
+    return min(share, int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK))))
+
+
 def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Deal out rows that a join is about to multiply."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    """Deal out a few rows that each cause much work, so that adaptive execution does not merge their tasks."""
+    return rows.repartition(_shuffle_tasks(rows.sparkSession), *keys)
 
 
 def on_all_cores(files: DataFrame) -> DataFrame:
     """Deal out a table of text files that is too small to give every core a split; leave a larger one alone."""
     cores = files.sparkSession.sparkContext.defaultParallelism
     return files.repartition(cores, "path") if stored_bytes(files) < cores * _SMALLEST_SPLIT_BYTES else files
+
+
+def _shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -29,3 +29,17 @@ def with_preceding(rows: DataFrame, keys: Sequence[str], period: Column, order:
         .withColumn("preceding", F.coalesce("preceding", "carried"))
         .drop("period", "carried")
     )
+
+
+def with_entry_in_force(rows: DataFrame, timeline: str, time: str, longest: int) -> DataFrame:
+    """Add ``entry``: the last struct in the array ``timeline`` whose ``time`` is not after the row's own.
+
+    The array must be sorted by that field and no longer than ``longest``. The binary search is
+    unrolled, because a lambda would leave generated code and copy the array for every row.
+    """
+    searched = rows.withColumn("place", F.lit(-1))
+    for power in reversed(range(longest.bit_length())):
+        ahead = f"place + {2**power}"
+        step = f"if(get({timeline}, {ahead}).{time} <= {time}, {ahead}, place)"
+        searched = searched.withColumn("place", F.expr(step))
+    return searched.withColumn("entry", F.get(timeline, "place")).drop("place")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spatewatch.operators.cleaning import valid_readings
+from spatewatch.operators.joins import total_bytes
 from spatewatch.operators.windows import FALLBACK_DAYS_BACK, DateWindow
 from spatewatch.schemas import METRICS
 from spatewatch.workspace import materialize_and_measure
@@ -53,29 +54,27 @@ def with_means(totals: DataFrame) -> DataFrame:
     return totals.withColumns({"flood_rate": F.expr("try_divide(flood_events, sample_count)"), **means})
 
 
+def readings_per_day(readings: DataFrame, count: str = "1") -> dict[date, int]:
+    """The number of readings on each day that has any, in order. Readable dates span only 584 years."""
+    return dict(sorted(readings.groupBy("obs_date").agg(F.expr(f"sum({count})")).collect()))
+
+
 @dataclass(frozen=True)
 class DailyTotals:
-    """Totals per province and ``obs_date``, computed once, and the days that occur, in order.
-
-    Readable dates span 584 years, which bounds the list of days.
-    """
+    """Totals per province and ``obs_date``, computed once, with their ``size`` in bytes and their days in order."""
 
     rows: DataFrame
+    size: int
     days: Sequence[date]
 
     @classmethod
     def of_readings(cls, readings: DataFrame) -> "DailyTotals":
         return cls.of_totals(readings.groupBy("province", "obs_date").agg(*totals_of_readings()))
 
-    @classmethod
-    def counting(cls, readings: DataFrame) -> "DailyTotals":
-        """Only each day's ``sample_count``, which is enough to resolve windows and spares three columns."""
-        return cls.of_totals(readings.groupBy("obs_date").agg(F.count("*").alias("sample_count")))
-
     @classmethod
     def of_totals(cls, totals: DataFrame) -> "DailyTotals":
-        rows, facts = materialize_and_measure(totals, days=F.collect_set("obs_date"))
-        return cls(rows, sorted(facts["days"]))
+        rows, facts = materialize_and_measure(totals, size=total_bytes(totals), days=F.collect_set("obs_date"))
+        return cls(rows, facts["size"], sorted(facts["days"]))
 
     @property
     def span(self) -> DateWindow | None:

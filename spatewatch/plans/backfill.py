@@ -19,7 +19,7 @@ DAILY_RUN = {"run_date": "date", **PROVINCE_SCORE, **POINT}
 
 
 def daily_runs_table(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, DAILY_RUN, by_date="run_date")
+    return VersionedTable(spark, path, DAILY_RUN, by_date="run_date", small_days=True)
 
 
 def backfill_daily_runs(

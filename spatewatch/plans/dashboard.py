@@ -7,9 +7,9 @@ from functools import cache
 
 from pyspark.sql import DataFrame
 
+from spatewatch.failures import describe_failure
 from spatewatch.operators.selections import DEFAULT_MAP_POINTS, Selection
 from spatewatch.plans.event_page import EventPage
-from spatewatch.plans.risk_run import describe_failure
 from spatewatch.plans.source_chain import LoadedRisk, Opener, Source, load_first_working
 
 log = logging.getLogger(__name__)
@@ -17,10 +17,10 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class PageContent:
-    """Which ``view`` is shown, where the province risk came from, and the page's tables by name."""
+    """Which ``view`` is shown, where the province risk came from if it was needed, and the page's tables."""
 
     view: str
-    risk_source: str
+    risk_source: str | None
     tables: Mapping[str, DataFrame]
 
 
@@ -31,12 +31,11 @@ def page_content(
     max_points: int = DEFAULT_MAP_POINTS,
 ) -> PageContent:
     """The event page for ``selection`` if there are events to show, otherwise the province page."""
-    risk = load_first_working(sources)
     event_page = cache(open_event_page)
-    view = view_to_show(has_events(lambda: event_page().cells), risk)
-    if view == "events":
-        return PageContent(view, risk.source, event_page().tables(selection, max_points))
-    return PageContent(view, risk.source, risk.page().tables() if view == "provinces" else {})
+    if has_events(lambda: event_page().cells):
+        return PageContent("events", None, event_page().tables(selection, max_points))
+    risk = load_first_working(sources)
+    return PageContent(view_without_events(risk), risk.source, risk.page().tables() if risk.row_count else {})
 
 
 def has_events(open_events: Opener) -> bool:
@@ -48,8 +47,6 @@ def has_events(open_events: Opener) -> bool:
         return False
 
 
-def view_to_show(events_available: bool, risk: LoadedRisk) -> str:
-    """``events`` if possible, else ``provinces``, or ``none`` if there is nothing at all."""
-    if events_available:
-        return "events"
+def view_without_events(risk: LoadedRisk) -> str:
+    """``provinces``, or ``none`` if there is nothing to show at all."""
     return "provinces" if risk.row_count else "none"

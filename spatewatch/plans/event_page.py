@@ -53,7 +53,7 @@ def event_table(spark: SparkSession, path: str) -> VersionedTable:
 
 
 def hour_summary_table(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, HOUR_SUMMARY, by_date="event_date")
+    return VersionedTable(spark, path, HOUR_SUMMARY, by_date="event_date", small_days=True)
 
 
 def store_events(dataset: DataFrame, centroids: DataFrame, path: str) -> VersionedTable:

@@ -8,9 +8,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spatewatch.failures import describe_failure
 from spatewatch.operators.history import DEFAULT_LOOKBACK_DAYS, newest_per, within_lookback
 from spatewatch.plans.province_page import ProvincePage
-from spatewatch.plans.risk_run import RunSettings, describe_failure, score_dataset
+from spatewatch.plans.risk_run import RunSettings, score_dataset
 from spatewatch.schemas import RISK_RECORD, MissingColumnsError
 from spatewatch.sources.snapshots import check_snapshots, newest_snapshot_path, snapshot_features, with_degrees
 from spatewatch.workspace import materialize, materialize_and_measure

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spatewatch.operators.history import as_stored
-from spatewatch.plans.dashboard import has_events, view_to_show
+from spatewatch.plans.dashboard import has_events, view_without_events
 from spatewatch.plans.risk_run import publish_run, score_dataset
 from spatewatch.plans.source_chain import dataset_source, load_first_working, snapshot_source, table_source
 from spatewatch.queries.inputs import MONTHLY_RUN, REPORT_TIME, SCHEDULED_RUN, SCHEDULED_TIME, Inputs
@@ -98,6 +98,7 @@ def risk_source_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = []
     for scenario, sources in scenarios.items():
         risk = load_first_working(sources)
-        outcome = (risk.source, risk.snapshot_path, risk.row_count, risk.province_count)
-        reports.append(dict(zip(_SOURCE_REPORT, (scenario, *outcome, view_to_show(events_available, risk)))))
+        view = "events" if events_available else view_without_events(risk)
+        outcome = (scenario, risk.source, risk.snapshot_path, risk.row_count, risk.province_count, view)
+        reports.append(dict(zip(_SOURCE_REPORT, outcome)))
     return report_frame(spark, reports, _SOURCE_REPORT)

@@ -16,7 +16,7 @@ from spatewatch.operators.province_scores import (
     standard_scenarios,
 )
 from spatewatch.operators.run_requests import effective_windows, score_requests
-from spatewatch.operators.totals import DailyTotals, totals_of_readings, window_totals
+from spatewatch.operators.totals import DailyTotals, readings_per_day, totals_of_readings, window_totals
 from spatewatch.plans.backfill import backfill_daily_runs, daily_runs_table
 from spatewatch.plans.intake import accept_csv_files, refused_files_table
 from spatewatch.plans.risk_run import ScoredRun, publish_run, score_dataset
@@ -81,7 +81,7 @@ def dataset_province_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_request_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each requested run has usable dates, and which window it would end up scoring."""
     inputs = Inputs(spark, data_dir)
-    windows = effective_windows(inputs.table("run_requests"), DailyTotals.counting(inputs.readings))
+    windows = effective_windows(inputs.table("run_requests"), readings_per_day(inputs.readings))
     return windows.select("request_id", "status", "window_start", "window_end", "records_used")
 
 

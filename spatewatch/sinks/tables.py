@@ -13,18 +13,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spatewatch.filesystem import FileSystem, literal_glob
+from spatewatch.operators.spreading import spread_by
 from spatewatch.schemas import Layout, ddl
 from spatewatch.workspace import materialize, materialize_and_measure, report_frame
 
 
 class ParquetTable:
-    """A folder of Parquet files with a declared layout, optionally partitioned by a date column."""
+    """A folder of Parquet files with a declared layout, optionally partitioned by a date column.
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout, by_date: str | None = None):
+    ``small_days`` promises that a partition always fits into one file, as with a few rows per province.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, layout: Layout, by_date: str | None = None, small_days: bool = False
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.layout = layout
         self.by_date = by_date
+        self.small_days = small_days
         self._files = FileSystem(spark, self.path)
 
     def exists(self) -> bool:
@@ -34,11 +41,13 @@ class ParquetTable:
         """Write ``rows`` where readers do not look yet, and return that folder."""
         folder = f"{self.path}/_pending-{uuid.uuid4().hex}"
         typed = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.layout.items()))
-        if self.by_date:
+        if not self.by_date:
+            typed.write.parquet(folder)
+        elif self.small_days:
+            spread_by(typed, [self.by_date]).write.partitionBy(self.by_date).parquet(folder)
+        else:
             # Rebalancing gives a small day one file and splits a large one over many tasks.
             typed.hint("rebalance", self.by_date).write.partitionBy(self.by_date).parquet(folder)
-        else:
-            typed.write.parquet(folder)
         return folder
 
     def _read(self, folders: Iterable[str]) -> DataFrame:

@@ -39,18 +39,18 @@ def read_rows(spark: SparkSession, path: str, multiline: bool = False) -> DataFr
 def read_observations(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """A dataset of observations, with the landing columns filled in where it lacks them.
 
-    Numbers given here as ``row_id`` hold as long as the files and the way Spark splits them do
-    not change. Store the result once to make them permanent.
+    A Parquet row's ``row_id`` comes from its place in its file. CSV rows are numbered as Spark
+    splits the files, so their ids hold only while the files and the number of cores stay the same.
     """
-    rows = read_rows(spark, path, multiline)
+    rows, is_csv = read_rows(spark, path, multiline), _is_csv(spark, path)
     landing = {
-        "row_id": "monotonically_increasing_id()",
+        "row_id": "monotonically_increasing_id()" if is_csv else "xxhash64(_metadata.file_path, _metadata.row_index)",
         "source_path": "_metadata.file_path",
         "received_at": "CAST(_metadata.file_modification_time AS timestamp_ntz)",
     }
     lacking = {name: F.expr(value) for name, value in landing.items() if name not in rows.columns}
     landed = rows.withColumns(lacking) if lacking else rows
-    return _with_word_flags_read(landed) if _is_csv(spark, path) else landed
+    return _with_word_flags_read(landed) if is_csv else landed
 
 
 def read_text_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spatewatch.functions.parsing import local_time
 from spatewatch.operators.cleaning import is_valid, parse_observations, valid_readings
 from spatewatch.operators.joins import unseen_rows
 from spatewatch.operators.totals import TOTALS, totals_of_readings, totals_of_totals
@@ -11,7 +12,6 @@ from spatewatch.plans.intake import accept_csv_files
 from spatewatch.schemas import OBSERVATION, READING
 from spatewatch.sinks.tables import AppendTable, VersionedTable
 from spatewatch.streaming.runtime import StreamRun
-from spatewatch.workspace import cached
 
 LANDED_READING = {"row_id": "bigint", **READING, "source_path": "string", "received_at": "timestamp_ntz"}
 FILE_TOTALS = {"province": "string", "file_count": "bigint", **TOTALS}
@@ -54,11 +54,10 @@ def pass_distinct_readings(feed: DataFrame, table: AppendTable, run: StreamRun)
     """
 
     def write(batch: DataFrame, change_id: str) -> None:
-        with cached(batch) as arrived:
-            days, count = arrived.agg(F.collect_set("obs_date"), F.count("*")).first()
-            table.append(unseen_rows(arrived, count, table.read(days)), change_id)
+        days, row_count = batch.agg(F.collect_set(local_time("date").cast("date")), F.count("*")).first()
+        table.append(unseen_rows(valid_readings(batch).select(*READING), row_count, table.read(days)), change_id)
 
-    return run.each_batch(valid_readings(feed).select(*READING), write)
+    return run.each_batch(feed, write)
 
 
 def total_csv_files(files: DataFrame, totals: VersionedTable, refused: AppendTable, run: StreamRun) -> StreamingQuery:

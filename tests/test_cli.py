@@ -51,7 +51,7 @@ def test_the_event_page(command, tmp_path, stored):
     if stored:
         command("events ./inbox --output ./stored")
     shown = command(f"page ./inbox --output ./page --day 2025-10-01 --hours 6 {stored}")
-    assert (shown["view"], shown["risk_source"]) == ("events", "csv")
+    assert (shown["view"], shown["risk_source"]) == ("events", None)
     assert {row["label"] for row in json_rows(tmp_path / "page/top_labels")} == {"Nan (92.0%)", "Bangkok (5.0%)"}
     assert len(json_rows(tmp_path / "page/map_points")) == 2
 

@@ -46,6 +46,15 @@ def test_a_csv_file_gets_the_landing_columns(spark, tmp_path):
     assert "gauges" in first["source_path"] and first["received_at"]
 
 
+def test_parquet_rows_keep_their_ids_however_they_are_filtered(spark, tmp_path):
+    rows = observations(spark, [reading(rainfall_mm=amount) for amount in range(20)])
+    rows.drop("row_id").write.parquet(f"{tmp_path}/rows")
+    dataset = read_observations(spark, f"{tmp_path}/rows")
+    everything = by_key(dataset, "row_id", "rainfall_mm")
+    assert len(everything) == 20
+    assert by_key(dataset.where("rainfall_mm > '5'"), "row_id", "rainfall_mm").items() < everything.items()
+
+
 def test_quoted_line_breaks_need_multiline(spark, tmp_path):
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress(f'remark,{HEADER}\n"two\nlines",{RECORD}\n'.encode()))
     (row,) = rows_of(read_observations(spark, str(tmp_path), multiline=True))

@@ -11,6 +11,7 @@ from spatewatch.operators import joins
 from spatewatch.operators.ranking import with_position
 from spatewatch.operators.regions import connected_regions, nearby_pairs
 from spatewatch.operators.spelling import closest_names
+from spatewatch.operators.spreading import ROWS_PER_TASK_SETTING
 from spatewatch.operators.timelines import with_preceding
 from spatewatch.queries.readings import unlocated_provinces
 from spatewatch.sources.centroids import CENTROID
@@ -34,7 +35,7 @@ def test_a_hot_key_is_spread_over_tasks_and_every_row_gets_its_answers(spark, co
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure(joins.BROADCAST_LIMIT_SETTING, "-1")
-    configure(joins.ROWS_PER_TASK_SETTING, "20")
+    configure(ROWS_PER_TASK_SETTING, "20")
     rows = spark.range(3000).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
 
     def two_answers(keys):

@@ -2,7 +2,8 @@
 
 import pytest
 
-from spatewatch.operators.joins import BROADCAST_LIMIT_SETTING, ROWS_PER_TASK_SETTING
+from spatewatch.operators.joins import BROADCAST_LIMIT_SETTING
+from spatewatch.operators.spreading import ROWS_PER_TASK_SETTING
 from spatewatch.queries.catalog import all_queries
 from spatewatch.queries.statements import has_statement
 from tests.support import assert_same_table, stated

@@ -8,6 +8,7 @@ from spatewatch.operators.windows import DateWindow
 from spatewatch.plans.backfill import backfill_daily_runs, daily_runs_table
 from spatewatch.plans.risk_run import RunSettings, publish_run, score_dataset
 from spatewatch.queries.drills import InterruptedRiskTable, province_risk_run_summary
+from spatewatch.sinks.database import RiskDatabase
 from spatewatch.sinks.risk_table import RiskTable
 from tests.made_up import NOON, reading
 from tests.support import by_key, observations, rows_of, stated
@@ -87,6 +88,14 @@ def test_a_failing_table_is_recorded_and_the_snapshot_stays(spark, run, tmp_path
     assert (tmp_path / SNAPSHOT).exists()
 
 
+def test_a_failing_database_does_not_give_away_its_password(spark, run, tmp_path, caplog):
+    # The password is made up for this test.
+    unreachable = RiskDatabase(spark, "jdbc:postgresql://db.invalid/flood?password=not-a-real-one")
+    summary = publish_run(run, NOON, str(tmp_path), unreachable)
+    assert summary.db_status == "error"
+    assert "not-a-real-one" not in summary.to_json() + caplog.text + repr(unreachable)
+
+
 def test_a_strict_run_fails_without_a_working_table(spark, run, tmp_path):
     with pytest.raises(InterruptedError):
         publish_run(run, NOON, str(tmp_path), InterruptedRiskTable(spark, f"{tmp_path}/table"), strict=True)
