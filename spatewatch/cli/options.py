@@ -20,7 +20,7 @@ _DAY = {"type": date.fromisoformat, "metavar": "DAY"}
 OPTIONS = {
     "dataset": {"help": "observations: a CSV file, a folder of CSV files with one header, or Parquet"},
     "folder": {"help": "the folder to read"},
-    "job": {"choices": STREAM_JOBS, "help": "the streaming job"},
+    "job": {"choices": STREAM_JOBS, "help": " ".join(f"{name}: {job.__doc__}" for name, job in STREAM_JOBS.items())},
     "query": {"choices": all_queries(), "metavar": "query", "help": "one of: %(choices)s"},
     "--output": {"required": True, "metavar": "FOLDER", "help": "where the results go"},
     "--multiline": {"action": "store_true", "help": "quoted CSV fields may hold line breaks; files are not split"},
@@ -65,6 +65,7 @@ def settings_of(options: Namespace) -> RunSettings:
 
 
 def store_of(spark: SparkSession, options: Namespace) -> RiskStore:
+    """The risk table: a database if its location is a JDBC URL, else a folder of Parquet files."""
     if not options.risk_table:
         raise ValueError("This command needs --risk-table")
     if options.risk_table.startswith("jdbc:"):

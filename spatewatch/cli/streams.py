@@ -14,34 +14,41 @@ from spatewatch.streaming.runtime import StreamRun, watch_table
 
 
 def validate(spark: SparkSession, options: Namespace, run: StreamRun) -> StreamingQuery:
+    """Split arriving observations into a clean and a quarantine table."""
     clean = intake.clean_readings_table(spark, f"{options.output}/clean")
     invalid = intake.invalid_rows_table(spark, f"{options.output}/quarantine")
     return intake.split_valid_from_invalid(_feed(spark, options), clean, invalid, run)
 
 
 def dedup(spark: SparkSession, options: Namespace, run: StreamRun) -> StreamingQuery:
+    """Pass each reading on once."""
     table = intake.distinct_readings_table(spark, f"{options.output}/readings")
     return intake.pass_distinct_readings(_feed(spark, options), table, run)
 
 
 def inbox(spark: SparkSession, options: Namespace, run: StreamRun) -> StreamingQuery:
+    """Keep totals per province over arriving CSV files."""
     totals = intake.file_totals_table(spark, f"{options.output}/totals")
     refused = refused_files_table(spark, f"{options.output}/refused_files")
     return intake.total_csv_files(watch_text_files(spark, options.folder, "*.csv"), totals, refused, run)
 
 
 def scores(spark: SparkSession, options: Namespace, run: StreamRun) -> StreamingQuery:
+    """Keep the province scores of the newest seven days current."""
     table = monitoring.live_scores_table(spark, f"{options.output}/scores")
+    week = monitoring.week_totals_table(spark, f"{options.output}/week_totals")
     centroids = read_centroids(spark, options.centroids)
-    return monitoring.publish_live_scores(_feed(spark, options), centroids, table, run, options.min_samples)
+    return monitoring.publish_live_scores(_feed(spark, options), centroids, week, table, run, options.min_samples)
 
 
 def hours(spark: SparkSession, options: Namespace, run: StreamRun) -> StreamingQuery:
+    """Keep hourly totals per province."""
     table = monitoring.hourly_totals_table(spark, f"{options.output}/hours")
     return monitoring.keep_hourly_totals(_feed(spark, options), read_centroids(spark, options.centroids), table, run)
 
 
 def alerts(spark: SparkSession, options: Namespace, run: StreamRun) -> StreamingQuery:
+    """Append an alert for each high-risk event."""
     if options.since is None:
         raise ValueError("Alerts need --since")
     history, centroids = read_observations(spark, options.folder), read_centroids(spark, options.centroids)
@@ -51,11 +58,13 @@ def alerts(spark: SparkSession, options: Namespace, run: StreamRun) -> Streaming
 
 
 def episodes(spark: SparkSession, options: Namespace, run: StreamRun) -> StreamingQuery:
+    """Group flood reports into episodes."""
     table = monitoring.episodes_table(spark, f"{options.output}/episodes")
     return monitoring.keep_flood_episodes(_feed(spark, options), read_centroids(spark, options.centroids), table, run)
 
 
 def current(spark: SparkSession, options: Namespace, run: StreamRun) -> StreamingQuery:
+    """Follow a risk table and keep its current records."""
     table = monitoring.current_records_table(spark, f"{options.output}/current")
     return monitoring.keep_current_records(watch_table(spark, options.folder, STORED_RISK), table, run)
 

@@ -52,6 +52,7 @@ def lon_lat(lon: Column, lat: Column) -> Column:
 
 
 def from_web_mercator(x: Column, y: Column) -> Column:
+    """A struct of ``lon`` and ``lat`` for a point given in Web Mercator metres."""
     return lon_lat(F.degrees(x / EQUATOR_RADIUS_M), F.degrees(F.atan(F.sinh(y / EQUATOR_RADIUS_M))))
 
 
@@ -79,6 +80,7 @@ def from_utm(x: Column, y: Column, srid: Column) -> Column:
 
 
 def has_point(lon: Column, lat: Column) -> Column:
+    """Whether both coordinates are finite; never null."""
     return F.coalesce((F.abs(lon) < math.inf) & (F.abs(lat) < math.inf), F.lit(False))
 
 

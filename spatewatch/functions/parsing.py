@@ -35,6 +35,7 @@ _ISO_CLOCK = r"T\d\d:\d\d:\d\d"
 
 
 def is_missing(field: str) -> Column:
+    """Whether the field is null or exactly one of the ``MISSING_TOKENS``, before any stripping."""
     return F.expr(_is_missing(_text(field)))
 
 
@@ -43,7 +44,7 @@ def province_name(field: str) -> Column:
     text = _text(field)
     return F.expr(f"""CASE
         WHEN {_is_missing(text)} THEN '{NO_PROVINCE}'
-        WHEN {text} BETWEEN '!' AND '~' AND {_byte(text, -1)} BETWEEN binary('!') AND binary('~') THEN {text}
+        WHEN {text} BETWEEN '!' AND '~' AND {_ends_in(text, '!', '~')} THEN {text}
         ELSE {_stripped(text)}
     END""")
 
@@ -53,7 +54,7 @@ def number(field: str) -> Column:
     text = _text(field)
     # Between two digits, hexadecimal is all that the cast would wrongly accept.
     is_decimal = f"NOT contains({text}, 'x') AND NOT contains({text}, 'X')"
-    is_plain = f"{text} BETWEEN '0' AND ':' AND {_ends_in_digit(text)} AND {is_decimal}"
+    is_plain = f"{text} BETWEEN '0' AND ':' AND {_ends_in(text, '0', '9')} AND {is_decimal}"
     return F.expr(_finite_value(f"if({is_plain}, {text}, {_if_number(text)})"))
 
 
@@ -78,7 +79,7 @@ def local_time(field: str) -> Column:
         WHEN 10 THEN {text} || ' 00:00:00.0'
     END"""
     has_year = f"{text} BETWEEN '1678' AND '2262' AND {_byte(text, 5)} = binary('-')"
-    plain = f"if({has_year} AND {_ends_in_digit(text)}, {completed}, NULL)"
+    plain = f"if({has_year} AND {_ends_in(text, '0', '9')}, {completed}, NULL)"
     matched = f"regexp_extract({text}, r'{_LOCAL_TIME}', 1)"
     return F.expr(f"try_cast(nullif(coalesce({plain}, {matched}), '') AS timestamp_ntz)")
 
@@ -132,8 +133,8 @@ def _byte(text: str, position: int) -> str:
     return f"substring(binary({text}), {position}, 1)"
 
 
-def _ends_in_digit(text: str) -> str:
-    return f"contains(binary('0123456789'), {_byte(text, -1)})"
+def _ends_in(text: str, low: str, high: str) -> str:
+    return f"{_byte(text, -1)} BETWEEN binary('{low}') AND binary('{high}')"
 
 
 def _stripped(text: str) -> str:

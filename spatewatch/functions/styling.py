@@ -25,6 +25,7 @@ def risk_colour(score: Column) -> dict[str, Column]:
 
 
 def percent(score: Column) -> Column:
+    """The score in percent, to one decimal."""
     return finite(half_even(score * 100, 1))
 
 

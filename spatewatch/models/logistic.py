@@ -32,6 +32,7 @@ class LogisticModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LogisticModel":
+        """The newest version that was saved at ``path``."""
         coefficients = dict(VersionedTable(spark, path, COEFFICIENT).read().collect())
         if not coefficients:
             raise FileNotFoundError(f"There is no model at {path}")
@@ -39,11 +40,10 @@ class LogisticModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model as the newest version at ``path``."""
-        VersionedTable(spark, path, COEFFICIENT).replace(self.as_frame(spark))
-
-    def as_frame(self, spark: SparkSession) -> DataFrame:
-        return report_frame(spark, [dict(zip(COEFFICIENT, pair)) for pair in self.coefficients.items()], COEFFICIENT)
+        rows = [dict(zip(COEFFICIENT, pair)) for pair in self.coefficients.items()]
+        VersionedTable(spark, path, COEFFICIENT).replace(report_frame(spark, rows, COEFFICIENT))
 
     def probability(self, features: Mapping[str, Column]) -> Column:
+        """The predicted chance, given an expression for each of the model's features."""
         margin = sum(value * self.coefficients[name] for name, value in features.items()) + self.coefficients[INTERCEPT]
         return 1 / (1 + F.exp(-margin))

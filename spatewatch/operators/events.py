@@ -69,6 +69,7 @@ class EventScale:
 
     @classmethod
     def over(cls, events: DataFrame) -> "EventScale":
+        """The bounds of these events, found in one pass."""
         return cls(events.agg(*metric_bounds()).first().asDict())
 
     def scaled(self, metric: str) -> Column:
@@ -79,6 +80,7 @@ class EventScale:
         return (F.col(metric) - low) / (high - low)
 
     def score(self) -> Column:
+        """The event score. Values beyond the bounds scale beyond 0..1; only the sum is clipped."""
         factors = {metric: self.scaled(metric) for metric in METRICS}
         return weighted_score(EVENT_WEIGHTS, {**factors, "is_flood": F.col("is_flood")})
 
@@ -88,6 +90,7 @@ class EventScale:
 
 
 def metric_bounds(metrics: Sequence[str] = METRICS) -> list[Column]:
+    """Aggregates: the least and greatest value of each metric, named as in ``BOUNDS``."""
     return [F.expr(f"{end}({metric}) AS {metric}_{end}") for metric in metrics for end in ("min", "max")]
 
 

@@ -14,6 +14,7 @@ def with_centroid(rows: DataFrame, centroids: DataFrame, lon: str = "lon", lat:
 
 
 def only_located(rows: DataFrame, centroids: DataFrame) -> DataFrame:
+    """The rows whose province is in the lookup."""
     return rows.join(broadcast_if_small(centroids.select("province")), "province")
 
 

@@ -78,10 +78,12 @@ class DailyTotals:
 
     @property
     def span(self) -> DateWindow | None:
+        """From the first to the last day with readings; None without any."""
         return DateWindow(self.days[0], self.days[-1]) if self.days else None
 
     @property
     def newest_week(self) -> DateWindow | None:
+        """The window that a run falls back to; None without readings."""
         return DateWindow.ending(self.days[-1], FALLBACK_DAYS_BACK) if self.days else None
 
     def per_province(self, window: DateWindow) -> DataFrame:

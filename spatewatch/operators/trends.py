@@ -13,6 +13,7 @@ from spatewatch.operators.ranking import is_high_risk, riskiest_first
 
 
 def with_daily_rank(daily: DataFrame) -> DataFrame:
+    """Add ``risk_rank``, which runs from 1 within each day."""
     by_risk = Window.partitionBy("event_date").orderBy(*riskiest_first())
     return daily.withColumn("risk_rank", F.row_number().over(by_risk))
 

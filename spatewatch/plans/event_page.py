@@ -104,6 +104,7 @@ class EventPage:
         return cls(cells, centroids, cells.agg(F.max("event_date")).first()[0], lambda day: events.read([day]))
 
     def options(self) -> DataFrame:
+        """The choices of the day, location and hour filters."""
         return filter_options(self.cells)
 
     def events(self, selection: Selection = Selection()) -> DataFrame:
@@ -116,9 +117,11 @@ class EventPage:
         return with_centroid(merge_cells(selected, "event_date", "province"), self.centroids)
 
     def headline(self, selection: Selection = Selection()) -> DataFrame:
+        """One row with the provinces monitored, their average score and how many are at high risk."""
         return self.provinces(selection).agg(*headline_figures())
 
     def ranking(self, selection: Selection = Selection()) -> DataFrame:
+        """The table under the map: the selection's provinces with their ``risk_rank``."""
         return with_daily_rank(self.provinces(selection)).selectExpr(
             "province",
             "risk_rank",

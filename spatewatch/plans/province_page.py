@@ -21,19 +21,17 @@ class ProvincePage:
 
     latest: DataFrame
 
-    @classmethod
-    def of_records(cls, records: DataFrame) -> "ProvincePage":
-        return cls(newest_per(records, ["province"]))
-
     @classmethod
     def at(cls, records: DataFrame, now: datetime, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> "ProvincePage":
         """The page at a given time, without the provinces whose records are all too old."""
-        return cls.of_records(within_lookback(records, now, lookback_days))
+        return cls(newest_per(within_lookback(records, now, lookback_days), ["province"]))
 
     def headline(self) -> DataFrame:
+        """One row with the provinces monitored, their average score and how many are at high risk."""
         return self.latest.agg(*headline_figures())
 
     def ranking(self) -> DataFrame:
+        """The table under the map. Names in the risk table are unchecked, so there may be any number of them."""
         return with_position(self.latest, riskiest_first(), "risk_rank").select(
             "province",
             "risk_rank",

@@ -45,6 +45,7 @@ class LoadedRisk:
         return cls(source, latest.drop("records"), counts["rows"] or 0, counts["provinces"], **details)
 
     def page(self) -> ProvincePage:
+        """The province page on these records. Fails if the source lacks a column that the page needs."""
         if self.missing_columns:
             raise MissingColumnsError(f"The snapshot {self.snapshot_path}", self.missing_columns)
         return ProvincePage(self.latest)

@@ -52,7 +52,8 @@ def stream_province_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The province scores of the newest seven days, kept current as readings arrive."""
     feed, folder, run = _replay(spark, data_dir, "observations", _raw_fields())
     table = monitoring.live_scores_table(spark, f"{folder}/scores")
-    monitoring.publish_live_scores(feed, Inputs(spark, data_dir).centroids, table, run).awaitTermination()
+    week = monitoring.week_totals_table(spark, f"{folder}/week_totals")
+    monitoring.publish_live_scores(feed, Inputs(spark, data_dir).centroids, week, table, run).awaitTermination()
     return table.read()
 
 

@@ -94,6 +94,7 @@ class VersionedTable(ParquetTable):
         return set(self._partitions())
 
     def has_change(self, change_id: str) -> bool:
+        """Whether a version was committed under this id, so that its input must not be applied again."""
         return bool(self._files.find(self.path, f"version=*/_change-{_folder_safe(change_id)}"))
 
     def replace(self, rows: DataFrame, change_id: str | None = None) -> None:

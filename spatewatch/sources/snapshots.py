@@ -28,6 +28,7 @@ _KEYED_FEATURE = f"struct<properties struct<{ddl(dict.fromkeys(PAGE_PROPERTIES,
 
 
 def only_snapshots(files: DataFrame) -> DataFrame:
+    """The files that are named like a snapshot."""
     name = file_name(F.col("path"))
     return files.where(name.startswith(SNAPSHOT_PREFIX) & name.endswith(SNAPSHOT_SUFFIX))
 
@@ -46,6 +47,7 @@ def newest_snapshots(files: DataFrame) -> DataFrame:
 
 
 def newest_snapshot_path(files: DataFrame) -> str | None:
+    """The most recently modified snapshot of all folders; None if there is none."""
     return only_snapshots(files).agg(_newest_file()["path"]).first()[0]
 
 

@@ -1,31 +1,30 @@
 """Continuous monitoring: live scores, hourly totals, alerts and flood episodes.
 
-Readings count however late they come, so no job uses a watermark. State stays small all the
-same, because it holds aggregates per province and stretch of time, never single readings.
+Readings count however late they come, so no job drops any by a watermark. What a job remembers
+stays small all the same: aggregates per province and stretch of time, never single readings.
 Every table write can be repeated after a restart with the same outcome.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spatewatch.functions.times import epoch_second, hour_start
+from spatewatch.functions.times import hour_start
 from spatewatch.operators.cleaning import is_late, valid_readings
+from spatewatch.operators.episodes import EPISODE, EPISODE_GAP_HOURS, chain_spans, flood_spans
 from spatewatch.operators.events import BOUNDS, EVENT, EventScale, located_events, metric_bounds
 from spatewatch.operators.history import RUN_ROW_KEYS, newest_per, risk_records
 from spatewatch.operators.locating import only_located
 from spatewatch.operators.province_scores import DEFAULT_MIN_SAMPLES, score_provinces
 from spatewatch.operators.ranking import is_high_risk
-from spatewatch.operators.totals import DailyTotals, totals_of_readings
+from spatewatch.operators.totals import TOTALS, DailyTotals, totals_of_readings, totals_of_totals
 from spatewatch.operators.windows import DateWindow
 from spatewatch.schemas import POINT, PROVINCE_SCORE, RISK_RECORD
 from spatewatch.sinks.tables import VersionedTable
 from spatewatch.streaming.runtime import StreamRun
 
-EPISODE_GAP_HOURS = 6
-
 LIVE_SCORE = {**PROVINCE_SCORE, **POINT, "window_start": "date", "window_end": "date"}
 HOURLY_TOTALS = {
     "province": "string",
@@ -40,14 +39,11 @@ ALERT = {
     name: EVENT[name]
     for name in ("row_id", "observed_at", "province", "rainfall_mm", "water_level_m", "is_flood", "event_risk_score")
 }
-EPISODE = {
-    "province": "string",
-    "started_at": "timestamp_ntz",
-    "ended_at": "timestamp_ntz",
-    "flood_readings": "bigint",
-    "peak_water_level_m": "double",
-    "peak_rainfall_mm": "double",
-}
+_DAY_KEYS = {"province": "string", "obs_date": "date"}
+
+
+def week_totals_table(spark: SparkSession, path: str) -> VersionedTable:
+    return VersionedTable(spark, path, {**_DAY_KEYS, **TOTALS})
 
 
 def live_scores_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -67,18 +63,31 @@ def current_records_table(spark: SparkSession, path: str) -> VersionedTable:
 
 
 def publish_live_scores(
-    feed: DataFrame, centroids: DataFrame, table: VersionedTable, run: StreamRun, min_samples: int = DEFAULT_MIN_SAMPLES
+    feed: DataFrame,
+    centroids: DataFrame,
+    week_totals: VersionedTable,
+    scores: VersionedTable,
+    run: StreamRun,
+    min_samples: int = DEFAULT_MIN_SAMPLES,
 ) -> StreamingQuery:
-    """After each batch, replace ``table`` with the province scores of the newest seven days."""
+    """After each batch, replace ``scores`` with the province scores of the newest seven days.
 
-    def write(totals: DataFrame, change_id: str) -> None:
-        daily = DailyTotals.of_totals(totals)
+    That window only moves forward, so ``week_totals`` need not keep a day once it has left it.
+    """
+
+    def write(batch: DataFrame, change_id: str) -> None:
+        if week_totals.has_change(change_id):
+            return
+        arrived = valid_readings(batch).groupBy(*_DAY_KEYS).agg(*totals_of_readings())
+        merged = week_totals.read().unionByName(arrived).groupBy(*_DAY_KEYS).agg(*totals_of_totals())
+        daily = DailyTotals.of_totals(merged)
         if week := daily.newest_week:
-            scores = score_provinces(daily.per_province(week), centroids, min_samples)
-            table.replace(scores.withColumns({"window_start": F.lit(week.start), "window_end": F.lit(week.end)}))
+            scored = score_provinces(daily.per_province(week), centroids, min_samples)
+            scores.replace(scored.withColumns({"window_start": F.lit(week.start), "window_end": F.lit(week.end)}))
+            # The totals come last, because their commit marks the batch as done.
+            week_totals.replace(daily.rows.where(week.holds(F.col("obs_date"))), change_id)
 
-    days = valid_readings(feed).groupBy("province", "obs_date").agg(*totals_of_readings())
-    return run.each_batch(days, write, "complete")
+    return run.each_batch(feed, write)
 
 
 def keep_hourly_totals(feed: DataFrame, centroids: DataFrame, table: VersionedTable, run: StreamRun) -> StreamingQuery:
@@ -120,37 +129,14 @@ def raise_alerts(
 def keep_flood_episodes(
     feed: DataFrame, centroids: DataFrame, table: VersionedTable, run: StreamRun, gap_hours: int = EPISODE_GAP_HOURS
 ) -> StreamingQuery:
-    """After each batch, replace ``table`` with the episodes: flood reports no more than ``gap_hours`` apart.
+    """Merge each batch into the stored episodes: flood reports no more than ``gap_hours`` apart."""
 
-    A session window would send all reports of a province to one task. Reports within one slot of
-    the gap's length always share an episode, so the state holds slots, which are then chained.
-    """
-    gap = gap_hours * 3600
-    reports = only_located(valid_readings(feed).where("is_flood = 1"), centroids).select(
-        "province",
-        F.col("observed_at").alias("started_at"),
-        F.col("observed_at").alias("ended_at"),
-        F.lit(1).alias("flood_readings"),
-        F.col("water_level_m").alias("peak_water_level_m"),
-        F.col("rainfall_mm").alias("peak_rainfall_mm"),
-    )
-    start, end = epoch_second(F.col("started_at")), epoch_second(F.col("ended_at"))
-    in_order = Window.partitionBy("province").orderBy("started_at")
-    spanned = [
-        F.expr("min(started_at) AS started_at"),
-        F.expr("max(ended_at) AS ended_at"),
-        F.expr("sum(flood_readings) AS flood_readings"),
-        F.expr("max(peak_water_level_m) AS peak_water_level_m"),
-        F.expr("max(peak_rainfall_mm) AS peak_rainfall_mm"),
-    ]
-
-    def write(slots: DataFrame, change_id: str) -> None:
-        after_gaps = slots.withColumn("follows_gap", start - F.lag(end).over(in_order) > gap)
-        numbered = after_gaps.withColumn("episode", F.count_if("follows_gap").over(in_order))
-        table.replace(numbered.groupBy("province", "episode").agg(*spanned))
-
-    in_slots = reports.groupBy("province", F.floor(start / gap).alias("slot")).agg(*spanned)
-    return run.each_batch(in_slots, write, "complete")
+    def write(batch: DataFrame, change_id: str) -> None:
+        if not table.has_change(change_id):
+            arrived = flood_spans(only_located(valid_readings(batch), centroids), gap_hours)
+            table.replace(chain_spans(table.read().unionByName(arrived), gap_hours), change_id)
+
+    return run.each_batch(feed, write)
 
 
 def keep_current_records(appends: DataFrame, table: VersionedTable, run: StreamRun) -> StreamingQuery:

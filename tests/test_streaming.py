@@ -83,15 +83,17 @@ def test_arriving_files_are_totalled_or_refused(spark, tmp_path, feed):
 
 def test_live_scores_move_on_with_the_newest_week_and_take_late_readings(spark, tmp_path, centroids, feed):
     table = monitoring.live_scores_table(spark, f"{tmp_path}/table")
+    week = monitoring.week_totals_table(spark, f"{tmp_path}/week")
 
     def counts_after(*rows):
         feed.deliver(*rows)
-        feed.catch_up(lambda run: monitoring.publish_live_scores(feed.stream(), centroids, table, run, min_samples=1))
+        feed.catch_up(lambda run: monitoring.publish_live_scores(feed.stream(), centroids, week, table, run, 1))
         return by_key(table.read(), "province", "sample_count")
 
     birch = reading(province="Birch", date="2025-10-02")
     assert counts_after(reading(date="2025-10-01"), birch) == {"Alder": 1, "Birch": 1}
     assert counts_after(reading(province="Atlantis", date="2025-10-08"), birch) == {"Birch": 2}
+    assert set(by_key(week.read(), "province")) == {"Birch", "Atlantis"}
 
 
 def test_only_readings_more_than_two_days_late_are_counted_apart(spark, tmp_path, centroids, feed):
@@ -132,6 +134,7 @@ def test_a_late_report_joins_two_episodes(spark, tmp_path, centroids, feed):
 
     assert episodes_after("01:00:00", "07:00:00", "13:00:01") == [2, 1]
     assert episodes_after("10:00:00") == [4]
+    assert episodes_after("01:00:00", "02:00:00", "19:00:01") == [7]
 
 
 def test_current_records_follow_committed_appends_and_never_go_back(spark, tmp_path, feed):
