@@ -8,9 +8,11 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A reading compresses to a dozen bytes, so even a megabyte of a small dataset is worth a task.
+    "spark.sql.files.openCostInBytes": "1m",
     # Unlike the default INT96, these carry statistics, so a lookback skips old row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A snapshot that repeats a JSON key stays readable; the last value counts.
+    # A repeated JSON key does not make a snapshot unreadable.
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows down planning.
