@@ -14,6 +14,7 @@ from spatewatch.plans.backfill import backfill_daily_runs, daily_runs_table
 from spatewatch.plans.dashboard import page_content
 from spatewatch.plans.risk_run import run_risk_job
 from spatewatch.queries.catalog import all_queries
+from spatewatch.sinks.snapshots import write_feature_lines
 from spatewatch.sources.centroids import read_centroids
 from spatewatch.sources.datasets import dataset_name, read_text_files
 from spatewatch.sources.snapshots import SNAPSHOT_PATTERN
@@ -90,8 +91,9 @@ def compact(spark: SparkSession, options: Namespace) -> None:
 
 
 def export(spark: SparkSession, options: Namespace) -> None:
-    """Store every run of the risk table as a GeoJSON document."""
-    upkeep.export_snapshots(store_of(spark, options).read(), options.output)
+    """Store the risk table as GeoJSON, with one document per run."""
+    write = write_feature_lines if options.lines else upkeep.export_snapshots
+    write(store_of(spark, options).read(), options.output)
 
 
 def recover(spark: SparkSession, options: Namespace) -> None:
@@ -123,7 +125,7 @@ COMMANDS = {
     quarantine: (*DATASET, "--output", "--delivery"),
     backfill: (*DATASET, "--output", "--min-samples", "--redo"),
     compact: (*STORE, "--output"),
-    export: (*STORE, "--output"),
+    export: (*STORE, "--output", "--lines"),
     recover: ("folder", *STORE),
     stream: ("job", "folder", "--output", "--centroids", "--interval", "--min-samples", "--since"),
     report: ("query", "folder", "--output"),

@@ -2,8 +2,9 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -28,8 +29,11 @@ class FileSystem:
 
     def find(self, folder: str, pattern: str) -> list[str]:
         """The paths below ``folder`` that match a glob pattern."""
-        matches = self._files.globStatus(self._path(f"{literal_glob(folder)}/{pattern}"))
-        return [status.getPath().toString() for status in matches or ()]
+        return [status.getPath().toString() for status in self._matches(folder, pattern)]
+
+    def count(self, folder: str, pattern: str) -> int:
+        """How many paths ``find`` would give, without fetching each from the JVM."""
+        return len(self._matches(folder, pattern))
 
     def rename(self, source: str, target: str, replace: bool = False) -> None:
         """Give ``source`` its final name in one step. Without ``replace``, fail if the name is taken."""
@@ -49,6 +53,9 @@ class FileSystem:
         finally:
             self._files.delete(scratch, True)
 
+    def _matches(self, folder: str, pattern: str) -> Sequence[Any]:
+        return self._files.globStatus(self._path(f"{literal_glob(folder)}/{pattern}")) or ()
+
 
 def literal_glob(path: str) -> str:
     """``path`` with its wildcard characters escaped."""

@@ -51,6 +51,7 @@ def recover_from_snapshots(files: DataFrame, store: RiskStore, utm: bool = False
     Stored rows are never changed, and the append is all or nothing, so repeating the job after
     a success or a crash adds no row twice.
     """
+    store.create()
     keys = list(RUN_ROW_KEYS)
     features = with_degrees(snapshot_features(files, complete_only=True), utm).dropna(subset=keys)
     first_found = F.min(F.struct("path", "feature_no", *(name for name in RISK_RECORD if name not in keys)))

@@ -6,6 +6,7 @@ from spatewatch.plans.province_page import rankings_from_snapshots
 from spatewatch.plans.upkeep import export_snapshots, recover_from_snapshots
 from spatewatch.queries.inputs import Inputs
 from spatewatch.sinks.risk_table import RiskTable
+from spatewatch.sinks.snapshots import write_feature_lines
 from spatewatch.sources.snapshots import check_snapshots, newest_snapshots, snapshot_features, with_degrees
 from spatewatch.workspace import new_folder
 
@@ -15,6 +16,13 @@ def snapshot_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_snapshots(Inputs(spark, data_dir).records, new_folder(spark, "snapshot-export")).read()
 
 
+def snapshot_feature_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the whole risk table as newline-delimited GeoJSON, which GIS tools read and which has no size limit."""
+    folder = new_folder(spark, "feature-lines")
+    write_feature_lines(Inputs(spark, data_dir).records, folder)
+    return spark.read.text(folder).withColumnRenamed("value", "feature")
+
+
 def snapshot_files_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each snapshot can be read and has the columns that the province page needs."""
     return check_snapshots(_files(spark, data_dir))

@@ -34,9 +34,6 @@ class ParquetTable:
         self.small_days = small_days
         self._files = FileSystem(spark, self.path)
 
-    def exists(self) -> bool:
-        return self._files.exists(self.path)
-
     def stage(self, rows: DataFrame) -> str:
         """Write ``rows`` where readers do not look yet, and return that folder."""
         folder = f"{self.path}/_pending-{uuid.uuid4().hex}"
@@ -61,6 +58,10 @@ class ParquetTable:
 class AppendTable(ParquetTable):
     """A table that only grows, by one ``batch=ID`` folder per append. Any Parquet reader can read it."""
 
+    def exists(self) -> bool:
+        """Whether any append was committed. A first one that broke off leaves only a folder behind."""
+        return self._files.count(self.path, "batch=*") > 0
+
     def append(self, rows: DataFrame, change_id: str | None = None) -> None:
         """Add all rows. An append under a ``change_id`` that the table already has is skipped."""
         target = f"{self.path}/batch={_folder_safe(change_id)}"

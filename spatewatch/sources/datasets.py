@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from spatewatch.filesystem import FileSystem, literal_glob
 from spatewatch.functions.parsing import word_flag
 
+# By default a file stream skips, without a word, any file a week older than the newest that it has seen.
+EVERY_ARRIVING_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 _CSV_ENDINGS = (".csv", ".csv.gz", ".csv.bz2")
 _CSV_PATTERN = f"*{{{','.join(_CSV_ENDINGS)}}}"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -56,7 +59,8 @@ def read_observations(spark: SparkSession, path: str, multiline: bool = False) -
 def read_text_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """One row of ``path``, ``modified_at`` and ``content`` per matching file at any depth.
 
-    A job that does not use ``content`` only lists the files.
+    A job that does not use ``content`` only lists the files. Spark passes over files of zero
+    bytes and those whose name starts with a dot or an underscore.
     """
     if not FileSystem(spark, folder).exists(folder):
         raise FileNotFoundError(f"There is no folder at {folder}")
@@ -67,7 +71,7 @@ def read_text_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame
 def watch_text_files(spark: SparkSession, folder: str, pattern: str, files_per_batch: int = 10_000) -> DataFrame:
     """``read_text_files`` as a stream that yields each arriving file once."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    reader = reader.options(pathGlobFilter=pattern, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    reader = reader.options(pathGlobFilter=pattern, maxFilesPerTrigger=files_per_batch, **EVERY_ARRIVING_FILE)
     return _as_text(reader.load(folder))
 
 

@@ -111,10 +111,10 @@ def keep_hourly_totals(feed: DataFrame, centroids: DataFrame, table: VersionedTa
 
 def fixed_scale(history: DataFrame, centroids: DataFrame, before: date, path: str) -> EventScale:
     """The bounds of the events dated before a day. They are stored at first use, so restarts keep them."""
-    table = VersionedTable(history.sparkSession, path, BOUNDS)
-    if not table.has_change(before.isoformat()):
+    table = VersionedTable(history.sparkSession, f"{path}/before-{before}", BOUNDS)
+    if not table.has_change("fixed"):
         past = DateWindow(date.min, before - timedelta(days=1))
-        table.replace(located_events(history, centroids, past).agg(*metric_bounds()), before.isoformat())
+        table.replace(located_events(history, centroids, past).agg(*metric_bounds()), "fixed")
     return EventScale(table.read().first().asDict())
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spatewatch.schemas import Layout, ddl, require_columns
-from spatewatch.sources.datasets import read_rows
+from spatewatch.sources.datasets import EVERY_ARRIVING_FILE, read_rows
 from spatewatch.workspace import new_folder
 
 BatchWriter = Callable[[DataFrame, str], None]
@@ -42,7 +42,7 @@ class StreamRun:
 def watch_table(spark: SparkSession, path: str, layout: Layout, files_per_batch: int = 1000) -> DataFrame:
     """The rows of the Parquet files that arrive below ``path``, each file once."""
     reader = spark.readStream.schema(ddl(layout))
-    return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(path)
+    return reader.options(maxFilesPerTrigger=files_per_batch, **EVERY_ARRIVING_FILE).parquet(path)
 
 
 def replay_table(spark: SparkSession, path: str, layout: Layout, batches: int) -> DataFrame:

@@ -62,6 +62,8 @@ def test_upkeep(spark, command, tmp_path):
     assert command("recover ./out --risk-table ./risk") == {"rows_inserted": 2}
     command("compact --risk-table ./risk --output ./compact")
     command("export --risk-table ./risk --output ./export")
+    command("export --risk-table ./risk --output ./lines --lines")
+    assert [item["type"] for item in json_rows(tmp_path / "lines")] == ["Feature"] * 4
     assert [spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("risk", "compact", "export")] == [4, 2, 2]
 
 

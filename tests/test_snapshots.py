@@ -8,7 +8,7 @@ from datetime import date, timedelta
 import pytest
 
 from spatewatch.queries.inputs import Inputs
-from spatewatch.queries.snapshots import snapshot_export, snapshot_points_reprojected
+from spatewatch.queries.snapshots import snapshot_export, snapshot_feature_lines, snapshot_points_reprojected
 from spatewatch.schemas import PAGE_PROPERTIES, RISK_PROPERTIES, RISK_RECORD, TEXT_FILE
 from spatewatch.sinks.snapshots import snapshot_documents, write_snapshot
 from spatewatch.sources import snapshots
@@ -135,6 +135,13 @@ def test_exported_runs_read_back_unchanged(spark, request, tables):
     assert read_back.exceptAll(expected).isEmpty()
 
 
+def test_feature_lines_hold_every_record(spark, odd_dir):
+    lines = [json.loads(row.feature) for row in snapshot_feature_lines(spark, odd_dir).collect()]
+    read_back = snapshots.with_degrees(snapshots.snapshot_features(as_files(spark, [collection(*lines)])))
+    expected = without_half_points(Inputs(spark, odd_dir).records)
+    assert_same_table(read_back.select(*RISK_RECORD).toArrow(), expected.toArrow())
+
+
 def test_a_snapshot_file_is_replaced_and_leaves_nothing_else(spark, tmp_path):
     for province in ("Alder", "Birch"):
         write_snapshot(records(spark, [risk_row(province=province)]), f"{tmp_path}/flood_risk_x.geojson")

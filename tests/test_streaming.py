@@ -1,5 +1,6 @@
 """Every job is stopped between deliveries and made to repeat its last batch, as after a crash."""
 
+import os
 from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
@@ -124,6 +125,12 @@ def test_alerts_keep_their_bounds_and_are_raised_once(spark, tmp_path, centroids
     assert by_key(spark.read.parquet(alerts), "row_id", "event_risk_score") == {0: 0.84, 3: 0.84}
 
 
+def test_each_first_day_has_bounds_of_its_own(spark, tmp_path, centroids):
+    history = observations(spark, [reading(date=f"2025-10-0{day}", water_level_m=day) for day in (1, 2)])
+    scales = [monitoring.fixed_scale(history, centroids, date(2025, 10, day), str(tmp_path)) for day in (2, 3, 2)]
+    assert [scale.bounds["water_level_m_max"] for scale in scales] == [1, 2, 1]
+
+
 def test_a_late_report_joins_two_episodes(spark, tmp_path, centroids, feed):
     table = monitoring.episodes_table(spark, f"{tmp_path}/table")
 
@@ -148,6 +155,15 @@ def test_current_records_follow_committed_appends_and_never_go_back(spark, tmp_p
     assert (alder["risk_score"], alder["rows_seen"]) == (0.9, 2)
 
 
+def test_a_file_counts_however_old_it_is_when_it_arrives(feed):
+    seen, run = [], StreamRun(str(feed.checkpoint))
+    for modified in (NOON, NOON - timedelta(days=400)):
+        feed.deliver(reading())
+        os.utime(feed.inbox / f"{len(seen)}.parquet", (modified.timestamp(), modified.timestamp()))
+        run.each_batch(feed.stream(), lambda batch, _: seen.extend(batch.collect())).awaitTermination()
+    assert [row.row_id for row in seen] == [0, 1]
+
+
 @pytest.mark.parametrize("files", [1, 6])
 def test_a_replay_yields_every_row_once_in_several_batches(spark, feed, files):
     for _ in range(files):
