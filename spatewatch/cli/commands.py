@@ -86,8 +86,8 @@ def backfill(spark: SparkSession, options: Namespace) -> None:
 
 
 def compact(spark: SparkSession, options: Namespace) -> None:
-    """Write a copy of the risk table without the duplicates that reruns have appended."""
-    upkeep.compact_history(store_of(spark, options).read(), options.output)
+    """Write a copy of the risk table without the duplicates that reruns have appended, and print its path."""
+    _report(risk_table=upkeep.compact_history(store_of(spark, options).read(), options.output).newest_version())
 
 
 def export(spark: SparkSession, options: Namespace) -> None:

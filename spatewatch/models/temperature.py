@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spatewatch.functions.numeric import weighted_mean
+from spatewatch.functions.numeric import clip, weighted_mean
 from spatewatch.functions.times import second_of_day
 from spatewatch.models.weather import reading_features
 from spatewatch.operators.joins import broadcast_if_small, total_bytes
@@ -17,6 +17,9 @@ from spatewatch.workspace import materialize_and_measure
 
 _TARGET = "temperature_c"
 
+# Cleaning checks no ranges, and a single absurd value would otherwise decide the whole fit.
+_TARGET_LIMITS = (-400.0, 400.0)
+
 
 def _features() -> dict[str, Column]:
     weather = reading_features()
@@ -48,7 +51,7 @@ class TemperatureModel:
         pairs = {f"cov_{i}_{j}": (i, j) for i, j in combinations_with_replacement(range(len(names)), 2)}
         per_province = (
             events.dropna(subset=[_TARGET])
-            .withColumns(features)
+            .withColumns({**features, _TARGET: clip(F.col(_TARGET), *_TARGET_LIMITS)})
             .groupBy("province")
             .agg(
                 F.count("*").alias("events"),

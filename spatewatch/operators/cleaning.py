@@ -48,8 +48,8 @@ def is_late(hours: int = LATE_AFTER_HOURS) -> Column:
 def valid_readings(dataset: DataFrame, window: DateWindow | None = None) -> DataFrame:
     """The valid readings of a dataset, typed, optionally only those dated within ``window``.
 
-    A table of readings that were cleaned earlier is taken as it is, and the window then prunes
-    its partitions. Repeated readings stay, and no value is checked for its range.
+    A table of readings that were cleaned earlier is taken as it is, and the window then reaches
+    its scan. Repeated readings stay, and no value is checked for its range.
     """
     if _is_cleaned(dataset):
         readings = dataset

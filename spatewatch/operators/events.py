@@ -94,6 +94,11 @@ def metric_bounds(metrics: Sequence[str] = METRICS) -> list[Column]:
     return [F.expr(f"{end}({metric}) AS {metric}_{end}") for metric in metrics for end in ("min", "max")]
 
 
+def merged_bounds() -> dict[str, Column]:
+    """Aggregates: the bounds over groups that each have their own ``metric_bounds``."""
+    return {f"{metric}_{end}": F.expr(f"{end}({metric}_{end})") for metric in METRICS for end in ("min", "max")}
+
+
 def scored_events(dataset: DataFrame, centroids: DataFrame) -> DataFrame:
     """All events, scored against each other. Takes one pass for the bounds and no shuffle."""
     events = located_events(dataset, centroids)
@@ -156,8 +161,7 @@ def summarize_events(events: DataFrame, *keys: str | Column) -> EventSummary:
         *(F.expr(f"avg({factor}) AS {factor}") for factor in EVENT_WEIGHTS),
         *metric_bounds(),
     )
-    overall = {name: F.expr(f"{name.rpartition('_')[2]}({name})") for name in BOUNDS}
-    stored, facts = materialize_and_measure(sums, newest_day=F.max("event_date"), **overall)
+    stored, facts = materialize_and_measure(sums, newest_day=F.max("event_date"), **merged_bounds())
     scale = EventScale({name: facts[name] for name in BOUNDS})
     cells = stored.withColumn("risk_score", scale.score()).selectExpr(
         *stored.columns[: len(keys) + 1],

@@ -30,7 +30,10 @@ def risk_records(stored: DataFrame) -> DataFrame:
     """Stored rows with plain coordinates, and null in place of NaN and the infinities.
 
     Columns that the province page does without may be absent; so may any column of an empty source.
+    Plain ``lon`` and ``lat``, as in a compacted table, stand in for ``geometry``.
     """
+    if "geometry" not in stored.columns and set(POINT) <= set(stored.columns):
+        stored = stored.withColumn("geometry", F.struct(*POINT))
     absent = {name: kind for name, kind in STORED_RISK.items() if name not in stored.columns}
     essential = absent.keys() & {*PAGE_PROPERTIES, "geometry"}
     if essential and not stored.isEmpty():

@@ -107,21 +107,3 @@ def rank_under_weights(
         (default_rank.over(Window.partitionBy("province")) - F.col("risk_rank")).alias("places_gained"),
         is_high_risk("risk_score").alias("high_risk"),
     )
-
-
-def compare_scores(batch: DataFrame, events: DataFrame) -> DataFrame:
-    """Set two tables of mapped provinces and their ``risk_score`` side by side, each with its ranks."""
-
-    def tagged(scores: DataFrame, definition: str) -> DataFrame:
-        return scores.select(F.lit(definition).alias("definition"), "province", "risk_score").dropna()
-
-    rank = F.row_number().over(Window.partitionBy("definition").orderBy(F.desc("risk_score"), "province"))
-    ranked = tagged(batch, "batch").union(tagged(events, "event")).withColumn("risk_rank", rank)
-    figures = [
-        F.max(F.when(F.col("definition") == definition, F.col(f"risk_{figure}"))).alias(f"{definition}_{figure}")
-        for figure in ("score", "rank")
-        for definition in ("batch", "event")
-    ]
-    in_batch, in_events = is_high_risk("batch_score"), is_high_risk("event_score")
-    high_in = F.when(in_batch & in_events, "both").when(in_batch, "batch").when(in_events, "events")
-    return ranked.groupBy("province").agg(*figures).withColumn("high_in", high_in.otherwise("neither"))

@@ -86,6 +86,10 @@ class DailyTotals:
         """The window that a run falls back to; None without readings."""
         return DateWindow.ending(self.days[-1], FALLBACK_DAYS_BACK) if self.days else None
 
+    def effective_window(self, asked: DateWindow) -> DateWindow:
+        """``asked``, unless it holds no reading and there is a week to fall back to."""
+        return asked if any(asked.start <= day <= asked.end for day in self.days) else self.newest_week or asked
+
     def per_province(self, window: DateWindow) -> DataFrame:
         return self.rows.where(window.holds(F.col("obs_date"))).groupBy("province").agg(*totals_of_totals())
 
@@ -113,4 +117,5 @@ def window_totals(dataset: DataFrame, asked: DateWindow) -> WindowTotals:
     if as_asked.records_used:
         return as_asked
     daily = DailyTotals.of_readings(valid_readings(dataset))
-    return measured(daily.newest_week, daily.per_province(daily.newest_week)) if daily.days else as_asked
+    fallback = daily.effective_window(asked)
+    return measured(fallback, daily.per_province(fallback))

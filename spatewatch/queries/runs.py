@@ -7,14 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spatewatch.functions.parsing import file_name
-from spatewatch.operators.events import merge_cells, summarize_events
-from spatewatch.operators.province_scores import (
-    compare_scores,
-    explain_scores,
-    rank_under_weights,
-    score_provinces,
-    standard_scenarios,
-)
+from spatewatch.operators.comparison import compare_scores
+from spatewatch.operators.province_scores import explain_scores, rank_under_weights, score_provinces, standard_scenarios
 from spatewatch.operators.run_requests import effective_windows, score_requests
 from spatewatch.operators.totals import DailyTotals, readings_per_day, totals_of_readings, window_totals
 from spatewatch.plans.backfill import backfill_daily_runs, daily_runs_table
@@ -65,9 +59,7 @@ def score_weight_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_definitions_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each province's batch score for the month beside its mean event score for the same days."""
     inputs = Inputs(spark, data_dir)
-    totals = window_totals(inputs.observations, MONTHLY_RUN.window)
-    cells = summarize_events(inputs.events, "province").cells.where(totals.window.holds(F.col("event_date")))
-    return compare_scores(score_provinces(totals.provinces, inputs.centroids), merge_cells(cells, "province"))
+    return compare_scores(inputs.readings, inputs.centroids, MONTHLY_RUN.window)
 
 
 def dataset_province_risk(spark: SparkSession, data_dir: str) -> DataFrame:

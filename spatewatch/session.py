@@ -4,7 +4,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SESSION_SETTINGS = {
+START_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression slows down planning.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+# These give way to whatever the cluster or the caller has set.
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -14,14 +22,16 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A repeated JSON key does not make a snapshot unreadable.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression slows down planning.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session; without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("spatewatch").config(map={**SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    chosen = {**START_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("spatewatch").config(map=chosen)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    for name, value in SQL_DEFAULTS.items():
+        if name not in chosen and not submitted.contains(name):
+            spark.conf.set(name, value)
+    return spark

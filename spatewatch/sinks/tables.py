@@ -90,6 +90,10 @@ class VersionedTable(ParquetTable):
         current = self._partitions()
         return self._read(current.values() if days is None else (current[day] for day in set(days) & set(current)))
 
+    def newest_version(self) -> str:
+        """Its folder. Unless the table is partitioned, any Parquet reader finds all current rows there."""
+        return self._versions()[-1]
+
     def days(self) -> set[date]:
         """The partitions written so far, including those without rows."""
         return set(self._partitions())

@@ -20,10 +20,15 @@ FILE_REPORT = {"path": "string", "status": "string", "missing_columns": "array<s
 LARGE_FILE_BYTES = 4 * 1024 * 1024
 RECORDS_PER_SLICE = 10_000
 
+# Either quoted, with quotes doubled inside, or free of quotes, commas and line ends. A lone CR is text.
 _FIELD = r'(?>"(?:[^"]++|"")*+"|(?:[^",\r\n]++|\r(?!\n))*+)'
-_RECORD = r'(?!\A\uFEFF)(?:[^"\r\n]++|"[^"]*+"|\r(?!\n))++'
-_NO_RECORDS = r"\A\uFEFF?+(?:\r?\n)*+\z"
-_RECORDS_WITH_AT_MOST_N_COMMAS = rf"\A\uFEFF?+(?:{_FIELD}(?:,{_FIELD}){{0,%s}}+(?:\r?\n|\z))*+\z"
+
+# Everything up to a line end outside quotes. It never matches an empty line or the byte order mark.
+_RECORD = r'(?!\A\ufeff)(?:[^"\r\n]++|"[^"]*+"|\r(?!\n))++'
+
+# These two match whole files.
+_NO_RECORDS = r"\A\ufeff?+(?:\r?\n)*+\z"
+_RECORDS_WITH_AT_MOST_N_COMMAS = rf"\A\ufeff?+(?:{_FIELD}(?:,{_FIELD}){{0,%s}}+(?:\r?\n|\z))*+\z"
 
 
 def check_csv_files(files: DataFrame) -> DataFrame:

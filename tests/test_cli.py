@@ -60,7 +60,8 @@ def test_upkeep(spark, command, tmp_path):
     command(f"run ./inbox --output ./out --risk-table ./risk {RUN}")
     assert command(f"run ./inbox --output ./out {RUN}.5")["db_status"] == "disabled"
     assert command("recover ./out --risk-table ./risk") == {"rows_inserted": 2}
-    command("compact --risk-table ./risk --output ./compact")
+    compacted = command("compact --risk-table ./risk --output ./compact")["risk_table"]
+    assert command(f"page ./lost.csv --risk-table {compacted} --output ./page {RUN}")["risk_source"] == "database"
     command("export --risk-table ./risk --output ./export")
     command("export --risk-table ./risk --output ./lines --lines")
     assert [item["type"] for item in json_rows(tmp_path / "lines")] == ["Feature"] * 4

@@ -40,7 +40,7 @@ def test_a_window_includes_both_ends_and_cleaned_readings_pass_again(spark):
 
 def test_a_csv_file_gets_the_landing_columns(spark, tmp_path):
     path = tmp_path / "gauges [old].csv"
-    path.write_text(f'﻿remark,{HEADER}\r\n"a, ""b""",{RECORD}\r\n,{RECORD}\r\n', encoding="utf-8")
+    path.write_text(f'\ufeffremark,{HEADER}\r\n"a, ""b""",{RECORD}\r\n,{RECORD}\r\n', encoding="utf-8")
     first, second = by_key(valid_readings(read_observations(spark, str(path))), "row_id").values()
     assert (first["observed_at"], first["remark"], second["remark"]) == (datetime(2025, 10, 1, 8), 'a, "b"', None)
     assert "gauges" in first["source_path"] and first["received_at"]
@@ -84,7 +84,7 @@ def test_text_files_are_found_at_any_depth_and_bad_bytes_do_no_harm(spark, tmp_p
     (tmp_path / "north").mkdir()
     (tmp_path / "north" / "a.csv").write_bytes(b"caf\xe9")
     (tmp_path / "notes.txt").write_text("other")
-    assert [row["content"] for row in rows_of(read_text_files(spark, str(tmp_path), "*.csv"))] == ["caf�"]
+    assert [row["content"] for row in rows_of(read_text_files(spark, str(tmp_path), "*.csv"))] == ["caf\ufffd"]
 
 
 def test_centroids_are_built_in_or_read_from_a_file(spark, tmp_path):

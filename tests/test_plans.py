@@ -9,6 +9,7 @@ import pytest
 from spatewatch.operators.cleaning import valid_readings
 from spatewatch.operators.windows import DateWindow
 from spatewatch.queries.catalog import all_queries
+from spatewatch.session import build_session
 from spatewatch.workspace import materialize, new_folder, shared_folder
 
 QUERIES = all_queries()
@@ -70,6 +71,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert b"ReliableCheckpointRDD" in materialize(spark.range(3)).rdd.toDebugString()
 
 
+def test_the_callers_settings_win_over_the_defaults(spark, configure):
+    configure("spark.sql.session.timeZone", "Europe/Paris")
+    session = build_session(settings={"spark.sql.session.timeZone": "Asia/Bangkok"})
+    assert session.conf.get("spark.sql.session.timeZone") == "Asia/Bangkok"
+    assert session.conf.get("spark.sql.parquet.outputTimestampType") == "TIMESTAMP_MICROS"
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -6,6 +6,7 @@ from spatewatch.operators.joins import BROADCAST_LIMIT_SETTING
 from spatewatch.operators.spreading import ROWS_PER_TASK_SETTING
 from spatewatch.queries.catalog import all_queries
 from spatewatch.queries.statements import has_statement
+from tests import made_up
 from tests.support import assert_same_table, stated
 
 QUERIES = all_queries()
@@ -39,6 +40,16 @@ def test_on_odd_tables_as_if_nothing_were_small(spark, odd_dir, configure, name)
     assert_same_table(result, stated(name, odd_dir))
 
 
+@pytest.mark.parametrize("name", ["province_risk_run", "province_score_breakdown", "score_definitions_compare"])
+def test_when_the_month_holds_no_reading(spark, tmp_path, name):
+    tables = made_up.odd_tables()
+    for row in tables["observations"]:
+        row["date"] = row["date"] and row["date"].replace("2025-", "2024-")
+    result = QUERIES[name](spark, made_up.write_tables(tmp_path, tables)).toArrow()
+    assert result.num_rows > 0
+    assert_same_table(result, stated(name, tmp_path))
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_without_any_reading(spark, empty_dir, name):
     result = QUERIES[name](spark, empty_dir).toArrow()
