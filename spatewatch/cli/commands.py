@@ -8,9 +8,13 @@ from pyspark.sql import SparkSession
 
 from spatewatch.cli.options import DATASET, SELECTION, STORE, WINDOW, dataset_of, now_of, settings_of, store_of
 from spatewatch.cli.streams import STREAM_JOBS
+from spatewatch.models.flood_chance import train_flood_classifier, with_flood_probability
+from spatewatch.models.logistic import LogisticModel
+from spatewatch.operators.cleaning import valid_readings
 from spatewatch.operators.selections import Selection
 from spatewatch.plans import event_page, intake, source_chain, upkeep
 from spatewatch.plans.backfill import backfill_daily_runs, daily_runs_table
+from spatewatch.plans.daily_totals import DailyTotalsTable
 from spatewatch.plans.dashboard import page_content
 from spatewatch.plans.risk_run import run_risk_job
 from spatewatch.queries.catalog import all_queries
@@ -85,6 +89,26 @@ def backfill(spark: SparkSession, options: Namespace) -> None:
     _report(days_written=[day.isoformat() for day in days])
 
 
+def totals(spark: SparkSession, options: Namespace) -> None:
+    """Merge a delivery into a table of daily province totals. Without a name it goes by its path."""
+    readings = valid_readings(dataset_of(spark, options))
+    _report(merged=DailyTotalsTable(spark, options.output).merge(readings, options.delivery or options.dataset))
+
+
+def train(spark: SparkSession, options: Namespace) -> None:
+    """Learn the chance of a flood from all readings of a dataset, and save the model."""
+    model = train_flood_classifier(valid_readings(dataset_of(spark, options)))
+    if model is None:
+        raise ValueError("The dataset has no valid reading to learn from")
+    model.save(spark, options.model)
+
+
+def predict(spark: SparkSession, options: Namespace) -> None:
+    """Write a dataset's readings into a new folder, each with its chance of a flood by a saved model."""
+    model = LogisticModel.load(spark, options.model)
+    with_flood_probability(valid_readings(dataset_of(spark, options)), model).write.parquet(options.output)
+
+
 def compact(spark: SparkSession, options: Namespace) -> None:
     """Write a copy of the risk table without the duplicates that reruns have appended, and print its path."""
     _report(risk_table=upkeep.compact_history(store_of(spark, options).read(), options.output).newest_version())
@@ -124,6 +148,9 @@ COMMANDS = {
     ingest: ("folder", "--output", "--delivery"),
     quarantine: (*DATASET, "--output", "--delivery"),
     backfill: (*DATASET, "--output", "--min-samples", "--redo"),
+    totals: ("dataset", "--multiline", "--output", "--delivery"),
+    train: ("dataset", "--multiline", "--model"),
+    predict: ("dataset", "--multiline", "--model", "--output"),
     compact: (*STORE, "--output"),
     export: (*STORE, "--output", "--lines"),
     recover: ("folder", *STORE),

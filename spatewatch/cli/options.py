@@ -42,6 +42,7 @@ OPTIONS = {
     "--max-points": {"type": int, "default": DEFAULT_MAP_POINTS, "help": "the most events on the map"},
     "--delivery": {"metavar": "NAME", "help": "a name under which this input is taken in only once"},
     "--redo": {**_DAY, "nargs": "*", "default": (), "help": "days to score afresh"},
+    "--model": {"required": True, "metavar": "FOLDER", "help": "where the model is kept"},
     "--lines": {"action": "store_true", "help": "write one feature per line instead, which suits runs of any size"},
     "--interval": {"help": "keep running, with a batch every '1 minute' or so (default: catch up and end)"},
     "--since": {**_DAY, "help": "for alerts: the first day to watch; earlier days set the bounds"},

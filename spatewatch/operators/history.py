@@ -77,11 +77,9 @@ def score_changes(records: DataFrame) -> DataFrame:
         records.dropna(subset=[*RUN_ROW_KEYS, "risk_score"])
         .groupBy(*RUN_ROW_KEYS)
         .agg(F.max("risk_score").alias("risk_score"))
-        .withColumn("run", F.struct("detected_at", "risk_score"))
     )
-    hour = F.floor(F.unix_seconds("detected_at") / 3600)
     is_high, was_high = is_high_risk("risk_score"), F.coalesce(is_high_risk("preceding.risk_score"), F.lit(False))
-    return with_preceding(scores, ["source_dataset", "province"], hour, ["detected_at"], "run").select(
+    return with_preceding(scores, ["source_dataset", "province"], "detected_at", "risk_score").select(
         *RUN_ROW_KEYS,
         "risk_score",
         F.col("preceding.detected_at").alias("previous_at"),

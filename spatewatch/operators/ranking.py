@@ -44,4 +44,4 @@ def with_position(rows: DataFrame, order: Sequence[Column], name: str) -> DataFr
         shifts[index] = before + 1 - first_serial
         before += size
     position = F.col("serial") + F.lit(shifts)[F.col("sorted_range")]
-    return ordered.withColumn(name, position.cast("int")).drop(*places)
+    return ordered.withColumn(name, position).drop(*places)

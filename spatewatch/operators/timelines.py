@@ -2,33 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spatewatch.operators.ranking import with_position
 
-def with_preceding(rows: DataFrame, keys: Sequence[str], period: Column, order: Sequence[str], value: str) -> DataFrame:
-    """Add ``preceding``: the last non-null ``value`` among earlier rows with the same ``keys``.
 
-    A window over the keys alone would sort a dominant key's rows in one task. Here the windows
-    span one ``period`` each, and a second window over one row per period carries values from
-    period to period. ``period`` and ``value`` must both ascend along ``order``, and keys must
-    not be null.
+def with_preceding(rows: DataFrame, keys: Sequence[str], time: str, *values: str) -> DataFrame:
+    """Add ``preceding``: a struct of ``time`` and ``values`` from the latest earlier row with the same ``keys``.
+
+    ``lag`` would sort all rows of a dominant key in one task. Here all rows are numbered in one
+    distributed sort and joined by that number, which no key or burst can skew. Keys must not be null.
     """
-    earlier = (Window.unboundedPreceding, -1)
-    periods = rows.withColumn("period", period)
-    across = Window.partitionBy(*keys).orderBy("period").rowsBetween(*earlier)
-    carried = (
-        periods.groupBy(*keys, "period")
-        .agg(F.max(value).alias("closing"))
-        .select(*keys, "period", F.last("closing", ignorenulls=True).over(across).alias("carried"))
-    )
-    within = Window.partitionBy(*keys, "period").orderBy(*order).rowsBetween(*earlier)
-    return (
-        periods.withColumn("preceding", F.last(value, ignorenulls=True).over(within))
-        .join(carried, [*keys, "period"])
-        .withColumn("preceding", F.coalesce("preceding", "carried"))
-        .drop("period", "carried")
+    numbered = with_position(rows, [F.col(name) for name in (*keys, time)], "position")
+    shifted = numbered.select(
+        (F.col("position") + 1).alias("position"), *keys, F.struct(time, *values).alias("preceding")
     )
+    return numbered.join(shifted, ["position", *keys], "left").select(*rows.columns, "preceding")
 
 
 def with_entry_in_force(rows: DataFrame, timeline: str, time: str, longest: int) -> DataFrame:

@@ -34,7 +34,7 @@ class ProvincePage:
         """The table under the map. Names in the risk table are unchecked, so there may be any number of them."""
         return with_position(self.latest, riskiest_first(), "risk_rank").select(
             "province",
-            "risk_rank",
+            F.col("risk_rank").cast("int"),
             "risk_score",
             "flood_rate",
             "flood_events",

@@ -98,6 +98,15 @@ class VersionedTable(ParquetTable):
         """The partitions written so far, including those without rows."""
         return set(self._partitions())
 
+    def superseded(self) -> list[str]:
+        """The folders that no new read will use, and that an operator may delete once older reads have ended.
+
+        An old version of a partitioned table may still hold current partitions, so age alone does not tell.
+        """
+        if not self.by_date:
+            return self._versions()[:-1]
+        return sorted(set(self._partition_folders()) - set(self._partitions().values()))
+
     def has_change(self, change_id: str) -> bool:
         """Whether a version was committed under this id, so that its input must not be applied again."""
         return bool(self._files.find(self.path, f"version=*/_change-{_folder_safe(change_id)}"))
@@ -131,9 +140,11 @@ class VersionedTable(ParquetTable):
     def _versions(self) -> list[str]:
         return sorted(self._files.find(self.path, "version=*"), key=lambda folder: int(_value_of(folder)))
 
+    def _partition_folders(self) -> list[str]:
+        return self._files.find(self.path, f"version=*/{self.by_date}=*")
+
     def _partitions(self) -> dict[date, str]:
-        folders = self._files.find(self.path, f"version=*/{self.by_date}=*")
-        oldest_first = sorted(folders, key=lambda folder: int(_value_of(folder.rpartition("/")[0])))
+        oldest_first = sorted(self._partition_folders(), key=lambda folder: int(_value_of(folder.rpartition("/")[0])))
         return {date.fromisoformat(_value_of(folder)): folder for folder in oldest_first}
 
 

@@ -76,7 +76,9 @@ def watch_text_files(spark: SparkSession, folder: str, pattern: str, files_per_b
 
 
 def _is_csv(spark: SparkSession, path: str) -> bool:
-    return path.endswith(_CSV_ENDINGS) or bool(FileSystem(spark, path).find(path, _CSV_PATTERN))
+    """Partition folders such as ``source_path=gauges.csv`` do not make a dataset CSV."""
+    files = FileSystem(spark, path)
+    return path.endswith(_CSV_ENDINGS) or files.count(path, _CSV_PATTERN) > files.count(path, f"*={_CSV_PATTERN}")
 
 
 def _with_word_flags_read(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from spatewatch.schemas import Layout, ddl, require_columns
 from spatewatch.sources.datasets import EVERY_ARRIVING_FILE, read_rows
@@ -40,9 +40,11 @@ class StreamRun:
 
 
 def watch_table(spark: SparkSession, path: str, layout: Layout, files_per_batch: int = 1000) -> DataFrame:
-    """The rows of the Parquet files that arrive below ``path``, each file once."""
-    reader = spark.readStream.schema(ddl(layout))
-    return reader.options(maxFilesPerTrigger=files_per_batch, **EVERY_ARRIVING_FILE).parquet(path)
+    """The rows of the Parquet files that arrive at any depth below ``path``, each file once.
+
+    Every file must hold all columns itself; folder names are not read as partitions.
+    """
+    return _reader(spark, layout, files_per_batch).options(**EVERY_ARRIVING_FILE).parquet(path)
 
 
 def replay_table(spark: SparkSession, path: str, layout: Layout, batches: int) -> DataFrame:
@@ -58,4 +60,8 @@ def replay_table(spark: SparkSession, path: str, layout: Layout, batches: int) -
         rows_per_file = math.ceil(table.count() / (batches * spark.sparkContext.defaultParallelism))
         table.select(*layout).write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         file_count = len(spark.read.schema(ddl(layout)).parquet(path).inputFiles())
-    return watch_table(spark, path, layout, math.ceil(file_count / batches))
+    return _reader(spark, layout, math.ceil(file_count / batches)).parquet(path).select(*layout)
+
+
+def _reader(spark: SparkSession, layout: Layout, files_per_batch: int) -> DataStreamReader:
+    return spark.readStream.schema(ddl(layout)).option("maxFilesPerTrigger", files_per_batch)

@@ -111,6 +111,17 @@ def file_rows(contents):
     return [{"path": path, "modified_at": NOON, "content": content} for path, content in contents.items()]
 
 
+def mutations(seeds, alphabet, count=30_000):
+    """Copies of the seeds with up to three characters inserted, replaced or deleted."""
+    draw = random.Random(1)
+    for _ in range(count):
+        letters = list(draw.choice(seeds))
+        for _ in range(draw.randrange(4)):
+            at = draw.randrange(len(letters) + 1)
+            letters[at : at + draw.randrange(2)] = draw.choices(alphabet, k=draw.randrange(2))
+        yield "".join(letters)
+
+
 def odd_tables():
     """Small tables with a dominant province, ties, copies, nulls and every kind of broken text."""
     draw = random.Random(7)

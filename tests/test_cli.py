@@ -76,6 +76,17 @@ def test_ingested_readings_are_a_dataset_of_their_own(spark, command, tmp_path):
     assert {row.province for row in spark.read.parquet(f"{tmp_path}/aside").collect()} == {"Atlantis"}
 
 
+def test_a_delivery_is_totalled_once(command):
+    assert [command("totals ./inbox --output ./totals")["merged"] for _ in range(2)] == [True, False]
+
+
+def test_a_trained_model_predicts(spark, command, tmp_path):
+    command("train ./inbox --model ./model")
+    command("predict ./inbox --model ./model --output ./chances")
+    chances = spark.read.parquet(f"{tmp_path}/chances").collect()
+    assert len(chances) == 12 and all((row.flood_probability > 0.5) == row.is_flood for row in chances)
+
+
 @pytest.mark.parametrize("job", STREAM_JOBS)
 def test_every_streaming_job_starts_and_catches_up(command, tmp_path, configure, job):
     configure("spark.sql.shuffle.partitions", "2")

@@ -4,12 +4,15 @@ import csv
 import io
 import random
 
+import pytest
+
 from spatewatch.plans.intake import ingest_csv_files, refused_files_table
+from spatewatch.queries.readings import csv_files_check, csv_files_ingest
 from spatewatch.schemas import RAW_FIELDS
 from spatewatch.sources import csv_files
 from spatewatch.sources.csv_files import check_csv_files, csv_records
-from tests.made_up import HEADER, RECORD
-from tests.support import by_key, rows_of, text_files
+from tests.made_up import HEADER, LAYOUTS, RECORD, file_rows, mutations, write_tables
+from tests.support import assert_same_table, by_key, rows_of, stated, text_files
 
 
 def test_statuses(spark):
@@ -81,3 +84,15 @@ def test_a_named_delivery_is_taken_in_once_and_its_refusals_are_reported(spark,
     assert by_key(table.read(), "record_no", "source_dataset") == {2: "good.csv"}
     refused = refused_files_table(spark, f"{tmp_path}/refused").read()
     assert by_key(refused, "path", "status") == {"inbox/bad.csv": "missing_columns"}
+
+
+@pytest.mark.parametrize("query", [csv_files_check, csv_files_ingest])
+def test_randomly_damaged_files_are_read_as_the_statement_reads_them(spark, tmp_path, query):
+    seeds = (
+        f"{HEADER}\n{RECORD}\n\n{RECORD}\n{RECORD}\n",
+        f'note,{HEADER}\r\n"a,""b""\r\nc",{RECORD}\r\n"",{RECORD}',
+        f'{HEADER}\n{RECORD[:-1]}True\n{RECORD[:-1]}"False"\n2025-10-01,"Bir,ch"\n',
+    )
+    contents = {f"{number}.csv": text for number, text in enumerate(mutations(seeds, '",\r\n 1', count=4000))}
+    tables = {**dict.fromkeys(LAYOUTS, ()), "csv_files": file_rows(contents)}
+    assert_same_table(query(spark, write_tables(tmp_path, tables)).toArrow(), stated(query.__name__, tmp_path))

@@ -72,16 +72,15 @@ def test_positions_run_on_across_ranges(spark, configure):
     assert by_key(numbered, "id", "position") == {number: 1000 - number for number in range(1000)}
 
 
-def test_the_preceding_value_is_carried_across_periods(spark):
+def test_the_preceding_row_is_found_across_tasks_but_not_across_keys(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     draw, rows, expected, last = random.Random(5), [], {}, {}
     for time in sorted(draw.sample(range(-2000, 2000), 600)):
-        key, value = draw.choice("aab"), time if draw.random() < 0.1 else None
-        rows.append({"key": key, "time": time, "value": value})
-        expected[time] = last.get(key)
-        last[key] = last.get(key) if value is None else value
+        key, entry = draw.choice("aaaabc"), {"time": time, "value": draw.choice((None, -time))}
+        rows.append({"key": key, **entry})
+        expected[time], last[key] = last.get(key), entry
     timeline = frame(spark, rows, {"key": "string", "time": "int", "value": "int"})
-    found = with_preceding(timeline, ["key"], F.floor(F.col("time") / 50), ["time"], "value")
-    assert by_key(found, "time", "preceding") == expected
+    assert by_key(with_preceding(timeline, ["key"], "time", "value"), "time", "preceding") == expected
 
 
 def test_no_close_name_is_missed(spark):

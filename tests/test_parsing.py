@@ -1,7 +1,6 @@
 """All text here is made up, and most of it is corrupted on purpose."""
 
 import math
-import random
 import re
 from datetime import UTC, date, datetime
 
@@ -11,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spatewatch.functions import parsing
+from tests.made_up import mutations
 from tests.support import by_key
 
 
@@ -25,16 +25,6 @@ def read(spark, tmp_path):
     return apply
 
 
-def mutations(seeds, alphabet, count=30_000):
-    draw = random.Random(1)
-    for _ in range(count):
-        letters = list(draw.choice(seeds))
-        for _ in range(draw.randrange(4)):
-            at = draw.randrange(len(letters) + 1)
-            letters[at : at + draw.randrange(2)] = draw.choices(alphabet, k=draw.randrange(2))
-        yield "".join(letters)
-
-
 def plain_number(text):
     text = text.strip(parsing.WHITE_SPACE)
     if re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", text, re.ASCII) and math.isfinite(float(text)):

@@ -13,16 +13,32 @@ from spatewatch.schemas import PAGE_PROPERTIES, RISK_PROPERTIES, RISK_RECORD, TE
 from spatewatch.sinks.snapshots import snapshot_documents, write_snapshot
 from spatewatch.sources import snapshots
 from spatewatch.sources.datasets import read_text_files
-from tests.made_up import NOON, collection, feature, risk_row
+from tests.made_up import NOON, collection, feature, mutations, risk_row
 from tests.support import assert_same_table, by_key, frame, records, rows_of, text_files, to_utm, without_half_points
 
 GOOD = collection(feature())
+JSON_TYPES = {"province": [str], "sample_count": [int], "risk_score": [int, float], "source_dataset": [str]}
 
 
 def as_files(spark, contents):
     return text_files(spark, {f"flood_risk_{number:02}.geojson": text for number, text in enumerate(contents)})
 
 
+def plain_features(text):
+    """The features as Python's own parser finds them, or None if the text is no FeatureCollection."""
+    try:
+        document = json.loads(text, parse_constant=int)
+        items = document["features"] if document["type"] == "FeatureCollection" else None
+    except (KeyError, TypeError, ValueError):
+        return None
+    return items if isinstance(items, list) and all(isinstance(item, dict) for item in items) else None
+
+
+def plain_values(item):
+    properties = item["properties"] if isinstance(item.get("properties"), dict) else {}
+    return [properties[name] if type(properties.get(name)) in kinds else None for name, kinds in JSON_TYPES.items()]
+
+
 def test_statuses(spark):
     cases = {
         GOOD: ("ok", [], 1),
@@ -58,6 +74,25 @@ def test_anything_but_one_whole_collection_is_unreadable(spark):
     assert snapshots.snapshot_features(files).count() == 0
 
 
+def test_randomly_damaged_files_are_read_as_python_reads_them(spark):
+    short = {"properties": {"province": "A", "sample_count": 12, "risk_score": 0.5, "source_dataset": "s"}}
+    odd = {"geometry": {"coordinates": [[1], 2]}, "properties": {"sample_count": [{}], "risk_score": 1, "province": 3}}
+    seeds = [json.dumps(json.loads(collection(*items, crs="x"))) for items in ([short, short], [odd, short], [{}])]
+    damaged = mutations(seeds, [*'{}[]",:\\ 0.-', "[]", "{}", '"x":', "null", "NaN", "},{"], count=8000)
+    contents = {f"flood_risk_{number}.geojson": text for number, text in enumerate(damaged)}
+    expected = {path: plain_features(text) for path, text in contents.items()}
+    files = text_files(spark, contents)
+
+    counts = by_key(snapshots.check_snapshots(files), "path", "feature_count")
+    assert counts == {path: None if items is None else len(items) for path, items in expected.items()}
+    found = snapshots.snapshot_features(files).select("path", "feature_no", *JSON_TYPES).collect()
+    assert {(path, number): values for path, number, *values in found} == {
+        (path, number): plain_values(item)
+        for path, items in expected.items()
+        for number, item in enumerate(items or (), 1)
+    }
+
+
 def test_a_mistyped_value_becomes_null_and_affects_nothing_else(spark):
     mistakes = [
         *(("province", value) for value in (12, True, ["Alder"], {"name": "Alder"})),

@@ -174,3 +174,13 @@ def test_a_replay_yields_every_row_once_in_several_batches(spark, feed, files):
     query.awaitTermination()
     assert len(batches) == 3
     assert sorted(row.row_id for batch in batches for row in batch) == list(range(120))
+
+
+def test_a_replay_keeps_partition_columns_and_files_of_any_age(spark, tmp_path, feed):
+    sources, table = ["a.csv", "b.csv", "c.csv"], tmp_path / "table"
+    observations(spark, [reading(source_path=name) for name in sources]).write.parquet(str(table), None, "source_path")
+    for years, file in enumerate(table.rglob("*.parquet"), 1):
+        os.utime(file, (years * 3e7, years * 3e7))
+    seen, stream = [], replay_table(spark, str(table), OBSERVATION, batches=3)
+    StreamRun(str(feed.checkpoint)).each_batch(stream, lambda batch, _: seen.extend(batch.collect())).awaitTermination()
+    assert sorted(row.source_path for row in seen) == sources

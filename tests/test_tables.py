@@ -86,6 +86,14 @@ def test_days_are_replaced_upserted_and_emptied_on_their_own(spark, tmp_path, ro
     assert values_of(table) == {"e": 6}
 
 
+@pytest.mark.parametrize(("by_date", "expected"), [(None, "version=1"), ("day", f"version=1/day={TUESDAY}")])
+def test_only_folders_without_current_rows_are_superseded(spark, tmp_path, rows, by_date, expected):
+    table = VersionedTable(spark, str(tmp_path), LAYOUT, by_date)
+    table.replace(rows(("a", MONDAY, 1), ("b", TUESDAY, 2)))
+    table.upsert(rows(("b", TUESDAY, 3)), ["name"])
+    assert table.superseded() == [f"file:{tmp_path}/{expected}"]
+
+
 def test_daily_totals_take_a_late_delivery_once(spark, tmp_path):
     def delivery(*readings):
         return valid_readings(observations(spark, readings))
