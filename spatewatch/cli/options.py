@@ -1,6 +1,6 @@
 """The options that commands share, and the library objects that they stand for."""
 
-from argparse import Namespace
+from argparse import BooleanOptionalAction, Namespace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,7 @@ OPTIONS = {
     "job": {"choices": STREAM_JOBS, "help": " ".join(f"{name}: {job.__doc__}" for name, job in STREAM_JOBS.items())},
     "query": {"choices": all_queries(), "metavar": "query", "help": "one of: %(choices)s"},
     "--output": {"required": True, "metavar": "FOLDER", "help": "where the results go"},
-    "--multiline": {"action": "store_true", "help": "quoted CSV fields may hold line breaks; files are not split"},
+    "--multiline": {"action": BooleanOptionalAction, "help": "whether CSV fields hold line breaks (default: find out)"},
     "--centroids": {"metavar": "PATH", "help": "a table of province, lon and lat (default: 15 Thai provinces)"},
     "--start": {**_DAY, "help": "the first day to score; counts only together with --end"},
     "--end": {**_DAY, "help": "the last day to score"},

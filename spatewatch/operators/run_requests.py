@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spatewatch.functions.parsing import iso_date
@@ -16,6 +16,7 @@ from spatewatch.operators.windows import DEFAULT_DAYS_BACK, FALLBACK_DAYS_BACK,
 from spatewatch.schemas import PROVINCE_SCORE
 from spatewatch.workspace import materialize, report_frame
 
+_BYTES_PER_LANE = 2 * 1024 * 1024
 _WINDOW = ("window_start", "window_end")
 _STRETCH = {"first_day": "date", "last_day": "date", "readings": "bigint"}
 
@@ -59,9 +60,12 @@ def score_runs(runs: DataFrame, keys: Sequence[str], daily: DailyTotals, centroi
     """Score the provinces separately for each row of ``runs``.
 
     A run has a ``window_start`` and a ``window_end``; ``keys`` identify it and include ``min_samples``.
+    Most names are rare misspellings, and one with too few readings in all cannot have enough in a window.
     """
-    days = join_days_in_windows(spread_by(runs, keys), broadcast_if_small(daily.rows, daily.size), daily.span)
-    totals = days.groupBy(*keys, "province").agg(*totals_of_totals())
+    rows = daily.rows.withColumn("in_all", F.sum("sample_count").over(Window.partitionBy("province")))
+    lanes = daily.size // _BYTES_PER_LANE + 1
+    days = join_days_in_windows(spread_by(runs, keys), broadcast_if_small(rows, daily.size), daily.span, lanes)
+    totals = days.where("in_all >= min_samples").groupBy(*keys, "province").agg(*totals_of_totals())
     large_enough = materialize(totals.where("sample_count >= min_samples"))
     return score_provinces(large_enough, centroids, F.col("min_samples"), keys)
 

@@ -37,12 +37,13 @@ class DateWindow:
         return day.between(F.expr(f"DATE '{self.start}'"), F.expr(f"DATE '{self.end}'"))
 
 
-def join_days_in_windows(windows: DataFrame, daily: DataFrame, span: DateWindow | None) -> DataFrame:
+def join_days_in_windows(windows: DataFrame, daily: DataFrame, span: DateWindow | None, lanes: int) -> DataFrame:
     """Pair each row of ``windows`` with the rows of ``daily`` whose ``obs_date`` lies in it.
 
     A range condition alone would compare every window with every day. Both sides are put into
-    blocks of a few days instead, which makes it an equi-join. ``span`` covers all of ``daily``,
-    if it has rows, so that a window of thousands of years costs no more blocks than the data has.
+    blocks of a few days instead, which makes it an equi-join. Blocks are few, so each is salted
+    by province into ``lanes``. ``span`` covers all of ``daily``, if it has rows, so that a window
+    of thousands of years costs no more blocks than the data has.
     """
     span = span or DateWindow(date.max, date.max)
 
@@ -50,9 +51,12 @@ def join_days_in_windows(windows: DataFrame, daily: DataFrame, span: DateWindow
         return F.floor(F.unix_date(day) / _BLOCK_DAYS)
 
     first, last = F.greatest("window_start", F.lit(span.start)), F.least("window_end", F.lit(span.end))
-    blocks = windows.where(first <= last).withColumn("block", F.explode(F.sequence(block(first), block(last))))
+    days = daily.withColumns({"block": block(F.col("obs_date")), "lane": F.pmod(F.hash("province"), lanes)})
     return (
-        blocks.join(daily.withColumn("block", block(F.col("obs_date"))), "block")
+        windows.where(first <= last)
+        .withColumn("block", F.explode(F.sequence(block(first), block(last))))
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+        .join(days, ["block", "lane"])
         .where(F.col("obs_date").between(F.col("window_start"), F.col("window_end")))
-        .drop("block")
+        .drop("block", "lane")
     )

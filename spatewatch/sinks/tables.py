@@ -64,6 +64,8 @@ class AppendTable(ParquetTable):
 
     def append(self, rows: DataFrame, change_id: str | None = None) -> None:
         """Add all rows. An append under a ``change_id`` that the table already has is skipped."""
+        if self._files.count(self.path, "*.parquet"):
+            raise ValueError(f"{self.path} holds loose Parquet files, which readers would overlook after an append")
         target = f"{self.path}/batch={_folder_safe(change_id)}"
         if not self._files.exists(target):
             self._files.rename(self.stage(rows), target)

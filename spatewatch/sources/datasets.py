@@ -11,6 +11,7 @@ EVERY_ARRIVING_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
 _CSV_ENDINGS = (".csv", ".csv.gz", ".csv.bz2")
 _CSV_PATTERN = f"*{{{','.join(_CSV_ENDINGS)}}}"
+_QUOTES_IN_PAIRS = r'\A(?:[^"]++|"[^"]*+")*+\z'
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -18,12 +19,13 @@ def dataset_name(path: str) -> str:
     return path.rstrip("/").rpartition("/")[2]
 
 
-def read_rows(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def read_rows(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
     """A CSV file, a folder of CSV files with one common header, or else a Parquet dataset.
 
-    CSV fields stay text. Large files are split among tasks unless ``multiline`` says that
-    quoted fields may hold line breaks. A file with another header fails the read instead of
-    being read by position; ``csv_files`` is for folders whose headers differ.
+    CSV fields stay text. Large files are split among tasks unless quoted fields hold line breaks.
+    ``multiline`` says whether they do; without it, a quick pass over the lines finds out. A file
+    with another header fails the read instead of being read by position; ``csv_files`` is for
+    folders whose headers differ.
     """
     if not FileSystem(spark, path).exists(path):
         raise FileNotFoundError(f"There is no dataset at {path}")
@@ -32,14 +34,14 @@ def read_rows(spark: SparkSession, path: str, multiline: bool = False) -> DataFr
             literal_glob(path),
             header=True,
             escape='"',
-            multiLine=multiline,
+            multiLine=_has_open_quotes(spark, path) if multiline is None else multiline,
             enforceSchema=False,
             pathGlobFilter=_CSV_PATTERN,
         )
     return spark.read.parquet(literal_glob(path))
 
 
-def read_observations(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def read_observations(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
     """A dataset of observations, with the landing columns filled in where it lacks them.
 
     A Parquet row's ``row_id`` comes from its place in its file. CSV rows are numbered as Spark
@@ -81,6 +83,11 @@ def _is_csv(spark: SparkSession, path: str) -> bool:
     return path.endswith(_CSV_ENDINGS) or files.count(path, _CSV_PATTERN) > files.count(path, f"*={_CSV_PATTERN}")
 
 
+def _has_open_quotes(spark: SparkSession, path: str) -> bool:
+    lines = spark.read.text(literal_glob(path), pathGlobFilter=_CSV_PATTERN).where(F.col("value").contains('"'))
+    return not lines.where(~F.col("value").rlike(_QUOTES_IN_PAIRS)).isEmpty()
+
+
 def _with_word_flags_read(rows: DataFrame) -> DataFrame:
     """Turn True and False into 1 and 0 if there is no other flag. One numeric flag ends the search."""
     if "is_flood" not in rows.columns or not rows.where("is_flood NOT IN ('', 'True', 'False')").isEmpty():

@@ -55,9 +55,10 @@ def test_parquet_rows_keep_their_ids_however_they_are_filtered(spark, tmp_path):
     assert by_key(dataset.where("rainfall_mm > '5'"), "row_id", "rainfall_mm").items() < everything.items()
 
 
-def test_quoted_line_breaks_need_multiline(spark, tmp_path):
+@pytest.mark.parametrize("multiline", [True, None])
+def test_quoted_line_breaks_are_declared_or_found(spark, tmp_path, multiline):
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress(f'remark,{HEADER}\n"two\nlines",{RECORD}\n'.encode()))
-    (row,) = rows_of(read_observations(spark, str(tmp_path), multiline=True))
+    (row,) = rows_of(read_observations(spark, str(tmp_path), multiline))
     assert row["remark"] == "two\nlines"
 
 

@@ -2,6 +2,7 @@
 
 import math
 import random
+from dataclasses import replace
 from functools import cache
 
 import pytest
@@ -10,13 +11,16 @@ from pyspark.sql import functions as F
 from spatewatch.operators import joins
 from spatewatch.operators.ranking import with_position
 from spatewatch.operators.regions import connected_regions, nearby_pairs
+from spatewatch.operators.run_requests import score_requests
 from spatewatch.operators.spelling import closest_names
 from spatewatch.operators.spreading import ROWS_PER_TASK_SETTING
 from spatewatch.operators.timelines import with_preceding
+from spatewatch.operators.totals import DailyTotals
+from spatewatch.queries.inputs import Inputs
 from spatewatch.queries.readings import unlocated_provinces
 from spatewatch.sources.centroids import CENTROID
 from tests.made_up import CENTROIDS
-from tests.support import by_key, frame, rows_of, stated
+from tests.support import assert_same_table, by_key, frame, rows_of, stated
 
 
 @cache
@@ -66,6 +70,14 @@ def test_unseen_rows_compare_by_value(spark, configure, limit):
     assert rows_of(unseen) == [{"value": 2.0}]
 
 
+def test_runs_score_the_same_when_large_daily_totals_are_salted(spark, odd_dir, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    odd = Inputs(spark, odd_dir)
+    large = replace(DailyTotals.of_readings(odd.readings), size=2 * joins.DEFAULT_BROADCAST_LIMIT)
+    scores = score_requests(odd.table("run_requests"), large, odd.centroids)
+    assert_same_table(scores.toArrow(), stated("run_request_risk", odd_dir))
+
+
 def test_positions_run_on_across_ranges(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     numbered = with_position(spark.range(1000).repartition(5), [F.desc("id")], "position")

@@ -46,6 +46,12 @@ def test_an_append_happens_wholly_and_once(spark, tmp_path, rows, failing_rows):
     assert values_of(table) == {"a": 1, "b": 2}
 
 
+def test_a_folder_of_plain_parquet_files_refuses_an_append(spark, tmp_path, rows):
+    rows(("a", MONDAY, 1)).write.parquet(f"{tmp_path}/plain")
+    with pytest.raises(ValueError, match="loose Parquet files"):
+        AppendTable(spark, f"{tmp_path}/plain", LAYOUT).append(rows(("b", MONDAY, 2)))
+
+
 def test_appended_days_are_read_alone_and_by_any_parquet_reader(spark, tmp_path, rows):
     table = AppendTable(spark, str(tmp_path), LAYOUT, by_date="day")
     table.append(rows(("a", MONDAY, 1), ("b", TUESDAY, 2)))
