@@ -30,7 +30,7 @@ def broadcast_if_small(side: DataFrame, size: int | None = None) -> DataFrame:
     A larger table, or one of unknown size, is joined by a shuffle, whose oversized partitions
     adaptive execution splits.
     """
-    return F.broadcast(side) if _fits_broadcast(side, stored_bytes(side) if size is None else size) else side
+    return F.broadcast(side) if fits_broadcast(side, stored_bytes(side) if size is None else size) else side
 
 
 def measured_side(side: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def answer_per_key(
     unmeasured = answer(demand.drop("count"))
     answers, facts = materialize_and_measure(unmeasured, size=total_bytes(unmeasured))
     lane_rows = rows_per_task(rows.sparkSession, load["total"] or 0)
-    if _fits_broadcast(answers, facts["size"]) or (load["most"] or 0) <= lane_rows:
+    if fits_broadcast(answers, facts["size"]) or (load["most"] or 0) <= lane_rows:
         return rows.join(broadcast_if_small(answers, facts["size"]), list(keys), how)
 
     hot = demand.where(F.col("count") > lane_rows)
@@ -80,7 +80,7 @@ def unseen_rows(arrived: DataFrame, at_most: int, known: DataFrame) -> DataFrame
     If few rows arrived, their hashes are broadcast to keep nearly all known rows out of it.
     """
     columns = arrived.columns
-    if _fits_broadcast(arrived, 64 * at_most):
+    if fits_broadcast(arrived, 64 * at_most):
         fingerprint = F.xxhash64(*columns).alias("fingerprint")
         suspects = known.select(*columns, fingerprint)
         known = suspects.join(F.broadcast(arrived.select(fingerprint)), "fingerprint", "left_semi")
@@ -88,5 +88,6 @@ def unseen_rows(arrived: DataFrame, at_most: int, known: DataFrame) -> DataFrame
     return both.groupBy(*columns).agg(F.max("is_known").alias("is_known")).where("NOT is_known").drop("is_known")
 
 
-def _fits_broadcast(side: DataFrame, size: int) -> bool:
+def fits_broadcast(side: DataFrame, size: int) -> bool:
+    """Whether ``size`` bytes are within the broadcast limit of the session that ``side`` belongs to."""
     return size <= int(side.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
