@@ -23,6 +23,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """``path`` with its scheme and from the root, so that it means the same in every process."""
+        return self._files.makeQualified(self._path(path)).toString()
+
     def make_folder(self, path: str) -> None:
         if not self._files.mkdirs(self._path(path)):
             raise OSError(f"Cannot create the folder {path}")

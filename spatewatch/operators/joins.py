@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from spatewatch.operators.spreading import rows_per_task, stored_bytes
 from spatewatch.workspace import materialize_and_measure
@@ -18,7 +18,7 @@ def total_bytes(frame: DataFrame) -> Column:
     varying = [
         f"coalesce(octet_length(string(`{field.name}`)), 0)"
         for field in frame.schema
-        if isinstance(field.dataType, StringType) or not isinstance(field.dataType, AtomicType)
+        if isinstance(field.dataType, StringType | BinaryType) or not isinstance(field.dataType, AtomicType)
     ]
     fixed = f"{8 + 8 * len(frame.columns)}L"
     return F.expr(f"coalesce(sum({' + '.join([fixed, *varying])}), 0)")
