@@ -20,8 +20,6 @@ SQL_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "1m",
     # Unlike the default INT96, these carry statistics, so a lookback skips old row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A repeated JSON key does not make a snapshot unreadable.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

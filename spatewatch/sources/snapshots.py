@@ -1,5 +1,7 @@
 """Reading GeoJSON snapshots from a table of files (``path``, ``modified_at``, ``content``)."""
 
+import fnmatch
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,13 @@ SNAPSHOT_PREFIX = "flood_risk_"
 SNAPSHOT_SUFFIX = ".geojson"
 SNAPSHOT_PATTERN = f"{SNAPSHOT_PREFIX}*{SNAPSHOT_SUFFIX}"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "flawed",
+    "maxStringLen": str(2**31 - 1),
+}
+_CRS = "struct<properties struct<name variant>>"
 
 # A string field would take the number 12 for text, whereas a variant keeps its JSON type.
 _DECLARED = {"string": "variant", "date": "string", "timestamp": "string"}
@@ -27,10 +35,9 @@ _TYPED_FEATURE = f"""struct<
 _KEYED_FEATURE = f"struct<properties struct<{ddl(dict.fromkeys(PAGE_PROPERTIES, 'variant'))}>>"
 
 
-def only_snapshots(files: DataFrame) -> DataFrame:
-    """The files that are named like a snapshot."""
-    name = file_name(F.col("path"))
-    return files.where(name.startswith(SNAPSHOT_PREFIX) & name.endswith(SNAPSHOT_SUFFIX))
+def only_snapshots(files: DataFrame, pattern: str = SNAPSHOT_PATTERN) -> DataFrame:
+    """The files whose name fits a glob pattern."""
+    return files.where(file_name(F.col("path")).rlike(rf"\A{fnmatch.translate(pattern)}\z"))
 
 
 def newest_snapshots(files: DataFrame) -> DataFrame:
@@ -46,23 +53,23 @@ def newest_snapshots(files: DataFrame) -> DataFrame:
     )
 
 
-def newest_snapshot_path(files: DataFrame) -> str | None:
+def newest_snapshot_path(files: DataFrame, pattern: str = SNAPSHOT_PATTERN) -> str | None:
     """The most recently modified snapshot of all folders; None if there is none."""
-    return only_snapshots(files).agg(_newest_file()["path"]).first()[0]
+    return only_snapshots(files, pattern).agg(_newest_file()["path"]).first()[0]
 
 
-def check_snapshots(files: DataFrame) -> DataFrame:
+def check_snapshots(files: DataFrame, pattern: str = SNAPSHOT_PATTERN) -> DataFrame:
     """One row per snapshot with its ``status``: unreadable, empty, missing_columns or ok."""
-    return _inspected(on_all_cores(only_snapshots(files))).drop("content")
+    return _inspected(on_all_cores(only_snapshots(files, pattern))).drop("content")
 
 
-def snapshot_features(files: DataFrame, complete_only: bool = False) -> DataFrame:
+def snapshot_features(files: DataFrame, complete_only: bool = False, pattern: str = SNAPSHOT_PATTERN) -> DataFrame:
     """One typed row per feature of every readable snapshot, with its coordinates as stored.
 
     A value of the wrong JSON type becomes null and affects nothing else. With ``complete_only``,
     snapshots that lack a column of the province page are skipped as well.
     """
-    snapshots = on_all_cores(only_snapshots(files))
+    snapshots = on_all_cores(only_snapshots(files, pattern))
     if complete_only:
         snapshots = _inspected(snapshots).where(F.col("status") == "ok")
     features = _parsed(snapshots, _TYPED_FEATURE).select(
@@ -106,26 +113,40 @@ def _newest_file() -> Column:
 def _parsed(snapshots: DataFrame, feature: str) -> DataFrame:
     """Add ``crs_name`` and ``features``, which is null unless the file is one whole FeatureCollection.
 
-    Spark's JSON parser stops after the first value and overlooks what follows, so the text is
-    parsed as the first item of a list whose second must hold the text's own hash. The parser also
-    reports a mistyped value and broken syntax alike; a second look tells the two apart.
+    One parse serves a file without a flaw. But the parser reports a mistyped value and broken syntax
+    alike, so any other file is judged again by its outline, in which no value can be mistyped. Its
+    features are then typed one by one. Whether a file is readable thus never depends on ``feature``.
     """
-    item = f"struct<type string, crs struct<properties struct<name variant>>, features array<{feature}>, seal bigint>"
-    seal = F.xxhash64("content")
-    sealed = F.concat(F.lit('{"items":['), "content", F.lit(',{"seal":'), seal.cast("string"), F.lit("}]}"))
-    parsed = F.from_json(sealed, f"items array<{item}>, flawed string", _STRICT_JSON)
-    collection, closing = F.get("parsed.items", 0), F.get("parsed.items", 1)
-    is_readable = (
-        (closing["seal"] == seal)
-        & (collection["type"] == "FeatureCollection")
-        & F.forall(collection["features"], F.isnotnull)
-        & (F.isnull("parsed.flawed") | F.isnotnull(F.try_parse_json(sealed)))
+    outline, as_text = _collection("string", "struct<type string>"), _collection("string", "string")
+    retyped = F.struct(
+        F.from_json("as_text.crs", _CRS, _STRICT_JSON).alias("crs"),
+        F.transform("as_text.features", lambda text: F.from_json(text, feature, _STRICT_JSON)).alias("features"),
     )
-    contents = {
-        "crs_name": _text(collection["crs"]["properties"]["name"]),
-        "features": F.when(is_readable, collection["features"]),
+    steps = {
+        "flawless": _collection(_CRS, feature),
+        "as_text": F.when(F.isnull("flawless") & outline.isNotNull(), as_text),
+        "collection": F.coalesce("flawless", retyped),
+        "crs_name": _text(F.col("collection.crs.properties.name")),
     }
-    return with_columns_once(snapshots.withColumn("parsed", parsed), contents)
+    return with_columns_once(snapshots, steps).withColumn("features", F.col("collection.features"))
+
+
+def _collection(crs: str, feature: str) -> Column:
+    """The ``crs`` and ``features`` of a file that is one FeatureCollection with just these types; else null.
+
+    Spark's JSON parser stops after the first value and overlooks what follows, so the text is
+    parsed as the first item of a list whose second must hold the text's own hash.
+    """
+    seal = F.xxhash64("content").cast("string")
+    sealed = F.concat(F.lit('{"items":['), "content", F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+    item = f"struct<type string, crs {crs}, features array<{feature}>, seal string>"
+
+    def if_whole(parsed: Column) -> Column:
+        first, closing = F.get(parsed["items"], 0), F.get(parsed["items"], 1)
+        is_whole = parsed["flawed"].isNull() & (closing["seal"] == seal) & (first["type"] == "FeatureCollection")
+        return F.when(is_whole & F.forall(first["features"], F.isnotnull), first.dropFields("type", "seal"))
+
+    return F.transform(F.array(F.from_json(sealed, f"items array<{item}>, flawed string", _STRICT_JSON)), if_whole)[0]
 
 
 def _inspected(snapshots: DataFrame) -> DataFrame:

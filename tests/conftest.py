@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
     """A local session that, like a cluster, gives a failed task a second attempt."""
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
+        "spark.driver.memory": "5g",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
@@ -46,6 +47,8 @@ def configure(spark):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -6,6 +6,7 @@ import os
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from spatewatch.queries.inputs import Inputs
 from spatewatch.queries.snapshots import snapshot_export, snapshot_feature_lines, snapshot_points_reprojected
@@ -93,6 +94,29 @@ def test_randomly_damaged_files_are_read_as_python_reads_them(spark):
     }
 
 
+def test_repeated_keys_need_no_session_setting(spark, configure):
+    configure("spark.sql.variant.allowDuplicateKeys", "false")
+    mistyped, twice = collection(feature(risk_score="high"), feature()), '{"a": 1, "a": 2}'
+    contents = [
+        mistyped.replace('"features"', '"note": 1, "note": 2, "features"'),
+        mistyped.replace('"features"', f'"crs": "text", "note": {twice}, "features"'),
+        mistyped.replace('"gauges.csv"', f"[[{twice}, 3]]", 1),
+        mistyped.replace("0.25", f"[[{twice}, 3]]", 1),
+    ]
+    files = as_files(spark, contents)
+    assert [tuple(row)[1:] for row in snapshots.check_snapshots(files).collect()] == [("ok", [], 2)] * 4
+    scores = snapshots.snapshot_features(files).orderBy("path", "feature_no").select("risk_score").collect()
+    assert scores == [(None,), (0.5,)] * 4
+
+
+def test_a_mistyped_value_costs_no_feature_of_a_very_large_file(spark):
+    padded = json.dumps({"properties": {"risk_score": 0.5, "note": "x" * 10_000}})
+    start, end = '{"type": "FeatureCollection", "features": [{"properties": {"risk_score": "high"}}', "]}"
+    content = F.concat(F.lit(start), F.repeat(F.lit(f",{padded}"), F.col("id").cast("int")), F.lit(end))
+    files = spark.range(14_000, 14_001).select(F.lit("flood_risk_.geojson").alias("path"), content.alias("content"))
+    assert snapshots.snapshot_features(files).agg(F.count("*"), F.count("risk_score")).first() == (14_001, 14_000)
+
+
 def test_a_mistyped_value_becomes_null_and_affects_nothing_else(spark):
     mistakes = [
         *(("province", value) for value in (12, True, ["Alder"], {"name": "Alder"})),
