@@ -4,7 +4,7 @@ All of it is answered from summary cells by day, hour and province, never from s
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -42,6 +42,10 @@ class Selection:
     location: str | None = ALL_LOCATIONS
     hours: Sequence[int] | None = None
 
+    def among(self, offered_hours: Sequence[int]) -> "Selection":
+        """Without the hours that the page does not offer. If none is left, the hours filter nothing."""
+        return replace(self, hours=[hour for hour in self.hours or () if hour in offered_hours])
+
     def matches(self, newest_day: date | None) -> Column:
         """The condition on events or on summary cells."""
         condition = F.col("event_date") == F.lit(self.day or newest_day)
@@ -100,6 +104,14 @@ def filter_options(cells: DataFrame) -> DataFrame:
     )
 
 
+def page_defaults(cells: DataFrame) -> tuple[date | None, list[int]]:
+    """The newest day, and the hours that ``filter_options`` offers."""
+    newest_day, present, times_vary = cells.agg(
+        F.max("event_date"), _hours_present(), _earliest_second() < _latest_second()
+    ).first()
+    return newest_day, [hour for hour in range(24) if times_vary and present >> hour & 1]
+
+
 def hour_precision(events: DataFrame, *keys: str) -> DataFrame:
     """Per group: the days it spans, and whether its times of day vary enough for an hour filter."""
     second = second_of_day(F.col("observed_at"))
@@ -187,10 +199,7 @@ def _selected_provinces(choices: DataFrame, cells: DataFrame) -> DataFrame:
 
 def _resolved(requests: DataFrame, cells: DataFrame) -> DataFrame:
     """Each distinct request with its defaults filled in and its hours as bits of ``hour_mask``."""
-    newest_day, present, times_vary = cells.agg(
-        F.max("event_date"), _hours_present(), _earliest_second() < _latest_second()
-    ).first()
-    offered = [hour for hour in range(24) if times_vary and present >> hour & 1]
+    newest_day, offered = page_defaults(cells)
     options = F.lit(offered).cast("array<int>")
     chosen = F.array_intersect(F.coalesce("selected_hours", options), options)
     listed = F.array_join(F.transform("chosen", two_digits), ", ")

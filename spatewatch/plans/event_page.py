@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from spatewatch.operators.selections import (
     Selection,
     count_selections,
     filter_options,
+    page_defaults,
 )
 from spatewatch.operators.trends import with_daily_rank
 from spatewatch.operators.windows import DateWindow
@@ -108,12 +110,12 @@ class EventPage:
         return filter_options(self.cells)
 
     def events(self, selection: Selection = Selection()) -> DataFrame:
-        """The selected events. Their scores stay scaled over all events."""
+        """The events of just the selected day, location and hours. Their scores stay scaled over all events."""
         return self.events_on(selection.day or self.newest_day or date.max).where(selection.matches(self.newest_day))
 
     def provinces(self, selection: Selection = Selection()) -> DataFrame:
         """One row per province of the selection, with its mean event score and its centroid."""
-        selected = self.cells.where(selection.matches(self.newest_day))
+        selected = self.cells.where(self._as_shown(selection).matches(self.newest_day))
         return with_centroid(merge_cells(selected, "event_date", "province"), self.centroids)
 
     def headline(self, selection: Selection = Selection()) -> DataFrame:
@@ -160,8 +162,8 @@ class EventPage:
         fewest, most = MAP_POINT_LIMITS
         if not fewest <= max_points <= most:
             raise ValueError(f"The map's point limit must be from {fewest} to {most}, not {max_points}")
-        selected = self.cells.where(selection.matches(self.newest_day))
-        events = self.events(selection).select(*EVENT)
+        selected = self.cells.where(self._as_shown(selection).matches(self.newest_day))
+        events = self.events(self._as_shown(selection)).select(*EVENT)
         shown = with_map_centre(exact_sample(events, events_per_day(selected), max_points, seed))
         points = styled_events(shown, "lon", "lat", "center_lon", "center_lat", "population")
         return points.withColumnRenamed("population", "selected_points")
@@ -180,3 +182,11 @@ class EventPage:
             "top_labels": self.top_labels(selection),
             "ranking": self.ranking(selection),
         }
+
+    def _as_shown(self, selection: Selection) -> Selection:
+        """The selection by the rule of ``counts``, so that all parts of the page show the same events."""
+        return selection.among(self._offered_hours) if selection.hours else selection
+
+    @cached_property
+    def _offered_hours(self) -> list[int]:
+        return page_defaults(self.cells)[1]

@@ -143,6 +143,17 @@ def test_all_parts_of_a_page_describe_the_same_selection(page):
     assert ranking["risk_score"] == headline["avg_risk_score"] == pytest.approx(np.mean(shown))
 
 
+@pytest.mark.parametrize(
+    ("times", "hours", "events"),
+    [(("", ""), [6], 2), ((" 07:00", " 08:00"), [6], 2), ((" 07:00", " 08:00"), [6, 7], 1)],
+)
+def test_hours_that_are_no_option_are_ignored_by_all_parts(spark, centroids, times, hours, events):
+    dataset = observations(spark, [reading(date=f"2025-10-01{time}") for time in times])
+    parts = EventPage.from_observations(dataset, centroids).tables(Selection(hours=hours))
+    shown = parts["counts"].first().selection_total, parts["ranking"].first().sample_count, parts["map_points"].count()
+    assert shown == (events,) * 3
+
+
 def test_a_selection_without_events_gives_empty_parts(page):
     parts = page.tables(Selection(location="marovan"))
     assert all(parts[name].isEmpty() for name in ("map_points", "top_labels", "ranking"))
