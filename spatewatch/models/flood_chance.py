@@ -51,12 +51,10 @@ def fit_score_weights(events: DataFrame, penalty: float = 1e-4) -> DataFrame:
     Minimizes the mean log loss plus ``penalty`` times the sum of the squared weights. There is
     nothing to fit, and no row, unless both flag values occur.
     """
-    # MLlib halves its penalty.
-    options = {"regParam": 2 * penalty, "standardization": False, "tol": 1e-14, "maxIter": 500}
     fitted = {}
     with scaled_weather(events) as weather:
         if 0 < weather.flood_count < weather.event_count:
-            fitted = LogisticModel.fit(weather.points, list(AXES), "is_flood", "events", **options).coefficients
+            fitted = LogisticModel.fit_exactly(weather.points, list(AXES), "is_flood", penalty).coefficients
     total = sum(abs(coefficient) for term, coefficient in fitted.items() if term != INTERCEPT)
     rows = [
         {

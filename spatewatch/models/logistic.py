@@ -1,8 +1,9 @@
-"""Logistic regression that is fitted by MLlib and applied as a plain column expression."""
+"""Logistic regression that is fitted in Spark and applied as a plain column expression."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,10 @@ from spatewatch.workspace import report_frame
 INTERCEPT = "intercept"
 COEFFICIENT = {"term": "string", "coefficient": "double"}
 
+# Newton's method squares its error in each step, so after a step this small the error is near rounding.
+_LAST_STEP = 1e-5
+_MOST_STEPS = 100
+
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -30,6 +35,40 @@ class LogisticModel:
         fitted = LogisticRegression(labelCol=label, weightCol=weight, family="binomial", **options).fit(vectors)
         return cls({INTERCEPT: fitted.intercept, **dict(zip(features, fitted.coefficients.toArray().tolist()))})
 
+    @classmethod
+    def fit_exactly(cls, cases: DataFrame, features: Sequence[str], label: str, penalty: float) -> "LogisticModel":
+        """The minimum of the mean log loss plus ``penalty`` times the squared weights, for a few features.
+
+        Newton's method takes one aggregation per step, and under ten steps as a rule. A step that
+        raises the loss is taken back by half. Both labels must occur.
+        """
+        terms = ["1", *features]
+        ridge = np.diag([0.0] + [2 * penalty] * len(features))
+        pairs = list(zip(*np.triu_indices(len(terms))))
+        figures = [
+            f"greatest(margin, 0) + log1p(exp(-abs(margin))) - {label} * margin",
+            *(f"(chance - {label}) * {term}" for term in terms),
+            *(f"chance * (1 - chance) * {terms[row]} * {terms[column]}" for row, column in pairs),
+        ]
+        best, step, lowest = np.zeros(len(terms)), np.zeros(len(terms)), np.inf
+        for _ in range(_MOST_STEPS):
+            tried = best - step
+            margin = " + ".join(f"{float(weight)!r}D * {term}" for weight, term in zip(tried, terms))
+            judged = cases.selectExpr("*", f"{margin} AS margin", "1 / (1 + exp(-margin)) AS chance")
+            loss, *means = judged.selectExpr(*(f"avg({figure})" for figure in figures)).first()
+            loss += tried @ ridge @ tried / 2
+            if loss > lowest + 1e-12:
+                step /= 2
+                continue
+            curvature = np.zeros_like(ridge)
+            for (row, column), mean in zip(pairs, means[len(terms) :]):
+                curvature[row, column] = curvature[column, row] = mean
+            best, lowest = tried, loss
+            step = np.linalg.solve(curvature + ridge, means[: len(terms)] + ridge @ best)
+            if np.abs(step).max() < _LAST_STEP:
+                break
+        return cls(dict(zip([INTERCEPT, *features], (best - step).tolist())))
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LogisticModel":
         """The newest version that was saved at ``path``."""

@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spatewatch.functions.numeric import weighted_mean
 from spatewatch.models.weather import scaled_weather
 from spatewatch.workspace import report_frame
 
@@ -24,9 +23,9 @@ def find_regimes(events: DataFrame, regimes: int = 4, iterations: int = 10) -> D
     """
     centres = [[(index + 0.5) / regimes] * len(_CENTRE) for index in range(regimes)]
     figures = [
-        F.expr("sum(events) AS event_count"),
-        weighted_mean("is_flood", "events").alias("flood_rate"),
-        *(weighted_mean(axis, "events").alias(name) for name, axis in _CENTRE.items()),
+        F.expr("count(*) AS event_count"),
+        F.avg("is_flood").alias("flood_rate"),
+        *(F.avg(axis).alias(name) for name, axis in _CENTRE.items()),
     ]
     clusters = {}
     with scaled_weather(events) as weather:

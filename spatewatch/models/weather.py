@@ -29,7 +29,7 @@ def reading_features() -> dict[str, Column]:
 
 @dataclass(frozen=True)
 class ScaledWeather:
-    """``points`` has each distinct combination of ``AXES`` and ``is_flood``, with its number of ``events``."""
+    """``points`` has the ``AXES`` and ``is_flood`` of each event."""
 
     points: DataFrame
     event_count: int
@@ -38,14 +38,11 @@ class ScaledWeather:
 
 @contextmanager
 def scaled_weather(events: DataFrame) -> Iterator[ScaledWeather]:
-    """The events as points scaled to 0..1, kept on the executors for a method that passes over them often.
-
-    Gauges have a limited resolution, so the points grow far more slowly than the events.
-    """
+    """The events as points scaled to 0..1, kept where they were read for a method that passes over them often."""
     metrics = list(AXES.values())
-    with cached(events.groupBy("is_flood", *metrics).agg(F.count("*").alias("events"))) as points:
-        totals = F.expr("sum(events) AS events"), F.expr("sum(events * is_flood) AS floods")
+    with cached(events.select("is_flood", *metrics)) as points:
+        totals = F.expr("count(*) AS events"), F.expr("sum(is_flood) AS floods")
         facts = points.agg(*totals, *metric_bounds(metrics)).first()
         scale = EventScale(facts.asDict())
         axes = named({axis: scale.scaled(metric) for axis, metric in AXES.items()})
-        yield ScaledWeather(points.select("is_flood", "events", *axes), facts.events or 0, facts.floods or 0)
+        yield ScaledWeather(points.select("is_flood", *axes), facts.events, facts.floods or 0)
