@@ -60,5 +60,10 @@ def valid_readings(dataset: DataFrame, window: DateWindow | None = None) -> Data
     return readings.where(window.holds(F.col("obs_date"))) if window else readings
 
 
+def readable_days(dataset: DataFrame) -> DataFrame:
+    """The ``obs_date`` of every row, valid or not, for which a single column is read."""
+    return dataset.select("obs_date" if _is_cleaned(dataset) else local_time("date").cast("date").alias("obs_date"))
+
+
 def _is_cleaned(dataset: DataFrame) -> bool:
     return READING.items() <= dict(dataset.dtypes).items()

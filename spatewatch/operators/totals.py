@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spatewatch.operators.cleaning import valid_readings
+from spatewatch.operators.cleaning import readable_days, valid_readings
 from spatewatch.operators.joins import total_bytes
 from spatewatch.operators.windows import FALLBACK_DAYS_BACK, DateWindow
 from spatewatch.schemas import METRICS
@@ -96,26 +96,32 @@ class DailyTotals:
 
 @dataclass(frozen=True)
 class WindowTotals:
-    """Totals per province over the window that a run ends up using."""
+    """Totals per province over the window that a run ends up using, and its last day with a reading."""
 
     window: DateWindow
     provinces: DataFrame
     records_used: int
+    last_day: date | None
+
+    @classmethod
+    def over(cls, dataset: DataFrame, window: DateWindow) -> "WindowTotals":
+        provinces = valid_readings(dataset, window).groupBy("province").agg(*totals_of_readings())
+        stored, facts = materialize_and_measure(provinces, records=F.sum("sample_count"), last=F.max("event_end"))
+        return cls(window, stored, facts["records"] or 0, facts["last"])
 
 
 def window_totals(dataset: DataFrame, asked: DateWindow) -> WindowTotals:
     """Totals over the asked window, or over the newest week of data if it holds no valid reading.
 
-    The usual case parses only the rows in the window. The rest are parsed only for a fallback.
+    Only rows in the window are parsed. A fallback first finds its week from the dates alone, and
+    looks at the other fields of all rows only if the newest date has no valid reading.
     """
-
-    def measured(window: DateWindow, provinces: DataFrame) -> WindowTotals:
-        stored, facts = materialize_and_measure(provinces, records=F.sum("sample_count"))
-        return WindowTotals(window, stored, facts["records"] or 0)
-
-    as_asked = measured(asked, valid_readings(dataset, asked).groupBy("province").agg(*totals_of_readings()))
+    as_asked = WindowTotals.over(dataset, asked)
     if as_asked.records_used:
         return as_asked
-    daily = DailyTotals.of_readings(valid_readings(dataset))
-    fallback = daily.effective_window(asked)
-    return measured(fallback, daily.per_province(fallback))
+    for days in (readable_days(dataset), valid_readings(dataset)):
+        if newest := days.agg(F.max("obs_date")).first()[0]:
+            week = WindowTotals.over(dataset, DateWindow.ending(newest, FALLBACK_DAYS_BACK))
+            if week.last_day == newest:
+                return week
+    return as_asked

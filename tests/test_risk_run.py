@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from spatewatch.operators.totals import WindowTotals
 from spatewatch.operators.windows import DateWindow
 from spatewatch.plans.backfill import backfill_daily_runs, daily_runs_table
 from spatewatch.plans.risk_run import RunSettings, publish_run, score_dataset
@@ -55,6 +56,15 @@ def test_no_humidity_means_no_score_unless_humidity_is_flat(score):
     assert scores_of(score(dry)) == {"Cedar": None}
 
 
+def test_a_fallback_totals_single_weeks_and_passes_over_a_newer_invalid_row(score, monkeypatch):
+    totalled, over = [], WindowTotals.over
+    monkeypatch.setattr(WindowTotals, "over", lambda dataset, window: totalled.append(window) or over(dataset, window))
+    rows = [reading(date=day) for day in ("2025-03-01", "2025-03-04", "2025-03-10")]
+    run = score([*rows, reading(date="2025-03-12", rainfall_mm="NA")])
+    assert (run.window, run.records_used) == (DateWindow(date(2025, 3, 4), date(2025, 3, 10)), 2)
+    assert [(window.end - window.start).days for window in totalled] == [30, 6, 6]
+
+
 def test_the_asked_window():
     today = date(2026, 1, 15)
     assert RunSettings(start_date=date(2025, 1, 1), run_date=today).window == DateWindow(date(2026, 1, 8), today)
