@@ -2,13 +2,20 @@
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from typing import Any
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from itertools import count, takewhile
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class FileFacts(NamedTuple):
+    is_folder: bool
+    size: int
+    modified_millis: int
+
+
 class FileSystem:
     """The file system that holds ``location``: local, HDFS or a cloud store."""
 
@@ -23,6 +30,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
+    def facts(self, path: str) -> FileFacts:
+        status = self._files.getFileStatus(self._path(path))
+        return FileFacts(status.isDirectory(), status.getLen(), status.getModificationTime())
+
     def qualified(self, path: str) -> str:
         """``path`` with its scheme and from the root, so that it means the same in every process."""
         return self._files.makeQualified(self._path(path)).toString()
@@ -32,12 +43,30 @@ class FileSystem:
             raise OSError(f"Cannot create the folder {path}")
 
     def find(self, folder: str, pattern: str) -> list[str]:
-        """The paths below ``folder`` that match a glob pattern."""
-        return [status.getPath().toString() for status in self._matches(folder, pattern)]
+        """The paths below ``folder`` that match a glob pattern. They leave the JVM together, as one text."""
+        matches = self._files.globStatus(self._path(f"{literal_glob(folder)}/{pattern}"))
+        if not matches:
+            return []
+        paths = self._gateway.jvm.scala.Predef.genericWrapArray(self._hadoop.FileUtil.stat2Paths(matches))
+        return paths.mkString("\0").split("\0")
+
+    def levels(self, folder: str) -> Iterator[list[str]]:
+        """The paths in ``folder``, then those one folder deeper, and so on."""
+        return takewhile(bool, (self.find(folder, "/".join("*" * depth)) for depth in count(1)))
+
+    def read(self, path: str, most_bytes: int = 2**31 - 1) -> bytes:
+        """A small file, or the start of a large one."""
+        with closing(self._files.open(self._path(path))) as stream:
+            return bytes(stream.readNBytes(most_bytes))
 
-    def count(self, folder: str, pattern: str) -> int:
-        """How many paths ``find`` would give, without fetching each from the JVM."""
-        return len(self._matches(folder, pattern))
+    def write(self, path: str, content: bytes) -> None:
+        """Create a small file."""
+        with closing(self._files.create(self._path(path), False)) as stream:
+            stream.write(content)
+
+    def copy_from(self, other: "FileSystem", source: str, target: str) -> None:
+        source, target = self._path(source), self._path(target)
+        self._hadoop.FileUtil.copy(other._files, source, self._files, target, False, self._settings)
 
     def rename(self, source: str, target: str, replace: bool = False) -> None:
         """Give ``source`` its final name in one step. Without ``replace``, fail if the name is taken."""
@@ -57,10 +86,11 @@ class FileSystem:
         finally:
             self._files.delete(scratch, True)
 
-    def _matches(self, folder: str, pattern: str) -> Sequence[Any]:
-        return self._files.globStatus(self._path(f"{literal_glob(folder)}/{pattern}")) or ()
-
 
 def literal_glob(path: str) -> str:
     """``path`` with its wildcard characters escaped."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def base_name(path: str) -> str:
+    return path.rstrip("/").rpartition("/")[2]

@@ -5,14 +5,16 @@ part of the table. A job that stops early leaves nothing that readers see. Store
 rewritten or removed, so a DataFrame read from a table stays valid while the table changes.
 """
 
+import json
 import uuid
 from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spatewatch.filesystem import FileSystem, literal_glob
+from spatewatch.filesystem import FileSystem, base_name, literal_glob
 from spatewatch.operators.spreading import spread_by
 from spatewatch.schemas import Layout, ddl
 from spatewatch.workspace import materialize, materialize_and_measure, report_frame
@@ -22,16 +24,24 @@ class ParquetTable:
     """A folder of Parquet files with a declared layout, optionally partitioned by a date column.
 
     ``small_days`` promises that a partition always fits into one file, as with a few rows per province.
+    The files of a partition are each ``sorted_by`` some columns, which lets a filter on those skip pages.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, layout: Layout, by_date: str | None = None, small_days: bool = False
+        self,
+        spark: SparkSession,
+        path: str,
+        layout: Layout,
+        by_date: str | None = None,
+        small_days: bool = False,
+        sorted_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.layout = layout
         self.by_date = by_date
         self.small_days = small_days
+        self.sorted_by = sorted_by
         self._files = FileSystem(spark, self.path)
 
     def stage(self, rows: DataFrame) -> str:
@@ -40,11 +50,10 @@ class ParquetTable:
         typed = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.layout.items()))
         if not self.by_date:
             typed.write.parquet(folder)
-        elif self.small_days:
-            spread_by(typed, [self.by_date]).write.partitionBy(self.by_date).parquet(folder)
-        else:
-            # Rebalancing gives a small day one file and splits a large one over many tasks.
-            typed.hint("rebalance", self.by_date).write.partitionBy(self.by_date).parquet(folder)
+            return folder
+        # Rebalancing gives a small day one file and splits a large one over many tasks.
+        dealt = spread_by(typed, [self.by_date]) if self.small_days else typed.hint("rebalance", self.by_date)
+        dealt.sortWithinPartitions(self.by_date, *self.sorted_by).write.partitionBy(self.by_date).parquet(folder)
         return folder
 
     def _read(self, folders: Iterable[str]) -> DataFrame:
@@ -60,15 +69,14 @@ class AppendTable(ParquetTable):
 
     def exists(self) -> bool:
         """Whether any append was committed. A first one that broke off leaves only a folder behind."""
-        return self._files.count(self.path, "batch=*") > 0
+        return bool(self._files.find(self.path, "batch=*"))
 
     def append(self, rows: DataFrame, change_id: str | None = None) -> None:
         """Add all rows. An append under a ``change_id`` that the table already has is skipped."""
-        if self._files.count(self.path, "*.parquet"):
-            raise ValueError(f"{self.path} holds loose Parquet files, which readers would overlook after an append")
-        target = f"{self.path}/batch={_folder_safe(change_id)}"
-        if not self._files.exists(target):
-            self._files.rename(self.stage(rows), target)
+        self._append_as(rows, self.batch_name(change_id))
+
+    def batch_name(self, change_id: str | None) -> str:
+        return str(uuid.uuid4()) if change_id is None else _folder_safe(change_id)
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """All rows, or only the partitions of the given days."""
@@ -77,41 +85,59 @@ class AppendTable(ParquetTable):
         names = ",".join(map(str, days))
         return self._read(self._files.find(self.path, f"batch=*/{self.by_date}={{{names}}}") if names else [])
 
+    def _append_as(self, rows: DataFrame, batch: str) -> None:
+        """Only the first append lists the folder, so the cost of one does not grow with the table."""
+        if not self._files.exists(mark := f"{self.path}/_appendable"):
+            if self._files.find(self.path, "*.parquet"):
+                raise ValueError(f"{self.path} holds loose Parquet files, which readers would overlook after an append")
+            if self.by_date and self._files.find(self.path, "batch=*/*.parquet"):
+                raise ValueError(f"{self.path} is not partitioned by {self.by_date}; load its rows into a new table")
+            self._files.make_folder(mark)
+        if not self._files.exists(target := f"{self.path}/batch={batch}"):
+            self._files.rename(self.stage(rows), target)
+
+
+@dataclass(frozen=True)
+class _Manifest:
+    """What is committed with each ``version``: the id of its ``change``, and the version that holds each day."""
+
+    version: int = 0
+    change: str | None = None
+    days: dict[str, int] = field(default_factory=dict)
+
 
 class VersionedTable(ParquetTable):
     """A table whose contents are replaced, as a whole or by partition, in ``version=N`` folders.
 
-    The highest version counts; in a partitioned table, the highest that has the partition.
-    One job at a time may write to it.
+    The highest version counts; in a partitioned table, the highest that has the partition. The file
+    ``_newest`` points to that version, whose manifest names the rest, so neither a read nor a commit
+    lists the older ones. One job at a time may write to the table.
     """
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The current rows, or only the partitions of the given days."""
-        if not self.by_date:
-            return self._read(self._versions()[-1:])
-        current = self._partitions()
-        return self._read(current.values() if days is None else (current[day] for day in set(days) & set(current)))
+        return self._read(self._current_folders(days))
 
     def newest_version(self) -> str:
         """Its folder. Unless the table is partitioned, any Parquet reader finds all current rows there."""
-        return self._versions()[-1]
+        return self._files.qualified(self._folder(self._manifest().version))
 
     def days(self) -> set[date]:
         """The partitions written so far, including those without rows."""
-        return set(self._partitions())
+        return set(map(date.fromisoformat, self._manifest().days))
 
     def superseded(self) -> list[str]:
         """The folders that no new read will use, and that an operator may delete once older reads have ended.
 
         An old version of a partitioned table may still hold current partitions, so age alone does not tell.
         """
-        if not self.by_date:
-            return self._versions()[:-1]
-        return sorted(set(self._partition_folders()) - set(self._partitions().values()))
+        stored = self._files.find(self.path, f"version=*/{self.by_date}=*" if self.by_date else "version=*")
+        return sorted(set(stored) - set(map(self._files.qualified, self._current_folders())))
 
     def has_change(self, change_id: str) -> bool:
         """Whether a version was committed under this id, so that its input must not be applied again."""
-        return bool(self._files.find(self.path, f"version=*/_change-{_folder_safe(change_id)}"))
+        change = _folder_safe(change_id)
+        return self._manifest().change == change or self._files.exists(f"{self.path}/_changes/{change}")
 
     def replace(self, rows: DataFrame, change_id: str | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -119,16 +145,20 @@ class VersionedTable(ParquetTable):
 
     def replace_days(self, rows: DataFrame, days: Iterable[date], change_id: str | None = None) -> None:
         """Replace the partitions that ``rows`` fall into, and empty the others among ``days``."""
-        versions = self._versions()
-        target = f"{self.path}/version={int(_value_of(versions[-1])) + 1 if versions else 1}"
-        staged = self.stage(rows)
+        before, staged, written = self._manifest(), self.stage(rows), set()
         if self.by_date:
-            filled = {_value_of(folder) for folder in self._files.find(staged, f"{self.by_date}=*")}
-            for day in set(map(str, days)) - filled:
+            written = set(map(_value_of, self._files.find(staged, f"{self.by_date}=*")))
+            for day in set(map(str, days)) - written:
                 self._files.make_folder(f"{staged}/{self.by_date}={day}")
-        if change_id is not None:
-            self._files.make_folder(f"{staged}/_change-{_folder_safe(change_id)}")
-        self._files.rename(staged, target)
+                written.add(day)
+        version, change = before.version + 1, None if change_id is None else _folder_safe(change_id)
+        manifest = _Manifest(version, change, before.days | dict.fromkeys(written, version))
+        self._files.write(f"{staged}/_manifest.json", json.dumps(asdict(manifest)).encode())
+        if before.change:
+            self._files.make_folder(f"{self.path}/_changes/{before.change}")
+        self._files.rename(staged, self._folder(version))
+        self._files.write(f"{staged}.newest", str(version).encode())
+        self._files.rename(f"{staged}.newest", f"{self.path}/_newest", replace=True)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put ``rows`` in place of the stored rows with the same keys, rewriting only their partitions."""
@@ -139,20 +169,41 @@ class VersionedTable(ParquetTable):
             rows, stored = materialize(rows), self.read()
         self.replace_days(stored.join(rows, list(keys), "left_anti").unionByName(rows.select(*self.layout)), ())
 
-    def _versions(self) -> list[str]:
-        return sorted(self._files.find(self.path, "version=*"), key=lambda folder: int(_value_of(folder)))
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/version={version}"
 
-    def _partition_folders(self) -> list[str]:
-        return self._files.find(self.path, f"version=*/{self.by_date}=*")
-
-    def _partitions(self) -> dict[date, str]:
-        oldest_first = sorted(self._partition_folders(), key=lambda folder: int(_value_of(folder.rpartition("/")[0])))
-        return {date.fromisoformat(_value_of(folder)): folder for folder in oldest_first}
+    def _current_folders(self, days: Iterable[date] | None = None) -> list[str]:
+        manifest = self._manifest()
+        if not self.by_date:
+            return [self._folder(manifest.version)] if manifest.version else []
+        wanted = manifest.days if days is None else manifest.days.keys() & set(map(str, days))
+        return [f"{self._folder(manifest.days[day])}/{self.by_date}={day}" for day in wanted]
+
+    def _manifest(self) -> _Manifest:
+        """That of the newest version. The pointer lags behind if a job stopped right after its commit."""
+        pointer = f"{self.path}/_newest"
+        if self._files.exists(pointer):
+            version = int(self._files.read(pointer))
+        else:
+            version = max((int(_value_of(folder)) for folder in self._files.find(self.path, "version=*")), default=0)
+        while self._files.exists(self._folder(version + 1)):
+            version += 1
+        if self._files.exists(stored := f"{self._folder(version)}/_manifest.json"):
+            return _Manifest(**json.loads(self._files.read(stored)))
+        return self._manifest_from_folders(version) if version else _Manifest()
+
+    def _manifest_from_folders(self, version: int) -> _Manifest:
+        """For a table from before there were manifests, whose versions each held the id of their change."""
+        for marker in self._files.find(self.path, "version=*/_change-*"):
+            self._files.make_folder(f"{self.path}/_changes/{base_name(marker).removeprefix('_change-')}")
+        partitions = self._files.find(self.path, f"version=*/{self.by_date}=*")
+        holders = sorted((_value_of(folder), int(_value_of(folder.rpartition("/")[0]))) for folder in partitions)
+        return _Manifest(version, None, dict(holders))
 
 
 def _value_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
-def _folder_safe(change_id: str | None) -> str:
-    return str(uuid.uuid4() if change_id is None else uuid.uuid5(uuid.NAMESPACE_OID, change_id))
+def _folder_safe(change_id: str) -> str:
+    return str(uuid.uuid5(uuid.NAMESPACE_OID, change_id))

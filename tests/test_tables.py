@@ -1,10 +1,15 @@
+import uuid
+from collections import Counter
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from spatewatch.filesystem import FileSystem
 from spatewatch.operators.cleaning import valid_readings
 from spatewatch.plans.daily_totals import DailyTotalsTable
+from spatewatch.schemas import READING
+from spatewatch.sinks.hourly_table import HourlyTable, with_hours_measured
 from spatewatch.sinks.tables import AppendTable, VersionedTable
 from tests.made_up import reading
 from tests.support import by_key, frame, observations
@@ -100,6 +105,67 @@ def test_only_folders_without_current_rows_are_superseded(spark, tmp_path, rows,
     assert table.superseded() == [f"file:{tmp_path}/{expected}"]
 
 
+@pytest.mark.parametrize("kind", [AppendTable, VersionedTable])
+def test_a_commit_costs_the_same_after_ten_and_after_two_thousand(spark, tmp_path, monkeypatch, kind):
+    table, calls = kind(spark, str(tmp_path), LAYOUT, by_date="day"), Counter()
+
+    def stage_without_spark(_):
+        (partition := tmp_path / f"_pending-{uuid.uuid4().hex}/day={MONDAY}").mkdir(parents=True)
+        return str(partition.parent)
+
+    def counted(name, call):
+        def count_and_call(files, path, *more, **options):
+            calls["listing of the table" if (name, path) == ("find", table.path) else name] += 1
+            return call(files, path, *more, **options)
+
+        return count_and_call
+
+    def commit(number):
+        calls.clear()
+        if kind is AppendTable:
+            table.append(None, str(number))
+        elif not table.has_change(str(number)):
+            table.replace_days(None, table.days(), str(number))
+        return dict(calls)
+
+    monkeypatch.setattr(table, "stage", stage_without_spark)
+    for name in ("exists", "find", "make_folder", "read", "write", "rename"):
+        monkeypatch.setattr(FileSystem, name, counted(name, getattr(FileSystem, name)))
+    costs = list(map(commit, range(2001)))
+    assert costs[10] == costs[2000] and "listing of the table" not in costs[2000]
+    assert "rename" not in commit(7)
+
+
+@pytest.mark.parametrize("lost", ["pointer's update", "pointer", "manifests"])
+def test_the_newest_version_is_found_without_an_up_to_date_pointer(spark, tmp_path, rows, lost):
+    table = VersionedTable(spark, str(tmp_path), LAYOUT, by_date="day")
+    table.replace(rows(("a", MONDAY, 1), ("b", TUESDAY, 2)), "first")
+    table.upsert(rows(("b", TUESDAY, 3)), ["name"])
+    for file in [*tmp_path.glob("*_newest*"), *(tmp_path.glob("*/*_manifest*") if lost == "manifests" else ())]:
+        file.unlink()
+    if lost == "pointer's update":
+        (tmp_path / "_newest").write_text("1")
+    table.upsert(rows(("c", MONDAY, 4)), ["name"])
+    assert (values_of(table), table.has_change("first")) == ({"a": 1, "b": 3, "c": 4}, True)
+
+
+def test_an_hour_is_read_without_the_rest_of_its_day(spark, tmp_path, capsys):
+    def at(*times):
+        return valid_readings(observations(spark, [reading(date=time) for time in times])).select(*READING)
+
+    table = HourlyTable(spark, str(tmp_path), READING)
+    table.append(at("2025-10-01 06:59:59", "2025-10-01 07:00", "2025-10-01 08:00", "1969-12-31 23:30"))
+    table.append(at("2025-10-01 09:00", "2025-10-02 07:00"))
+    _, late_hours, _ = with_hours_measured(at("2025-10-01 07:45", "1969-12-31 23:00", "2025-12-24"))
+    with pytest.raises(Exception, match="never committed"):
+        table.append(at("2025-10-01 07:10").withColumn("province", F.raise_error("never committed")), hours=late_hours)
+    found = table.read_hours(late_hours)
+    found.explain("formatted")
+    assert "LessThan(observed_at,2025-10-01T08:00)" in capsys.readouterr().out
+    assert sorted(str(row.observed_at) for row in found.collect()) == ["1969-12-31 23:30:00", "2025-10-01 07:00:00"]
+    assert len(found.inputFiles()) == 2
+
+
 def test_daily_totals_take_a_late_delivery_once(spark, tmp_path):
     def delivery(*readings):
         return valid_readings(observations(spark, readings))
