@@ -6,8 +6,21 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from spatewatch.cli.options import DATASET, SELECTION, STORE, WINDOW, dataset_of, now_of, settings_of, store_of
+from spatewatch.cli.options import (
+    DATASET,
+    READINGS,
+    SELECTION,
+    SOURCES,
+    STORE,
+    WINDOW,
+    dataset_of,
+    now_of,
+    settings_of,
+    spelling_of,
+    store_of,
+)
 from spatewatch.cli.streams import STREAM_JOBS
+from spatewatch.filesystem import base_name
 from spatewatch.models.flood_chance import train_flood_classifier, with_flood_probability
 from spatewatch.models.logistic import LogisticModel
 from spatewatch.operators.cleaning import valid_readings
@@ -20,7 +33,7 @@ from spatewatch.plans.risk_run import run_risk_job
 from spatewatch.queries.catalog import all_queries
 from spatewatch.sinks.snapshots import write_feature_lines
 from spatewatch.sources.centroids import read_centroids
-from spatewatch.sources.datasets import dataset_name, read_text_files
+from spatewatch.sources.datasets import CSV_FILES, read_text_files
 from spatewatch.sources.snapshots import SNAPSHOT_PATTERN
 from spatewatch.streaming.runtime import StreamRun
 
@@ -36,7 +49,7 @@ def run(spark: SparkSession, options: Namespace) -> None:
         store=store_of(spark, options) if options.risk_table else None,
         strict=options.strict,
         detected_at=now_of(options),
-        multiline=options.multiline,
+        spelling=spelling_of(options),
     )
     print(summary.to_json())
 
@@ -44,25 +57,26 @@ def run(spark: SparkSession, options: Namespace) -> None:
 def page(spark: SparkSession, options: Namespace) -> None:
     """Write the tables of one dashboard page into a new folder, as JSON lines."""
     centroids, now = read_centroids(spark, options.centroids), now_of(options)
-    open_dataset, name = partial(dataset_of, spark, options), dataset_name(options.dataset)
+    open_dataset, name = partial(dataset_of, spark, options, ids=False), base_name(options.dataset)
     sources = []
     if options.risk_table:
         sources.append(source_chain.table_source(store_of(spark, options).read, now, options.lookback_days))
     if options.snapshots:
-        open_files = partial(read_text_files, spark, options.snapshots, SNAPSHOT_PATTERN)
-        sources.append(source_chain.snapshot_source(open_files))
+        open_files = partial(read_text_files, spark, options.snapshots, options.snapshot_pattern)
+        sources.append(source_chain.snapshot_source(open_files, options.snapshot_pattern))
     sources.append(source_chain.dataset_source(open_dataset, centroids, name, settings_of(options), now))
 
     def open_event_page() -> event_page.EventPage:
         if options.events:
             return event_page.EventPage.from_folder(options.events, centroids)
-        return event_page.EventPage.from_observations(open_dataset(), centroids)
+        return event_page.EventPage.from_observations(dataset_of(spark, options), centroids)
 
     selection = Selection(options.day, options.location, options.hours)
     content = page_content(sources, open_event_page, selection, options.max_points)
     for part, table in content.tables.items():
         table.write.json(f"{options.output}/{part}", ignoreNullFields=False)
-    _report(view=content.view, risk_source=content.risk_source, tables=list(content.tables))
+    origin = {"risk_source": content.risk_source, "snapshot_path": content.snapshot_path}
+    _report(view=content.view, **origin, tables=list(content.tables))
 
 
 def events(spark: SparkSession, options: Namespace) -> None:
@@ -72,7 +86,7 @@ def events(spark: SparkSession, options: Namespace) -> None:
 
 def ingest(spark: SparkSession, options: Namespace) -> None:
     """Append the valid readings of CSV files with differing headers to a table, and report refused files."""
-    files = read_text_files(spark, options.folder, "*.csv")
+    files = read_text_files(spark, options.folder, CSV_FILES)
     intake.ingest_csv_files(files, f"{options.output}/readings", f"{options.output}/refused_files", options.delivery)
 
 
@@ -85,19 +99,20 @@ def quarantine(spark: SparkSession, options: Namespace) -> None:
 def backfill(spark: SparkSession, options: Namespace) -> None:
     """Store the run that each past day would have had, skipping the days that are done."""
     centroids, table = read_centroids(spark, options.centroids), daily_runs_table(spark, options.output)
-    days = backfill_daily_runs(dataset_of(spark, options), centroids, table, options.min_samples, options.redo)
+    dataset = dataset_of(spark, options, ids=False)
+    days = backfill_daily_runs(dataset, centroids, table, options.min_samples, options.redo)
     _report(days_written=[day.isoformat() for day in days])
 
 
 def totals(spark: SparkSession, options: Namespace) -> None:
     """Merge a delivery into a table of daily province totals. Without a name it goes by its path."""
-    readings = valid_readings(dataset_of(spark, options))
+    readings = valid_readings(dataset_of(spark, options, ids=False))
     _report(merged=DailyTotalsTable(spark, options.output).merge(readings, options.delivery or options.dataset))
 
 
 def train(spark: SparkSession, options: Namespace) -> None:
     """Learn the chance of a flood from all readings of a dataset, and save the model."""
-    model = train_flood_classifier(valid_readings(dataset_of(spark, options)))
+    model = train_flood_classifier(valid_readings(dataset_of(spark, options, ids=False)))
     if model is None:
         raise ValueError("The dataset has no valid reading to learn from")
     model.save(spark, options.model)
@@ -143,14 +158,14 @@ def _report(**facts: object) -> None:
 
 COMMANDS = {
     run: (*DATASET, "--output", *WINDOW, *STORE, "--strict"),
-    page: (*DATASET, "--output", *SELECTION, "--events", *STORE, "--lookback-days", "--snapshots", *WINDOW),
+    page: (*DATASET, "--output", *SELECTION, "--events", *SOURCES, *WINDOW),
     events: (*DATASET, "--output"),
     ingest: ("folder", "--output", "--delivery"),
     quarantine: (*DATASET, "--output", "--delivery"),
     backfill: (*DATASET, "--output", "--min-samples", "--redo"),
-    totals: ("dataset", "--multiline", "--output", "--delivery"),
-    train: ("dataset", "--multiline", "--model"),
-    predict: ("dataset", "--multiline", "--model", "--output"),
+    totals: (*READINGS, "--output", "--delivery"),
+    train: (*READINGS, "--model"),
+    predict: (*READINGS, "--model", "--output"),
     compact: (*STORE, "--output"),
     export: (*STORE, "--output", "--lines"),
     recover: ("folder", *STORE),

@@ -1,6 +1,6 @@
 """The options that commands share, and the library objects that they stand for."""
 
-from argparse import BooleanOptionalAction, Namespace
+from argparse import Namespace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,17 +13,23 @@ from spatewatch.plans.risk_run import RunSettings
 from spatewatch.queries.catalog import all_queries
 from spatewatch.sinks.database import RiskDatabase
 from spatewatch.sinks.risk_table import RiskStore, RiskTable
-from spatewatch.sources.datasets import read_observations
+from spatewatch.sources.datasets import Spelling, read_observations
+from spatewatch.sources.snapshots import SNAPSHOT_PATTERN
 
 _DAY = {"type": date.fromisoformat, "metavar": "DAY"}
 
 OPTIONS = {
-    "dataset": {"help": "observations: a CSV file, a folder of CSV files with one header, or Parquet"},
+    "dataset": {"help": "observations: a CSV file of any name, a folder of CSV files with one header, or Parquet"},
     "folder": {"help": "the folder to read"},
     "job": {"choices": STREAM_JOBS, "help": " ".join(f"{name}: {job.__doc__}" for name, job in STREAM_JOBS.items())},
     "query": {"choices": all_queries(), "metavar": "query", "help": "one of: %(choices)s"},
     "--output": {"required": True, "metavar": "FOLDER", "help": "where the results go"},
-    "--multiline": {"action": BooleanOptionalAction, "help": "whether CSV fields hold line breaks (default: find out)"},
+    "--date-format": {
+        "action": "append",
+        "metavar": "PATTERN",
+        "help": "also read dates like 'yyyy/MM/dd[ HH:mm]' or 'yyyy-MM-dd HH:mm:ss.SSSSSS'; may be repeated",
+    },
+    "--flags-in-any-case": {"action": "store_true", "help": "read TRUE and true in CSV like True, and so with False"},
     "--centroids": {"metavar": "PATH", "help": "a table of province, lon and lat (default: 15 Thai provinces)"},
     "--start": {**_DAY, "help": "the first day to score; counts only together with --end"},
     "--end": {**_DAY, "help": "the last day to score"},
@@ -34,6 +40,7 @@ OPTIONS = {
     "--table": {"default": RiskDatabase.table, "help": "the table in the database"},
     "--strict": {"action": "store_true", "help": "fail if there is no risk table or it cannot be written"},
     "--snapshots": {"metavar": "FOLDER", "help": "GeoJSON snapshots to fall back on"},
+    "--snapshot-pattern": {"default": SNAPSHOT_PATTERN, "help": "their file names (default: %(default)s)"},
     "--lookback-days": {"type": int, "default": DEFAULT_LOOKBACK_DAYS, "help": "how old a shown record may be"},
     "--events": {"metavar": "FOLDER", "help": "the output of the events command, to read instead of the dataset"},
     "--day": {**_DAY, "help": "the day to show (default: the newest)"},
@@ -48,14 +55,20 @@ OPTIONS = {
     "--since": {**_DAY, "help": "for alerts: the first day to watch; earlier days set the bounds"},
 }
 
-DATASET = ("dataset", "--multiline", "--centroids")
+READINGS = ("dataset", "--date-format", "--flags-in-any-case")
+DATASET = (*READINGS, "--centroids")
 WINDOW = ("--start", "--end", "--now", "--min-samples")
 SELECTION = ("--day", "--location", "--hours", "--max-points")
 STORE = ("--risk-table", "--schema", "--table")
+SOURCES = (*STORE, "--lookback-days", "--snapshots", "--snapshot-pattern")
 
 
-def dataset_of(spark: SparkSession, options: Namespace) -> DataFrame:
-    return read_observations(spark, options.dataset, options.multiline)
+def spelling_of(options: Namespace) -> Spelling:
+    return Spelling(options.date_format or (), options.flags_in_any_case)
+
+
+def dataset_of(spark: SparkSession, options: Namespace, ids: bool = True) -> DataFrame:
+    return read_observations(spark, options.dataset, spelling_of(options), ids)
 
 
 def now_of(options: Namespace) -> datetime:

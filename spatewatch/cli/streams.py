@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spatewatch.plans.intake import refused_files_table
 from spatewatch.schemas import OBSERVATION, STORED_RISK
 from spatewatch.sources.centroids import read_centroids
-from spatewatch.sources.datasets import read_observations, watch_text_files
+from spatewatch.sources.datasets import CSV_FILES, overlooked_text_files, read_observations, watch_text_files
 from spatewatch.streaming import intake, monitoring
 from spatewatch.streaming.runtime import StreamRun, watch_table
 
@@ -27,10 +27,11 @@ def dedup(spark: SparkSession, options: Namespace, run: StreamRun) -> StreamingQ
 
 
 def inbox(spark: SparkSession, options: Namespace, run: StreamRun) -> StreamingQuery:
-    """Keep totals per province over arriving CSV files."""
+    """Keep totals per province over arriving CSV files. Empty ones and those named _* are taken in at each start."""
     totals = intake.file_totals_table(spark, f"{options.output}/totals")
     refused = refused_files_table(spark, f"{options.output}/refused_files")
-    return intake.total_csv_files(watch_text_files(spark, options.folder, "*.csv"), totals, refused, run)
+    intake.total_overlooked_files(overlooked_text_files(spark, options.folder, CSV_FILES), totals, refused)
+    return intake.total_csv_files(watch_text_files(spark, options.folder, CSV_FILES), totals, refused, run)
 
 
 def scores(spark: SparkSession, options: Namespace, run: StreamRun) -> StreamingQuery:

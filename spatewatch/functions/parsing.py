@@ -7,6 +7,7 @@ comparisons rule out every leniency goes straight to the cast.
 """
 
 import sys
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -84,6 +85,15 @@ def local_time(field: str) -> Column:
     return F.expr(f"try_cast(nullif(coalesce({plain}, {matched}), '') AS timestamp_ntz)")
 
 
+def as_iso_text(field: str, formats: Sequence[str]) -> Column:
+    """The time as ISO text, to the second, if one of the datetime patterns fits; else the text as it is."""
+    # Read as UTC, no wall-clock time falls into a daylight-saving gap.
+    zoned = F.expr(f"{_stripped(_text(field))} || ' Z'")
+    instant = F.coalesce(*(F.try_to_timestamp(zoned, F.lit(f"{pattern} X")) for pattern in formats))
+    wall_clock = F.timestamp_add("SECOND", F.unix_seconds(instant), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+    return F.coalesce(wall_clock.cast("string"), F.expr(_text(field)))
+
+
 def may_be_dated(field: str, first: date, last: date) -> Column:
     """False only for text that ``local_time`` cannot read as a time on these days.
 

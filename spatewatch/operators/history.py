@@ -52,9 +52,13 @@ def as_stored(records: DataFrame) -> DataFrame:
     return records.select(*RISK_PROPERTIES, geometry.alias("geometry"))
 
 
+def lookback_start(now: datetime, days: int = DEFAULT_LOOKBACK_DAYS) -> datetime:
+    return as_utc(now) - timedelta(days=days)
+
+
 def within_lookback(records: DataFrame, now: datetime, days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
     """The rows detected no more than ``days`` before ``now``. The filter reaches the scan."""
-    return records.where(F.col("detected_at") >= as_utc(now) - timedelta(days=days))
+    return records.where(F.col("detected_at") >= lookback_start(now, days))
 
 
 def newest_per(records: DataFrame, keys: Sequence[str], count_as: str | None = None) -> DataFrame:

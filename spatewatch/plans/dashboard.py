@@ -22,6 +22,7 @@ class PageContent:
     view: str
     risk_source: str | None
     tables: Mapping[str, DataFrame]
+    snapshot_path: str | None = None
 
 
 def page_content(
@@ -35,7 +36,8 @@ def page_content(
     if has_events(lambda: event_page().cells):
         return PageContent("events", None, event_page().tables(selection, max_points))
     risk = load_first_working(sources)
-    return PageContent(view_without_events(risk), risk.source, risk.page().tables() if risk.row_count else {})
+    tables = risk.page().tables() if risk.row_count else {}
+    return PageContent(view_without_events(risk), risk.source, tables, risk.snapshot_path)
 
 
 def has_events(open_events: Opener) -> bool:

@@ -8,7 +8,7 @@ from spatewatch.operators.cleaning import valid_readings
 from spatewatch.operators.quality import QUARANTINE, quarantined_rows
 from spatewatch.schemas import READING
 from spatewatch.sinks.tables import AppendTable
-from spatewatch.sources.csv_files import FILE_REPORT, csv_records, refused_csv_files
+from spatewatch.sources.csv_files import FILE_REPORT, sort_csv_files
 
 CSV_READING = {"path": "string", "record_no": "bigint", "source_dataset": "string", **READING}
 
@@ -19,8 +19,9 @@ def refused_files_table(spark: SparkSession, path: str) -> AppendTable:
 
 def accept_csv_files(files: DataFrame, refused: AppendTable, delivery: str | None = None) -> DataFrame:
     """The raw records of the acceptable files. The others go to ``refused``, with the reason."""
-    refused.append(refused_csv_files(files), delivery)
-    return csv_records(files)
+    outcome = sort_csv_files(files)
+    refused.append(outcome.refused, delivery)
+    return outcome.records
 
 
 def ingest_csv_files(
@@ -29,7 +30,7 @@ def ingest_csv_files(
     """Append the valid readings of delivered CSV files to a table. A named delivery goes in only once."""
     spark = files.sparkSession
     records = accept_csv_files(files, refused_files_table(spark, refused_path), delivery)
-    readings = AppendTable(spark, readings_path, CSV_READING)
+    readings = AppendTable(spark, readings_path, CSV_READING, by_date="obs_date")
     readings.append(valid_readings(records).withColumn("source_dataset", file_name(F.col("path"))), delivery)
     return readings
 

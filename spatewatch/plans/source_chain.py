@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spatewatch.failures import describe_failure
-from spatewatch.operators.history import DEFAULT_LOOKBACK_DAYS, newest_per, within_lookback
+from spatewatch.operators.history import DEFAULT_LOOKBACK_DAYS, lookback_start, newest_per, within_lookback
 from spatewatch.plans.province_page import ProvincePage
 from spatewatch.plans.risk_run import RunSettings, score_dataset
 from spatewatch.schemas import RISK_RECORD, MissingColumnsError
-from spatewatch.sources.snapshots import check_snapshots, newest_snapshot_path, snapshot_features, with_degrees
+from spatewatch.sources import snapshots
 from spatewatch.workspace import materialize, materialize_and_measure
 
 log = logging.getLogger(__name__)
@@ -54,24 +54,28 @@ class LoadedRisk:
 Source = Callable[[], LoadedRisk]
 
 
-def table_source(open_records: Opener, now: datetime, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> Source:
-    """The recent records of a risk table."""
-    return lambda: LoadedRisk.read("database", within_lookback(open_records(), now, lookback_days))
+def table_source(
+    read_since: Callable[[datetime], DataFrame], now: datetime, lookback_days: int = DEFAULT_LOOKBACK_DAYS
+) -> Source:
+    """The recent records of a risk table, which is told from when on they are wanted."""
+    since = lookback_start(now, lookback_days)
+    return lambda: LoadedRisk.read("database", within_lookback(read_since(since), now, lookback_days))
 
 
-def snapshot_source(open_files: Opener) -> Source:
+def snapshot_source(open_files: Opener, pattern: str = snapshots.SNAPSHOT_PATTERN) -> Source:
     """All features of the newest snapshot. An older one never stands in, as it would pass for current."""
 
     def load() -> LoadedRisk:
         files = open_files()
-        path = newest_snapshot_path(files)
+        path = snapshots.newest_snapshot_path(files, pattern)
         if path is None:
             raise FileNotFoundError("There is no snapshot")
         newest = materialize(files.where(F.col("path") == path))
-        check = check_snapshots(newest).first()
+        check = snapshots.check_snapshots(newest, pattern).first()
         if check.status == "unreadable":
             raise ValueError(f"The snapshot {path} is unreadable")
-        records = with_degrees(snapshot_features(newest), utm=True).select(*RISK_RECORD)
+        features = snapshots.snapshot_features(newest, pattern=pattern)
+        records = snapshots.with_degrees(features, utm=True).select(*RISK_RECORD)
         return LoadedRisk.read("geojson", records, snapshot_path=path, missing_columns=tuple(check.missing_columns))
 
     return load

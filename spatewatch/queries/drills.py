@@ -7,12 +7,11 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spatewatch.operators.history import as_stored
 from spatewatch.plans.dashboard import has_events, view_without_events
-from spatewatch.plans.risk_run import publish_run, score_dataset
+from spatewatch.plans.risk_run import RunSummary, run_risk_job
 from spatewatch.plans.source_chain import dataset_source, load_first_working, snapshot_source, table_source
 from spatewatch.queries.inputs import MONTHLY_RUN, REPORT_TIME, SCHEDULED_RUN, SCHEDULED_TIME, Inputs
-from spatewatch.sinks.risk_table import RiskTable
+from spatewatch.sinks.risk_table import RiskTable, with_detection_day
 from spatewatch.workspace import new_folder, report_frame
 
 _RUN_REPORT = {
@@ -35,22 +34,21 @@ _YEARS_LATER = datetime(2030, 1, 1, tzinfo=UTC)
 class InterruptedRiskTable(RiskTable):
     """A risk table whose appends break off at the worst moment: written, but not committed."""
 
-    def append(self, records: DataFrame) -> None:
-        self.table.stage(as_stored(records))
+    def load(self, stored: DataFrame) -> None:
+        self.table.stage(with_detection_day(stored))
         raise InterruptedError("The append was stopped before its commit")
 
 
 def province_risk_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the monthly run reports with no risk table, with a working one and with a failing one."""
     inputs, folder = Inputs(spark, data_dir), new_folder(spark, "store-drill")
-    run = score_dataset(inputs.observations, inputs.centroids, "observations", MONTHLY_RUN)
     stores = {
         "none": None,
         "working": RiskTable(spark, f"{folder}/working/risk_table"),
         "failing": InterruptedRiskTable(spark, f"{folder}/failing/risk_table"),
     }
     reports = [
-        {"store": name, **asdict(publish_run(run, REPORT_TIME, f"{folder}/{name}/output", store))}
+        {"store": name, **asdict(_start_monthly_run(inputs, REPORT_TIME, f"{folder}/{name}/output", store))}
         for name, store in stores.items()
     ]
     return report_frame(spark, reports, _RUN_REPORT)
@@ -64,11 +62,10 @@ def province_risk_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     store.load(inputs.table("risk_history"))
     before = store.read()
 
-    run = score_dataset(inputs.observations, inputs.centroids, "observations", MONTHLY_RUN)
     with suppress(InterruptedError):
-        publish_run(run, REPORT_TIME, output, InterruptedRiskTable(spark, path), strict=True)
+        _start_monthly_run(inputs, REPORT_TIME, output, InterruptedRiskTable(spark, path), strict=True)
     for hours in (1, 2):
-        publish_run(run, REPORT_TIME + timedelta(hours=hours), output, store, strict=True)
+        _start_monthly_run(inputs, REPORT_TIME + timedelta(hours=hours), output, store, strict=True)
 
     states = store.read().withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
     return (
@@ -102,3 +99,11 @@ def risk_source_chain(spark: SparkSession, data_dir: str) -> DataFrame:
         outcome = (scenario, risk.source, risk.snapshot_path, risk.row_count, risk.province_count, view)
         reports.append(dict(zip(_SOURCE_REPORT, outcome)))
     return report_frame(spark, reports, _SOURCE_REPORT)
+
+
+def _start_monthly_run(
+    inputs: Inputs, now: datetime, output: str, store: RiskTable | None, strict: bool = False
+) -> RunSummary:
+    """The whole job from its path, as a scheduler starts it. Nothing is left over from an earlier start."""
+    spark, name = inputs.spark, "observations"
+    return run_risk_job(spark, inputs.path(name), inputs.centroids, MONTHLY_RUN, output, store, strict, now, name=name)

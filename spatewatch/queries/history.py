@@ -6,7 +6,7 @@ from datetime import UTC, datetime, time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spatewatch.operators.history import audit_records, newest_per, score_changes, within_lookback
+from spatewatch.operators.history import audit_records, lookback_start, newest_per, score_changes, within_lookback
 from spatewatch.operators.published import calibration, with_published_score
 from spatewatch.plans.province_page import ProvincePage
 from spatewatch.plans.risk_run import publish_run, score_dataset
@@ -97,4 +97,4 @@ def spatial_db_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
     database.append(inputs.records)
     run = score_dataset(inputs.observations, inputs.centroids, "observations", MONTHLY_RUN)
     publish_run(run, REPORT_TIME, new_folder(spark, "database-run"), database, strict=True)
-    return within_lookback(database.read(), REPORT_TIME)
+    return database.read(lookback_start(REPORT_TIME))

@@ -79,7 +79,7 @@ def stream_flood_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     feed, folder, run = _replay(spark, data_dir, "observations", _raw_fields())
     table = monitoring.episodes_table(spark, f"{folder}/episodes")
     monitoring.keep_flood_episodes(feed, Inputs(spark, data_dir).centroids, table, run).awaitTermination()
-    return table.read()
+    return table.read().drop("month")
 
 
 def stream_latest_risk(spark: SparkSession, data_dir: str) -> DataFrame:

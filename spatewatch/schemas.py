@@ -18,6 +18,7 @@ READING_VALUES = ("observed_at", "province", *METRICS, "is_flood")
 OBSERVATION = {
     "row_id": "bigint",
     **dict.fromkeys(RAW_FIELDS, "string"),
+    "remark": "string",
     "source_path": "string",
     "received_at": "timestamp_ntz",
 }

@@ -6,13 +6,17 @@ leading byte order mark and empty lines are ignored. All quantifiers are possess
 matching linear and free of recursion however long a file or a field is.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spatewatch.functions.parsing import word_flag
 from spatewatch.operators.columns import named, with_columns_once
+from spatewatch.operators.joins import broadcast_if_small
 from spatewatch.operators.spreading import on_all_cores
 from spatewatch.schemas import RAW_FIELDS
+from spatewatch.workspace import materialize_and_measure
 
 FILE_REPORT = {"path": "string", "status": "string", "missing_columns": "array<string>", "record_count": "bigint"}
 
@@ -20,6 +24,8 @@ FILE_REPORT = {"path": "string", "status": "string", "missing_columns": "array<s
 LARGE_FILE_BYTES = 4 * 1024 * 1024
 RECORDS_PER_SLICE = 10_000
 
+_BYTES_PER_KEY = 48
+
 # Either quoted, with quotes doubled inside, or free of quotes, commas and line ends. A lone CR is text.
 _FIELD = r'(?>"(?:[^"]++|"")*+"|(?:[^",\r\n]++|\r(?!\n))*+)'
 
@@ -36,34 +42,63 @@ def check_csv_files(files: DataFrame) -> DataFrame:
 
     Malformed means broken quoting or a record with more fields than the header.
     """
+    return _reports(files).select(*FILE_REPORT)
+
+
+@dataclass(frozen=True)
+class SortedFiles:
+    """The reports on the ``refused`` files, and the ``records`` of all others.
+
+    A record has its ``path``, its ``record_no`` and the required fields as text. Fields that a short
+    record lacks are null. In a file that writes all its flags as True or False, they become 1 and 0.
+    """
+
+    refused: DataFrame
+    records: DataFrame
+
+
+def sort_csv_files(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> SortedFiles:
+    """Validate every file now, once. Only the reports are kept; the records are read when they are used."""
+    is_refused = F.col("status") != "ok"
+    notable = _reports(files, count_if=is_refused).where(is_refused | (F.col("bytes") > large_file_bytes))
+    reports, facts = materialize_and_measure(notable, refused=F.count_if(is_refused), large=F.count_if(~is_refused))
+    refused = reports.where(is_refused)
+    keys = broadcast_if_small(refused.select("fingerprint"), _BYTES_PER_KEY * facts["refused"])
+
+    def accepted(some: DataFrame) -> DataFrame:
+        return _bodies(some.withColumn("fingerprint", _fingerprint()).join(keys, "fingerprint", "left_anti"))
+
+    is_large = F.octet_length("content") > large_file_bytes
+    bodies = accepted(on_all_cores(files).where(~is_large)).withColumn("first_no", F.lit(1))
+    if facts["large"]:
+        bodies = bodies.unionByName(
+            accepted(files.where(is_large))
+            .withColumn("first_no", F.explode(F.sequence(F.lit(1), F.size("records") + 1, F.lit(RECORDS_PER_SLICE))))
+            .withColumn("records", F.slice("records", F.col("first_no"), RECORDS_PER_SLICE))
+            .hint("rebalance")
+        )
+    return SortedFiles(refused.select(*FILE_REPORT), _fields_of_records(bodies))
+
+
+def _reports(files: DataFrame, count_if: Column | bool = True) -> DataFrame:
     is_readable = F.col("status").isin("ok", "missing_columns")
     return _inspected(on_all_cores(files)).select(
         "path",
         "status",
         F.when(is_readable, _lacking_columns()).alias("missing_columns"),
-        F.when(is_readable, F.size(_records()) - 1).cast("bigint").alias("record_count"),
+        F.when(is_readable & count_if, F.size(_records()) - 1).cast("bigint").alias("record_count"),
+        F.octet_length("content").alias("bytes"),
+        _fingerprint().alias("fingerprint"),
     )
 
 
-def refused_csv_files(files: DataFrame) -> DataFrame:
-    return check_csv_files(files).where(F.col("status") != "ok")
+def _fingerprint() -> Column:
+    """Tells files apart even where a path is null or repeated."""
+    return F.struct(F.xxhash64("path"), F.xxhash64("content"))
 
 
-def csv_records(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
-    """The records of all accepted files: ``path``, ``record_no`` and the required fields as text.
-
-    Fields that a short record lacks are null. In a file that writes all its flags as True or
-    False, they become 1 and 0.
-    """
-    is_large = F.octet_length("content") > large_file_bytes
-    whole = _accepted(on_all_cores(files).where(~is_large)).withColumn("first_no", F.lit(1))
-    sliced = (
-        _accepted(files.where(is_large))
-        .withColumn("first_no", F.explode(F.sequence(F.lit(1), F.size("records") + 1, F.lit(RECORDS_PER_SLICE))))
-        .withColumn("records", F.slice("records", F.col("first_no"), RECORDS_PER_SLICE))
-        .hint("rebalance")
-    )
-    records = whole.unionByName(sliced).select(
+def _fields_of_records(bodies: DataFrame) -> DataFrame:
+    records = bodies.select(
         "path", "positions", "has_word_flags", "first_no", F.posexplode("records").alias("offset", "record")
     )
     values = {name: _field(F.col("fields"), F.col(f"positions.{name}")) for name in RAW_FIELDS}
@@ -76,9 +111,13 @@ def csv_records(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> D
     )
 
 
+def _with_header(files: DataFrame) -> DataFrame:
+    header = F.transform(_fields(F.regexp_extract("content", _RECORD, 0)), _unquoted)
+    return files.select("path", "content", header.alias("header"))
+
+
 def _inspected(files: DataFrame) -> DataFrame:
     content = F.col("content")
-    header = F.transform(_fields(F.regexp_extract(content, _RECORD, 0)), _unquoted)
     well_formed = F.regexp_like(content, F.format_string(_RECORDS_WITH_AT_MOST_N_COMMAS, F.size("header") - 1))
     status = (
         F.when(content.rlike(_NO_RECORDS), "empty")
@@ -86,15 +125,14 @@ def _inspected(files: DataFrame) -> DataFrame:
         .when(F.size(_lacking_columns()) > 0, "missing_columns")
         .otherwise("ok")
     )
-    return with_columns_once(files.select("path", content, header.alias("header")), {"status": status})
+    return with_columns_once(_with_header(files), {"status": status})
 
 
-def _accepted(files: DataFrame) -> DataFrame:
+def _bodies(accepted: DataFrame) -> DataFrame:
     """Per accepted file: its records after the header, and how to find and read their fields."""
     positions = F.struct(*(F.expr(f"int(array_position(header, '{name}')) - 1 AS {name}") for name in RAW_FIELDS))
     after_header = F.slice(_records(), 2, F.octet_length("content"))
-    accepted = _inspected(files).where(F.col("status") == "ok")
-    bodies = accepted.select("path", positions.alias("positions"), after_header.alias("records"))
+    bodies = _with_header(accepted).select("path", positions.alias("positions"), after_header.alias("records"))
 
     def is_word_or_absent(record: Column) -> Column:
         flag = F.get(_fields(record), F.col("positions.is_flood"))

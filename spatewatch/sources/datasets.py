@@ -1,103 +1,155 @@
 """Opening Parquet and CSV datasets, and folders of text files."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+from fnmatch import fnmatchcase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spatewatch.filesystem import FileSystem, literal_glob
-from spatewatch.functions.parsing import word_flag
+from spatewatch.filesystem import FileSystem, base_name, literal_glob
+from spatewatch.functions.parsing import as_iso_text, word_flag
+from spatewatch.schemas import TEXT_FILE
+from spatewatch.sources.csv_datasets import ORIGIN, is_csv_name, read_csv_dataset
+from spatewatch.sources.listing import list_files, readable_copies, scanned_path
+from spatewatch.workspace import report_frame
 
 # By default a file stream skips, without a word, any file a week older than the newest that it has seen.
 EVERY_ARRIVING_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
-_CSV_ENDINGS = (".csv", ".csv.gz", ".csv.bz2")
-_CSV_PATTERN = f"*{{{','.join(_CSV_ENDINGS)}}}"
-_QUOTES_IN_PAIRS = r'\A(?:[^"]++|"[^"]*+")*+\z'
+CSV_FILES = "*.[cC][sS][vV]"
+
+_PARQUET_MAGIC = b"PAR1"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_OVERLOOKED_FILE = {"path": "string", "millis": "bigint", "copy": "string"}
+_COPIES_AT_ONCE = 10_000
 
 
-def dataset_name(path: str) -> str:
-    return path.rstrip("/").rpartition("/")[2]
+@dataclass(frozen=True)
+class Spelling:
+    """What a dataset may write besides ISO dates, numeric flags, and ``True`` and ``False``.
 
+    ``date_formats`` are Spark datetime patterns such as ``M/d/yyyy[ H:mm]``, tried in order.
+    """
 
-def read_rows(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
-    """A CSV file, a folder of CSV files with one common header, or else a Parquet dataset.
+    date_formats: Sequence[str] = ()
+    flags_in_any_case: bool = False
 
-    CSV fields stay text. Large files are split among tasks unless quoted fields hold line breaks.
-    ``multiline`` says whether they do; without it, a quick pass over the lines finds out. A file
-    with another header fails the read instead of being read by position; ``csv_files`` is for
-    folders whose headers differ.
-    """
-    if not FileSystem(spark, path).exists(path):
-        raise FileNotFoundError(f"There is no dataset at {path}")
+
+def read_rows(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet dataset, a CSV file of any name, or a folder of CSV files. CSV fields stay text."""
     if _is_csv(spark, path):
-        return spark.read.csv(
-            literal_glob(path),
-            header=True,
-            escape='"',
-            multiLine=_has_open_quotes(spark, path) if multiline is None else multiline,
-            enforceSchema=False,
-            pathGlobFilter=_CSV_PATTERN,
-        )
+        return read_csv_dataset(spark, path).drop(ORIGIN)
     return spark.read.parquet(literal_glob(path))
 
 
-def read_observations(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
+def read_observations(spark: SparkSession, path: str, spelling: Spelling = Spelling(), ids: bool = True) -> DataFrame:
     """A dataset of observations, with the landing columns filled in where it lacks them.
 
-    A Parquet row's ``row_id`` comes from its place in its file. CSV rows are numbered as Spark
-    splits the files, so their ids hold only while the files and the number of cores stay the same.
+    A Parquet row's ``row_id`` comes from its place in its file. A CSV row's comes from its file's
+    name, its fields and a number among its exact copies, so it does not depend on how Spark splits the
+    files. Finding the copies takes a shuffle, which a job that needs no ``ids`` can do without.
     """
-    rows, is_csv = read_rows(spark, path, multiline), _is_csv(spark, path)
-    landing = {
-        "row_id": "monotonically_increasing_id()" if is_csv else "xxhash64(_metadata.file_path, _metadata.row_index)",
-        "source_path": "_metadata.file_path",
-        "received_at": "CAST(_metadata.file_modification_time AS timestamp_ntz)",
-    }
-    lacking = {name: F.expr(value) for name, value in landing.items() if name not in rows.columns}
-    landed = rows.withColumns(lacking) if lacking else rows
-    return _with_word_flags_read(landed) if is_csv else landed
+    is_csv = _is_csv(spark, path)
+    if is_csv:
+        rows, landing = _with_word_flags_read(read_csv_dataset(spark, path), spelling), {}
+        file, modified = f"{ORIGIN}.path", f"{ORIGIN}.modified_at"
+    else:
+        file, modified = "_metadata.file_path", "_metadata.file_modification_time"
+        rows, landing = spark.read.parquet(literal_glob(path)), {"row_id": f"xxhash64({file}, _metadata.row_index)"}
+    if is_csv and ids and "row_id" not in rows.columns:
+        rows = _with_content_ids(rows, FileSystem(spark, path).qualified(path).rpartition("/")[0])
+    landing |= {"source_path": file, "received_at": f"CAST({modified} AS timestamp_ntz)"}
+    changes = {name: F.expr(value) for name, value in landing.items() if name not in rows.columns}
+    if spelling.date_formats and "date" in rows.columns:
+        changes["date"] = as_iso_text("date", spelling.date_formats)
+    return (rows.withColumns(changes) if changes else rows).drop(ORIGIN)
 
 
 def read_text_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """One row of ``path``, ``modified_at`` and ``content`` per matching file at any depth.
+    """One row of ``path``, ``modified_at`` and ``content`` per matching file at any depth, empty ones included.
 
-    A job that does not use ``content`` only lists the files. Spark passes over files of zero
-    bytes and those whose name starts with a dot or an underscore.
+    A job that does not use ``content`` only lists the files, and one that asks for a path opens only that.
     """
-    if not FileSystem(spark, folder).exists(folder):
-        raise FileNotFoundError(f"There is no folder at {folder}")
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
-    return _as_text(reader.load(literal_glob(folder)))
+    return _seen_text_files(spark, folder, pattern).union(overlooked_text_files(spark, folder, pattern))
+
+
+def overlooked_text_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The part of ``read_text_files`` that Spark's file sources skip: empty files, and names that start with ``_``."""
+    seen = {row.path for row in _seen_text_files(spark, folder, pattern).select("path").collect()}
+    files, (listed, _) = FileSystem(spark, folder), list_files(spark, folder, lambda name: fnmatchcase(name, pattern))
+    skipped = {path: facts for path in listed if path not in seen and not (facts := files.facts(path)).is_folder}
+    copies = {original: copy for copy, original in readable_copies(spark, skipped).items()}
+    rows = [
+        {"path": path, "millis": facts.modified_millis, "copy": copies.get(path)}
+        for path, facts in skipped.items()
+        if path in copies or not facts.size
+    ]
+    if not rows:
+        return report_frame(spark, [], TEXT_FILE).limit(0)
+    copied = _as_text(spark.read.format("binaryFile").load(list(map(literal_glob, copies.values()))))
+    contents = copied.selectExpr("path AS copy", "content")
+    filled = report_frame(spark, rows, _OVERLOOKED_FILE).join(contents, "copy", "left")
+    return filled.selectExpr("path", "timestamp_millis(millis) AS modified_at", "coalesce(content, '') AS content")
 
 
 def watch_text_files(spark: SparkSession, folder: str, pattern: str, files_per_batch: int = 10_000) -> DataFrame:
-    """``read_text_files`` as a stream that yields each arriving file once."""
+    """A stream that yields each arriving file once, except for ``overlooked_text_files``."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
     reader = reader.options(pathGlobFilter=pattern, maxFilesPerTrigger=files_per_batch, **EVERY_ARRIVING_FILE)
     return _as_text(reader.load(folder))
 
 
 def _is_csv(spark: SparkSession, path: str) -> bool:
-    """Partition folders such as ``source_path=gauges.csv`` do not make a dataset CSV."""
+    """A file is CSV unless it begins like Parquet. A folder is what its uppermost data files are named like."""
     files = FileSystem(spark, path)
-    return path.endswith(_CSV_ENDINGS) or files.count(path, _CSV_PATTERN) > files.count(path, f"*={_CSV_PATTERN}")
-
-
-def _has_open_quotes(spark: SparkSession, path: str) -> bool:
-    lines = spark.read.text(literal_glob(path), pathGlobFilter=_CSV_PATTERN).where(F.col("value").contains('"'))
-    return not lines.where(~F.col("value").rlike(_QUOTES_IN_PAIRS)).isEmpty()
+    if not files.exists(path):
+        raise FileNotFoundError(f"There is no dataset at {path}")
+    if path.endswith(".parquet"):
+        return False
+    if not files.facts(path).is_folder:
+        return files.read(path, len(_PARQUET_MAGIC)) != _PARQUET_MAGIC
+    for level in files.levels(path):
+        if any(is_csv_name(base_name(found)) and not files.facts(found).is_folder for found in level):
+            return True
+        if any(found.endswith(".parquet") for found in level):
+            break
+    return False
+
+
+def _with_content_ids(rows: DataFrame, root: str) -> DataFrame:
+    """Copies are counted and then made again, in two steps, so that any number of them needs no sorting."""
+    name = F.substr(F.col(f"{ORIGIN}.path"), F.lit(len(root) + 1))
+    hashed = rows.withColumn("row_id", F.xxhash64(F.to_json(F.struct("*").withField(ORIGIN, name))))
+    copies, number = F.col("_copies"), F.col("_copy")
+    return (
+        hashed.groupBy(*(f"`{column.replace('`', '``')}`" for column in hashed.columns))
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_AT_ONCE))))
+        .withColumn("_copy", F.explode(F.sequence(number, F.least(copies, number + _COPIES_AT_ONCE - 1))))
+        .withColumn("row_id", F.xxhash64("row_id", number))
+        .drop("_copies", "_copy")
+    )
 
 
-def _with_word_flags_read(rows: DataFrame) -> DataFrame:
+def _with_word_flags_read(rows: DataFrame, spelling: Spelling) -> DataFrame:
     """Turn True and False into 1 and 0 if there is no other flag. One numeric flag ends the search."""
-    if "is_flood" not in rows.columns or not rows.where("is_flood NOT IN ('', 'True', 'False')").isEmpty():
+    flag = F.initcap("is_flood") if spelling.flags_in_any_case else F.col("is_flood")
+    if "is_flood" not in rows.columns or not rows.where(~flag.isin("", "True", "False")).isEmpty():
         return rows
-    return rows.withColumn("is_flood", word_flag(F.col("is_flood")))
+    return rows.withColumn("is_flood", word_flag(flag))
+
+
+def _seen_text_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    if not FileSystem(spark, folder).exists(folder):
+        raise FileNotFoundError(f"There is no folder at {folder}")
+    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    return _as_text(reader.load(literal_glob(folder)))
 
 
 def _as_text(files: DataFrame) -> DataFrame:
     return files.select(
-        "path",
+        scanned_path().alias("path"),
         F.col("modificationTime").alias("modified_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
     )

@@ -4,29 +4,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spatewatch.functions.parsing import local_time
 from spatewatch.operators.cleaning import is_valid, parse_observations, valid_readings
 from spatewatch.operators.joins import unseen_rows
 from spatewatch.operators.totals import TOTALS, totals_of_readings, totals_of_totals
 from spatewatch.plans.intake import accept_csv_files
 from spatewatch.schemas import OBSERVATION, READING
+from spatewatch.sinks.hourly_table import HourlyTable, with_hours_measured
 from spatewatch.sinks.tables import AppendTable, VersionedTable
 from spatewatch.streaming.runtime import StreamRun
 
-LANDED_READING = {"row_id": "bigint", **READING, "source_path": "string", "received_at": "timestamp_ntz"}
+LANDED_READING = {
+    "row_id": "bigint",
+    **READING,
+    "remark": "string",
+    "source_path": "string",
+    "received_at": "timestamp_ntz",
+}
 FILE_TOTALS = {"province": "string", "file_count": "bigint", **TOTALS}
 
 
 def clean_readings_table(spark: SparkSession, path: str) -> AppendTable:
-    return AppendTable(spark, path, LANDED_READING)
+    return AppendTable(spark, path, LANDED_READING, by_date="obs_date")
 
 
 def invalid_rows_table(spark: SparkSession, path: str) -> AppendTable:
     return AppendTable(spark, path, OBSERVATION)
 
 
-def distinct_readings_table(spark: SparkSession, path: str) -> AppendTable:
-    return AppendTable(spark, path, READING, by_date="obs_date")
+def distinct_readings_table(spark: SparkSession, path: str) -> HourlyTable:
+    return HourlyTable(spark, path, READING)
 
 
 def file_totals_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -46,29 +52,35 @@ def split_valid_from_invalid(
     return run.each_batch(feed, write)
 
 
-def pass_distinct_readings(feed: DataFrame, table: AppendTable, run: StreamRun) -> StreamingQuery:
+def pass_distinct_readings(feed: DataFrame, table: HourlyTable, run: StreamRun) -> StreamingQuery:
     """Append each reading the first time that it arrives.
 
     Copies can come any time later, so a state store would have to hold every reading ever seen.
-    The output table holds them already, and a batch is compared with only the days it touches.
+    The output table holds them already, and a batch is compared with only the hours it touches.
     """
 
     def write(batch: DataFrame, change_id: str) -> None:
-        days, row_count = batch.agg(F.collect_set(local_time("date").cast("date")), F.count("*")).first()
-        table.append(unseen_rows(valid_readings(batch).select(*READING), row_count, table.read(days)), change_id)
+        arrived, hours, row_count = with_hours_measured(valid_readings(batch).select(*READING))
+        table.append(unseen_rows(arrived, row_count, table.read_hours(hours)), change_id, hours)
 
     return run.each_batch(feed, write)
 
 
 def total_csv_files(files: DataFrame, totals: VersionedTable, refused: AppendTable, run: StreamRun) -> StreamingQuery:
     """Add the readings of arriving CSV files to running totals per province, and report refused files."""
+    return run.each_batch(files, lambda batch, change_id: _add_to_totals(batch, totals, refused, change_id))
 
-    def write(batch: DataFrame, change_id: str) -> None:
-        if totals.has_change(change_id):
-            return
-        readings = valid_readings(accept_csv_files(batch, refused, change_id))
-        per_file = readings.groupBy("province", "path").agg(*totals_of_readings()).withColumn("file_count", F.lit(1))
-        provinces = totals.read().unionByName(per_file.drop("path")).groupBy("province")
-        totals.replace(provinces.agg(F.sum("file_count").alias("file_count"), *totals_of_totals()), change_id)
-
-    return run.each_batch(files, write)
+
+def total_overlooked_files(files: DataFrame, totals: VersionedTable, refused: AppendTable) -> None:
+    """``total_csv_files`` for the few files that no stream yields. Each counts once, by its path."""
+    for (path,) in files.select("path").collect():
+        _add_to_totals(files.where(F.col("path") == path), totals, refused, path)
+
+
+def _add_to_totals(files: DataFrame, totals: VersionedTable, refused: AppendTable, change_id: str) -> None:
+    if totals.has_change(change_id):
+        return
+    readings = valid_readings(accept_csv_files(files, refused, change_id))
+    per_file = readings.groupBy("province", "path").agg(*totals_of_readings()).withColumn("file_count", F.lit(1))
+    provinces = totals.read().unionByName(per_file.drop("path")).groupBy("province")
+    totals.replace(provinces.agg(F.sum("file_count").alias("file_count"), *totals_of_totals()), change_id)

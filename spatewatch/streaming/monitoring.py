@@ -24,6 +24,7 @@ from spatewatch.operators.windows import DateWindow
 from spatewatch.schemas import POINT, PROVINCE_SCORE, RISK_RECORD
 from spatewatch.sinks.tables import VersionedTable
 from spatewatch.streaming.runtime import StreamRun
+from spatewatch.workspace import materialize, materialize_and_measure
 
 LIVE_SCORE = {**PROVINCE_SCORE, **POINT, "window_start": "date", "window_end": "date"}
 HOURLY_TOTALS = {
@@ -55,7 +56,7 @@ def hourly_totals_table(spark: SparkSession, path: str) -> VersionedTable:
 
 
 def episodes_table(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, EPISODE)
+    return VersionedTable(spark, path, {**EPISODE, "month": "date"}, by_date="month")
 
 
 def current_records_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -129,12 +130,26 @@ def raise_alerts(
 def keep_flood_episodes(
     feed: DataFrame, centroids: DataFrame, table: VersionedTable, run: StreamRun, gap_hours: int = EPISODE_GAP_HOURS
 ) -> StreamingQuery:
-    """Merge each batch into the stored episodes: flood reports no more than ``gap_hours`` apart."""
+    """Merge each batch into the stored episodes: flood reports no more than ``gap_hours`` apart.
+
+    Episodes are stored by the month in which they end. Months too early to meet the batch are not
+    read, and only those in which an episode changes are written.
+    """
 
     def write(batch: DataFrame, change_id: str) -> None:
-        if not table.has_change(change_id):
-            arrived = flood_spans(only_located(valid_readings(batch), centroids), gap_hours)
-            table.replace(chain_spans(table.read().unionByName(arrived), gap_hours), change_id)
+        if table.has_change(change_id):
+            return
+        spans = flood_spans(only_located(valid_readings(batch), centroids), gap_hours)
+        reach = (F.min("started_at") - F.make_dt_interval(hours=F.lit(gap_hours))).cast("date")
+        arrived, facts = materialize_and_measure(spans, since=F.trunc(reach, "month"))
+        if facts["since"] is None:
+            return
+        stored = table.read(month for month in table.days() if month >= facts["since"])
+        chained = chain_spans(stored.drop("month").unionByName(arrived), gap_hours)
+        merged = materialize(chained.withColumn("month", F.trunc(F.col("ended_at").cast("date"), "month")))
+        changed = stored.unionByName(merged).groupBy(*stored.columns).count().where("count = 1")
+        months = changed.agg(F.collect_set("month")).first()[0]
+        table.replace_days(merged.where(F.col("month").isin(months)), months, change_id)
 
     return run.each_batch(feed, write)
 

@@ -1,6 +1,7 @@
 """The commands, from made-up files to what they print and write."""
 
 import json
+import os
 
 import pytest
 
@@ -46,6 +47,38 @@ def test_a_run_feeds_the_province_page_through_the_table_or_the_snapshot(command
         assert ranks == {"Nan": 1, "Bangkok": 2}
 
 
+def test_a_file_in_another_spelling_scores_like_its_twin(spark, command, tmp_path):
+    twin = (tmp_path / "inbox/gauges.csv").read_text() + "\n"
+    respelt = twin.replace("2025-10-", "2025/10/").replace(",1\n", ",TRUE\n").replace(",0\n", ",false\n")
+    (tmp_path / "DATA.CSV").write_text(respelt)
+    (tmp_path / "spelling").write_text("--date-format\nyyyy/MM/dd[ HH:mm]\n--flags-in-any-case")
+    command(f"run ./inbox --output ./out --risk-table ./iso {RUN}")
+    command(f"run ./DATA.CSV --output ./out --risk-table ./other {RUN} @./spelling")
+    tables = (spark.read.parquet(f"{tmp_path}/{name}").drop("source_dataset", "batch") for name in ("iso", "other"))
+    iso, other = (sorted(table.collect()) for table in tables)
+    assert len(iso) == 2 and other == iso
+
+
+def test_the_page_names_its_snapshot_and_an_empty_newest_one_leads_to_a_fresh_run(command, tmp_path):
+    written = command(f"run ./inbox --output ./out {RUN}")["snapshot_name"]
+    served = (tmp_path / "out" / written).rename(tmp_path / "out/north.json")
+    os.utime(served, (0, 0))
+    page = f"page ./inbox --events ./none --snapshots ./out --snapshot-pattern *.json {RUN}"
+    shown = command(f"{page} --output ./first")
+    assert (shown["risk_source"], shown["snapshot_path"]) == ("geojson", f"file:{served}")
+    (tmp_path / "out/newer.json").touch()
+    shown = command(f"{page} --output ./second")
+    assert (shown["risk_source"], shown["snapshot_path"]) == ("csv", None)
+
+
+@pytest.mark.parametrize("job", ["ingest", "stream inbox"])
+def test_an_empty_file_is_reported(spark, command, tmp_path, job):
+    (tmp_path / "inbox/NOTHING.CSV").touch()
+    command(f"{job} ./inbox --output ./landed")
+    (refused,) = spark.read.parquet(f"{tmp_path}/landed/refused_files").collect()
+    assert (refused.path, refused.status) == (f"file:{tmp_path}/inbox/NOTHING.CSV", "empty")
+
+
 @pytest.mark.parametrize("stored", ["", "--events ./stored"])
 def test_the_event_page(command, tmp_path, stored):
     if stored:

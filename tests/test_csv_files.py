@@ -10,11 +10,15 @@ from spatewatch.plans.intake import ingest_csv_files, refused_files_table
 from spatewatch.queries.readings import csv_files_check, csv_files_ingest
 from spatewatch.schemas import RAW_FIELDS
 from spatewatch.sources import csv_files
-from spatewatch.sources.csv_files import check_csv_files, csv_records
+from spatewatch.sources.csv_files import check_csv_files, sort_csv_files
 from tests.made_up import HEADER, LAYOUTS, RECORD, file_rows, mutations, write_tables
 from tests.support import assert_same_table, by_key, rows_of, stated, text_files
 
 
+def csv_records(files, **sizes):
+    return sort_csv_files(files, **sizes).records
+
+
 def test_statuses(spark):
     cases = {
         "": ("empty", None, None),
@@ -77,6 +81,12 @@ def test_very_long_fields_and_files_are_read_whole(spark):
     assert by_key(check_csv_files(files), "path", "record_count") == {"whole": 50_001, "broken at the very end": None}
 
 
+def test_records_are_read_in_one_scan_that_validates_nothing_again(spark, data_dir, capsys):
+    csv_records(spark.read.parquet(f"{data_dir}/csv_files.parquet")).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "malformed" not in plan
+
+
 def test_a_named_delivery_is_taken_in_once_and_its_refusals_are_reported(spark, tmp_path):
     files = text_files(spark, {"inbox/good.csv": f"{HEADER}\njunk\n{RECORD}", "inbox/bad.csv": "date\n2025-10-01"})
     for _ in range(2):

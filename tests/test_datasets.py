@@ -1,6 +1,8 @@
-"""The files here are made up."""
+"""The files here are made up, and some are corrupted on purpose."""
 
+import csv
 import gzip
+import io
 from datetime import date, datetime
 
 import pytest
@@ -8,9 +10,11 @@ import pytest
 from spatewatch.operators.cleaning import valid_readings
 from spatewatch.operators.windows import DateWindow
 from spatewatch.schemas import MissingColumnsError
+from spatewatch.sources import csv_datasets
 from spatewatch.sources.centroids import read_centroids
-from spatewatch.sources.datasets import read_observations, read_text_files
-from tests.made_up import HEADER, RECORD, reading
+from spatewatch.sources.csv_datasets import MalformedCsvError
+from spatewatch.sources.datasets import Spelling, read_observations, read_text_files
+from tests.made_up import HEADER, RECORD, mutations, reading
 from tests.support import by_key, observations, rows_of
 
 
@@ -41,7 +45,7 @@ def test_a_window_includes_both_ends_and_cleaned_readings_pass_again(spark):
 def test_a_csv_file_gets_the_landing_columns(spark, tmp_path):
     path = tmp_path / "gauges [old].csv"
     path.write_text(f'\ufeffremark,{HEADER}\r\n"a, ""b""",{RECORD}\r\n,{RECORD}\r\n', encoding="utf-8")
-    first, second = by_key(valid_readings(read_observations(spark, str(path))), "row_id").values()
+    second, first = by_key(valid_readings(read_observations(spark, str(path))).orderBy("remark"), "row_id").values()
     assert (first["observed_at"], first["remark"], second["remark"]) == (datetime(2025, 10, 1, 8), 'a, "b"', None)
     assert "gauges" in first["source_path"] and first["received_at"]
 
@@ -55,11 +59,95 @@ def test_parquet_rows_keep_their_ids_however_they_are_filtered(spark, tmp_path):
     assert by_key(dataset.where("rainfall_mm > '5'"), "row_id", "rainfall_mm").items() < everything.items()
 
 
-@pytest.mark.parametrize("multiline", [True, None])
-def test_quoted_line_breaks_are_declared_or_found(spark, tmp_path, multiline):
-    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(f'remark,{HEADER}\n"two\nlines",{RECORD}\n'.encode()))
-    (row,) = rows_of(read_observations(spark, str(tmp_path), multiline))
-    assert row["remark"] == "two\nlines"
+def test_quoted_line_breaks_are_found(spark, tmp_path):
+    remark = f"two\n{RECORD},and,more\nlines"
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(f'remark,{HEADER}\n"{remark}",{RECORD}\n'.encode()))
+    (row,) = rows_of(read_observations(spark, str(tmp_path)))
+    assert row["remark"] == remark
+
+
+@pytest.mark.parametrize(
+    ("line", "fault"),
+    [
+        (f'{RECORD},"never closed', "never closed"),
+        (f'{RECORD},"closed"early', "broken quoting"),
+        (f'{RECORD},"open\n{RECORD},"and open again', "broken quoting"),
+        ("2025-10-01,Nan,12,5,2.0,25,80,0,", "more than 8 fields"),
+        (f'{RECORD},"two\nlines",more', "more than 8 fields"),
+    ],
+)
+def test_a_damaged_record_fails_the_read_and_names_its_file(spark, tmp_path, line, fault):
+    (tmp_path / "sound.csv").write_text(f"{HEADER},remark\n{RECORD},")
+    (tmp_path / "the other.csv").write_text("\n".join([f"{HEADER},remark", *[RECORD] * 100, line, *[RECORD] * 100]))
+    with pytest.raises(MalformedCsvError, match=f"the other.csv has .*{fault}"):
+        read_observations(spark, str(tmp_path)).select("date").count()
+
+
+def test_randomly_damaged_files_are_refused_or_read_as_python_reads_them(spark, tmp_path, configure):
+    def strictly_read(text):
+        try:
+            found = [row for row in csv.reader(io.StringIO(text), strict=True) if row]
+        except csv.Error:
+            return None
+        return [(*row, "", "")[:3] for row in found] if all(len(row) <= 3 for row in found) else None
+
+    configure("spark.sql.sources.parallelPartitionDiscovery.threshold", "10000")
+    seeds = ('1,"a\nb,c,d,e\n""f""",2\n3,4" pipe,5\n', '"x\n","\ny",z\n,,\n"",6\n')
+    expected, sound = {}, tmp_path / "sound"
+    sound.mkdir()
+    for number, body in enumerate(mutations(seeds, '",\n7', count=400)):
+        path = (tmp_path if strictly_read(body) is None else sound) / f"{number}.csv"
+        path.write_text(f"a,b,c\n{body}")
+        expected[f"file:{path}"] = strictly_read(body)
+    faults = csv_datasets._first_faults(csv_datasets._lines(spark, list(expected)), 3)
+    assert {row.path for row in faults.collect()} == {path for path, rows in expected.items() if rows is None}
+    read = read_observations(spark, str(sound), ids=False).select("source_path", "a", "b", "c").fillna("").collect()
+    assert sorted(read) == sorted((path, *row) for path, rows in expected.items() for row in rows or ())
+
+
+def test_neither_a_lone_quote_nor_another_files_line_break_keeps_a_file_from_being_split(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "20k")
+    (tmp_path / "pipes.csv").write_text("\n".join([f"{HEADER},remark", *[f'{RECORD},5" pipe'] * 2001]))
+    (tmp_path / "wrapped.csv").write_text(f'{HEADER},remark\n{RECORD},"two\nlines"')
+    rows = read_observations(spark, str(tmp_path), ids=False).selectExpr("remark", "spark_partition_id()").collect()
+    tasks = [task for remark, task in rows if remark == '5" pipe']
+    assert (len(rows), len(tasks)) == (2002, 2001) and len(set(tasks)) > 4
+
+
+def test_every_csv_file_of_a_folder_is_read_and_any_other_is_reported(spark, tmp_path, caplog):
+    wanted, left_out = ["C.CSV", "_d.csv", "a+b c.csv", "north/b.csv"], ["notes.txt", ".draft.csv", "_temporary/e.csv"]
+    for name in (*wanted, *left_out):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(f"{HEADER}\n{RECORD}\n")
+    sources = by_key(read_observations(spark, str(tmp_path)), "source_path")
+    assert sorted(sources) == [f"file:{tmp_path}/{name}" for name in wanted]
+    assert all(name in caplog.text for name in left_out)
+
+
+def test_csv_rows_keep_their_ids_however_the_file_is_split_and_wherever_it_lies(spark, tmp_path, configure):
+    lines = [HEADER, *(RECORD.replace("10.0", str(number % 700)) for number in range(1000)), *[RECORD] * 25_000]
+    found = []
+    for split in ("128m", "100k"):
+        configure("spark.sql.files.maxPartitionBytes", split)
+        (tmp_path / split).mkdir()
+        (tmp_path / split / "a.csv").write_text("\n".join(lines))
+        found.append(by_key(read_observations(spark, f"{tmp_path}/{split}/a.csv"), "row_id", "rainfall_mm"))
+    assert found[0] == found[1] and len(found[0]) == 26_000
+
+
+def test_other_dates_are_read_on_request_and_in_any_time_zone(spark, tmp_path, configure):
+    configure("spark.sql.session.timeZone", "America/Los_Angeles")
+    times = {
+        "2025/10/31": datetime(2025, 10, 31),
+        " 3/9/2025 2:30": datetime(2025, 3, 9, 2, 30),
+        "2025-10-31 06:00:01.25": datetime(2025, 10, 31, 6, 0, 1),
+        "2025-10-31T07:00": datetime(2025, 10, 31, 7),
+    }
+    lines = [f"{text},Alder,1,1,1,1,0" for text in (*times, "2025/02/30")]
+    (tmp_path / "readings.txt").write_text("\n".join([HEADER, *lines]))
+    spelling = Spelling(["yyyy/MM/dd", "M/d/yyyy[ H:mm]", "yyyy-MM-dd HH:mm:ss.SSSSSS"])
+    readings = valid_readings(read_observations(spark, f"{tmp_path}/readings.txt", spelling))
+    assert set(by_key(readings, "observed_at")) == set(times.values())
 
 
 @pytest.mark.parametrize(("flags", "expected"), [(("True", "False", ""), [1, 0]), (("True", "0"), [0])])
@@ -88,6 +176,24 @@ def test_text_files_are_found_at_any_depth_and_bad_bytes_do_no_harm(spark, tmp_p
     assert [row["content"] for row in rows_of(read_text_files(spark, str(tmp_path), "*.csv"))] == ["caf\ufffd"]
 
 
+def test_empty_files_and_names_with_an_underscore_are_text_files_too(spark, tmp_path):
+    contents = {"a+b.csv": "plain", "empty.csv": "", "_under.csv": "score", "_both.csv": ""}
+    for name, content in {**contents, ".hidden.csv": "dot", "other.txt": ""}.items():
+        (tmp_path / name).write_text(content)
+    (tmp_path / "folder.csv").mkdir()
+    found = by_key(read_text_files(spark, str(tmp_path), "*.csv"), "path", "content")
+    assert found == {f"file:{tmp_path}/{name}": content for name, content in contents.items()}
+
+
+def test_asking_for_one_text_file_opens_no_other(spark, tmp_path):
+    for name in ("wanted one", "other"):
+        (tmp_path / f"{name}.csv").write_text(name)
+    files = read_text_files(spark, str(tmp_path), "*.csv")
+    (tmp_path / "other.csv").unlink()
+    (found,) = files.where(files.path == f"file:{tmp_path}/wanted one.csv").collect()
+    assert found.content == "wanted one"
+
+
 def test_centroids_are_built_in_or_read_from_a_file(spark, tmp_path):
     (tmp_path / "points.csv").write_text("lat,province,lon\n14.5,Birch,100.5\n")
     assert rows_of(read_centroids(spark, str(tmp_path))) == [{"province": "Birch", "lon": 100.5, "lat": 14.5}]

@@ -6,10 +6,14 @@ from types import SimpleNamespace
 
 import pytest
 
+from spatewatch.models.weather import scaled_weather
 from spatewatch.operators.cleaning import valid_readings
 from spatewatch.operators.windows import DateWindow
+from spatewatch.plans.intake import ingest_csv_files
 from spatewatch.queries.catalog import all_queries
 from spatewatch.session import build_session
+from spatewatch.sources.datasets import read_observations
+from spatewatch.streaming.intake import clean_readings_table
 from spatewatch.workspace import materialize, new_folder, shared_folder
 
 QUERIES = all_queries()
@@ -52,6 +56,20 @@ def test_a_window_reaches_the_scan_and_unused_fields_are_not_read(plan, inputs):
     assert "ReadSchema: struct<date:string,rainfall_mm:string,water_level_m:string,is_flood:string>" in scan
 
 
+def test_a_window_prunes_the_partitions_of_cleaned_tables(spark, plan, inputs, tmp_path):
+    ingested = ingest_csv_files(inputs.table("csv_files"), f"{tmp_path}/readings", f"{tmp_path}/refused")
+    streamed = clean_readings_table(spark, f"{tmp_path}/clean")
+    streamed.append(inputs.readings)
+    for table in (ingested, streamed):
+        day = valid_readings(read_observations(spark, table.path), DateWindow(date(2025, 10, 5), date(2025, 10, 5)))
+        assert re.search(r"PartitionFilters: \[[^\]]*obs_date#\d+ >= 2025-10-05", plan(day))
+
+
+def test_the_exact_models_keep_their_points_without_a_shuffle(plan, inputs):
+    with scaled_weather(inputs.events) as weather:
+        assert not re.search(r"\bExchange", plan(weather.points))
+
+
 def test_the_lookback_reaches_the_scan(plan):
     assert "GreaterThanOrEqual(detected_at" in plan("province_view_kpis")
 

@@ -53,10 +53,11 @@ def test_each_row_lands_in_exactly_one_table(spark, tmp_path, feed):
     clean = intake.clean_readings_table(spark, f"{tmp_path}/clean")
     invalid = intake.invalid_rows_table(spark, f"{tmp_path}/invalid")
     for junk in ("12,5", " NA"):
-        feed.deliver(reading(), reading(rainfall_mm=junk))
+        feed.deliver(reading(), reading(rainfall_mm=junk, remark="gauge\nunder water"))
         feed.catch_up(lambda run: intake.split_valid_from_invalid(feed.stream(), clean, invalid, run))
     assert by_key(clean.read(), "row_id", "rainfall_mm") == {0: 10.0, 2: 10.0}
     assert by_key(invalid.read(), "row_id", "rainfall_mm") == {1: "12,5", 3: " NA"}
+    assert set(by_key(invalid.read(), "row_id", "remark").values()) == {"gauge\nunder water"}
 
 
 def test_a_copy_is_suppressed_however_late_and_however_spelt(spark, tmp_path, feed):
@@ -144,6 +145,20 @@ def test_a_late_report_joins_two_episodes(spark, tmp_path, centroids, feed):
     assert episodes_after("01:00:00", "02:00:00", "19:00:01") == [7]
 
 
+def test_only_months_whose_episodes_change_are_rewritten(spark, tmp_path, centroids, feed):
+    table = monitoring.episodes_table(spark, f"{tmp_path}/table")
+
+    def files_after(*times):
+        feed.deliver(*(reading(date=time, is_flood=1) for time in times))
+        feed.catch_up(lambda run: monitoring.keep_flood_episodes(feed.stream(), centroids, table, run))
+        return set(table.read().inputFiles())
+
+    kept = files_after("2025-07-01", "2025-08-31 22:00", "2025-10-01") & files_after("2025-09-01 03:00")
+    assert {path.split("/")[-2] for path in kept} == {"month=2025-07-01", "month=2025-10-01"}
+    readings = by_key(table.read(), "month", "flood_readings")
+    assert {month.month: count for month, count in readings.items()} == {7: 1, 9: 2, 10: 1}
+
+
 def test_current_records_follow_committed_appends_and_never_go_back(spark, tmp_path, feed):
     store, table = RiskTable(spark, str(feed.inbox)), monitoring.current_records_table(spark, f"{tmp_path}/table")
     appends = watch_table(spark, str(feed.inbox), STORED_RISK)
