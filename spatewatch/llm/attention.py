@@ -5,7 +5,9 @@ window's last places. Its logits are added to the log of a given table of odds,
 output weights are zero predicts just that table.
 """
 
+import math
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -71,13 +73,13 @@ class Weights(NamedTuple):
 
     @classmethod
     def within(cls, flat: np.ndarray, shape: Shape) -> "Weights":
-        parts = np.split(flat, np.cumsum([np.prod(size) for size in shape.layout])[:-1])
-        return cls(*(part.reshape(size) for part, size in zip(parts, shape.layout)))
+        bounds = pairwise(accumulate(map(math.prod, shape.layout), initial=0))
+        return cls(*(flat[start:stop].reshape(size) for (start, stop), size in zip(bounds, shape.layout)))
 
 
 def initial_parameters(shape: Shape, seed: int) -> np.ndarray:
     """Random weights that attend mostly to what is near, and leave the given odds as they are."""
-    size = sum(np.prod(size) for size in shape.layout)
+    size = sum(map(math.prod, shape.layout))
     flat = np.random.default_rng(seed).normal(0, shape.width**-0.5, size).astype(np.float32)
     weights = Weights.within(flat, shape)
     weights.distance[:] = -np.log1p(np.arange(shape.window))
@@ -88,7 +90,9 @@ def initial_parameters(shape: Shape, seed: int) -> np.ndarray:
 class _Pass(NamedTuple):
     """What a forward pass leaves for the backward one. The last four have a row per predicted place."""
 
+    pairing: np.ndarray
     read: np.ndarray
+    keys: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
     own: np.ndarray
@@ -105,6 +109,7 @@ class Network:
         self._class_odds, self._class_of = class_odds, class_of
         back = np.arange(shape.overlap, shape.window)[:, None] - np.arange(shape.window)
         self._is_visible, self._back = back >= 0, back.clip(min=0)
+        self._embedding_cells = np.arange(shape.symbols * shape.width).reshape(shape.symbols, shape.width)
 
     def log_chances(self, windows: np.ndarray) -> np.ndarray:
         """For each predicted place of each window, the natural log of its true class's chance; 0 for blanks."""
@@ -122,11 +127,11 @@ class Network:
         to_logits.reshape(-1)[self._true_classes(targets)] -= 1
         to_logits[np.flatnonzero(targets == shape.blank)] = 0
         slopes.output[:] = passed.state.T @ to_logits
-        to_state = to_logits @ weights.output.T
+        to_state = to_logits @ weights.output.T.copy()
         slopes.value[:] = passed.gathered.T @ to_state
-        to_gathered = (to_state @ weights.value.T).reshape(by_window)
+        to_gathered = (to_state @ weights.value.T.copy()).reshape(by_window)
 
-        to_scores = to_gathered @ passed.read.transpose(0, 2, 1)
+        to_scores = to_gathered @ passed.keys
         to_scores -= _row_sums(to_gathered * passed.gathered.reshape(by_window))
         to_scores *= passed.attention
         slopes.distance[:] = np.bincount(self._back.ravel(), to_scores.sum(axis=0).ravel(), shape.window)
@@ -136,8 +141,8 @@ class Network:
 
         to_read = passed.attention.transpose(0, 2, 1) @ to_gathered
         to_read += to_scores.transpose(0, 2, 1) @ passed.queries
-        to_read[:, shape.overlap :] += (to_state + to_queries @ self._pairing().T).reshape(by_window)
-        cells = np.arange(weights.embedding.size).reshape(weights.embedding.shape).take(windows[:, :-1], axis=0)
+        to_read[:, shape.overlap :] += (to_state + to_queries @ passed.pairing.T.copy()).reshape(by_window)
+        cells = self._embedding_cells.take(windows[:, :-1], axis=0)
         np.add.at(slopes.embedding.reshape(-1), cells.ravel(), to_read.ravel())
         return flat
 
@@ -145,17 +150,15 @@ class Network:
         shape, weights = self.shape, self.weights
         latest = windows[:, shape.overlap : -1].ravel()
         read, own = weights.embedding.take(windows[:, :-1], axis=0), weights.embedding.take(latest, axis=0)
-        queries = (own @ self._pairing()).reshape(len(windows), shape.stride, shape.width)
+        # The query and key projections are applied as one matrix, so that the keys need no projecting.
+        pairing, keys = weights.query @ weights.key.T * shape.width**-0.5, read.transpose(0, 2, 1).copy()
+        queries = (own @ pairing).reshape(len(windows), shape.stride, shape.width)
         masked_bias = np.exp(weights.distance)[self._back] * self._is_visible
-        attention = _softmax(queries @ read.transpose(0, 2, 1), masked_bias)
+        attention = _softmax(queries @ keys, masked_bias)
         gathered = (attention @ read).reshape(-1, shape.width)
         state = own + gathered @ weights.value
         chances = _softmax(state @ weights.output, self._class_odds.take(latest, axis=0))
-        return _Pass(read, queries, attention, own, gathered, state, chances)
-
-    def _pairing(self) -> np.ndarray:
-        """The query and key projections as one matrix, so that the keys need no projecting."""
-        return self.weights.query @ self.weights.key.T * self.shape.width**-0.5
+        return _Pass(pairing, read, keys, queries, attention, own, gathered, state, chances)
 
     def _true_classes(self, targets: np.ndarray) -> np.ndarray:
         """Where the class of each target lies among the chances of all places."""

@@ -119,9 +119,10 @@ class Pieces:
     @classmethod
     def of(cls, pieces: pa.Array, bounds: np.ndarray) -> "Pieces":
         """Number the distinct pieces, leaving out empty ones."""
-        encoded = pieces.dictionary_encode()
-        codes, empty = encoded.indices.to_numpy(), np.flatnonzero(pc.binary_length(pieces).to_numpy() == 0)
-        return cls(encoded.dictionary, np.delete(codes, empty), bounds - np.searchsorted(empty, bounds))
+        is_empty = pc.binary_length(pieces).to_numpy() == 0
+        encoded = (pieces.filter(~is_empty) if is_empty.any() else pieces).dictionary_encode()
+        left_out_before = np.searchsorted(np.flatnonzero(is_empty), bounds)
+        return cls(encoded.dictionary, encoded.indices.to_numpy(), bounds - left_out_before)
 
     @classmethod
     def of_lists(cls, lists: pa.Array) -> "Pieces":
@@ -147,9 +148,9 @@ class Pieces:
         """For each text, the sum over its pieces of a number given per distinct piece."""
         return run_sums(values[self.codes], self.bounds)
 
-    def joined(self, values: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def joined(self, values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each text, the bytes given per distinct piece in text order, in the form of ``raw_bytes``."""
-        data, bounds = raw_bytes(pa.array(values, pa.large_binary()).take(self.codes))
+        data, bounds = raw_bytes(values.take(self.codes))
         return data, bounds[self.bounds]
 
 

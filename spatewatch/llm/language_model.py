@@ -7,22 +7,26 @@ the results (McMahan et al., 2017). The model's size is fixed by its ``Shape``,
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spatewatch.filesystem import FileSystem
 from spatewatch.functions.draws import DEFAULT_SEED
 from spatewatch.llm.attention import Adam, Network, Shape, initial_parameters
-from spatewatch.llm.batches import Batches, apply_to_texts, map_batches, run_sums, slices
+from spatewatch.llm.batches import Batches, apply_to_arrays, apply_to_texts, map_batches, run_sums, slices
 from spatewatch.llm.subwords import DirectPath, SubwordReader, assign_symbols, unpacked_ids
+from spatewatch.llm.word_counts import count_words, look_up_common_words, unigram_scores
+from spatewatch.operators.columns import named
 from spatewatch.workspace import materialize, new_folder
 
 _WINDOWS_AT_ONCE = 64
+_SCORE = "score double, n_subwords long"
 
 
 @dataclass(frozen=True)
@@ -57,52 +61,82 @@ class LanguageModel:
         within = self.direct.log_in_class.take(pairs) + self.direct.log_in_symbol[ids]
         return (run_sums(of_classes, window_bounds * self.shape.stride) + run_sums(within, bounds)) / math.log(10)
 
+    def scores(self, packed: pa.Array) -> pa.Array:
+        scores = np.concatenate([self.log10_probabilities(part) for part in slices(packed)])
+        lengths = np.diff(unpacked_ids(packed, self.id_type)[1])
+        return pa.StructArray.from_arrays([scores, lengths], ["score", "n_subwords"])
+
+
+def score_corpus(
+    docs: DataFrame, is_training: Column, reader: SubwordReader, training: Training = Training(), text: str = "text"
+) -> DataFrame:
+    """Learn from the rows that ``is_training``, and score all rows by the model and by word counts.
+
+    The result has each row without its text, with the columns of ``with_model_scores`` and of
+    ``unigram_scores``. Each text is encoded only once for training and scoring.
+
+    A null text is empty and scores as a lone end. Without training rows, all subwords are equally
+    likely and no word is known. Repeated rows stay and are learnt from as often as they occur, an empty
+    table stays empty, and columns with the new names are replaced.
+    """
+    counts = count_words(docs.where(is_training), text)
+    carried = {
+        "row": F.struct("*").withField(f"`{text}`", F.lit(0)),
+        "is_training": is_training,
+        "found": look_up_common_words(text, counts),
+    }
+    with _encoded(docs, reader, training, text, **carried) as encoded:
+        model = docs.sparkSession.sparkContext.broadcast(_fit(encoded.where("is_training"), reader, training))
+        by_model = apply_to_arrays(lambda packed: model.value.scores(packed), "ids", _SCORE).alias("by_model")
+        scored = encoded.select("number", "row", by_model).select("number", "row", "by_model.*")
+        scored = materialize(scored.join(unigram_scores(encoded, counts), "number").drop("number"))
+    row = F.col("row")
+    for name in scored.drop("row").columns:
+        row = row.withField(name, F.col(name))
+    return scored.select(row.alias("row")).select("row.*").drop(text)
+
 
 def train_language_model(
     docs: DataFrame, reader: SubwordReader, training: Training = Training(), text: str = "text"
 ) -> LanguageModel:
-    """Learn from all whole texts of ``docs``. Null is empty; without rows, all subwords are equally likely.
-
-    The ids lie in the shared folder while this runs. A rerun on the same partitions gives the same model.
-    """
-    spark, shape = docs.sparkSession, training.shape
-    shared_reader = spark.sparkContext.broadcast(reader)
-    encoded = docs.select(
-        apply_to_texts(lambda texts: shared_reader.value.packed_ids(texts), text, "binary").alias("ids"),
-        (F.monotonically_increasing_id() % training.averagings).alias("part"),
-    )
-    beside = new_folder(spark, "subwords")
-    with FileSystem(spark, beside).scratch_beside(beside) as scratch:
-        encoded.write.parquet(f"{scratch}/ids", partitionBy="part")
-        shared_reader.destroy()
-        encoded = spark.read.schema(encoded.schema).parquet(f"{scratch}/ids")
-        direct = _count_direct_path(encoded.select("ids"), reader.size, reader.id_type, shape)
-        model = LanguageModel(shape, reader.id_type, direct, initial_parameters(shape, training.seed))
-        untrained = spark.sparkContext.broadcast(model)
-        for part in range(training.averagings):
-            texts, rate = encoded.where(F.col("part") == part), training.learning_rate * (1 - part / training.averagings)
-            model = replace(model, parameters=_train_on(texts, untrained, model.parameters, rate, training.seed + part))
-        untrained.destroy()
-    return model
+    """A model of all whole texts of ``docs``, to score other texts by. The same partitions give the same model."""
+    with _encoded(docs, reader, training, text) as encoded:
+        return _fit(encoded, reader, training)
 
 
 def with_model_scores(docs: DataFrame, reader: SubwordReader, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add ``score``, the log10 probability of each whole text, and ``n_subwords``, which counts its end too.
+    """Add or replace ``score``, the log10 probability of each whole text, and ``n_subwords``, with its end counted.
 
-    A null text is empty and scores as a lone end. A text's score does not depend on other rows, so
-    repeated rows stay and an empty table stays empty. Columns with the new names are replaced.
-    Nothing is shuffled.
+    Null is empty. A text's score does not depend on other rows, and nothing is shuffled.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((reader, model))
+    shared_reader, shared_model = map(docs.sparkSession.sparkContext.broadcast, (reader, model))
+    scores = apply_to_texts(lambda texts: shared_model.value.scores(shared_reader.value.packed_ids(texts)), text, _SCORE)
+    both = docs.withColumn("score", scores)
+    return both.withColumns({"score": F.col("score.score"), "n_subwords": F.col("score.n_subwords")})
+
+
+@contextmanager
+def _encoded(docs: DataFrame, reader: SubwordReader, training: Training, text: str, **more: Column) -> Iterator[DataFrame]:
+    """The ``ids`` of each text, with a unique ``number`` and its ``part``, in the shared folder while they are needed."""
+    spark = docs.sparkSession
+    shared, beside = spark.sparkContext.broadcast(reader), new_folder(spark, "subwords")
+    ids = apply_to_texts(lambda texts: shared.value.packed_ids(texts), text, "binary")
+    encoded = docs.select(*named({"number": F.monotonically_increasing_id(), "ids": ids, **more}))
+    encoded = encoded.withColumn("part", F.col("number") % training.averagings)
+    with FileSystem(spark, beside).scratch_beside(beside) as scratch:
+        encoded.write.parquet(f"{scratch}/ids", partitionBy="part")
+        yield spark.read.schema(encoded.schema).parquet(f"{scratch}/ids")
 
-    def score(texts: pa.Array) -> pa.Array:
-        reader, model = shared.value
-        packed = reader.packed_ids(texts)
-        lengths = np.diff(unpacked_ids(packed, model.id_type)[1])
-        return pa.StructArray.from_arrays([model.log10_probabilities(packed), lengths], ["log10", "length"])
 
-    both = docs.withColumn("score", apply_to_texts(score, text, "log10 double, length long"))
-    return both.withColumns({"score": F.col("score.log10"), "n_subwords": F.col("score.length")})
+def _fit(encoded: DataFrame, reader: SubwordReader, training: Training) -> LanguageModel:
+    direct = _count_direct_path(encoded.select("ids"), reader.size, reader.id_type, training.shape)
+    model = LanguageModel(training.shape, reader.id_type, direct, initial_parameters(training.shape, training.seed))
+    untrained = encoded.sparkSession.sparkContext.broadcast(model)
+    for part in range(training.averagings):
+        texts, rate = encoded.where(F.col("part") == part), training.learning_rate * (1 - part / training.averagings)
+        model = replace(model, parameters=_train_on(texts, untrained, model.parameters, rate, training.seed + part))
+    untrained.destroy()
+    return model
 
 
 def _count_direct_path(encoded: DataFrame, size: int, id_type: np.dtype, shape: Shape) -> DirectPath:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spatewatch.llm.columns import in_fold
-from spatewatch.llm.language_model import train_language_model, with_model_scores
+from spatewatch.llm.language_model import score_corpus
 from spatewatch.llm.mixing import plan_mix, weights_in_turn
 from spatewatch.llm.near_duplicates import near_duplicate_groups
 from spatewatch.llm.quality_ranking import Ranker, learn_from_labels, with_quality_scores
@@ -19,7 +19,6 @@ from spatewatch.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 from spatewatch.llm.vector_duplicates import near_duplicate_vectors
 from spatewatch.llm.vocabulary import tokenizer_file
 from spatewatch.llm.warc import ArchiveLayout, read_archive, write_archive
-from spatewatch.llm.word_counts import count_words, with_unigram_scores
 from spatewatch.workspace import new_folder
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
@@ -58,9 +57,7 @@ def standard_mix(docs: DataFrame) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under an attention model and under word counts, with a seventh held out."""
     docs = _documents(spark, data_dir).withColumn("held_out", in_fold("doc_id", 7, 2))
-    training, reader = docs.where("NOT held_out"), SubwordReader(tokenizer_file(SCORING_TOKENIZER))
-    scored = with_model_scores(docs, reader, train_language_model(training, reader))
-    return with_unigram_scores(scored, count_words(training)).select(
+    return score_corpus(docs, ~F.col("held_out"), SubwordReader(tokenizer_file(SCORING_TOKENIZER))).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords"
     )
 

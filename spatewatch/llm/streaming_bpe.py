@@ -142,7 +142,7 @@ class Codec:
 
     def encode_all(self, texts: pa.Array) -> pa.Array:
         pieces = self.vocabulary.pieces(texts)
-        data, bounds = pieces.joined(self._encode_each(pieces.spellings()))
+        data, bounds = pieces.joined(pa.array(self._encode_each(pieces.spellings()), pa.large_binary()))
         ids = data.view(np.int32)
         return pa.ListArray.from_arrays((bounds // ids.itemsize).astype(np.int32), ids)
 

@@ -1,8 +1,6 @@
 """The subword ids that a language model reads, and what counting them tells before any training."""
 
 import base64
-from array import array
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
@@ -12,13 +10,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
 
-from spatewatch.llm.batches import Pieces, cut_bytes, raw_bytes, remembering
+from spatewatch.llm.batches import Pieces, cut_bytes, raw_bytes
 
-# The split pattern that goes with the byte-level rank files.
-_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-# A longer word is encoded in parts, which keeps the cost linear and loses no character.
-_LONGEST_PART = 256
+# The split pattern of the byte-level rank files for words that each follow one space. A long run is
+# taken in parts, which keeps the cost linear and loses no character.
+_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}{1,64}| ?\p{N}{1,64}| ?[^ \p{L}\p{N}]{1,64}"""
 
 _CLUSTERING_STEPS = 10
 
@@ -34,22 +30,20 @@ class SubwordReader:
         self.id_type = np.dtype(np.uint16 if self.size <= 2**16 else np.uint32)
 
     def packed_ids(self, texts: pa.Array) -> pa.Array:
-        words = Pieces.words(pc.ascii_lower(texts))
-        data, bounds = words.joined(self._encode_each(words.spellings()))
-        ids = np.insert(data.view(self.id_type), bounds[1:] // self.id_type.itemsize, self.end)
-        return cut_bytes(ids, bounds + np.arange(len(bounds)) * self.id_type.itemsize).cast(pa.binary())
+        """The ids of each text as bytes. All distinct words are encoded in one call, and found again by their space."""
+        words, (encoding, starts_word) = Pieces.words(pc.ascii_lower(texts)), self._encoder
+        spelt = encoding.encode_to_numpy(" ".join(["", *words.spellings()]), disallowed_special=()).astype(self.id_type)
+        width = self.id_type.itemsize
+        data, bounds = words.joined(cut_bytes(spelt, np.append(np.flatnonzero(starts_word[spelt]), len(spelt)) * width))
+        ids = np.insert(data.view(self.id_type), bounds[1:] // width, self.end)
+        return cut_bytes(ids, bounds + np.arange(len(bounds)) * width).cast(pa.binary())
 
     @cached_property
-    def _encode_each(self) -> Callable[[list[str]], list[bytes]]:
+    def _encoder(self) -> tuple[tiktoken.Encoding, np.ndarray]:
+        starts_word = np.zeros(self.size, bool)
+        starts_word[[rank for token, rank in self._ranks.items() if token.startswith(b" ")]] = True
         encoding = tiktoken.Encoding("subwords", pat_str=_SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={})
-
-        def encode(word: str) -> bytes:
-            ids, spaced = array(self.id_type.char), f" {word}"
-            for start in range(0, len(spaced), _LONGEST_PART):
-                ids.fromlist(encoding.encode_ordinary(spaced[start : start + _LONGEST_PART]))
-            return ids.tobytes()
-
-        return remembering(encode)
+        return encoding, starts_word
 
 
 def unpacked_ids(packed: pa.Array, id_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:

@@ -11,7 +11,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spatewatch.llm.batches import Batches, Pieces, apply_to_texts, bounds_of, map_batches, slices
@@ -56,38 +56,31 @@ def count_words(docs: DataFrame, text: str = "text", common_bytes: int = DEFAULT
     return WordCounts(counts.where(is_common).toArrow(), counts.where(~is_common), *totals)
 
 
-def with_unigram_scores(docs: DataFrame, counts: WordCounts, text: str = "text") -> DataFrame:
-    """The rows without their text, and with ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``.
+def look_up_common_words(text: Column | str, counts: WordCounts) -> Column:
+    """What the common words of a text add to its score, and the ``rest`` of its words. Null is empty."""
+    common = counts.rare.sparkSession.sparkContext.broadcast(counts.common)
+    layout = "words long, known long, log_uses double, rest array<struct<word: string, times: long>>"
+    return apply_to_texts(lambda texts: _look_up(texts, common.value), text, layout)
+
 
-    The score is the sum of log10((uses + 1) / (tokens + distinct + 1)) over a text's tokens. Common
-    words are looked up where the text lies, so the join that fetches the rest has no frequent key.
-    A null text is empty and has its end only. Repeated rows stay, an empty table stays empty, and
-    columns with the new names are replaced.
+def unigram_scores(stored: DataFrame, counts: WordCounts) -> DataFrame:
+    """``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score`` for each text's unique ``number``.
+
+    The score is the sum of log10((uses + 1) / (tokens + distinct + 1)) over a text's tokens. ``stored``
+    has the result of ``look_up_common_words`` as ``found``, so the join that fetches the rest has no
+    frequent word as a key.
     """
-    common = docs.sparkSession.sparkContext.broadcast(counts.common)
-    layout = "words long, known long, log_uses double, rest array<struct<word: string, times: long>>"
-    looked_up = docs.select(
-        F.monotonically_increasing_id().alias("number"),
-        F.struct("*").withField(f"`{text}`", F.lit(0)).alias("row"),
-        apply_to_texts(lambda texts: _look_up(texts, common.value), text, layout).alias("found"),
+    fetched = stored.select("number", F.inline("found.rest")).join(counts.rare.hint("shuffle_hash"), "word")
+    parts = stored.select("number", "found.words", "found.known", "found.log_uses").union(
+        fetched.selectExpr("number", "0", "times", "times * log10(uses + 1)")
     )
-    looked_up = store(looked_up.select("number", "row", "found.*"), "word-lookups")
-    fetched = looked_up.select("number", F.inline("rest")).join(counts.rare.hint("shuffle_hash"), "word")
-    rare = fetched.groupBy("number").agg(
-        F.sum("times").alias("rare_known"), F.expr("sum(times * log10(uses + 1)) AS rare_log_uses")
+    n_tokens, log_uses = F.sum("words") + 1, F.sum("log_uses") + math.log10(counts.ends + 1)
+    return parts.groupBy("number").agg(
+        n_tokens.alias("n_tokens"),
+        (F.sum("known") + int(counts.ends > 0)).alias("n_known"),
+        F.lit(counts.tokens).cast("long").alias("train_tokens"),
+        (log_uses - n_tokens * math.log10(counts.tokens + counts.distinct + 1)).alias("base_score"),
     )
-    n_tokens = F.col("words") + 1
-    log_uses = F.expr("log_uses + coalesce(rare_log_uses, 0)") + math.log10(counts.ends + 1)
-    scores = {
-        "n_tokens": n_tokens,
-        "n_known": F.expr("known + coalesce(rare_known, 0)") + int(counts.ends > 0),
-        "train_tokens": F.lit(counts.tokens).cast("long"),
-        "base_score": log_uses - n_tokens * math.log10(counts.tokens + counts.distinct + 1),
-    }
-    row = F.col("row")
-    for name, value in scores.items():
-        row = row.withField(name, value)
-    return looked_up.join(rare, "number", "left").select(row.alias("row")).select("row.*").drop(text)
 
 
 def _count_in_batches(batches: Batches) -> Iterator[pa.RecordBatch]:
