@@ -45,6 +45,13 @@ class Ranker:
         weights, offset = self.weights, self.offset
         return apply_to_texts(lambda texts: pa.array(_strengths(text_features(texts), weights, offset)), text, "double")
 
+    def best_of(self, cuts: np.ndarray) -> int:
+        """Which cut misjudges the fewest examples; of several, the one that stays farthest from any."""
+        mistakes = np.searchsorted(self.good, cuts) + len(self.poor) - np.searchsorted(self.poor, cuts)
+        examples = np.sort(np.concatenate([[-np.inf], self.good, self.poor, [np.inf]]))
+        above = np.searchsorted(examples, cuts)
+        return int(np.lexsort([-np.minimum(examples[above] - cuts, cuts - examples[above - 1]), mistakes])[0])
+
 
 def learn_from_preferences(
     preferences: DataFrame, better: str = "better", worse: str = "worse", most_pairs: int = DEFAULT_MOST_EXAMPLES
@@ -68,7 +75,7 @@ def learn_from_labels(
 
     It learns from the ``most_examples`` labelled documents with the lowest hash, each paired with a
     few random partners. Only texts are inputs. Null labels, null ids and ids with contradicting
-    labels are ignored, and repeated rows count once. Without both kinds, all strengths are equal.
+    labels are ignored, and repeated rows count once. Without both kinds, every document passes.
     """
     marks = labels.select(F.col(identifier).alias("id"), F.col(label).cast("int").alias("mark")).dropna()
     agreed = marks.groupBy("id").agg(F.avg("mark").alias("mark")).where("mark IN (0, 1)")
@@ -79,9 +86,10 @@ def learn_from_labels(
 
     features, is_good = _matrix(examples["features"]), examples["mark"].to_numpy() == 1
     good, poor = features[is_good], features[~is_good]
-    pairs = PARTNERS_PER_EXAMPLE * max(len(good), len(poor)) if len(good) and len(poor) else 0
-    draws = np.random.default_rng(DEFAULT_SEED)
-    weights, offset = _fit_pairs(*(side[draws.permutation(pairs) % max(len(side), 1)] for side in (good, poor)))
+    if not len(good) or not len(poor):
+        return Ranker(np.zeros(len(FEATURES)), 0.0)
+    pairs, draws = PARTNERS_PER_EXAMPLE * max(len(good), len(poor)), np.random.default_rng(DEFAULT_SEED)
+    weights, offset = _fit_pairs(*(side[draws.permutation(pairs) % len(side)] for side in (good, poor)))
     return Ranker(weights, offset, *(np.sort(_strengths(side, weights, offset)) for side in (good, poor)))
 
 
@@ -101,14 +109,15 @@ def with_quality_scores(
         raise ValueError("The share to reject must lie between 0 and 1")
     shares, cuts = _quantiles(docs.select(ranker.strength(text).alias("strength")))
     if reject_share is None:
-        mistakes = np.searchsorted(ranker.good, cuts) + len(ranker.poor) - np.searchsorted(ranker.poor, cuts)
-        reject_share = shares[np.argmin(mistakes)]
+        reject_share = shares[ranker.best_of(cuts)]
     cut = float(cuts[np.searchsorted(shares, reject_share, "right") - 1])
     score = logistic(ranker.strength(text) - cut + math.log(PASS_MARK / (1 - PASS_MARK)))
     return docs.withColumn("score", score).withColumn("predicted", (F.col("score") >= PASS_MARK).cast("int"))
 
 
-def keep_by_ranking(docs: DataFrame, ranker: Ranker, reject_share: float | None = None, text: str = "text") -> DataFrame:
+def keep_by_ranking(
+    docs: DataFrame, ranker: Ranker, reject_share: float | None = None, text: str = "text"
+) -> DataFrame:
     """The rows that pass ``with_quality_scores``, with their own columns unchanged."""
     wrapped = docs.select(F.col(text).alias("text"), F.struct("*").alias("row"))
     return with_quality_scores(wrapped, ranker, reject_share).where("predicted = 1").select("row.*")

@@ -16,13 +16,12 @@ _CHARACTER_KINDS = {
     "other_marks": "".join(sorted(set(string.punctuation) - set(".,!?"))),
 }
 _SHORT_TEXT_WORDS = (20, 50, 100)
+_WORDS_PER_STRETCH = 100
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 FEATURES = (
-    "log_words",
     *(f"short_of_{words}_words" for words in _SHORT_TEXT_WORDS),
     "log_word_length",
-    "log_line_length",
     "one_letter_words",
     "short_words",
     "long_words",
@@ -34,7 +33,10 @@ FEATURES = (
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
-    """A row of ``FEATURES`` for each whole text. Those that are no logarithms are shares from 0 to 1."""
+    """A row of ``FEATURES`` for each whole text. All but the logarithm are shares from 0 to 1.
+
+    Beyond its first words, none drifts with a text's length, so a book is not judged by extrapolation.
+    """
     words, lines = Pieces.words(texts), Pieces.of_lists(pc.split_pattern(texts, "\n"))
     lengths = pc.utf8_length(words.distinct).to_numpy()
     n_words, n_characters = words.counts.clip(min=1), words.total(lengths).clip(min=1)
@@ -46,26 +48,24 @@ def text_features(texts: pa.Array) -> np.ndarray:
 
     return np.column_stack(
         [
-            np.log1p(words.counts),
             *((1 - words.counts / limit).clip(min=0) for limit in _SHORT_TEXT_WORDS),
             np.log(n_characters / n_words),
-            np.log(n_words / lines.counts.clip(min=1)),
             words.total(lengths == 1) / n_words,
             words.total((lengths == 2) | (lengths == 3)) / n_words,
             words.total(lengths > 15) / n_words,
             *map(share_of_characters, _CHARACTER_KINDS.values()),
-            _repeated_share(words, 1),
+            _repeated_share(words, 1, _WORDS_PER_STRETCH),
             _repeated_share(words, 3),
             _repeated_share(lines, 1),
         ]
     )
 
 
-def _repeated_share(pieces: Pieces, width: int) -> np.ndarray:
-    """The share of each text's pieces that begin a run of ``width`` which the text has had before."""
+def _repeated_share(pieces: Pieces, width: int, stretch: int = 2**62) -> np.ndarray:
+    """The share of each text's pieces that begin a run of ``width`` which the same stretch of it has had before."""
     owners = pieces.owners
     starts = np.flatnonzero(np.arange(len(owners)) + width <= pieces.bounds[1:][owners])
-    runs = owners[starts].astype(np.uint64)
+    runs = (starts - (starts - pieces.bounds[owners[starts]]) % stretch).astype(np.uint64)
     for step in range(width):
         runs = runs * _ODD_MULTIPLIER + pieces.codes[starts + step].astype(np.uint64)
     order = np.argsort(runs)
