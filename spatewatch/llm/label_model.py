@@ -8,24 +8,21 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spatewatch.llm.columns import logistic
+from spatewatch.workspace import materialize
 
 GOOD, ABSTAIN, POOR = 1, 0, -1
 
-# The counts of all 3^rules ways to vote must fit in one process.
-MOST_RULES = 12
-
 # What is believed before any vote is seen, and how many documents that belief is worth. It ties the
 # two classes to their names and decides for a corpus that is tiny or all of one kind.
 _BELIEVED_GOOD_SHARE, _BELIEVED_ON_GOOD, _BELIEVED_ON_POOR = 0.8, 0.99, 0.4
 _BELIEF_WEIGHT = 20.0
 
-_TOLERANCE = 1e-9
-_MOST_STEPS = 1000
+_TOLERANCE = 1e-4
+_MOST_STEPS = 200
 
 
 @dataclass(frozen=True)
@@ -33,54 +30,54 @@ class LabelModel:
     """The share of good documents, and how often each rule is right when it votes on a good or a poor one."""
 
     good_share: float
-    accuracy_on_good: tuple[float, ...]
-    accuracy_on_poor: tuple[float, ...]
-
-    @property
-    def prior_log_odds(self) -> float:
-        return math.log(self.good_share / (1 - self.good_share))
-
-    def evidence(self) -> tuple[np.ndarray, np.ndarray]:
-        """The log odds that each rule's vote for good and vote for poor add. One worse than chance adds none."""
-        on_good, on_poor = np.array(self.accuracy_on_good), np.array(self.accuracy_on_poor)
-        return np.log(on_good / (1 - on_poor)).clip(min=0), np.log((1 - on_good) / on_poor).clip(max=0)
-
-    def posterior(self, votes: Sequence[Column]) -> Column:
-        """The probability that a document with these votes is good."""
-        weights = [
-            F.when(vote == GOOD, float(for_good)).when(vote == POOR, float(for_poor)).otherwise(0.0)
-            for vote, for_good, for_poor in zip(votes, *self.evidence(), strict=True)
-        ]
-        return logistic(sum(weights, F.lit(self.prior_log_odds)))
-
-
-def fit_label_model(rows: DataFrame, votes: Sequence[Column]) -> LabelModel:
-    """Expectation-maximisation over the votes of all rows, which Spark first reduces to a count per pattern."""
-    if not 0 < len(votes) <= MOST_RULES:
-        raise ValueError(f"A label model takes 1 to {MOST_RULES} rules")
-    counted = sorted(rows.groupBy(F.array(*votes)).count().collect())
-    patterns = np.array([pattern for pattern, _ in counted], int).reshape(-1, len(votes))
-    counts = np.array([count for _, count in counted], float)
-    says_good, says_poor, has_voted = patterns == GOOD, patterns == POOR, patterns != ABSTAIN
-
-    def maximise(good: np.ndarray, poor: np.ndarray) -> LabelModel:
-        return LabelModel(
-            float(_estimate(good.sum(), good.sum() + poor.sum(), _BELIEVED_GOOD_SHARE)),
-            tuple(_estimate(good @ says_good, good @ has_voted, _BELIEVED_ON_GOOD).tolist()),
-            tuple(_estimate(poor @ says_poor, poor @ has_voted, _BELIEVED_ON_POOR).tolist()),
-        )
-
-    chances = np.zeros(len(counts))
-    model = maximise(chances, chances)
+    accuracy_on_good: Sequence[float]
+    accuracy_on_poor: Sequence[float]
+
+    def posterior(self, votes: Sequence[str]) -> Column:
+        """The probability that a document is good, from the columns of its votes.
+
+        Each vote adds its log odds. An abstention adds none, and nor does a rule that is worse than chance.
+        """
+        terms = [f"{math.log(self.good_share / (1 - self.good_share))}D"]
+        for vote, on_good, on_poor in zip(votes, self.accuracy_on_good, self.accuracy_on_poor, strict=True):
+            for_good, for_poor = max(math.log(on_good / (1 - on_poor)), 0), min(math.log((1 - on_good) / on_poor), 0)
+            terms.append(f"CASE {vote} WHEN {GOOD} THEN {for_good}D WHEN {POOR} THEN {for_poor}D ELSE 0 END")
+        return logistic(F.expr(" + ".join(terms)))
+
+    def distance_to(self, other: "LabelModel") -> float:
+        return math.dist(*([one.good_share, *one.accuracy_on_good, *one.accuracy_on_poor] for one in (self, other)))
+
+
+def fit_label_model(rows: DataFrame, votes: Sequence[str]) -> LabelModel:
+    """Expectation-maximisation over the votes of all rows.
+
+    The rows are first reduced to a count per pattern of votes, of which there are 3^rules at most.
+    Each step is then one small aggregation, whatever the size of the corpus.
+    """
+    names = [f"vote_{number}" for number in range(len(votes))]
+    patterns = materialize(rows.selectExpr(*votes).toDF(*names).groupBy(*names).count())
+    estimates = [
+        _estimate("good", "count", _BELIEVED_GOOD_SHARE),
+        _accuracies(names, "good", GOOD, _BELIEVED_ON_GOOD),
+        _accuracies(names, "count - good", POOR, _BELIEVED_ON_POOR),
+    ]
+    model = LabelModel(_BELIEVED_GOOD_SHARE, [_BELIEVED_ON_GOOD] * len(votes), [_BELIEVED_ON_POOR] * len(votes))
     for _ in range(_MOST_STEPS):
-        for_good, for_poor = model.evidence()
-        log_odds = model.prior_log_odds + says_good @ for_good + says_poor @ for_poor
-        before, chances = chances, 1 / (1 + np.exp(-log_odds))
-        model = maximise(counts * chances, counts * (1 - chances))
-        if np.abs(chances - before).max(initial=0) < _TOLERANCE:
+        expected = patterns.withColumn("good", F.col("count") * model.posterior(names))
+        before, model = model, LabelModel(*expected.selectExpr(*estimates).first())
+        if model.distance_to(before) < _TOLERANCE:
             break
     return model
 
 
-def _estimate(hits: np.ndarray, trials: np.ndarray, believed: float) -> np.ndarray:
-    return (hits + believed * _BELIEF_WEIGHT) / (trials + _BELIEF_WEIGHT)
+def _accuracies(votes: Sequence[str], documents: str, right_vote: int, believed: float) -> str:
+    """Aggregate: for each rule, the share of those ``documents`` on which it votes that get the right vote."""
+    shares = (
+        _estimate(f"if({vote} = {right_vote}, {documents}, 0)", f"if({vote} != {ABSTAIN}, {documents}, 0)", believed)
+        for vote in votes
+    )
+    return f"array({', '.join(shares)})"
+
+
+def _estimate(hits: str, trials: str, believed: float) -> str:
+    return f"(ifnull(sum({hits}), 0) + {believed * _BELIEF_WEIGHT}D) / (ifnull(sum({trials}), 0) + {_BELIEF_WEIGHT}D)"

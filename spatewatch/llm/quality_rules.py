@@ -108,7 +108,7 @@ def judge_documents(
     """
     measured = materialize(measure_texts(docs, identifier, text))
     voted = measured.withColumn("votes", F.struct(*(rule.vote().alias(rule.name) for rule in rules)))
-    votes = [F.col("votes")[rule.name] for rule in rules]
+    votes = [f"votes.`{rule.name}`" for rule in rules]
     probability = fit_label_model(voted, votes).posterior(votes)
     failed = F.expr(f"n_words < {FEWEST_WORDS} OR 100 * n_repeat_words > {MOST_REPEATED_PERCENT} * n_words")
     verdict = {
