@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spatewatch.llm.batches import Batches, map_batches
-from spatewatch.llm.tables import join_groups
-from spatewatch.workspace import materialize
+from spatewatch.llm.tables import join_groups, store
 
 LINK = "node long, root long"
 
@@ -22,14 +21,14 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns of long integers. Every task first shrinks its own links to stars, which
     settles a small graph. Large-star and small-star steps then follow until only stars are left; each
-    is checkpointed, and their number grows with the logarithm of a component's size at most squared.
+    is stored, and their number grows with the logarithm of a component's size at most squared.
     """
     links = links.toDF("node", "root")
     while True:
-        links = materialize(map_batches(links.hint("rebalance", "root"), _local_stars, LINK).distinct())
+        links = store(map_batches(links.hint("rebalance", "root"), _local_stars, LINK).distinct(), "stars")
         if _are_stars(links):
             return links
-        links = _small_star(materialize(_large_star(links)))
+        links = _small_star(store(_large_star(links), "stars"))
 
 
 def with_roots(rows: DataFrame, components: DataFrame) -> DataFrame:

@@ -98,7 +98,7 @@ def near_duplicate_groups(
 
     entries = rows.where("row = node").select(F.explode("signatures").alias("bucket"), "node")
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("members"))
-    entries = materialize(join_groups(entries, buckets.where("members > 1"), "bucket", "inner"))
+    entries = store(join_groups(entries, buckets.where("members > 1"), "bucket", "inner"), "buckets")
     candidates = _candidates(keyed, sketched, entries, method)
 
     components = connected_components(_links_to_leaders(entries, candidates, method))
@@ -119,7 +119,9 @@ def _candidates(keyed: DataFrame, sketched: DataFrame, entries: DataFrame, metho
     nodes = entries.groupBy("node").agg(F.sum("members").alias("centrality"))
     marked = sketched.select("row_key", F.col("row").alias("node")).join(nodes, "node", "left")
     wanted = marked.groupBy("row_key").agg(
-        F.max_by("node", "centrality").alias("node"), F.max("centrality").alias("centrality"), F.count("*").alias("members")
+        F.max_by("node", "centrality").alias("node"),
+        F.max("centrality").alias("centrality"),
+        F.count("*").alias("members"),
     )
     texts = join_groups(keyed, wanted.dropna(), "row_key", "inner")
     shingles = apply_to_texts(method.packed_shingles, "text", "binary").alias("shingles")
@@ -128,6 +130,7 @@ def _candidates(keyed: DataFrame, sketched: DataFrame, entries: DataFrame, metho
 
 
 def _links_to_leaders(entries: DataFrame, candidates: DataFrame, method: OrderMinHash) -> DataFrame:
+    """The similar pairs of a text and the leader of one of its buckets. Each pair is aligned once."""
     ranked = entries.join(candidates.select("node", "centrality"), "node")
     leaders = ranked.groupBy("bucket", "members").agg(F.max(F.struct("centrality", "node"))["node"].alias("root"))
     led = join_groups(entries.drop("members"), leaders, "bucket", "inner")
@@ -139,7 +142,10 @@ def _links_to_leaders(entries: DataFrame, candidates: DataFrame, method: OrderMi
     return map_batches(both, lambda batches: map(method.similar_pairs, batches), LINK)
 
 
-def _remaining_links(entries: DataFrame, candidates: DataFrame, components: DataFrame, method: OrderMinHash) -> DataFrame:
+def _remaining_links(
+    entries: DataFrame, candidates: DataFrame, components: DataFrame, method: OrderMinHash
+) -> DataFrame:
+    """Links between the roots of those ``components`` that have similar texts in one bucket."""
     load = F.greatest(F.col("length") / method.block_shingles, F.lit(1 / method.block_texts))
     nodes = with_roots(candidates.select("node", load.alias("load")), components)
     contested = _contested(entries.join(nodes, "node"))
@@ -188,6 +194,7 @@ def _with_enough_in_common(texts: DataFrame, threshold: float) -> DataFrame:
 
 
 def _groups(rows: DataFrame, components: DataFrame, identifier: str) -> DataFrame:
+    """Carry each component's first row and size back to its texts, and from those to their copies."""
     precedence = F.struct(F.isnull("row_key.id").alias("is_null"), "row_key.id", "row")
     texts = rows.groupBy("node").agg(F.min(precedence).alias("first"), F.count("*").alias("rows"))
     texts = materialize(with_roots(texts, components))

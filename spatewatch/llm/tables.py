@@ -1,5 +1,7 @@
 """Intermediate tables, and carrying decisions about groups back to their rows however large a group is."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,11 @@ _BYTES_WORTH_A_TASK = 256 * 1024
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` as Parquet in the shared folder and read them back, so that later passes can skip columns."""
+    """Write ``rows`` as Parquet in the shared folder and read them back.
+
+    Unlike a checkpoint, this lets later passes skip columns, and gives the optimizer a true size in
+    place of an estimate that every join would multiply further.
+    """
     folder = new_folder(rows.sparkSession, purpose)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
@@ -33,12 +39,15 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, how: str = "left")
     Groups that prove small enough are broadcast. Otherwise a group with more members than one task
     should take is salted into lanes, which are so wide that ``MOST_SALTED_KEYS`` groups at most need any.
     """
-    groups, facts = materialize_and_measure(groups, size=total_bytes(groups), rows=F.sum("members"))
+    measures = {"size": total_bytes(groups), "rows": F.sum("members"), "most": F.max("members")}
+    groups, facts = materialize_and_measure(groups, **measures)
     if fits_broadcast(groups, facts["size"]):
         return rows.join(F.broadcast(groups), key, how)
 
     total = facts["rows"] or 0
     lane_rows = max(rows_per_task(rows.sparkSession, total), total // MOST_SALTED_KEYS)
+    if (facts["most"] or 0) <= lane_rows:
+        return rows.join(groups.hint("merge"), key, how)
     lanes = F.ceil(F.col("members") / lane_rows)
     hot = F.broadcast(groups.where(lanes > 1).select(key, lanes.alias("lanes")))
     own_lane = F.pmod(F.spark_partition_id(), F.coalesce("lanes", F.lit(1)))
@@ -64,4 +73,6 @@ def repeat_rows(rows: DataFrame, key: Column, plan: DataFrame) -> DataFrame:
         left_over = changed.select("row_key", F.expr("copies % members AS times")).where("times > 0")
         takers = keyed.join(broadcast_if_small(left_over, facts["size"]), "row_key")
         shares = shares.union(takers.groupBy("row_key").agg(F.first("row"), F.first("times")).drop("row_key"))
-    return shares.select("row", F.explode(F.array_repeat(F.lit(0), F.col("times").cast("int")))).select("row.*")
+    times = f"times_{uuid.uuid4().hex}"
+    unpacked = shares.select("row.*", F.col("times").cast("int").alias(times))
+    return unpacked.withColumn(times, F.explode(F.array_repeat(F.lit(0), F.col(times)))).drop(times)
