@@ -99,4 +99,8 @@ def _cluster(contexts: np.ndarray, classes: int) -> np.ndarray:
         centres = (np.eye(classes, dtype=np.float32)[class_of] * totals).T @ profiles
         centres /= np.linalg.norm(centres, axis=1, keepdims=True).clip(min=1)
         class_of = (profiles @ centres.T).argmax(axis=1)
+    # Attention cannot tell the symbols of one class apart, so no class is left unused.
+    used, leaders = np.unique(class_of, return_index=True)
+    unused, followers = np.setdiff1d(np.arange(classes), used), np.setdiff1d(np.arange(len(class_of)), leaders)
+    class_of[followers[: len(unused)]] = unused[: len(followers)]
     return class_of
