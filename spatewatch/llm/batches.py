@@ -157,7 +157,7 @@ class Pieces:
 def remembering[T](function: Callable[[str], T]) -> Callable[[Iterable[str]], list[T]]:
     """``function`` for many strings, with a memory of fixed size for the short ones that came last."""
     remembered = lru_cache(REMEMBERED_WORDS)(function)
-    return lambda words: [remembered(word) if len(word) <= LONGEST_REMEMBERED_WORD else function(word) for word in words]
+    return lambda words: [(remembered if len(word) <= LONGEST_REMEMBERED_WORD else function)(word) for word in words]
 
 
 def _let_workers_import_package() -> None:

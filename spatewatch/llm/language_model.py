@@ -110,14 +110,19 @@ def with_model_scores(docs: DataFrame, reader: SubwordReader, model: LanguageMod
     Null is empty. A text's score does not depend on other rows, and nothing is shuffled.
     """
     shared_reader, shared_model = map(docs.sparkSession.sparkContext.broadcast, (reader, model))
-    scores = apply_to_texts(lambda texts: shared_model.value.scores(shared_reader.value.packed_ids(texts)), text, _SCORE)
-    both = docs.withColumn("score", scores)
+
+    def scores(texts: pa.Array) -> pa.Array:
+        return shared_model.value.scores(shared_reader.value.packed_ids(texts))
+
+    both = docs.withColumn("score", apply_to_texts(scores, text, _SCORE))
     return both.withColumns({"score": F.col("score.score"), "n_subwords": F.col("score.n_subwords")})
 
 
 @contextmanager
-def _encoded(docs: DataFrame, reader: SubwordReader, training: Training, text: str, **more: Column) -> Iterator[DataFrame]:
-    """The ``ids`` of each text, with a unique ``number`` and its ``part``, in the shared folder while they are needed."""
+def _encoded(
+    docs: DataFrame, reader: SubwordReader, training: Training, text: str, **more: Column
+) -> Iterator[DataFrame]:
+    """The ``ids`` of each text, with a unique ``number`` and its ``part``, stored for as long as they are needed."""
     spark = docs.sparkSession
     shared, beside = spark.sparkContext.broadcast(reader), new_folder(spark, "subwords")
     ids = apply_to_texts(lambda texts: shared.value.packed_ids(texts), text, "binary")
@@ -152,7 +157,8 @@ def _count_direct_path(encoded: DataFrame, size: int, id_type: np.dtype, shape:
             yield pa.record_batch([*np.divmod(pairs, size), np.bincount(places, counts)], ["last", "next", "uses"])
 
     uses = F.sum("uses").alias("uses")
-    pairs = materialize(map_batches(encoded, count_pairs, "last long, next long, uses double").groupBy("last", "next").agg(uses))
+    partial = map_batches(encoded, count_pairs, "last long, next long, uses double")
+    pairs = materialize(partial.groupBy("last", "next").agg(uses))
     singles, counts = pairs.groupBy("next").agg(uses).toArrow(), np.zeros(size)
     counts[singles["next"].to_numpy()] = singles["uses"].to_numpy()
 

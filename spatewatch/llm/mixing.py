@@ -23,6 +23,8 @@ from spatewatch.workspace import materialize, materialize_and_measure
 
 DEFAULT_FAN_IN = 4096
 
+_NODE = ("source", "node")
+
 # Adds a ``weight`` to a table that has one row per ``source``.
 Weighting = Callable[[DataFrame], DataFrame]
 
@@ -142,12 +144,13 @@ def _round_in_tree(entrants: DataFrame, largest_source: int, fan_in: int) -> Dat
     decided, reach = [], 1
     while reach < largest_source:
         decided.append(rows.where(~is_open))
-        lined_up = rows.where(is_open).repartition("source", "node").sortWithinPartitions("source", "node", "lot", "size")
+        lined_up = rows.where(is_open).repartition(*_NODE).sortWithinPartitions(*_NODE, "lot", "size")
         rows = materialize(map_batches(lined_up, _trade_within_nodes, lined_up.schema.toNullable().toDDL()))
         rows = rows.withColumns({"node": F.floor(F.col("node") / fan_in), "lot": F.xxhash64("lot")})
         reach *= fan_in
     last_draw = F.shiftrightunsigned("lot", 11) / 2.0**53
-    return reduce(DataFrame.unionByName, decided, rows.withColumn("chance", (last_draw < F.col("chance")).cast("double")))
+    decided.append(rows.withColumn("chance", (last_draw < F.col("chance")).cast("double")))
+    return reduce(DataFrame.unionByName, decided)
 
 
 def _trade_within_nodes(batches: Batches) -> Iterator[pa.RecordBatch]:

@@ -180,8 +180,10 @@ def with_token_ids(docs: DataFrame, tokenizer: str | Path, text: str = "text") -
     return docs.withColumn("token_ids", apply_to_texts(lambda texts: codec.value.encode_all(texts), text, "array<int>"))
 
 
-def with_decoded_text(docs: DataFrame, tokenizer: str | Path, ids: str = "token_ids", readable: bool = False) -> DataFrame:
-    """Add or replace ``decoded``: the text of each list of ids. Null and unknown ids are skipped; a null list is empty."""
+def with_decoded_text(
+    docs: DataFrame, tokenizer: str | Path, ids: str = "token_ids", readable: bool = False
+) -> DataFrame:
+    """Add or replace ``decoded``, the text of the ids. Null and unknown ids are skipped, and a null list is empty."""
     codec = docs.sparkSession.sparkContext.broadcast(Codec(Vocabulary(tokenizer), readable))
     return docs.withColumn("decoded", apply_to_arrays(lambda lists: codec.value.decode_all(lists), ids, "string"))
 

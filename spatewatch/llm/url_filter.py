@@ -16,7 +16,7 @@ from spatewatch.llm.tables import join_groups, store
 from spatewatch.operators.joins import broadcast_if_small, total_bytes
 from spatewatch.workspace import materialize, materialize_and_measure
 
-ALLOW, BLOCK = "allow", "block"
+ALLOW, BLOCK = VERDICTS = ("allow", "block")
 
 # A host's links are stored in lists of about this length, so that no task gets all links of a hub.
 LINKS_PER_ROW = 10_000
@@ -35,7 +35,7 @@ class UrlRule:
     path: str = "/"
 
     def __post_init__(self) -> None:
-        if self.verdict not in (ALLOW, BLOCK) or not self.host or self.host != self.host.lower():
+        if self.verdict not in VERDICTS or not self.host or self.host != self.host.lower():
             raise ValueError(f"A rule needs the verdict {ALLOW} or {BLOCK} and a host in lower case")
 
     @property
@@ -98,7 +98,7 @@ def host_standing(links: DataFrame, seeds: DataFrame, propagation: Propagation =
     parts = heirs.select("node", "part")
 
     restart = seeds.select(F.struct("verdict", "host").alias("node")).distinct().withColumn("mass", F.lit(1.0))
-    totals = {verdict: F.expr(f"coalesce(sum(if(node.verdict = '{verdict}', mass, 0)), 0)") for verdict in (ALLOW, BLOCK)}
+    totals = {verdict: F.expr(f"coalesce(sum(if(node.verdict = '{verdict}', mass, 0)), 0)") for verdict in VERDICTS}
     restart, put_in = materialize_and_measure(restart, size=total_bytes(restart), **totals)
     standing, now = restart, put_in
     while True:
@@ -139,8 +139,9 @@ def judge_urls(
     matched = located.withColumn("match", F.coalesce(*matches, F.lit(None).cast("array<string>")))
     ruled = matched.selectExpr("id", "host", "path", "match[0] AS rule", "match[1] AS ruling")
 
-    majority = [F.when(2 * F.count_if(F.col("ruling") == verdict) > F.count("*"), verdict) for verdict in (ALLOW, BLOCK)]
-    hosts = materialize(ruled.groupBy("host").agg(F.count("*").alias("members"), F.coalesce(*majority).alias("verdict")))
+    majority = [F.when(2 * F.count_if(F.col("ruling") == verdict) > F.count("*"), verdict) for verdict in VERDICTS]
+    hosts = ruled.groupBy("host").agg(F.count("*").alias("members"), F.coalesce(*majority).alias("verdict"))
+    hosts = materialize(hosts)
     all_seeds = hosts.select("host", "verdict")
     if seeds is not None:
         all_seeds = all_seeds.union(seeds.select("host", "verdict"))

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from spatewatch.llm.batches import map_cogroups, map_groups
@@ -43,7 +43,8 @@ class CosineSearch:
         centres, radii = _unit_vectors(cells["centre"]), cells["radius"].to_numpy()
         named = cells.select(["cell", "blocks"]).to_struct_array().combine_chunks()
         rows, columns = np.nonzero(may_hold_pairs(centres @ centres.T, radii, radii, self.threshold))
-        lists = pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(cells) + 1)).astype(np.int32), named.take(columns))
+        bounds = np.searchsorted(rows, np.arange(len(cells) + 1))
+        lists = pa.ListArray.from_arrays(bounds.astype(np.int32), named.take(columns))
         return cells.select(["cell", "members", "blocks"]).append_column("neighbours", lists)
 
     def pairs(self, tile: pa.Table) -> Iterator[Pairs]:
@@ -91,7 +92,7 @@ def near_duplicate_vectors(
     """
     rows = _rows(embeddings, identifier, vector, label)
     points = _points(rows)
-    found = materialize(map_groups(_tiles(points, search).groupBy(*_TILE), search.summed_pairs, "node long, root long, links long"))
+    found = materialize(map_groups(_tiles(points, search), search.summed_pairs, "node long, root long, links long"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     placed = with_roots(points.drop("space", "vector"), connected_components(found.select("node", "root")))
     placed = materialize(placed.join(links, "node", "left").where("copies > 1 OR links > 0"))
@@ -123,7 +124,7 @@ def similar_vector_pairs(
     """
     points = _points(_rows(embeddings, identifier, vector, label))
     kind = points.schema["id"].dataType.simpleString()
-    pairs = map_groups(_tiles(points, search).groupBy(*_TILE), search.listed_pairs, f"one {kind}, other {kind}, cosine double")
+    pairs = map_groups(_tiles(points, search), search.listed_pairs, f"one {kind}, other {kind}, cosine double")
     return pairs.selectExpr("least(one, other) AS low_id", "greatest(one, other) AS high_id", "cosine")
 
 
@@ -135,7 +136,10 @@ def _rows(embeddings: DataFrame, identifier: str, vector: str, label: str | None
     space = F.to_json(F.struct(group.alias("label"), F.size(values).alias("length")))
     digest = F.concat_ws(" ", *(F.hex(F.xxhash64(F.lit(half), space, values)) for half in range(2)))
     return embeddings.select(
-        F.col(identifier).alias("id"), space.alias("space"), values.alias("vector"), F.when(can_link, digest).alias("digest")
+        F.col(identifier).alias("id"),
+        space.alias("space"),
+        values.alias("vector"),
+        F.when(can_link, digest).alias("digest"),
     )
 
 
@@ -155,14 +159,15 @@ def _in_cells(points: DataFrame, search: CosineSearch) -> tuple[DataFrame, DataF
         F.min_by("node", "digest").alias("cell"), F.min_by("vector", "digest").alias("centre")
     )
     pivots = materialize(pivots)
-    offered = pivots.select(F.col("space").alias("of_space"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("for_part"), "cell", "centre")
+    every_part = F.explode(F.sequence(F.lit(0), parts - 1)).alias("for_part")
+    offered = spread_by(pivots, ["cell"]).select(F.col("space").alias("of_space"), every_part, "cell", "centre")
     sides = dealt.groupBy("space", "part").cogroup(offered.groupBy("of_space", "for_part"))
     placed = map_cogroups(sides, _nearest_pivots, f"{dealt.schema.toNullable().toDDL()}, cell long, distance double")
     return materialize(placed.drop("digest", "members", "part")), pivots.select("space", "cell", "centre")
 
 
-def _tiles(points: DataFrame, search: CosineSearch) -> DataFrame:
-    """Each point once for every block that its own block has to meet."""
+def _tiles(points: DataFrame, search: CosineSearch) -> GroupedData:
+    """The points by tile. Each is there once for every block that its own block has to meet."""
     placed, centres = _in_cells(points, search)
     extents = placed.groupBy("cell").agg(F.count("*").alias("members"), F.max("distance").alias("radius"))
     cells = extents.join(centres, "cell").withColumn("blocks", F.ceil(F.col("members") / search.block_vectors))
@@ -171,8 +176,14 @@ def _tiles(points: DataFrame, search: CosineSearch) -> DataFrame:
     met = met.withColumn("neighbour", F.explode("neighbours"))
     met = met.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("neighbour.blocks") - 1)))
     own, other = F.array("cell", F.pmod(F.xxhash64("node"), "blocks")), F.array("neighbour.cell", "block")
-    sides = {"low": F.least(own, other), "high": F.greatest(own, other), "is_low": own <= other, "is_high": own >= other}
-    return spread_by(met.withColumns(sides).select("space", "node", "id", "copies", "vector", *sides), _TILE)
+    sides = {
+        "low": F.least(own, other),
+        "high": F.greatest(own, other),
+        "is_low": own <= other,
+        "is_high": own >= other,
+    }
+    tiled = met.withColumns(sides).select("space", "node", "id", "copies", "vector", *sides)
+    return spread_by(tiled, _TILE).groupBy(*_TILE)
 
 
 def _nearest_pivots(points: pa.Table, pivots: pa.Table) -> pa.Table:

@@ -133,7 +133,8 @@ class Vocabulary:
 
     @cached_property
     def _text_handling(self) -> tuple:
-        steps = Tokenizer.from_str(json.dumps({**self._text_steps, "model": {"type": "BPE", "vocab": {}, "merges": []}}))
+        no_model = {"type": "BPE", "vocab": {}, "merges": []}
+        steps = Tokenizer.from_str(json.dumps({**self._text_steps, "model": no_model}))
         longest_first = sorted(self.special_ids, key=len, reverse=True)
         special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         return special, steps.normalizer, steps.pre_tokenizer
@@ -147,7 +148,11 @@ def _is_supported(description: dict) -> bool:
     def steps(name: str, members: str) -> list[dict]:
         return description[name].get(members, [description[name]]) if description[name] else []
 
-    model, splitters = description["model"], steps("pre_tokenizer", "pretokenizers")
+    model = description["model"]
+    splitters = [
+        {option: value for option, value in step.items() if option != "trim_offsets"}
+        for step in steps("pre_tokenizer", "pretokenizers")
+    ]
     endings = {"", model.get("end_of_word_suffix") or ""}
     return (
         model["type"] == "BPE"
@@ -155,10 +160,7 @@ def _is_supported(description: dict) -> bool:
         and all(symbol + ending in model["vocab"] for symbol in byte_alphabet() for ending in endings)
         and all(step in _KNOWN_NORMALIZERS for step in steps("normalizer", "normalizers"))
         and all(step["type"] == "ByteLevel" for step in steps("decoder", "decoders"))
-        and any(
-            len(known) == len(splitters) and all(wanted.items() <= step.items() for wanted, step in zip(known, splitters))
-            for known in _KNOWN_SPLITTERS
-        )
+        and splitters in _KNOWN_SPLITTERS
         and not any(
             any(map(token.get, _UNSUPPORTED_TOKEN_OPTIONS)) or set(token["content"]) & set(f" {_WORD_CLOSERS}")
             for token in description["added_tokens"]

@@ -31,8 +31,17 @@ from spatewatch.functions.draws import uniform_draw
 from spatewatch.llm.batches import SLICE_BYTES, Batches, apply_to_arrays, map_batches
 from spatewatch.llm.columns import text_or_empty
 from spatewatch.llm.tables import join_groups, store
-from spatewatch.llm.warc_records import INFO, RESPONSE, Capture, compressed, described, info_record, page_record, read_records
-from spatewatch.workspace import materialize_and_measure
+from spatewatch.llm.warc_records import (
+    INFO,
+    RESPONSE,
+    Capture,
+    compressed,
+    described,
+    info_record,
+    page_record,
+    read_records,
+)
+from spatewatch.workspace import materialize, materialize_and_measure
 
 MANIFEST = pa.schema(
     {
@@ -89,7 +98,12 @@ class ArchiveLayout:
 
 
 def write_archive(
-    pages: DataFrame, folder: str, layout: ArchiveLayout, identifier: str = "page_id", url: str = "url", html: str = "html"
+    pages: DataFrame,
+    folder: str,
+    layout: ArchiveLayout,
+    identifier: str = "page_id",
+    url: str = "url",
+    html: str = "html",
 ) -> DataFrame:
     """Write a record for each row of ``pages``, and return the manifest. A finished archive is never overwritten.
 
@@ -103,8 +117,9 @@ def write_archive(
     if files.exists(f"{folder}/manifest"):
         raise FileExistsError(f"{folder} already holds an archive")
 
-    rows = _planned_records(pages.select(F.col(identifier).cast("long"), url, html).toDF("page_id", "url", "html"), layout)
-    listed = map_batches(rows, lambda batches: _write_shards(batches, folder, layout), from_arrow_schema(MANIFEST).toDDL())
+    fields = pages.select(F.col(identifier).cast("long"), F.make_valid_utf8(url), text_or_empty(html).cast("binary"))
+    rows = _planned_records(fields.toDF("page_id", "url", "payload"), layout)
+    listed = map_batches(rows, lambda batches: _write_shards(batches, folder, layout), _ddl(MANIFEST))
     with files.scratch_beside(f"{folder}/manifest") as scratch:
         listed.repartition(1).sortWithinPartitions("file").write.json(f"{scratch}/manifest")
         files.rename(f"{scratch}/manifest", f"{folder}/manifest")
@@ -112,14 +127,14 @@ def write_archive(
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(from_arrow_schema(MANIFEST)).json(literal_glob(f"{folder}/manifest"), mode="FAILFAST")
+    return spark.read.schema(_ddl(MANIFEST)).json(literal_glob(f"{folder}/manifest"), mode="FAILFAST")
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """A row of ``RECORD`` for each response and revisit. Files and records that fail their digests raise an error."""
     manifest, folder = read_manifest(spark, folder), FileSystem(spark, folder).qualified(folder)
     dealt = manifest.repartition(min(max(manifest.count(), 1), MOST_SHARDS))
-    return map_batches(dealt, lambda batches: _read_files(batches, folder), from_arrow_schema(RECORD).toDDL())
+    return map_batches(dealt, lambda batches: _read_files(batches, folder), _ddl(RECORD))
 
 
 def restore_pages(records: DataFrame) -> DataFrame:
@@ -134,16 +149,15 @@ def restore_pages(records: DataFrame) -> DataFrame:
 
 
 def _planned_records(pages: DataFrame, layout: ArchiveLayout) -> DataFrame:
-    """The records in order, a shard to a partition. Revisits lose their payload before the shuffle."""
-    rows = pages.select("page_id", F.make_valid_utf8("url").alias("url"), text_or_empty("html").cast("binary").alias("payload"))
-    rows = rows.withColumns({"digest": F.sha2("payload", 256), "payload_bytes": F.length("payload").cast("long")})
+    """The records in order, a shard to a partition. Revisits lose their payload before they are sorted."""
+    rows = pages.withColumns({"digest": F.sha2("payload", 256), "payload_bytes": F.length("payload").cast("long")})
     # Flipping the sign bit makes the hex digits of an id sort like the id.
     id_digits = F.lpad(F.hex(F.col("page_id").bitwiseXOR(-(2**63))), 16, "0")
     key = F.concat_ws("\0", text_or_empty("url"), F.coalesce(id_digits, F.lit("null")), "digest")
     rows = rows.withColumn("key", key.cast("binary"))
 
     precedence = F.struct(F.isnull("page_id").alias("is_null"), "page_id", "url")
-    index, _ = materialize_and_measure(rows.drop("payload"), rows=F.count("*"))
+    index = materialize(rows.drop("payload"))
     large = index.where(F.col("payload_bytes") >= layout.least_revisited_bytes)
     repeated = large.groupBy("digest").agg(F.min(precedence).alias("original"), F.count("*").alias("members"))
     repeated = repeated.where("members > 1")
@@ -258,5 +272,9 @@ def _read_files(batches: Batches, folder: str) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(rows, RECORD)
 
 
+def _ddl(schema: pa.Schema) -> str:
+    return from_arrow_schema(schema).toDDL()
+
+
 def _open_folder(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(quote(folder, safe=":/@"))

@@ -87,7 +87,7 @@ def _count_in_batches(batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counted = [pa.table({"word": pa.array([_END], batch["text"].type), "uses": [len(batch)]})]
         for words in (Pieces.words(pc.ascii_lower(texts)) for texts in slices(batch["text"])):
-            counted.append(pa.table({"word": words.distinct, "uses": np.bincount(words.codes, None, len(words.distinct))}))
+            counted.append(pa.table({"word": words.distinct, "uses": np.bincount(words.codes)}))
         summed = pa.concat_tables(counted).group_by("word", use_threads=False).aggregate([("uses", "sum")])
         yield from summed.rename_columns({"uses_sum": "uses"}).to_batches()
 
@@ -105,5 +105,5 @@ def _look_up(texts: pa.Array, common: pa.Table) -> pa.Array:
         bounds_of(np.bincount(owners, minlength=len(texts))).astype(np.int32),
         pa.StructArray.from_arrays([words.distinct.take(codes), times], ["word", "times"]),
     )
-    found = {"words": words.counts, "known": words.total(uses > 0), "log_uses": words.total(np.log10(uses + 1)), "rest": rest}
-    return pa.StructArray.from_arrays(list(found.values()), list(found))
+    found = [words.counts, words.total(uses > 0), words.total(np.log10(uses + 1)), rest]
+    return pa.StructArray.from_arrays(found, ["words", "known", "log_uses", "rest"])
