@@ -1,7 +1,8 @@
 """From raw documents to training tokens: filter twice, deduplicate, mix and encode.
 
 Every stage takes the session, all documents that the stage before it kept, and the folder of input
-tables. All but the last return the columns that they were given.
+tables. All but the last return the columns that they were given, unchanged whatever they are called.
+Any column may hold nulls, texts count in full however long they are, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,10 @@ from spatewatch.llm.vocabulary import tokenizer_file
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is too short or repetitive, or what the rules' weighted votes call poor."""
+    """Drop what is too short or repetitive, or what the rules' weighted votes call poor.
+
+    Null and empty texts are too short. Repeated rows stay or go together.
+    """
     return keep_by_rules(docs)
 
 
@@ -26,22 +30,33 @@ def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Drop the lowest quantile by pairwise ranking.
 
     The ranker learns from the labelled originals, because the rules have left few poor examples in ``docs``.
+    A null text is ranked as an empty one. Repeated rows stay or go together, and ties at the cut stay.
     """
     return keep_by_ranking(docs, standard_ranker(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    One of several repeated rows stays, a null id comes last, and null and empty texts form one group.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its target share. A repeated one is two equal rows."""
+    """Leave out or repeat documents until each source has its target share. A repeated one is two equal rows.
+
+    Null is a source of its own, null and empty texts weigh nothing, and each of several equal rows counts.
+    """
     return apply_mix(docs, standard_mix(docs))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids``, their number, and a digest of what they decode to."""
+    """Replace each text by its ``token_ids``, their number, and a digest of what they decode to.
+
+    Null and empty texts have no ids, and repeated rows stay. Columns named ``token_ids``, ``n_tokens``,
+    ``decoded`` or ``decoded_sha256`` give way.
+    """
     encoded = with_round_trip(docs, tokenizer_file(ENCODING_TOKENIZER))
     measures = {"n_tokens": F.size("token_ids").cast("long"), "decoded_sha256": F.sha2("decoded", 256)}
     return encoded.withColumns(measures).drop("text", "decoded")
