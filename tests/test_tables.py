@@ -1,3 +1,4 @@
+import json
 import uuid
 from collections import Counter
 from datetime import date
@@ -131,8 +132,12 @@ def test_a_commit_costs_the_same_after_ten_and_after_two_thousand(spark, tmp_pat
     monkeypatch.setattr(table, "stage", stage_without_spark)
     for name in ("exists", "find", "make_folder", "read", "write", "rename"):
         monkeypatch.setattr(FileSystem, name, counted(name, getattr(FileSystem, name)))
-    costs = list(map(commit, range(2001)))
-    assert costs[10] == costs[2000] and "listing of the table" not in costs[2000]
+    after_ten = list(map(commit, range(11)))[-1]
+    for number in range(12, 2000):
+        (folder := tmp_path / f"{'batch' if kind is AppendTable else 'version'}={number}").mkdir()
+        (folder / "_manifest.json").write_text(json.dumps({"version": number, "days": {str(MONDAY): 11}}))
+    commit(2000)
+    assert commit(2001) == after_ten and "listing of the table" not in after_ten
     assert "rename" not in commit(7)
 
 
