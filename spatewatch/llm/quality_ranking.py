@@ -27,7 +27,7 @@ PASS_MARK = 0.3
 _STRENGTH_LIMIT = 64
 _CELLS_PER_UNIT = 256
 
-_RIDGE = 1e-3
+_RIDGE = 0.01
 _LEAST_SPREAD = 0.02
 _MOST_NEWTON_STEPS = 50
 
@@ -134,12 +134,14 @@ def _quantiles(strengths: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 def _fit_pairs(winners: np.ndarray, losers: np.ndarray) -> tuple[np.ndarray, float]:
     """Newton's method on the mean of log(1 + exp(-w · (winner - loser))) plus a ridge.
 
-    Comparisons fix strengths only up to a constant; the offset puts 0 midway between the two sides.
+    Features are scaled by a robust standard deviation among the winners, so the ridge favours those in
+    which good texts hardly vary. Comparisons fix strengths only up to a constant; the offset puts 0
+    midway between the two sides.
     """
     weights = np.zeros(len(FEATURES))
     if not len(winners):
         return weights, 0.0
-    spread = np.sqrt(np.mean((winners - losers) ** 2, axis=0)).clip(min=_LEAST_SPREAD)
+    spread = (1.5 * np.median(np.abs(winners - np.median(winners, axis=0)), axis=0)).clip(min=_LEAST_SPREAD)
     differences = (winners - losers) / spread
     for _ in range(_MOST_NEWTON_STEPS):
         upset = np.exp(-np.logaddexp(0, differences @ weights))
