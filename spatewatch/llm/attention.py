@@ -115,7 +115,7 @@ class Network:
         """For each predicted place of each window, the natural log of its true class's chance; 0 for blanks."""
         targets = windows[:, -self.shape.stride :]
         chosen = self._forward(windows).chances.take(self._true_classes(targets))
-        return np.log(chosen).reshape(targets.shape) * (targets != self.shape.blank)
+        return np.log(np.where(targets == self.shape.blank, 1, chosen.reshape(targets.shape)))
 
     def gradient(self, windows: np.ndarray) -> np.ndarray:
         """The gradient of minus the sum of ``log_chances``, laid out like the parameters."""
