@@ -18,6 +18,8 @@ from spatewatch.llm.columns import text_or_empty
 # The text that a task works on at a time. A longer text is a slice of its own.
 SLICE_BYTES = 2 * 1024 * 1024
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 REMEMBERED_WORDS = 400_000
 LONGEST_REMEMBERED_WORD = 40
 
@@ -29,7 +31,7 @@ def apply_to_arrays(function: Callable[[pa.Array], pa.Array], values: Column | s
 
     It is declared nondeterministic only so that Catalyst does not copy it into a later filter.
     """
-    _let_workers_import_package()
+    _prepare_session()
 
     def on_batch(batch: pa.Array) -> pa.Array:
         return function(batch)
@@ -47,13 +49,13 @@ def apply_to_texts(function: Callable[[pa.Array], pa.Array], text: Column | str,
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], returns: str) -> DataFrame:
-    _let_workers_import_package()
+    _prepare_session()
     return rows.mapInArrow(function, returns)
 
 
 def map_groups(groups: GroupedData, function: Callable[[pa.Table], pa.Table], returns: str) -> DataFrame:
     """``function`` of each group, whose size the caller must have bounded."""
-    _let_workers_import_package()
+    _prepare_session()
 
     def on_group(group: pa.Table) -> pa.Table:
         return function(group)
@@ -64,17 +66,21 @@ def map_groups(groups: GroupedData, function: Callable[[pa.Table], pa.Table], re
 def map_cogroups(
     sides: PandasCogroupedOps, function: Callable[[pa.Table, pa.Table], pa.Table], returns: str
 ) -> DataFrame:
-    _let_workers_import_package()
+    _prepare_session()
     return sides.applyInArrow(function, returns)
 
 
 def slices(values: pa.Array) -> Iterator[pa.Array]:
     """Consecutive parts of an array of strings or bytes, of about ``SLICE_BYTES`` each. No value is cut."""
-    ends = np.cumsum(pc.binary_length(values).to_numpy(), dtype=np.int64)
-    cuts = [0, *(np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1), len(values)]
+    starts = bounds_of(pc.binary_length(values).to_numpy())[:-1]
+    cuts = [0, *(np.flatnonzero(np.diff(starts // SLICE_BYTES)) + 1), len(values)]
     return (values[start:stop] for start, stop in zip(cuts, cuts[1:]))
 
 
+def all_slices(batches: Batches, column: str) -> Iterator[pa.Array]:
+    return (part for batch in batches for part in slices(batch[column]))
+
+
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of an array of strings or bytes, and the bounds of each value in them."""
     wide = values.cast(pa.large_binary())
@@ -160,9 +166,16 @@ def remembering[T](function: Callable[[str], T]) -> Callable[[Iterable[str]], li
     return lambda words: [(remembered if len(word) <= LONGEST_REMEMBERED_WORD else function)(word) for word in words]
 
 
-def _let_workers_import_package() -> None:
-    """Local workers do not inherit ``sys.path``. A cluster gets the package installed or by ``--py-files``."""
-    context, root = SparkSession.active().sparkContext, str(Path(__file__).resolve().parents[2])
+def _prepare_session() -> None:
+    """Keep batches to one slice unless the session has a limit of its own, and let local workers find this package.
+
+    Spark's default of 64 MB, and results several times as large, would lie outside the executor's heap.
+    A cluster gets the package installed or by ``--py-files``; local workers do not inherit ``sys.path``.
+    """
+    spark = SparkSession.active()
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+    context, root = spark.sparkContext, str(Path(__file__).resolve().parents[2])
     paths = [path for path in context.environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if context.master.startswith("local") and root not in paths:
         context.environment["PYTHONPATH"] = os.pathsep.join([*paths, root])

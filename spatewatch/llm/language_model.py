@@ -9,6 +9,7 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +20,14 @@ from pyspark.sql import functions as F
 from spatewatch.filesystem import FileSystem
 from spatewatch.functions.draws import DEFAULT_SEED
 from spatewatch.llm.attention import Adam, Network, Shape, initial_parameters
-from spatewatch.llm.batches import Batches, apply_to_arrays, apply_to_texts, map_batches, run_sums, slices
+from spatewatch.llm.batches import Batches, all_slices, apply_to_arrays, apply_to_texts, map_batches, run_sums, slices
 from spatewatch.llm.subwords import DirectPath, SubwordReader, assign_symbols, unpacked_ids
 from spatewatch.llm.word_counts import count_words, look_up_common_words, unigram_scores
 from spatewatch.operators.columns import named
 from spatewatch.workspace import materialize, new_folder
 
 _WINDOWS_AT_ONCE = 64
+_SLICES_SUMMED_AT_ONCE = 16
 _SCORE = "score double, n_subwords long"
 
 
@@ -148,9 +150,9 @@ def _count_direct_path(encoded: DataFrame, size: int, id_type: np.dtype, shape:
     """Count all pairs of neighbouring ids in Spark, and fetch their sums per id and per pair of symbols."""
 
     def count_pairs(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for parts in batched(all_slices(batches, "ids"), _SLICES_SUMMED_AT_ONCE):
             counted = []
-            for ids, bounds in (unpacked_ids(part, id_type) for part in slices(batch["ids"])):
+            for ids, bounds in (unpacked_ids(part, id_type) for part in parts):
                 counted.append(np.unique(_preceding(ids, bounds, size) * size + ids, return_counts=True))
             pairs, counts = map(np.concatenate, zip(*counted))
             pairs, places = np.unique(pairs, return_inverse=True)
@@ -177,7 +179,7 @@ def _train_on(encoded: DataFrame, untrained: Broadcast, start: np.ndarray, rate:
         model, draws, seen = replace(untrained.value, parameters=start), np.random.default_rng(seed), 0
         network = model.network()
         optimizer = Adam(network.parameters, rate)
-        for ids, bounds in (unpacked_ids(part, model.id_type) for batch in batches for part in slices(batch["ids"])):
+        for ids, bounds in (unpacked_ids(part, model.id_type) for part in all_slices(batches, "ids")):
             windows, _ = model.shape.windows(model.direct.symbol_of[ids], bounds)
             for some in _portions(windows[draws.permutation(len(windows))]):
                 optimizer.step(network.gradient(some))

@@ -6,7 +6,7 @@ A text's tokens are its words, with A to Z in lower case, and one end.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, batched
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spatewatch.llm.batches import Batches, Pieces, apply_to_texts, bounds_of, map_batches, slices
+from spatewatch.llm.batches import Batches, Pieces, all_slices, apply_to_texts, bounds_of, map_batches
 from spatewatch.llm.columns import text_or_empty
 from spatewatch.llm.tables import store
 
@@ -23,6 +23,7 @@ DEFAULT_COMMON_BYTES = 8 * 1024 * 1024
 # No word is empty, so the empty string can stand for the end of a text.
 _END = ""
 _BYTES_PER_ENTRY = 12
+_SLICES_SUMMED_AT_ONCE = 16
 
 
 @dataclass(frozen=True)
@@ -84,9 +85,9 @@ def unigram_scores(stored: DataFrame, counts: WordCounts) -> DataFrame:
 
 
 def _count_in_batches(batches: Batches) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        counted = [pa.table({"word": pa.array([_END], batch["text"].type), "uses": [len(batch)]})]
-        for words in (Pieces.words(pc.ascii_lower(texts)) for texts in slices(batch["text"])):
+    for parts in batched(all_slices(batches, "text"), _SLICES_SUMMED_AT_ONCE):
+        counted = [pa.table({"word": pa.array([_END], parts[0].type), "uses": [sum(map(len, parts))]})]
+        for words in (Pieces.words(pc.ascii_lower(texts)) for texts in parts):
             counted.append(pa.table({"word": words.distinct, "uses": np.bincount(words.codes)}))
         summed = pa.concat_tables(counted).group_by("word", use_threads=False).aggregate([("uses", "sum")])
         yield from summed.rename_columns({"uses_sum": "uses"}).to_batches()
