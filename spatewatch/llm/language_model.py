@@ -129,7 +129,7 @@ def _encoded(
     shared, beside = spark.sparkContext.broadcast(reader), new_folder(spark, "subwords")
     ids = apply_to_texts(lambda texts: shared.value.packed_ids(texts), text, "binary")
     encoded = docs.select(*named({"number": F.monotonically_increasing_id(), "ids": ids, **more}))
-    encoded = encoded.withColumn("part", F.col("number") % training.averagings)
+    encoded = encoded.withColumn("part", F.pmod(F.xxhash64("ids"), training.averagings))
     with FileSystem(spark, beside).scratch_beside(beside) as scratch:
         encoded.write.parquet(f"{scratch}/ids", partitionBy="part")
         yield spark.read.schema(encoded.schema).parquet(f"{scratch}/ids")

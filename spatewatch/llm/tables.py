@@ -26,11 +26,11 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def on_all_cores(table: DataFrame) -> DataFrame:
+def on_all_cores(table: DataFrame, identifier: str = "doc_id") -> DataFrame:
     """Deal out a stored table that is too small to give every core a split; leave a larger one alone."""
     cores, size = table.sparkSession.sparkContext.defaultParallelism, stored_bytes(table)
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    return table.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else table
+    return table.repartition(tasks, identifier) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else table
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, how: str = "left") -> DataFrame:

@@ -25,6 +25,9 @@ _END = ""
 _BYTES_PER_ENTRY = 12
 _SLICES_SUMMED_AT_ONCE = 16
 
+# Up to this share of the rare words, a task joins them by a hash table. Beyond it Spark sorts, which can spill.
+_HASHED_BYTES_PER_TASK = 16 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class WordCounts:
@@ -54,7 +57,10 @@ def count_words(docs: DataFrame, text: str = "text", common_bytes: int = DEFAULT
     fitting = [row.octave for row, size in zip(found, accumulate(row.size for row in found)) if size <= common_bytes]
     is_common = octave >= min(fitting, default=64)
     totals = (sum(row[name] for row in found) for name in ("tokens", "distinct", "ends"))
-    return WordCounts(counts.where(is_common).toArrow(), counts.where(~is_common), *totals)
+    rare, tasks = counts.where(~is_common), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if sum(row.size for row in found) <= tasks * _HASHED_BYTES_PER_TASK:
+        rare = rare.hint("shuffle_hash")
+    return WordCounts(counts.where(is_common).toArrow(), rare, *totals)
 
 
 def look_up_common_words(text: Column | str, counts: WordCounts) -> Column:
@@ -71,7 +77,7 @@ def unigram_scores(stored: DataFrame, counts: WordCounts) -> DataFrame:
     has the result of ``look_up_common_words`` as ``found``, so the join that fetches the rest has no
     frequent word as a key.
     """
-    fetched = stored.select("number", F.inline("found.rest")).join(counts.rare.hint("shuffle_hash"), "word")
+    fetched = stored.select("number", F.inline("found.rest")).join(counts.rare, "word")
     parts = stored.select("number", "found.words", "found.known", "found.log_uses").union(
         fetched.selectExpr("number", "0", "times", "times * log10(uses + 1)")
     )
