@@ -3,7 +3,6 @@
 import os
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -20,9 +19,6 @@ SLICE_BYTES = 2 * 1024 * 1024
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-REMEMBERED_WORDS = 400_000
-LONGEST_REMEMBERED_WORD = 40
-
 Batches = Iterable[pa.RecordBatch]
 
 
@@ -95,6 +91,11 @@ def cut_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
+def spellings(strings: pa.Array) -> list[str]:
+    """``strings.to_pylist()``, several times faster."""
+    return strings.to_numpy(zero_copy_only=False).tolist()
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where runs of these lengths begin when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -147,9 +148,6 @@ class Pieces:
         """The number of the text that each piece is part of."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
-    def spellings(self) -> list[str]:
-        return self.distinct.to_numpy(zero_copy_only=False).tolist()
-
     def total(self, values: np.ndarray) -> np.ndarray:
         """For each text, the sum over its pieces of a number given per distinct piece."""
         return run_sums(values[self.codes], self.bounds)
@@ -160,10 +158,29 @@ class Pieces:
         return data, bounds[self.bounds]
 
 
-def remembering[T](function: Callable[[str], T]) -> Callable[[Iterable[str]], list[T]]:
-    """``function`` for many strings, with a memory of fixed size for the short ones that came last."""
-    remembered = lru_cache(REMEMBERED_WORDS)(function)
-    return lambda words: [(remembered if len(word) <= LONGEST_REMEMBERED_WORD else function)(word) for word in words]
+class Memo:
+    """A ``function`` of distinct strings that remembers the results used most recently, up to ``most_bytes``.
+
+    Arrow arrays hold a word and its result in a tenth of the memory that a dictionary would take.
+    """
+
+    def __init__(self, function: Callable[[list[str]], pa.Array], most_bytes: int):
+        self._function, self._most_bytes = function, most_bytes
+        self._known = pa.record_batch({"key": pa.array([], pa.string()), "result": function([])})
+
+    def __call__(self, distinct: pa.Array) -> pa.Array:
+        distinct = distinct.cast(pa.string())
+        places = pc.index_in(self._known["key"], distinct)
+        found, is_new = places.drop_null().to_numpy(), np.ones(len(distinct), bool)
+        is_new[found] = False
+        parts = [self._known["result"].filter(places.is_valid()), self._function(spellings(distinct.filter(is_new)))]
+        results = pa.concat_arrays(parts).take(np.argsort(np.concatenate([found, np.flatnonzero(is_new)])))
+
+        latest = pa.record_batch({"key": distinct, "result": results})
+        self._known = pa.concat_batches([latest, self._known.filter(places.is_null())])
+        while self._known.nbytes > self._most_bytes and len(self._known):
+            self._known = self._known[: len(self._known) * 15 // 16]
+        return results
 
 
 def _prepare_session() -> None:

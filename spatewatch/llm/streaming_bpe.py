@@ -6,7 +6,7 @@ That a finite lookahead suffices is shown in Berglund and van der Merwe, "Formal
 import codecs
 from array import array
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 from pathlib import Path
 
@@ -16,8 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spatewatch.llm.batches import apply_to_arrays, apply_to_texts, remembering
-from spatewatch.llm.vocabulary import Ranks, Vocabulary, byte_alphabet, merge_symbols
+from spatewatch.llm.batches import Memo, apply_to_arrays, apply_to_texts
+from spatewatch.llm.vocabulary import MEMO_BYTES, Ranks, Vocabulary, byte_alphabet, merge_symbols
 
 _IDS_PER_FEED = 4096
 
@@ -142,7 +142,7 @@ class Codec:
 
     def encode_all(self, texts: pa.Array) -> pa.Array:
         pieces = self.vocabulary.pieces(texts)
-        data, bounds = pieces.joined(pa.array(self._encode_each(pieces.spellings()), pa.large_binary()))
+        data, bounds = pieces.joined(self._encode_each(pieces.distinct))
         ids = data.view(np.int32)
         return pa.ListArray.from_arrays((bounds // ids.itemsize).astype(np.int32), ids)
 
@@ -151,8 +151,8 @@ class Codec:
         return pa.array([self.decode(ids).encode() for ids in rows], pa.string())
 
     @cached_property
-    def _encode_each(self) -> Callable[[list[str]], list[bytes]]:
-        return remembering(lambda piece: self.encode(piece).tobytes())
+    def _encode_each(self) -> Memo:
+        return Memo(lambda pieces: pa.array([self.encode(one).tobytes() for one in pieces], pa.binary()), MEMO_BYTES)
 
     @cached_property
     def _spellings(self) -> np.ndarray:

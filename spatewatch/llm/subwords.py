@@ -10,12 +10,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
 
-from spatewatch.llm.batches import Pieces, cut_bytes, raw_bytes
+from spatewatch.llm.batches import Memo, Pieces, cut_bytes, raw_bytes
 
 # The split pattern of the byte-level rank files for words that each follow one space. A long run is
 # taken in parts, which keeps the cost linear and loses no character.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}{1,64}| ?\p{N}{1,64}| ?[^ \p{L}\p{N}]{1,64}"""
 
+_MEMO_BYTES = 8 * 1024 * 1024
 _CLUSTERING_STEPS = 10
 
 
@@ -30,16 +31,24 @@ class SubwordReader:
         self.id_type = np.dtype(np.uint16 if self.size <= 2**16 else np.uint32)
 
     def packed_ids(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text as bytes. All distinct words are encoded in one call, and found again by their space."""
-        words, (encoding, starts_word) = Pieces.words(pc.ascii_lower(texts)), self._encoder
-        spelt = encoding.encode_to_numpy(" ".join(["", *words.spellings()]), disallowed_special=()).astype(self.id_type)
-        width = self.id_type.itemsize
-        data, bounds = words.joined(cut_bytes(spelt, np.append(np.flatnonzero(starts_word[spelt]), len(spelt)) * width))
+        """The ids of each text as bytes."""
+        words, width = Pieces.words(pc.ascii_lower(texts)), self.id_type.itemsize
+        data, bounds = words.joined(self._encode_each(words.distinct))
         ids = np.insert(data.view(self.id_type), bounds[1:] // width, self.end)
         return cut_bytes(ids, bounds + np.arange(len(bounds)) * width).cast(pa.binary())
 
+    def _encode(self, words: list[str]) -> pa.Array:
+        """Many words are encoded in one call, and told apart again by the space that each begins with."""
+        encoding, starts_word = self._encoding
+        ids = encoding.encode_to_numpy(" ".join(["", *words]), disallowed_special=()).astype(self.id_type)
+        return cut_bytes(ids, np.append(np.flatnonzero(starts_word[ids]), len(ids)) * ids.itemsize)
+
+    @cached_property
+    def _encode_each(self) -> Memo:
+        return Memo(self._encode, _MEMO_BYTES)
+
     @cached_property
-    def _encoder(self) -> tuple[tiktoken.Encoding, np.ndarray]:
+    def _encoding(self) -> tuple[tiktoken.Encoding, np.ndarray]:
         starts_word = np.zeros(self.size, bool)
         starts_word[[rank for token, rank in self._ranks.items() if token.startswith(b" ")]] = True
         encoding = tiktoken.Encoding("subwords", pat_str=_SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={})

@@ -1,17 +1,15 @@
 """Counting the BPE tokens of texts without producing them."""
 
-from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spatewatch.llm.batches import apply_to_texts, remembering
+from spatewatch.llm.batches import Memo, apply_to_texts
 from spatewatch.llm.columns import text_or_empty
-from spatewatch.llm.vocabulary import Vocabulary, merge_symbols
+from spatewatch.llm.vocabulary import MEMO_BYTES, Vocabulary, merge_symbols
 
 
 class TokenCounter:
@@ -33,11 +31,11 @@ class TokenCounter:
 
     def count_all(self, texts: pa.Array) -> pa.Array:
         pieces = self.vocabulary.pieces(texts)
-        return pa.array(pieces.total(np.array(self._count_each(pieces.spellings()), np.int64)))
+        return pa.array(pieces.total(self._count_each(pieces.distinct).to_numpy()))
 
     @cached_property
-    def _count_each(self) -> Callable[[list[str]], list[int]]:
-        return remembering(self.count)
+    def _count_each(self) -> Memo:
+        return Memo(lambda pieces: pa.array(list(map(self.count, pieces)), pa.int64()), MEMO_BYTES)
 
 
 def with_token_counts(docs: DataFrame, tokenizer: str | Path, text: str = "text") -> DataFrame:

@@ -21,6 +21,9 @@ from spatewatch.llm.batches import Pieces, cut_bytes, raw_bytes
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
+# What each Python worker keeps of the pieces that it has worked out: about a million of them.
+MEMO_BYTES = 32 * 1024 * 1024
+
 Ranks = dict[tuple[str, str], int]
 
 # The steps before merging under which a text may be cut as ``Vocabulary.pieces`` cuts it.

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spatewatch.llm import batches
-from spatewatch.llm.batches import Pieces, slices
+from spatewatch.llm.batches import Memo, Pieces, slices
 from spatewatch.llm.columns import row_key
 from spatewatch.llm.components import connected_components
 from spatewatch.llm.tables import join_groups, repeat_rows
@@ -24,7 +24,15 @@ def test_slices_hold_every_text_whole(monkeypatch):
 def test_words_end_at_ascii_white_space_only():
     words = Pieces.words(pa.array(["skipped", " a\tb\x0b\x0ca\xa0b\x1c ", "", " \n", "a"])[1:])
     assert words.counts.tolist() == [3, 0, 0, 1]
-    assert [words.spellings()[code] for code in words.codes] == ["a", "b", "a\xa0b\x1c", "a"]
+    assert words.distinct.take(words.codes).to_pylist() == ["a", "b", "a\xa0b\x1c", "a"]
+
+
+def test_a_memo_forgets_what_was_used_longest_ago_and_is_never_wrong():
+    asked = []
+    memo = Memo(lambda words: asked.extend(words) or pa.array([word.upper() for word in words], pa.string()), 35)
+    for words in (["a", "b"], ["c", "a"], [], ["d"], ["b", "a"], ["x" * 100, "a"]):
+        assert memo(pa.array(words, pa.string())).to_pylist() == [word.upper() for word in words]
+    assert asked == [*"abcdb", "x" * 100]
 
 
 def test_a_hot_group_is_spread_over_tasks_and_loses_no_row(spark, as_if_large):
