@@ -32,6 +32,8 @@ class Shape:
     def __post_init__(self) -> None:
         if not 0 < self.stride <= self.window or min(self.classes, self.width) < 1 or not 2 < self.symbols < 2**15:
             raise ValueError("Sizes must be positive, the stride within the window, and the symbols from 3 to 32,767")
+        if self.width % 2:
+            raise ValueError("The width must be even")
 
     @property
     def overlap(self) -> int:
@@ -88,17 +90,21 @@ def initial_parameters(shape: Shape, seed: int) -> np.ndarray:
 
 
 class _Pass(NamedTuple):
-    """What a forward pass leaves for the backward one. The last four have a row per predicted place."""
+    """What a forward pass leaves for the backward one.
+
+    ``attention`` and ``odds`` are not yet divided by their totals, which is cheaper to do to what follows from them.
+    """
 
     pairing: np.ndarray
     read: np.ndarray
     keys: np.ndarray
+    own: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
-    own: np.ndarray
+    per_total: np.ndarray
     gathered: np.ndarray
     state: np.ndarray
-    chances: np.ndarray
+    odds: np.ndarray
 
 
 class Network:
@@ -109,60 +115,64 @@ class Network:
         self._class_odds, self._class_of = class_odds, class_of
         back = np.arange(shape.overlap, shape.window)[:, None] - np.arange(shape.window)
         self._is_visible, self._back = back >= 0, back.clip(min=0)
-        self._embedding_cells = np.arange(shape.symbols * shape.width).reshape(shape.symbols, shape.width)
+        self._embedding_cells = np.arange(shape.symbols * shape.width // 2).reshape(shape.symbols, -1)
 
     def log_chances(self, windows: np.ndarray) -> np.ndarray:
         """For each predicted place of each window, the natural log of its true class's chance; 0 for blanks."""
-        targets = windows[:, -self.shape.stride :]
-        chosen = self._forward(windows).chances.take(self._true_classes(targets))
-        return np.log(np.where(targets == self.shape.blank, 1, chosen.reshape(targets.shape)))
+        targets, odds = windows[:, -self.shape.stride :].ravel(), self._forward(windows).odds
+        chances = odds.take(self._true_classes(targets)) / _row_sums(odds)
+        return np.log(np.where(targets == self.shape.blank, 1, chances)).reshape(len(windows), -1)
 
     def gradient(self, windows: np.ndarray) -> np.ndarray:
         """The gradient of minus the sum of ``log_chances``, laid out like the parameters."""
         shape, weights, passed = self.shape, self.weights, self._forward(windows)
-        flat, targets = np.zeros_like(self.parameters), windows[:, -shape.stride :]
+        flat, targets = np.zeros_like(self.parameters), windows[:, -shape.stride :].ravel()
         slopes, by_window = Weights.within(flat, shape), passed.queries.shape
 
-        to_logits = passed.chances
-        to_logits.reshape(-1)[self._true_classes(targets)] -= 1
-        to_logits[np.flatnonzero(targets == shape.blank)] = 0
+        to_logits, counts = passed.odds, (targets != shape.blank).astype(passed.odds.dtype)
+        to_logits *= (counts / _row_sums(to_logits))[:, None]
+        to_logits.reshape(-1)[self._true_classes(targets)] -= counts
         slopes.output[:] = passed.state.T @ to_logits
         to_state = to_logits @ weights.output.T.copy()
         slopes.value[:] = passed.gathered.T @ to_state
-        to_gathered = (to_state @ weights.value.T.copy()).reshape(by_window)
+        to_gathered = to_state @ weights.value.T.copy()
+        to_gathered *= passed.per_total
 
-        to_scores = to_gathered @ passed.keys
-        to_scores -= _row_sums(to_gathered * passed.gathered.reshape(by_window))
+        to_scores = to_gathered.reshape(by_window) @ passed.keys
+        to_scores -= _row_sums(to_gathered * passed.gathered).reshape(*by_window[:2], 1)
         to_scores *= passed.attention
         slopes.distance[:] = np.bincount(self._back.ravel(), to_scores.sum(axis=0).ravel(), shape.window)
         to_queries = (to_scores @ passed.read).reshape(-1, shape.width)
         to_pairing = passed.own.T @ to_queries * shape.width**-0.5
         slopes.query[:], slopes.key[:] = to_pairing @ weights.key, to_pairing.T @ weights.query
 
-        to_read = passed.attention.transpose(0, 2, 1) @ to_gathered
+        to_state += to_queries @ passed.pairing.T.copy()
+        to_read = np.matmul(passed.attention.transpose(0, 2, 1), to_gathered.reshape(by_window), out=passed.read)
         to_read += to_scores.transpose(0, 2, 1) @ passed.queries
-        to_read[:, shape.overlap :] += (to_state + to_queries @ passed.pairing.T.copy()).reshape(by_window)
+        to_read[:, shape.overlap :] += to_state.reshape(by_window)
         cells = self._embedding_cells.take(windows[:, :-1], axis=0)
-        np.add.at(slopes.embedding.reshape(-1), cells.ravel(), to_read.ravel())
+        np.add.at(_in_twos(slopes.embedding), cells.ravel(), _in_twos(to_read))
         return flat
 
     def _forward(self, windows: np.ndarray) -> _Pass:
         shape, weights = self.shape, self.weights
-        latest = windows[:, shape.overlap : -1].ravel()
+        latest = windows[:, shape.overlap : -1].ravel().astype(np.intp)
         read, own = weights.embedding.take(windows[:, :-1], axis=0), weights.embedding.take(latest, axis=0)
         # The query and key projections are applied as one matrix, so that the keys need no projecting.
         pairing, keys = weights.query @ weights.key.T * shape.width**-0.5, read.transpose(0, 2, 1).copy()
         queries = (own @ pairing).reshape(len(windows), shape.stride, shape.width)
-        masked_bias = np.exp(weights.distance)[self._back] * self._is_visible
-        attention = _softmax(queries @ keys, masked_bias)
+        attention = _exp_times(queries @ keys, np.exp(weights.distance)[self._back] * self._is_visible)
+        per_total = (1 / _row_sums(attention))[:, None]
         gathered = (attention @ read).reshape(-1, shape.width)
-        state = own + gathered @ weights.value
-        chances = _softmax(state @ weights.output, self._class_odds.take(latest, axis=0))
-        return _Pass(pairing, read, keys, queries, attention, own, gathered, state, chances)
+        gathered *= per_total
+        state = gathered @ weights.value
+        state += own
+        odds = _exp_times(state @ weights.output, self._class_odds.take(latest, axis=0))
+        return _Pass(pairing, read, keys, own, queries, attention, per_total, gathered, state, odds)
 
     def _true_classes(self, targets: np.ndarray) -> np.ndarray:
         """Where the class of each target lies among the chances of all places."""
-        return np.arange(targets.size) * self.shape.classes + self._class_of.take(targets.ravel())
+        return np.arange(targets.size) * self.shape.classes + self._class_of.take(targets)
 
 
 class Adam:
@@ -173,24 +183,34 @@ class Adam:
         self._mean, self._square = np.zeros_like(parameters), np.zeros_like(parameters)
 
     def step(self, gradient: np.ndarray) -> None:
-        # The speck keeps the averages of unused embeddings from decaying into slow subnormal numbers.
-        gradient = gradient + 1e-12
+        """Move against ``gradient``, which is used up. The averages are kept as sums, and scaled when applied."""
         self._steps += 1
-        self._mean += 0.1 * (gradient - self._mean)
-        self._square += 0.01 * (gradient * gradient - self._square)
-        unbiased = (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
-        self._parameters -= self._rate * unbiased * self._mean / (np.sqrt(self._square) + 1e-4)
-
-
-def _softmax(logits: np.ndarray, odds: np.ndarray) -> np.ndarray:
-    """The softmax of ``logits + log(odds)`` along the last axis, made in the place of ``logits``."""
+        # The speck keeps the sums of unused embeddings from decaying into slow subnormal numbers.
+        gradient += 1e-12
+        self._mean *= 0.9
+        self._mean += gradient
+        self._square *= 0.99
+        self._square += np.square(gradient, out=gradient)
+        spread = np.sqrt(self._square, out=gradient)
+        spread += 1e-3
+        move = np.divide(self._mean, spread, out=gradient)
+        move *= self._rate * (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
+        self._parameters -= move
+
+
+def _exp_times(logits: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """The numerators of the softmax of ``logits + log(factors)``, in the place of ``logits``. A factor of 0 masks."""
     np.exp(logits.clip(-_LARGEST_EXPONENT, _LARGEST_EXPONENT, out=logits), out=logits)
-    logits *= odds
-    logits *= 1 / _row_sums(logits)
+    logits *= factors
     return logits
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
-    """``values.sum(axis=-1, keepdims=True)``, which is several times faster as a product for short rows."""
+    """``values.sum(axis=-1).ravel()``, which is several times faster as a product for short rows."""
     length = values.shape[-1]
-    return (values.reshape(-1, length) @ np.ones(length, values.dtype)).reshape(*values.shape[:-1], 1)
+    return values.reshape(-1, length) @ np.ones(length, values.dtype)
+
+
+def _in_twos(values: np.ndarray) -> np.ndarray:
+    """A flat view with two numbers to each complex one, which halves the steps of a scattered addition."""
+    return values.reshape(-1).view(np.result_type(values.dtype, np.complex64))
