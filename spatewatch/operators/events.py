@@ -52,13 +52,12 @@ def located_events(dataset: DataFrame, centroids: DataFrame, window: DateWindow
     readings = valid_readings(dataset, window)
     once = with_columns_once(readings, {name: F.col(name) for name in ("province", "humidity_percent")})
     events = with_centroid(once.where("humidity_percent IS NOT NULL"), centroids, "lon_center", "lat_center")
-    return events.withColumns(
-        {
-            "event_date": F.col("obs_date"),
-            "event_hour": F.hour("observed_at"),
-            "event_time_label": minute_label(F.col("observed_at")),
-        }
-    )
+    return with_time_parts(events.withColumn("event_date", F.col("obs_date")))
+
+
+def with_time_parts(events: DataFrame) -> DataFrame:
+    time = F.col("observed_at")
+    return events.withColumns({"event_hour": F.hour(time), "event_time_label": minute_label(time)})
 
 
 @dataclass(frozen=True)

@@ -13,13 +13,14 @@ from spatewatch.functions.styling import percent_label, risk_colour
 from spatewatch.operators.columns import named
 from spatewatch.operators.events import (
     EVENT,
+    EventScale,
     events_per_day,
     located_events,
     merge_cells,
-    scored_events,
     styled_events,
     summarize_events,
     with_scatter,
+    with_time_parts,
 )
 from spatewatch.operators.locating import with_centroid, with_map_centre
 from spatewatch.operators.ranking import headline_figures
@@ -50,8 +51,10 @@ HOUR_SUMMARY = {
 }
 
 
-def event_table(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, EVENT, by_date="event_date")
+def event_table(
+    spark: SparkSession, path: str, derive: Callable[[DataFrame], DataFrame] | None = None
+) -> VersionedTable:
+    return VersionedTable(spark, path, EVENT, by_date="event_date", derive=derive)
 
 
 def hour_summary_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -60,8 +63,10 @@ def hour_summary_table(spark: SparkSession, path: str) -> VersionedTable:
 
 def store_events(dataset: DataFrame, centroids: DataFrame, path: str) -> VersionedTable:
     """Rebuild the table of scored, scattered events. A new extreme changes every score, hence all days."""
-    table = event_table(dataset.sparkSession, path)
-    table.replace(with_scatter(scored_events(dataset, centroids)))
+    events = located_events(dataset, centroids)
+    scale = EventScale.over(events)
+    table = event_table(dataset.sparkSession, path, lambda rows: with_scatter(scale.apply(with_time_parts(rows))))
+    table.replace(events)
     return table
 
 

@@ -7,7 +7,7 @@ rewritten or removed, so a DataFrame read from a table stays valid while the tab
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 
@@ -25,6 +25,7 @@ class ParquetTable:
 
     ``small_days`` promises that a partition always fits into one file, as with a few rows per province.
     The files of a partition are each ``sorted_by`` some columns, which lets a filter on those skip pages.
+    ``derive`` adds the columns that follow from others, so that they need not be shuffled and sorted.
     """
 
     def __init__(
@@ -35,6 +36,7 @@ class ParquetTable:
         by_date: str | None = None,
         small_days: bool = False,
         sorted_by: Sequence[str] = (),
+        derive: Callable[[DataFrame], DataFrame] | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -42,18 +44,19 @@ class ParquetTable:
         self.by_date = by_date
         self.small_days = small_days
         self.sorted_by = sorted_by
+        self.derive = derive
         self._files = FileSystem(spark, self.path)
 
     def stage(self, rows: DataFrame) -> str:
         """Write ``rows`` where readers do not look yet, and return that folder."""
         folder = f"{self.path}/_pending-{uuid.uuid4().hex}"
-        typed = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.layout.items()))
-        if not self.by_date:
-            typed.write.parquet(folder)
-            return folder
-        # Rebalancing gives a small day one file and splits a large one over many tasks.
-        dealt = spread_by(typed, [self.by_date]) if self.small_days else typed.hint("rebalance", self.by_date)
-        dealt.sortWithinPartitions(self.by_date, *self.sorted_by).write.partitionBy(self.by_date).parquet(folder)
+        if self.by_date:
+            # Rebalancing gives a small day one file and splits a large one over many tasks.
+            dealt = spread_by(rows, [self.by_date]) if self.small_days else rows.hint("rebalance", self.by_date)
+            rows = dealt.sortWithinPartitions(self.by_date, *self.sorted_by)
+        complete = self.derive(rows) if self.derive else rows
+        typed = complete.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.layout.items()))
+        typed.write.parquet(folder, partitionBy=self.by_date)
         return folder
 
     def _read(self, folders: Iterable[str]) -> DataFrame:
