@@ -31,7 +31,7 @@ def are_similar(first: np.ndarray, second: np.ndarray, threshold: float) -> bool
         return True
     widest, band = min(len(first), len(second)) - needed, _NARROWEST_BAND
     while widest >= 0:
-        if banded_matches(first, second, min(band, widest)) >= needed:
+        if banded_matches(first, second, min(band, widest), needed) >= needed:
             return True
         if band >= widest:
             break
@@ -39,10 +39,11 @@ def are_similar(first: np.ndarray, second: np.ndarray, threshold: float) -> bool
     return False
 
 
-def banded_matches(first: np.ndarray, second: np.ndarray, band: int) -> int:
+def banded_matches(first: np.ndarray, second: np.ndarray, band: int, needed: int = 0) -> int:
     """The matches of the best alignment that strays ``band`` diagonals at most from those between its two ends.
 
     No better one exists if this leaves no more than ``band`` items of the shorter sequence unmatched.
+    The search is given up, with a lower count, once ``needed`` matches are out of reach.
     """
     shorter, longer = sorted((first, second), key=len)
     best = np.zeros(len(longer) + 1, np.int32)
@@ -50,19 +51,23 @@ def banded_matches(first: np.ndarray, second: np.ndarray, band: int) -> int:
         start, stop = max(row - band, 0), min(row + 1 + band + len(longer) - len(shorter), len(longer))
         reached = np.maximum(best[start + 1 : stop + 1], best[start:stop] + (longer[start:stop] == item))
         np.maximum.accumulate(reached, out=best[start + 1 : stop + 1])
+        if best[stop] + len(shorter) - row <= needed:
+            break
     return int(best.max())
 
 
 def could_be_similar(shingles: np.ndarray, bounds: np.ndarray, threshold: float) -> np.ndarray:
     """For every two of some sequences, whether they share enough shingles, in whatever order."""
     lengths = np.diff(bounds)
-    _, kinds, holders = np.unique(occurrence_labelled(shingles, bounds), return_inverse=True, return_counts=True)
-    is_shared = holders[kinds] > 1
-    rows = np.repeat(np.arange(len(lengths)), lengths)[is_shared]
-    columns = (np.cumsum(holders > 1) - 1)[kinds[is_shared]]
-    shared, width = np.zeros((len(lengths), len(lengths))), int(np.sum(holders > 1))
+    labelled = occurrence_labelled(shingles, bounds)
+    order = np.argsort(labelled)
+    is_first = np.concatenate([[True], np.diff(labelled[order]) != 0, [True]])
+    is_shared = ~(is_first[:-1] & is_first[1:])
+    rows = np.repeat(np.arange(len(lengths)), lengths)[order[is_shared]]
+    columns = np.cumsum(is_first[:-1][is_shared]) - 1
+    shared, width = np.zeros((len(lengths), len(lengths))), columns.max(initial=-1) + 1
     for start in range(0, width, _SHINGLES_AT_ONCE):
-        here = (columns >= start) & (columns < start + _SHINGLES_AT_ONCE)
+        here = slice(*np.searchsorted(columns, [start, start + _SHINGLES_AT_ONCE]))
         has = np.zeros((len(lengths), min(_SHINGLES_AT_ONCE, width - start)), np.float32)
         has[rows[here], columns[here] - start] = 1
         shared += has @ has.T
