@@ -82,6 +82,7 @@ def score_corpus(
     table stays empty, and columns with the new names are replaced.
     """
     counts = count_words(docs.where(is_training), text)
+    # The text is blanked rather than dropped, because it may be the only column and a struct needs one.
     carried = {
         "row": F.struct("*").withField(f"`{text}`", F.lit(0)),
         "is_training": is_training,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spatewatch.llm.columns import text_or_empty
 from spatewatch.llm.tables import join_groups, store
-from spatewatch.operators.joins import broadcast_if_small, total_bytes
+from spatewatch.operators.joins import fits_broadcast, total_bytes
 from spatewatch.workspace import materialize, materialize_and_measure
 
 ALLOW, BLOCK = VERDICTS = ("allow", "block")
@@ -95,17 +95,17 @@ def host_standing(links: DataFrame, seeds: DataFrame, propagation: Propagation =
     part = F.pmod(F.xxhash64("heir"), F.ceil(F.col("members") / LINKS_PER_ROW)).alias("part")
     lists = join_groups(steps, degrees, "node", "inner").groupBy("node", "members", part)
     heirs = materialize(lists.agg(F.collect_list("heir").alias("heirs")).repartition("node", "part"))
-    parts = heirs.select("node", "part")
 
     restart = seeds.select(F.struct("verdict", "host").alias("node")).distinct().withColumn("mass", F.lit(1.0))
     totals = {verdict: F.expr(f"coalesce(sum(if(node.verdict = '{verdict}', mass, 0)), 0)") for verdict in VERDICTS}
     restart, put_in = materialize_and_measure(restart, size=total_bytes(restart), **totals)
     standing, now = restart, put_in
     while True:
-        offers = parts.join(broadcast_if_small(standing, now["size"]), "node")
-        passed = heirs.join(offers, ["node", "part"]).select(
-            "node.verdict", F.explode("heirs").alias("host"), F.expr("mass / members AS mass")
-        )
+        if fits_broadcast(standing, now["size"]):
+            offers = heirs.join(F.broadcast(standing), "node")
+        else:
+            offers = heirs.join(heirs.select("node", "part").join(standing, "node"), ["node", "part"])
+        passed = offers.select("node.verdict", F.explode("heirs").alias("host"), F.expr("mass / members AS mass"))
         inflow = passed.select(F.struct("verdict", "host"), F.col("mass") * propagation.damping)
         summed = restart.union(inflow).groupBy("node").agg(F.sum("mass").alias("mass"))
         before, (standing, now) = now, materialize_and_measure(summed, size=total_bytes(summed), **totals)

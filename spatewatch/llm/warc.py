@@ -110,7 +110,8 @@ def write_archive(
     Of pages with equal payloads, the one with the smallest id is stored as a response, and the others
     become revisits of it. Rows that tie for the smallest id are all responses, each with a record id of
     its own, and a null id comes after all others. Null HTML is an empty payload, and a null URL or id
-    is read back as null. Other columns are ignored, and an empty table gives an empty manifest.
+    is read back as null. Ids are integers, and what a header cannot hold of a URL is percent-encoded.
+    Other columns are ignored, and an empty table gives an empty manifest.
     """
     files = FileSystem(pages.sparkSession, folder)
     folder = files.qualified(folder)
