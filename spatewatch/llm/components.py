@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spatewatch.llm.batches import Batches, map_batches
-from spatewatch.llm.tables import join_groups, store
+from spatewatch.llm.tables import Groups, join_groups, store
 
 LINK = "node long, root long"
 
@@ -26,9 +26,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.toDF("node", "root")
     while True:
         links = store(map_batches(links.hint("rebalance", "root"), _local_stars, LINK).distinct(), "stars")
-        if _are_stars(links):
+        inner = _inner_nodes(links)
+        if not inner.facts["rows"]:
             return links
-        links = _small_star(store(_large_star(links), "stars"))
+        links = _small_star(_large_star(links, inner))
 
 
 def with_roots(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -55,18 +56,16 @@ def _local_stars(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node that has a root has no other link."""
-    ends = links.selectExpr("node", "true AS has_root").union(links.selectExpr("root", "false"))
-    return ends.groupBy("node").agg(F.expr("max(has_root) AND count(*) > 1 AS is_inner")).where("is_inner").isEmpty()
+def _inner_nodes(links: DataFrame) -> Groups:
+    """The nodes with a smaller neighbour and another link, each with its ``least`` neighbour. Stars have none."""
+    ends = links.selectExpr("node AS root", "root AS least").union(links.selectExpr("root", "root AS least"))
+    nodes = ends.groupBy("root").agg(F.min("least").alias("least"), F.count("*").alias("members"))
+    return Groups.measured(nodes.where("least < root AND members > 1"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, inner: Groups) -> DataFrame:
     """Hand the larger neighbours of every node over to its smallest neighbour."""
-    ends = links.selectExpr("node AS root", "root AS least").union(links.selectExpr("root", "root AS least"))
-    hubs = ends.groupBy("root").agg(F.min("least").alias("least"), F.count("*").alias("members"))
-    handed = join_groups(links, hubs.where("least < root AND members > 1"), "root")
-    return handed.selectExpr("node", "coalesce(least, root) AS root").distinct()
+    return inner.join(links, "root").selectExpr("node", "coalesce(least, root) AS root")
 
 
 def _small_star(links: DataFrame) -> DataFrame:

@@ -1,16 +1,17 @@
 """Groups of near-duplicate texts: Order MinHash proposes pairs, and banded alignment decides.
 
-Texts that share a signature form a *bucket*. The groups are those that aligning every two texts of
-every bucket would give, but they are found with far less work:
+Texts that share a signature form a *bucket*. Any two similar texts of a bucket end up in one group,
+but with far less work than aligning all its pairs:
 
 1. Exact copies are set aside, and one of them stands for all.
-2. Every text is aligned with the most central text of its bucket, which joins a crowd of near copies
-   in linear time.
+2. A bucket's most central text is its *leader*, and buckets with the same leader are merged. Every
+   text is aligned with its leaders, which joins a crowd of near copies in linear time.
 3. Where a bucket still holds several components, texts that have too many shingles to themselves
    to be similar to any other drop out. That dissolves a crowd that only shares a passage.
 4. What remains is compared block by block, except for pairs within the bucket's largest component.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,11 +20,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spatewatch.llm.alignment import are_similar, could_be_similar
-from spatewatch.llm.batches import apply_to_arrays, apply_to_texts, cut_bytes, map_batches, map_groups, raw_bytes
+from spatewatch.llm.batches import (
+    Batches,
+    apply_to_arrays,
+    apply_to_texts,
+    cut_bytes,
+    map_batches,
+    map_groups,
+    raw_bytes,
+)
 from spatewatch.llm.columns import row_key, text_or_empty
 from spatewatch.llm.components import LINK, connected_components, with_roots
 from spatewatch.llm.sketches import order_minhash, shingle_hashes
-from spatewatch.llm.tables import join_groups, repeat_rows, store
+from spatewatch.llm.tables import Groups, join_groups, repeat_rows, store
+from spatewatch.operators.joins import measured_side
 from spatewatch.workspace import materialize
 
 _SHINGLE_BYTES = 8
@@ -57,10 +67,15 @@ class OrderMinHash:
         shingles, bounds = shingle_hashes(texts, self.shingle_words)
         return cut_bytes(shingles, bounds * _SHINGLE_BYTES).cast(pa.binary())
 
-    def similar_pairs(self, pairs: pa.RecordBatch) -> pa.RecordBatch:
-        sides = zip(_sequences(pairs["shingles"]), _sequences(pairs["root_shingles"]))
-        verdicts = [are_similar(first, second, self.threshold) for first, second in sides]
-        return pairs.select(["node", "root"]).filter(pa.array(verdicts, pa.bool_()))
+    def links_to_leaders(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+        """The followers that are similar to their leader, which is their ``root`` and comes before them."""
+        for batch in batches:
+            leads, verdicts = batch["node"].to_numpy() == batch["root"].to_numpy(), []
+            for is_leader, sequence in zip(leads, _sequences(batch["shingles"])):
+                if is_leader:
+                    leader = sequence
+                verdicts.append(not is_leader and are_similar(leader, sequence, self.threshold))
+            yield batch.select(["node", "root"]).filter(pa.array(verdicts, pa.bool_()))
 
     def spanning_links(self, tile: pa.Table) -> pa.Table:
         """Enough links between the components of a tile's texts to join all that have similar texts."""
@@ -100,6 +115,7 @@ def near_duplicate_groups(
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("members"))
     entries = store(join_groups(entries, buckets.where("members > 1"), "bucket", "inner"), "buckets")
     candidates = _candidates(keyed, sketched, entries, method)
+    entries = _merged_by_leader(entries, candidates)
 
     components = connected_components(_links_to_leaders(entries, candidates, method))
     components = connected_components(components.union(_remaining_links(entries, candidates, components, method)))
@@ -123,23 +139,33 @@ def _candidates(keyed: DataFrame, sketched: DataFrame, entries: DataFrame, metho
         F.max("centrality").alias("centrality"),
         F.count("*").alias("members"),
     )
-    texts = join_groups(keyed, wanted.dropna(), "row_key", "inner")
+    wanted = Groups.measured(wanted.dropna())
+    texts = wanted.join(keyed, "row_key", "inner")
     shingles = apply_to_texts(method.packed_shingles, "text", "binary").alias("shingles")
-    described = texts.select("node", "centrality", shingles).dropDuplicates(["node"])
+    described = texts.select("node", "centrality", shingles)
+    if wanted.facts["most"] > 1:
+        described = described.dropDuplicates(["node"])
     return store(described.withColumn("length", F.expr(f"length(shingles) div {_SHINGLE_BYTES}")), "candidates")
 
 
-def _links_to_leaders(entries: DataFrame, candidates: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The similar pairs of a text and the leader of one of its buckets. Each pair is aligned once."""
+def _merged_by_leader(entries: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The entries with each ``bucket`` renamed to its leader. Texts that share many signatures then meet only once."""
     ranked = entries.join(candidates.select("node", "centrality"), "node")
-    leaders = ranked.groupBy("bucket", "members").agg(F.max(F.struct("centrality", "node"))["node"].alias("root"))
+    leaders = ranked.groupBy("bucket", "members").agg(F.max(F.struct("centrality", "node"))["node"].alias("leader"))
     led = join_groups(entries.drop("members"), leaders, "bucket", "inner")
-    pairs = materialize(led.where("node != root").select("node", "root").distinct())
+    return store(led.selectExpr("leader AS bucket", "node").distinct(), "buckets")
+
 
-    followings = pairs.groupBy("root").agg(F.count("*").alias("members"))
-    leading = followings.join(candidates.selectExpr("node AS root", "shingles AS root_shingles"), "root")
-    both = join_groups(pairs.join(candidates.select("node", "shingles"), "node"), leading, "root", "inner")
-    return map_batches(both, lambda batches: map(method.similar_pairs, batches), LINK)
+def _links_to_leaders(entries: DataFrame, candidates: DataFrame, method: OrderMinHash) -> DataFrame:
+    """A leader's followers are dealt into blocks, and the leader joins each of them."""
+    followers = entries.where("node != bucket").selectExpr("node", "bucket AS root")
+    leaders = Groups.measured(followers.groupBy("root").agg(F.count("*").alias("members")))
+    blocks = F.ceil(F.col("members") / method.block_texts)
+    dealt = leaders.join(followers, "root").select("node", "root", F.pmod(F.xxhash64("node"), blocks).alias("block"))
+    seats = dealt.union(leaders.table.select("root", "root", F.explode(F.sequence(F.lit(0), blocks - 1))))
+    texts = candidates.select("node", "shingles").join(measured_side(seats), "node")
+    lined_up = texts.repartition("root", "block").sortWithinPartitions("root", "block", F.col("node") != F.col("root"))
+    return map_batches(lined_up, method.links_to_leaders, LINK)
 
 
 def _remaining_links(
@@ -147,19 +173,20 @@ def _remaining_links(
 ) -> DataFrame:
     """Links between the roots of those ``components`` that have similar texts in one bucket."""
     load = F.greatest(F.col("length") / method.block_shingles, F.lit(1 / method.block_texts))
-    nodes = with_roots(candidates.select("node", load.alias("load")), components)
-    contested = _contested(entries.join(nodes, "node"))
-    hopeful = _with_enough_in_common(candidates.join(contested, "node", "left_semi"), method.threshold)
-    contested = _contested(contested.join(hopeful, "node", "left_semi"))
+    contested = _contested(with_roots(entries.join(candidates.select("node", load.alias("load")), "node"), components))
+    in_crowds = measured_side(contested.where("bucket_load > 1").select("node"))
+    loners = measured_side(_with_too_little_in_common(candidates.join(in_crowds, "node", "left_semi"), method))
+    marked = contested.join(loners.withColumn("is_loner", F.lit(True)), "node", "left")
+    contested = _contested(marked.where("bucket_load <= 1 OR is_loner IS NULL"))
 
     # A bucket's blocks hold first its outsiders, then its largest component. A tile is two blocks.
     is_outsider, lot = F.col("root") != F.col("largest.root"), F.xxhash64("node")
     outer, inner = F.ceil(F.col("bucket_load") - F.col("largest.load")), F.ceil("largest.load")
-    block = F.when(is_outsider, F.pmod(lot, outer)).otherwise(outer + F.pmod(lot, inner))
-    partners = F.sequence(F.lit(0), F.when(is_outsider, outer + inner).otherwise(outer) - 1)
+    block = F.when(is_outsider, F.pmod(lot, outer)).otherwise(outer + F.pmod(lot, inner)).alias("block")
+    partners = F.when(is_outsider, outer + inner).otherwise(outer).alias("partners")
     tiles = (
-        contested.join(candidates.select("node", "shingles"), "node")
-        .select("bucket", "root", "shingles", block.alias("block"), F.explode(partners).alias("partner"))
+        candidates.join(measured_side(contested.select("node", "bucket", "root", block, partners)), "node")
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
         .where("block != partner")
         .selectExpr("bucket", "least(block, partner) AS low", "greatest(block, partner) AS high", "root", "shingles")
     )
@@ -168,7 +195,7 @@ def _remaining_links(
 
 def _contested(entries: DataFrame) -> DataFrame:
     """The entries of buckets that hold several components. A ``load`` is a share of one block."""
-    entries = materialize(entries.select("bucket", "node", "root", "load"))
+    entries = store(entries.select("bucket", "node", "root", "load"), "buckets")
     camps = entries.groupBy("bucket", "root").agg(F.count("*").alias("members"), F.sum("load").alias("load"))
     buckets = camps.groupBy("bucket").agg(
         F.sum("members").alias("members"),
@@ -178,19 +205,24 @@ def _contested(entries: DataFrame) -> DataFrame:
     return join_groups(entries, buckets.where("members > largest.members"), "bucket", "inner")
 
 
-def _with_enough_in_common(texts: DataFrame, threshold: float) -> DataFrame:
-    """The nodes whose shingles other ``texts`` have too, to a share of ``threshold``. No other can be that similar."""
+def _with_too_little_in_common(texts: DataFrame, method: OrderMinHash) -> DataFrame:
+    """The nodes that are similar to no other of ``texts``, because too many of their shingles are theirs alone."""
 
     def as_lists(packed: pa.Array) -> pa.Array:
         shingles, bounds = _unpacked(packed)
         return pa.ListArray.from_arrays(bounds.astype(np.int32), shingles.view(np.int64))
 
-    listed = texts.select("node", apply_to_arrays(as_lists, "shingles", "array<long>").alias("shingles"))
-    holders = listed.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    uses = holders.agg(F.min("node").alias("node"), F.max("node").alias("last"), F.count("*").alias("uses"))
-    private = uses.where("node = last").groupBy("node").agg(F.sum("uses").alias("private"))
-    measured = texts.select("node", "length").join(private, "node", "left").fillna(0)
-    return measured.where(F.col("length") - F.col("private") >= F.floor(F.col("length") * threshold)).select("node")
+    listed = texts.select("node", "length", apply_to_arrays(as_lists, "shingles", "array<long>").alias("shingles"))
+    holders = listed.select("node", "length", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    uses = holders.agg(
+        F.min("node").alias("node"),
+        F.max("node").alias("last"),
+        F.min("length").alias("length"),
+        F.count("*").alias("uses"),
+    )
+    private = uses.where("node = last").groupBy("node", "length").agg(F.sum("uses").alias("private"))
+    in_common = F.col("length") - F.col("private")
+    return private.where(in_common < F.floor(F.col("length") * method.threshold)).select("node")
 
 
 def _groups(rows: DataFrame, components: DataFrame, identifier: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Intermediate tables, and carrying decisions about groups back to their rows however large a group is."""
 
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,27 +34,43 @@ def on_all_cores(table: DataFrame, identifier: str = "doc_id") -> DataFrame:
     return table.repartition(tasks, identifier) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else table
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Give each row the columns of its group. ``groups`` has one row per ``key`` and counts its ``members``.
+@dataclass(frozen=True)
+class Groups:
+    """A computed ``table`` with a row per group that counts its ``members``, and its measured ``facts``."""
 
-    Groups that prove small enough are broadcast. Otherwise a group with more members than one task
-    should take is salted into lanes, which are so wide that ``MOST_SALTED_KEYS`` groups at most need any.
-    """
-    measures = {"size": total_bytes(groups), "rows": F.sum("members"), "most": F.max("members")}
-    groups, facts = materialize_and_measure(groups, **measures)
-    if fits_broadcast(groups, facts["size"]):
-        return rows.join(F.broadcast(groups), key, how)
-
-    total = facts["rows"] or 0
-    lane_rows = max(rows_per_task(rows.sparkSession, total), total // MOST_SALTED_KEYS)
-    if (facts["most"] or 0) <= lane_rows:
-        return rows.join(groups.hint("merge"), key, how)
-    lanes = F.ceil(F.col("members") / lane_rows)
-    hot = F.broadcast(groups.where(lanes > 1).select(key, lanes.alias("lanes")))
-    own_lane = F.pmod(F.spark_partition_id(), F.coalesce("lanes", F.lit(1)))
-    salted = rows.join(hot, key, "left").withColumn("lane", own_lane).drop("lanes")
-    copied = groups.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return salted.join(copied.hint("merge"), [key, "lane"], how).drop("lane")
+    table: DataFrame
+    facts: dict[str, int]
+
+    @classmethod
+    def measured(cls, groups: DataFrame, **more: Column) -> "Groups":
+        """The facts are the table's ``size``, the ``rows`` of all groups, the ``most`` of one, and any ``more``."""
+        measures = {"size": total_bytes(groups), "rows": F.sum("members"), "most": F.max("members"), **more}
+        table, facts = materialize_and_measure(groups, **measures)
+        return cls(table, {name: value or 0 for name, value in facts.items()})
+
+    def join(self, rows: DataFrame, key: str, how: str = "left") -> DataFrame:
+        """Give each row the columns of its group.
+
+        Groups that are small enough are broadcast. Otherwise a group with more members than one task should
+        take is salted into lanes, which are so wide that ``MOST_SALTED_KEYS`` groups at most need any.
+        """
+        if fits_broadcast(self.table, self.facts["size"]):
+            return rows.join(F.broadcast(self.table), key, how)
+        lane_rows = max(rows_per_task(rows.sparkSession, self.facts["rows"]), self.facts["rows"] // MOST_SALTED_KEYS)
+        if self.facts["most"] <= lane_rows:
+            return rows.join(self.table.hint("merge"), key, how)
+
+        lanes = F.ceil(F.col("members") / lane_rows)
+        hot = F.broadcast(self.table.where(lanes > 1).select(key, lanes.alias("lanes")))
+        own_lane = F.pmod(F.spark_partition_id(), F.coalesce("lanes", F.lit(1)))
+        salted = rows.join(hot, key, "left").withColumn("lane", own_lane).drop("lanes")
+        copied = self.table.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+        return salted.join(copied.hint("merge"), [key, "lane"], how).drop("lane")
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Compute ``groups``, which has one row per ``key`` and counts its ``members``, and join it to ``rows``."""
+    return Groups.measured(groups).join(rows, key, how)
 
 
 def repeat_rows(rows: DataFrame, key: Column, plan: DataFrame) -> DataFrame:
@@ -63,15 +80,12 @@ def repeat_rows(rows: DataFrame, key: Column, plan: DataFrame) -> DataFrame:
     key. Rows with equal keys get the sum of their copies between them.
     """
     totals = plan.groupBy("row_key").agg(F.count("*").alias("members"), F.sum("copies").alias("copies"))
-    changed = totals.where("copies != members")
-    changed, facts = materialize_and_measure(
-        changed, size=total_bytes(changed), uneven=F.expr("count_if(copies % members > 0)")
-    )
+    changed = Groups.measured(totals.where("copies != members"), uneven=F.expr("count_if(copies % members > 0)"))
     keyed = rows.select(key.alias("row_key"), F.struct("*").alias("row"))
-    shares = join_groups(keyed, changed, "row_key").select("row", F.expr("coalesce(copies div members, 1) AS times"))
-    if facts["uneven"]:
-        left_over = changed.select("row_key", F.expr("copies % members AS times")).where("times > 0")
-        takers = keyed.join(broadcast_if_small(left_over, facts["size"]), "row_key")
+    shares = changed.join(keyed, "row_key").select("row", F.expr("coalesce(copies div members, 1) AS times"))
+    if changed.facts["uneven"]:
+        left_over = changed.table.select("row_key", F.expr("copies % members AS times")).where("times > 0")
+        takers = keyed.join(broadcast_if_small(left_over, changed.facts["size"]), "row_key")
         shares = shares.union(takers.groupBy("row_key").agg(F.first("row"), F.first("times")).drop("row_key"))
     times = f"times_{uuid.uuid4().hex}"
     unpacked = shares.select("row.*", F.col("times").cast("int").alias(times))
