@@ -40,7 +40,7 @@ def sufficient_lookahead(ranks: Ranks, word_end: str = "") -> int:
 
 
 class StreamEncoder:
-    """Reads the bytes of words in any portions and gives out each token as soon as it is stable.
+    """Reads the bytes of words in any portions and gives out the stable tokens whenever its buffer fills.
 
     It holds at most ``capacity`` bytes, a constant of the merge list, however long a word is.
     """

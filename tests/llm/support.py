@@ -3,7 +3,6 @@
 import zlib
 
 import duckdb
-import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
