@@ -33,6 +33,8 @@ class HourlyTable(AppendTable):
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         super().__init__(spark, path, layout, by_date="obs_date", sorted_by=["observed_at"])
+        if not self._files.exists(f"{self.path}/_hours") and self.exists():
+            self._index_as_whole_days()
 
     def append(self, rows: DataFrame, change_id: str | None = None, hours: Collection[int] | None = None) -> None:
         """Add all rows. ``hours``, if they are known already, must cover them all."""
@@ -55,6 +57,15 @@ class HourlyTable(AppendTable):
         committed = self._find_any(folders)
         return self._read(committed).where(_within(hours)) if committed else self._read([])
 
+    def _index_as_whole_days(self) -> None:
+        """Appends from before there was an index may have any hour of their days."""
+        with self._files.scratch_beside(f"{self.path}/_hours") as scratch:
+            self._files.make_folder(index := f"{scratch}/hours")
+            for folder in self._files.find(self.path, "batch=*/obs_date=*"):
+                batch, day = (part.partition("=")[2] for part in folder.split("/")[-2:])
+                self._files.make_folder(f"{index}/{day}/{batch}.{2**24 - 1}")
+            self._files.rename(index, f"{self.path}/_hours")
+
     def _find_any(self, patterns: Collection[str]) -> list[str]:
         """Hadoop looks up each alternative that has a slash by itself, so the table's folder is not listed."""
         return self._files.find(self.path, "{" + ",".join(patterns) + "}") if patterns else []

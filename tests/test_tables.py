@@ -171,6 +171,12 @@ def test_an_hour_is_read_without_the_rest_of_its_day(spark, tmp_path, capsys):
     assert len(found.inputFiles()) == 2
 
 
+def test_readings_stored_before_the_index_of_hours_are_still_found(spark, tmp_path):
+    stored, hours, _ = with_hours_measured(valid_readings(observations(spark, [reading()])))
+    AppendTable(spark, str(tmp_path), READING, by_date="obs_date").append(stored)
+    assert HourlyTable(spark, str(tmp_path), READING).read_hours(hours).count() == 1
+
+
 def test_daily_totals_take_a_late_delivery_once(spark, tmp_path):
     def delivery(*readings):
         return valid_readings(observations(spark, readings))
