@@ -16,12 +16,10 @@ SNAPSHOT_PREFIX = "flood_risk_"
 SNAPSHOT_SUFFIX = ".geojson"
 SNAPSHOT_PATTERN = f"{SNAPSHOT_PREFIX}*{SNAPSHOT_SUFFIX}"
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "flawed",
-    "maxStringLen": str(2**31 - 1),
-}
+_STRICT_JSON = """map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'flawed', 'maxStringLen', '2147483647'
+)"""
 _CRS = "struct<properties struct<name variant>>"
 
 # A string field would take the number 12 for text, whereas a variant keeps its JSON type.
@@ -117,36 +115,34 @@ def _parsed(snapshots: DataFrame, feature: str) -> DataFrame:
     alike, so any other file is judged again by its outline, in which no value can be mistyped. Its
     features are then typed one by one. Whether a file is readable thus never depends on ``feature``.
     """
-    outline, as_text = _collection("string", "struct<type string>"), _collection("string", "string")
-    retyped = F.struct(
-        F.from_json("as_text.crs", _CRS, _STRICT_JSON).alias("crs"),
-        F.transform("as_text.features", lambda text: F.from_json(text, feature, _STRICT_JSON)).alias("features"),
+    typed, outline, as_text = (
+        _collection(*types) for types in ((_CRS, feature), ("string", "struct<type string>"), ("string", "string"))
     )
-    steps = {
-        "flawless": _collection(_CRS, feature),
-        "as_text": F.when(F.isnull("flawless") & outline.isNotNull(), as_text),
-        "collection": F.coalesce("flawless", retyped),
-        "crs_name": _text(F.col("collection.crs.properties.name")),
-    }
-    return with_columns_once(snapshots, steps).withColumn("features", F.col("collection.features"))
+    retyped = f"""transform(array({as_text}), raw -> struct(
+        from_json(raw.crs, '{_CRS}', {_STRICT_JSON}) AS crs,
+        transform(raw.features, item -> from_json(item, '{feature}', {_STRICT_JSON})) AS features
+    ))[0]"""
+    collection = f"coalesce({typed}, if({outline} IS NULL, NULL, {retyped}))"
+    hashed = snapshots.selectExpr("*", "string(xxhash64(content)) AS seal")
+    parsed = hashed.selectExpr("*", f"inline(array({collection}))")
+    return with_columns_once(parsed, {"crs_name": _text(F.col("crs.properties.name"))})
 
 
-def _collection(crs: str, feature: str) -> Column:
-    """The ``crs`` and ``features`` of a file that is one FeatureCollection with just these types; else null.
+def _collection(crs: str, feature: str) -> str:
+    """SQL for the ``crs`` and ``features`` of a file that is one FeatureCollection with just these types; else null.
 
     Spark's JSON parser stops after the first value and overlooks what follows, so the text is
-    parsed as the first item of a list whose second must hold the text's own hash.
+    parsed as the first item of a list whose second must hold the text's own hash, its ``seal``.
     """
-    seal = F.xxhash64("content").cast("string")
-    sealed = F.concat(F.lit('{"items":['), "content", F.lit(',{"seal":"'), seal, F.lit('"}]}'))
-    item = f"struct<type string, crs {crs}, features array<{feature}>, seal string>"
-
-    def if_whole(parsed: Column) -> Column:
-        first, closing = F.get(parsed["items"], 0), F.get(parsed["items"], 1)
-        is_whole = parsed["flawed"].isNull() & (closing["seal"] == seal) & (first["type"] == "FeatureCollection")
-        return F.when(is_whole & F.forall(first["features"], F.isnotnull), first.dropFields("type", "seal"))
-
-    return F.transform(F.array(F.from_json(sealed, f"items array<{item}>, flawed string", _STRICT_JSON)), if_whole)[0]
+    sealed = """concat('{"items":[', content, ',{"seal":"', seal, '"}]}')"""
+    layout = f"items array<struct<type string, crs {crs}, features array<{feature}>, seal string>>, flawed string"
+    first, closing = "get(whole.items, 0)", "get(whole.items, 1)"
+    return f"""transform(array(from_json({sealed}, '{layout}', {_STRICT_JSON})), whole -> if(
+        whole.flawed IS NULL AND {closing}.seal = seal AND {first}.type = 'FeatureCollection'
+            AND forall({first}.features, item -> item IS NOT NULL),
+        struct({first}.crs AS crs, {first}.features AS features),
+        NULL
+    ))[0]"""
 
 
 def _inspected(snapshots: DataFrame) -> DataFrame:
