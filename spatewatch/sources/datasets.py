@@ -71,26 +71,13 @@ def read_text_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame
 
     A job that does not use ``content`` only lists the files, and one that asks for a path opens only that.
     """
-    return _seen_text_files(spark, folder, pattern).union(overlooked_text_files(spark, folder, pattern))
+    seen = _seen_text_files(spark, folder, pattern)
+    return seen.union(_files_besides(seen, folder, pattern))
 
 
 def overlooked_text_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """The part of ``read_text_files`` that Spark's file sources skip: empty files, and names that start with ``_``."""
-    seen = {row.path for row in _seen_text_files(spark, folder, pattern).select("path").collect()}
-    files, (listed, _) = FileSystem(spark, folder), list_files(spark, folder, lambda name: fnmatchcase(name, pattern))
-    skipped = {path: facts for path in listed if path not in seen and not (facts := files.facts(path)).is_folder}
-    copies = {original: copy for copy, original in readable_copies(spark, skipped).items()}
-    rows = [
-        {"path": path, "millis": facts.modified_millis, "copy": copies.get(path)}
-        for path, facts in skipped.items()
-        if path in copies or not facts.size
-    ]
-    if not rows:
-        return report_frame(spark, [], TEXT_FILE).limit(0)
-    copied = _as_text(spark.read.format("binaryFile").load(list(map(literal_glob, copies.values()))))
-    contents = copied.selectExpr("path AS copy", "content")
-    filled = report_frame(spark, rows, _OVERLOOKED_FILE).join(contents, "copy", "left")
-    return filled.selectExpr("path", "timestamp_millis(millis) AS modified_at", "coalesce(content, '') AS content")
+    return _files_besides(_seen_text_files(spark, folder, pattern), folder, pattern)
 
 
 def watch_text_files(spark: SparkSession, folder: str, pattern: str, files_per_batch: int = 10_000) -> DataFrame:
@@ -147,6 +134,24 @@ def _seen_text_files(spark: SparkSession, folder: str, pattern: str) -> DataFram
     return _as_text(reader.load(literal_glob(folder)))
 
 
+def _files_besides(known: DataFrame, folder: str, pattern: str) -> DataFrame:
+    spark, seen = known.sparkSession, {row.path for row in known.select("path").collect()}
+    files, (listed, _) = FileSystem(spark, folder), list_files(spark, folder, lambda name: fnmatchcase(name, pattern))
+    skipped = {path: facts for path in listed if path not in seen and not (facts := files.facts(path)).is_folder}
+    copies = {original: copy for copy, original in readable_copies(spark, skipped).items()}
+    rows = [
+        {"path": path, "millis": facts.modified_millis, "copy": copies.get(path)}
+        for path, facts in skipped.items()
+        if path in copies or not facts.size
+    ]
+    if not rows:
+        return report_frame(spark, [], TEXT_FILE).limit(0)
+    copied = _as_text(spark.read.format("binaryFile").load(list(map(literal_glob, copies.values()))))
+    contents = copied.selectExpr("path AS copy", "content")
+    filled = report_frame(spark, rows, _OVERLOOKED_FILE).join(contents, "copy", "left")
+    return filled.selectExpr("path", "timestamp_millis(millis) AS modified_at", "coalesce(content, '') AS content")
+
+
 def _as_text(files: DataFrame) -> DataFrame:
     return files.select(
         scanned_path().alias("path"),
