@@ -1,6 +1,7 @@
 import json
 from dataclasses import replace
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 
@@ -8,6 +9,7 @@ from spatewatch.operators.totals import WindowTotals
 from spatewatch.operators.windows import DateWindow
 from spatewatch.plans.backfill import backfill_daily_runs, daily_runs_table
 from spatewatch.plans.risk_run import RunSettings, publish_run, score_dataset
+from spatewatch.queries import drills
 from spatewatch.queries.drills import InterruptedRiskTable, province_risk_run_summary
 from spatewatch.sinks.database import RiskDatabase
 from spatewatch.sinks.risk_table import RiskTable
@@ -120,6 +122,14 @@ def test_a_run_without_provinces_writes_nothing(spark, score, tmp_path):
     assert [path.name for path in tmp_path.rglob("*")] == ["output"]
 
 
+@pytest.mark.parametrize("drill", [drills.province_risk_run_summary, drills.province_risk_rerun])
+def test_a_drill_starts_the_whole_job_for_each_run(spark, odd_dir, monkeypatch, drill):
+    job = Mock(wraps=drills.run_risk_job)
+    monkeypatch.setattr(drills, "run_risk_job", job)
+    drill(spark, odd_dir)
+    assert job.call_count == 3
+
+
 def test_the_store_drill(spark, odd_dir):
     points = stated("province_risk_run", odd_dir).num_rows
     used = sum(stated("province_score_breakdown", odd_dir)["sample_count"].to_pylist())
