@@ -18,6 +18,7 @@ from spatewatch.llm.columns import text_or_empty
 SLICE_BYTES = 2 * 1024 * 1024
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_MOST_MEMO_CHUNKS = 16
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -166,20 +167,25 @@ class Memo:
 
     def __init__(self, function: Callable[[list[str]], pa.Array], most_bytes: int):
         self._function, self._most_bytes = function, most_bytes
-        self._known = pa.record_batch({"key": pa.array([], pa.string()), "result": function([])})
+        self._known = pa.table({"key": pa.array([], pa.string()), "result": function([])})
 
     def __call__(self, distinct: pa.Array) -> pa.Array:
         distinct = distinct.cast(pa.string())
-        places = pc.index_in(self._known["key"], distinct)
+        places = pc.index_in(self._known["key"], distinct).combine_chunks()
         found, is_new = places.drop_null().to_numpy(), np.ones(len(distinct), bool)
         is_new[found] = False
-        parts = [self._known["result"].filter(places.is_valid()), self._function(spellings(distinct.filter(is_new)))]
-        results = pa.concat_arrays(parts).take(np.argsort(np.concatenate([found, np.flatnonzero(is_new)])))
-
-        latest = pa.record_batch({"key": distinct, "result": results})
-        self._known = pa.concat_batches([latest, self._known.filter(places.is_null())])
+        remembered = self._known["result"].filter(places.is_valid()).chunks
+        results = pa.concat_arrays([*remembered, self._function(spellings(distinct.filter(is_new)))])
+        results = results.take(np.argsort(np.concatenate([found, np.flatnonzero(is_new)])))
+
+        self._known = self._known.filter(places.is_null())
+        if self._known["key"].num_chunks > _MOST_MEMO_CHUNKS:
+            self._known = self._known.combine_chunks()
+        self._known = pa.concat_tables([pa.table({"key": distinct, "result": results}), self._known])
         while self._known.nbytes > self._most_bytes and len(self._known):
             self._known = self._known[: len(self._known) * 15 // 16]
+        # Arrow's allocator would keep several superseded copies, even while the worker is idle.
+        pa.default_memory_pool().release_unused()
         return results
 
 
