@@ -50,8 +50,9 @@ class UrlRule:
 class Propagation:
     """How standing spreads, in units of what one seed puts in.
 
-    A host passes on the share ``damping`` of its standing. Spreading ends when a step adds less than
-    ``tolerance`` per seed. A host is blocked if its distrust exceeds its trust by ``threshold``.
+    A host passes on the share ``damping`` of its standing. Spreading ends when all further steps could
+    add at most ``tolerance`` to all hosts together, however many seeds there are. A host is blocked if
+    its distrust exceeds its trust by ``threshold``.
     """
 
     damping: float = 0.85
@@ -86,7 +87,8 @@ def host_standing(links: DataFrame, seeds: DataFrame, propagation: Propagation =
 
     Each solves x = seeds + damping · Pᵀx, which is personalised PageRank up to a factor: trust with P
     following links from the allowed seeds, and distrust with P following them backwards from the
-    blocked ones. Both spread in the same joins, and every step is checkpointed.
+    blocked ones. Both spread in the same joins, and every step is checkpointed. A step passes on only
+    what the one before it ``added``, so seeds without links have no bearing on when spreading ends.
     """
     along = links.select(F.lit(ALLOW).alias("verdict"), "host", F.col("linked").alias("heir"))
     steps = along.union(links.select(F.lit(BLOCK), "linked", "host"))
@@ -96,20 +98,28 @@ def host_standing(links: DataFrame, seeds: DataFrame, propagation: Propagation =
     lists = join_groups(steps, degrees, "node", "inner").groupBy("node", "members", part)
     heirs = materialize(lists.agg(F.collect_list("heir").alias("heirs")).repartition("node", "part"))
 
-    restart = seeds.select(F.struct("verdict", "host").alias("node")).distinct().withColumn("mass", F.lit(1.0))
-    totals = {verdict: F.expr(f"coalesce(sum(if(node.verdict = '{verdict}', mass, 0)), 0)") for verdict in VERDICTS}
-    restart, put_in = materialize_and_measure(restart, size=total_bytes(restart), **totals)
-    standing, now = restart, put_in
+    def per_verdict(amount: str) -> dict[str, Column]:
+        return {name: F.expr(f"coalesce(sum(if(node.verdict = '{name}', {amount}, 0)), 0)") for name in VERDICTS}
+
+    totals, gains = per_verdict("mass"), per_verdict("added")
+    nodes = seeds.select(F.struct("verdict", "host").alias("node")).distinct()
+    standing = nodes.withColumns({"mass": F.lit(1.0), "added": F.lit(1.0)})
+    standing, now = materialize_and_measure(standing, size=total_bytes(standing))
     while True:
+        givers = standing.where("added > 0").drop("mass")
         if fits_broadcast(standing, now["size"]):
-            offers = heirs.join(F.broadcast(standing), "node")
+            offers = heirs.join(F.broadcast(givers), "node")
         else:
-            offers = heirs.join(heirs.select("node", "part").join(standing, "node"), ["node", "part"])
-        passed = offers.select("node.verdict", F.explode("heirs").alias("host"), F.expr("mass / members AS mass"))
-        inflow = passed.select(F.struct("verdict", "host"), F.col("mass") * propagation.damping)
-        summed = restart.union(inflow).groupBy("node").agg(F.sum("mass").alias("mass"))
-        before, (standing, now) = now, materialize_and_measure(summed, size=total_bytes(summed), **totals)
-        if all(now[verdict] - before[verdict] <= propagation.tolerance * put_in[verdict] for verdict in totals):
+            offers = heirs.join(heirs.select("node", "part").join(givers, "node"), ["node", "part"])
+        share = (F.col("added") / F.col("members") * propagation.damping).alias("share")
+        passed = offers.select("node.verdict", F.explode("heirs").alias("host"), share)
+        inflow = passed.select(F.struct("verdict", "host"), "share", "share")
+        by_node = standing.withColumn("added", F.lit(0.0)).union(inflow).groupBy("node")
+        summed = by_node.agg(F.sum("mass").alias("mass"), F.sum("added").alias("added"))
+        standing, now = materialize_and_measure(summed, size=total_bytes(summed), **gains)
+        # Each step adds at most ``damping`` times as much as the last, so a geometric series bounds the rest.
+        to_come = max(now[verdict] for verdict in VERDICTS) * propagation.damping / (1 - propagation.damping)
+        if to_come <= propagation.tolerance:
             return standing.groupBy("node.host").agg(totals[ALLOW].alias("trust"), totals[BLOCK].alias("distrust"))
 
 

@@ -73,3 +73,17 @@ def test_a_host_answers_for_whom_it_links_to(spark):
 )
 def test_no_rule_allows_and_a_tie_blocks(spark, rules, verdict):
     assert judge_urls(web(spark, {"http://a.test/a/": []}), rules).first().verdict == verdict
+
+
+@pytest.mark.parametrize("verdict", [ALLOW, BLOCK])
+def test_thousands_of_unlinked_seeds_change_no_verdict(spark, verdict):
+    links = {"http://feeder.test/": ["farm.test"], "http://farm.test/": ["spam.test"]}
+    if verdict == ALLOW:
+        links = {"http://library.test/": ["shelf.test"], "http://shelf.test/": ["book.test"], "http://book.test/": []}
+    pages, rules = web(spark, links), [UrlRule(BLOCK, "spam.test"), UrlRule(ALLOW, "library.test")]
+    listed = spark.createDataFrame(pa.table({"host": ["spam.test"], "verdict": [BLOCK]}))
+    unlinked = spark.range(5000).selectExpr("concat(id, '.test') AS host", f"'{verdict}' AS verdict")
+    alone, crowded = (by_key(judge_urls(pages, rules, seeds), "host") for seeds in (listed, listed.union(unlinked)))
+    assert crowded == alone
+    farthest = crowded["book.test" if verdict == ALLOW else "feeder.test"]
+    assert (farthest["verdict"], farthest["trust"] + farthest["distrust"]) == (verdict, pytest.approx(0.85**2))
