@@ -21,17 +21,22 @@ _LARGEST_EXPONENT = 30.0
 
 @dataclass(frozen=True)
 class Shape:
-    """The sizes of the network. Windows advance by ``stride``, so each overlaps the one before it."""
+    """The sizes of the network. Windows advance by ``stride``, so each overlaps the one before it.
 
-    symbols: int = 2048
+    Unless ``symbols`` is given, training sets it so that every subword it sees has a symbol of its own.
+    """
+
+    symbols: int | None = None
     classes: int = 32
     width: int = 16
     window: int = 32
     stride: int = 24
 
     def __post_init__(self) -> None:
-        if not 0 < self.stride <= self.window or min(self.classes, self.width) < 1 or not 2 < self.symbols < 2**15:
-            raise ValueError("Sizes must be positive, the stride within the window, and the symbols from 3 to 32,767")
+        if not 0 < self.stride <= self.window or min(self.classes, self.width) < 1:
+            raise ValueError("Sizes must be positive, and the stride within the window")
+        if self.symbols is not None and self.symbols < 3:
+            raise ValueError("There must be at least 3 symbols")
         if self.width % 2:
             raise ValueError("The width must be even")
 
@@ -57,7 +62,7 @@ class Shape:
         lengths = np.diff(bounds)
         counts = -(-lengths // self.stride)
         starts = bounds_of(counts * self.stride + self.overlap + 1)
-        stream = np.full(max(starts[-1], self.window + 1), self.blank, np.int16)
+        stream = np.full(max(starts[-1], self.window + 1), self.blank, np.int32)
         stream[ranges(starts[:-1] + self.overlap + 1, lengths)] = symbols
         firsts = np.repeat(starts[:-1], counts) + ranges(np.zeros_like(counts), counts) * self.stride
         return sliding_window_view(stream, self.window + 1)[firsts], bounds_of(counts)
@@ -74,9 +79,10 @@ class Weights(NamedTuple):
     output: np.ndarray
 
     @classmethod
-    def within(cls, flat: np.ndarray, shape: Shape) -> "Weights":
-        bounds = pairwise(accumulate(map(math.prod, shape.layout), initial=0))
-        return cls(*(flat[start:stop].reshape(size) for (start, stop), size in zip(bounds, shape.layout)))
+    def within(cls, flat: np.ndarray, shape: Shape, embedding_rows: int | None = None) -> "Weights":
+        layout = [(embedding_rows or shape.symbols, shape.width), *shape.layout[1:]]
+        bounds = pairwise(accumulate(map(math.prod, layout), initial=0))
+        return cls(*(flat[start:stop].reshape(size) for (start, stop), size in zip(bounds, layout)))
 
 
 def initial_parameters(shape: Shape, seed: int) -> np.ndarray:
@@ -115,7 +121,7 @@ class Network:
         self._class_odds, self._class_of = class_odds, class_of
         back = np.arange(shape.overlap, shape.window)[:, None] - np.arange(shape.window)
         self._is_visible, self._back = back >= 0, back.clip(min=0)
-        self._embedding_cells = np.arange(shape.symbols * shape.width // 2).reshape(shape.symbols, -1)
+        self._slot_of = np.empty(shape.symbols, np.intp)
 
     def log_chances(self, windows: np.ndarray) -> np.ndarray:
         """For each predicted place of each window, the natural log of its true class's chance; 0 for blanks."""
@@ -125,9 +131,16 @@ class Network:
 
     def gradient(self, windows: np.ndarray) -> np.ndarray:
         """The gradient of minus the sum of ``log_chances``, laid out like the parameters."""
+        flat = np.zeros_like(self.parameters)
+        _put_rows(flat, self.shape, *self.sparse_gradient(windows))
+        return flat
+
+    def sparse_gradient(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols that the windows read, and the gradient without the embedding rows of all others."""
         shape, weights, passed = self.shape, self.weights, self._forward(windows)
-        flat, targets = np.zeros_like(self.parameters), windows[:, -shape.stride :].ravel()
-        slopes, by_window = Weights.within(flat, shape), passed.queries.shape
+        (rows, slots), targets = self._distinct(windows[:, :-1]), windows[:, -shape.stride :].ravel()
+        flat = np.zeros(self.parameters.size - (shape.symbols - len(rows)) * shape.width, self.parameters.dtype)
+        slopes, by_window = Weights.within(flat, shape, len(rows)), passed.queries.shape
 
         to_logits, counts = passed.odds, (targets != shape.blank).astype(passed.odds.dtype)
         to_logits *= (counts / _row_sums(to_logits))[:, None]
@@ -150,9 +163,17 @@ class Network:
         to_read = np.matmul(passed.attention.transpose(0, 2, 1), to_gathered.reshape(by_window), out=passed.read)
         to_read += to_scores.transpose(0, 2, 1) @ passed.queries
         to_read[:, shape.overlap :] += to_state.reshape(by_window)
-        cells = self._embedding_cells.take(windows[:, :-1], axis=0)
+        cells = np.arange(slopes.embedding.size // 2).reshape(len(rows), -1).take(slots, axis=0)
         np.add.at(_in_twos(slopes.embedding), cells.ravel(), _in_twos(to_read))
-        return flat
+        return rows, flat
+
+    def _distinct(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``np.unique`` with its inverse, but without the cost of sorting."""
+        symbols, places = symbols.astype(np.intp).ravel(), np.arange(symbols.size)
+        self._slot_of[symbols] = places
+        distinct = symbols.compress(self._slot_of.take(symbols) == places)
+        self._slot_of[distinct] = places[: len(distinct)]
+        return distinct, self._slot_of.take(symbols)
 
     def _forward(self, windows: np.ndarray) -> _Pass:
         shape, weights = self.shape, self.weights
@@ -176,26 +197,45 @@ class Network:
 
 
 class Adam:
-    """The optimizer of Kingma and Ba (2015). It changes ``parameters`` in place."""
+    """The optimizer of Kingma and Ba (2015). It changes ``parameters`` in place.
 
-    def __init__(self, parameters: np.ndarray, rate: float):
-        self._parameters, self._rate, self._steps = parameters, rate, 0
-        self._mean, self._square = np.zeros_like(parameters), np.zeros_like(parameters)
+    Embedding rows that a step did not read are left alone, so its cost does not grow with the vocabulary.
+    """
+
+    def __init__(self, shape: Shape, parameters: np.ndarray, rate: float):
+        self._shape, self._rate, self._steps = shape, rate, 0
+        self._state = parameters, np.zeros_like(parameters), np.zeros_like(parameters)
 
-    def step(self, gradient: np.ndarray) -> None:
-        """Move against ``gradient``, which is used up. The averages are kept as sums, and scaled when applied."""
+    def step(self, rows: np.ndarray, gradient: np.ndarray) -> None:
+        """Move against a sparse gradient, which is used up. The averages are kept as sums, and scaled when applied."""
         self._steps += 1
-        # The speck keeps the sums of unused embeddings from decaying into slow subnormal numbers.
+        parameters, mean, square = parts = [_take_rows(flat, self._shape, rows) for flat in self._state]
+        # The speck keeps the sums of unused weights from decaying into slow subnormal numbers.
         gradient += 1e-12
-        self._mean *= 0.9
-        self._mean += gradient
-        self._square *= 0.99
-        self._square += np.square(gradient, out=gradient)
-        spread = np.sqrt(self._square, out=gradient)
+        mean *= 0.9
+        mean += gradient
+        square *= 0.99
+        square += np.square(gradient, out=gradient)
+        spread = np.sqrt(square, out=gradient)
         spread += 1e-3
-        move = np.divide(self._mean, spread, out=gradient)
+        move = np.divide(mean, spread, out=gradient)
         move *= self._rate * (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
-        self._parameters -= move
+        parameters -= move
+        for flat, part in zip(self._state, parts):
+            _put_rows(flat, self._shape, rows, part)
+
+
+def _take_rows(flat: np.ndarray, shape: Shape, rows: np.ndarray) -> np.ndarray:
+    """A copy of an array that is laid out like the parameters, with only these ``rows`` of the embedding."""
+    end = shape.symbols * shape.width
+    return np.concatenate([flat[:end].reshape(-1, shape.width).take(rows, axis=0).ravel(), flat[end:]])
+
+
+def _put_rows(flat: np.ndarray, shape: Shape, rows: np.ndarray, part: np.ndarray) -> None:
+    """The reverse of ``_take_rows``. Each row is moved as one item, which is faster than number by number."""
+    end, split, row = shape.symbols * shape.width, len(rows) * shape.width, f"V{shape.width * flat.itemsize}"
+    flat[:end].view(row).put(rows, part[:split].view(row))
+    flat[end:] = part[split:]
 
 
 def _exp_times(logits: np.ndarray, factors: np.ndarray) -> np.ndarray:

@@ -2,7 +2,8 @@
 
 Training takes every subword of every training text once. It runs in a few passes over disjoint parts
 of the texts: in each, every task improves the current weights on its own texts, and Spark averages
-the results (McMahan et al., 2017). The model's size is fixed by its ``Shape``, 17 MB by default.
+the results (McMahan et al., 2017). The model takes up to 17 MB, plus about 340 bytes for each distinct
+subword and 8 for each distinct pair of neighbours in the training texts.
 """
 
 import math
@@ -21,7 +22,7 @@ from spatewatch.filesystem import FileSystem
 from spatewatch.functions.draws import DEFAULT_SEED
 from spatewatch.llm.attention import Adam, Network, Shape, initial_parameters
 from spatewatch.llm.batches import Batches, all_slices, apply_to_arrays, apply_to_texts, map_batches, run_sums, slices
-from spatewatch.llm.subwords import DirectPath, SubwordReader, assign_symbols, unpacked_ids
+from spatewatch.llm.subwords import DirectPath, PairCounts, SubwordReader, assign_symbols, unpacked_ids
 from spatewatch.llm.word_counts import count_words, look_up_common_words, unigram_scores
 from spatewatch.operators.columns import named
 from spatewatch.workspace import materialize, new_folder
@@ -59,8 +60,8 @@ class LanguageModel:
         symbols, network = self.direct.symbol_of[ids], self.network()
         windows, window_bounds = self.shape.windows(symbols, bounds)
         of_classes = np.concatenate([network.log_chances(some) for some in _portions(windows)]).ravel()
-        pairs = _preceding(symbols, bounds, self.shape.blank) * self.shape.symbols + symbols
-        within = self.direct.log_in_class.take(pairs) + self.direct.log_in_symbol[ids]
+        last = _preceding(symbols, bounds, self.shape.blank)
+        within = self.direct.log_in_class[last, symbols] + self.direct.log_in_symbol[ids]
         return (run_sums(of_classes, window_bounds * self.shape.stride) + run_sums(within, bounds)) / math.log(10)
 
     def scores(self, packed: pa.Array) -> pa.Array:
@@ -137,8 +138,8 @@ def _encoded(
 
 
 def _fit(encoded: DataFrame, reader: SubwordReader, training: Training) -> LanguageModel:
-    direct = _count_direct_path(encoded.select("ids"), reader.size, reader.id_type, training.shape)
-    model = LanguageModel(training.shape, reader.id_type, direct, initial_parameters(training.shape, training.seed))
+    shape, direct = _count_direct_path(encoded.select("ids"), reader.size, reader.id_type, training.shape)
+    model = LanguageModel(shape, reader.id_type, direct, initial_parameters(shape, training.seed))
     untrained = encoded.sparkSession.sparkContext.broadcast(model)
     for part in range(training.averagings):
         texts, rate = encoded.where(F.col("part") == part), training.learning_rate * (1 - part / training.averagings)
@@ -147,8 +148,8 @@ def _fit(encoded: DataFrame, reader: SubwordReader, training: Training) -> Langu
     return model
 
 
-def _count_direct_path(encoded: DataFrame, size: int, id_type: np.dtype, shape: Shape) -> DirectPath:
-    """Count all pairs of neighbouring ids in Spark, and fetch their sums per id and per pair of symbols."""
+def _count_direct_path(encoded: DataFrame, size: int, id_type: np.dtype, shape: Shape) -> tuple[Shape, DirectPath]:
+    """Count all pairs of neighbouring ids in Spark and fetch their sums, which also tell the number of symbols."""
 
     def count_pairs(batches: Batches) -> Iterator[pa.RecordBatch]:
         for parts in batched(all_slices(batches, "ids"), _SLICES_SUMMED_AT_ONCE):
@@ -159,18 +160,17 @@ def _count_direct_path(encoded: DataFrame, size: int, id_type: np.dtype, shape:
             pairs, places = np.unique(pairs, return_inverse=True)
             yield pa.record_batch([*np.divmod(pairs, size), np.bincount(places, counts)], ["last", "next", "uses"])
 
-    uses = F.sum("uses").alias("uses")
     partial = map_batches(encoded, count_pairs, "last long, next long, uses double")
-    pairs = materialize(partial.groupBy("last", "next").agg(uses))
-    singles, counts = pairs.groupBy("next").agg(uses).toArrow(), np.zeros(size)
-    counts[singles["next"].to_numpy()] = singles["uses"].to_numpy()
+    summed = partial.groupBy("last", "next").agg(F.sum("uses").alias("uses"))
+    fetched = summed.selectExpr("int(last)", "int(next)", "float(uses)").toArrow()
+    last, following, uses = (column.to_numpy() for column in fetched.columns)
+    counts = np.bincount(following, uses, size)
 
+    # Besides those of the seen subwords, there is one symbol for the unseen and the blank.
+    shape = replace(shape, symbols=shape.symbols or max(int(np.count_nonzero(counts)), 1) + 2)
     symbol_of = assign_symbols(counts, shape.blank)
-    lookup = F.split(F.lit(",".join(map(str, [*symbol_of, shape.blank]))), ",").cast("array<int>")
-    cell = lookup[F.col("last").cast("int")] * shape.symbols + lookup[F.col("next").cast("int")]
-    cells, table = pairs.groupBy(cell.alias("cell")).agg(uses).toArrow(), np.zeros(shape.symbols**2, np.float32)
-    table[cells["cell"].to_numpy()] = cells["uses"].to_numpy()
-    return DirectPath.from_counts(counts, symbol_of, table.reshape(shape.symbols, -1), shape.classes)
+    pairs = PairCounts.summed(np.insert(symbol_of, size, shape.blank)[last], symbol_of[following], uses, shape.symbols)
+    return shape, DirectPath.from_counts(counts, symbol_of, pairs, shape.classes)
 
 
 def _train_on(encoded: DataFrame, untrained: Broadcast, start: np.ndarray, rate: float, seed: int) -> np.ndarray:
@@ -179,11 +179,11 @@ def _train_on(encoded: DataFrame, untrained: Broadcast, start: np.ndarray, rate:
     def improve(batches: Batches) -> Iterator[pa.RecordBatch]:
         model, draws, seen = replace(untrained.value, parameters=start), np.random.default_rng(seed), 0
         network = model.network()
-        optimizer = Adam(network.parameters, rate)
+        optimizer = Adam(model.shape, network.parameters, rate)
         for ids, bounds in (unpacked_ids(part, model.id_type) for part in all_slices(batches, "ids")):
             windows, _ = model.shape.windows(model.direct.symbol_of[ids], bounds)
             for some in _portions(windows[draws.permutation(len(windows))]):
-                optimizer.step(network.gradient(some))
+                optimizer.step(*network.sparse_gradient(some))
             seen += len(ids)
         if seen:
             places = np.arange(len(start))

@@ -3,6 +3,7 @@
 import base64
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,6 +20,9 @@ _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}{1,64}| ?\p{N}{1,64}| ?[^ \p
 _MEMO_BYTES = 8 * 1024 * 1024
 _CLUSTERING_STEPS = 10
 
+# The odds among this many of the most frequent symbols are worked out beforehand. It affects only the speed.
+_TABULATED_SYMBOLS = 2048
+
 
 class SubwordReader:
     """Reads a text as its words, A to Z in lower case and each after one space, and then the id ``end``."""
@@ -61,13 +65,71 @@ def unpacked_ids(packed: pa.Array, id_type: np.dtype) -> tuple[np.ndarray, np.nd
     return data.view(id_type), bounds // id_type.itemsize
 
 
+@dataclass(frozen=True)
+class PairCounts:
+    """The ``uses`` of each pair of neighbours that occurs. ``cells`` holds ``symbol * symbols + last``, in order."""
+
+    symbols: int
+    cells: np.ndarray
+    uses: np.ndarray
+
+    @classmethod
+    def summed(cls, last: np.ndarray, symbol: np.ndarray, uses: np.ndarray, symbols: int) -> "PairCounts":
+        cell_type = np.min_scalar_type(symbols**2)
+        cells = symbol.astype(cell_type) * symbols + last.astype(cell_type)
+        order = cells.argsort()
+        cells, is_first = cells[order], np.ones(len(cells), bool)
+        is_first[1:] = cells[1:] != cells[:-1]
+        return cls(symbols, cells[is_first], np.add.reduceat(uses[order], np.flatnonzero(is_first), dtype=np.float32))
+
+    def look_up(self, last: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+        found = np.zeros(len(last), np.float32)
+        if len(self.cells):
+            wanted = symbol.astype(self.cells.dtype) * self.symbols + last.astype(self.cells.dtype)
+            # Searches in rising order stay within the processor's cache.
+            order = wanted.argsort()
+            wanted = wanted[order]
+            places = self.cells.searchsorted(wanted).clip(max=len(self.cells) - 1)
+            found[order] = self.uses[places] * (self.cells[places] == wanted)
+        return found
+
+    def contexts(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each symbol, the symbols that it follows and how often."""
+        bounds = self.cells.searchsorted(np.arange(self.symbols + 1, dtype=self.cells.dtype) * self.symbols)
+        last = self.cells % self.symbols
+        return [(last[start:stop], self.uses[start:stop]) for start, stop in pairwise(bounds)]
+
+
+class ClassShares:
+    """``shares[last, symbol]`` is the log of a symbol's smoothed share of its class after the symbol ``last``."""
+
+    def __init__(
+        self, pairs: PairCounts, novelty: np.ndarray, prior: np.ndarray, class_of: np.ndarray, sums: np.ndarray
+    ):
+        self._pairs, self._novelty, self._prior, self._class_of, self._sums = pairs, novelty, prior, class_of, sums
+        frequent = np.arange(min(pairs.symbols, _TABULATED_SYMBOLS))
+        self._table = np.stack([self._work_out(np.full_like(frequent, last), frequent) for last in frequent])
+
+    def __getitem__(self, pair: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+        (last, symbol), tabulated = np.atleast_1d(*pair), len(self._table)
+        logs = self._table.take(last * tabulated + symbol, mode="clip")
+        others = np.flatnonzero((last >= tabulated) | (symbol >= tabulated))
+        logs[others] = self._work_out(last[others], symbol[others])
+        return logs.reshape(np.shape(pair[0]))
+
+    def _work_out(self, last: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+        uses = self._pairs.look_up(last, symbol) + self._novelty[last] * self._prior[symbol]
+        shares = np.divide(uses, self._sums[last, self._class_of[symbol]], out=np.ones_like(uses), where=uses > 0)
+        return np.log(shares, out=shares)
+
+
 @dataclass(frozen=True)
 class DirectPath:
     """The odds of a subword given only the one before it, split into three factors.
 
     The direct path of a one-layer transformer, from embedding to output, learns just these odds
-    (Elhage et al., 2021), so they are counted instead of trained. The most frequent subwords each have
-    a *symbol* of their own, the others share one, and symbols that follow the same symbols form a class:
+    (Elhage et al., 2021), so they are counted instead of trained. The subwords seen in training each have
+    a *symbol* of their own, the unseen share one, and symbols that follow the same symbols form a class:
 
         P(subword | last) = class_odds[last, class] · exp(log_in_class[last, symbol] + log_in_symbol[subword])
     """
@@ -75,39 +137,50 @@ class DirectPath:
     symbol_of: np.ndarray
     class_of: np.ndarray
     class_odds: np.ndarray
-    log_in_class: np.ndarray
+    log_in_class: ClassShares
     log_in_symbol: np.ndarray
 
     @classmethod
-    def from_counts(cls, counts: np.ndarray, symbol_of: np.ndarray, pairs: np.ndarray, classes: int) -> "DirectPath":
-        """From the counts of each subword and of each pair of symbols, with Witten-Bell smoothing."""
+    def from_counts(
+        cls, counts: np.ndarray, symbol_of: np.ndarray, pairs: PairCounts | np.ndarray, classes: int
+    ) -> "DirectPath":
+        """From the counts of each subword and of each pair of symbols, sparse or square, with Witten-Bell smoothing."""
+        if isinstance(pairs, np.ndarray):
+            pairs = PairCounts.summed(*pairs.nonzero(), pairs[pairs != 0], len(pairs))
         smoothed = counts + (np.count_nonzero(counts) + 1) / len(counts)
-        weights = np.bincount(symbol_of, smoothed, len(pairs))
-        novelty = np.count_nonzero(pairs, axis=1, keepdims=True).astype(np.float32) + 1
-        odds = pairs + novelty * (weights / weights.sum()).astype(np.float32)
-        odds /= odds.sum(axis=1, keepdims=True)
-        class_of = _cluster(pairs.T, classes)
-        class_odds = odds @ np.eye(classes, dtype=np.float32)[class_of]
-        in_class = np.divide(odds, class_odds[:, class_of], out=np.ones_like(odds), where=odds > 0)
+        weights, contexts = np.bincount(symbol_of, smoothed, pairs.symbols), pairs.contexts()
+        prior, class_of = weights / weights.sum(), _cluster(contexts, classes)
+        novelty, sums = np.ones(pairs.symbols, np.float32), np.zeros((pairs.symbols, classes))
+        for own_class, (last, uses) in zip(class_of, contexts):
+            novelty[last] += 1
+            sums[last, own_class] += uses
+        sums = (sums + np.outer(novelty, np.bincount(class_of, prior, classes))).astype(np.float32)
+        log_in_class = ClassShares(pairs, novelty, prior.astype(np.float32), class_of, sums)
         log_in_symbol = np.log(smoothed / weights[symbol_of]).astype(np.float32)
-        return cls(symbol_of, class_of, class_odds, np.log(in_class, out=in_class), log_in_symbol)
+        return cls(symbol_of, class_of, sums / sums.sum(axis=1, keepdims=True), log_in_class, log_in_symbol)
 
 
 def assign_symbols(counts: np.ndarray, symbols: int) -> np.ndarray:
     """Number the subwords by falling count. All that are unseen, or too rare to fit, share the last number."""
     ranks = np.argsort(np.argsort(-counts, kind="stable"))
-    return np.where(counts > 0, ranks, symbols).clip(max=symbols - 1).astype(np.int16)
+    return np.where(counts > 0, ranks, symbols).clip(max=symbols - 1).astype(np.int32)
 
 
-def _cluster(contexts: np.ndarray, classes: int) -> np.ndarray:
+def _cluster(contexts: list[tuple[np.ndarray, np.ndarray]], classes: int) -> np.ndarray:
     """Weighted spherical k-means on the roots of each symbol's context shares, from the most frequent symbols."""
-    totals = contexts.sum(axis=1, keepdims=True)
-    profiles = np.sqrt(contexts / totals.clip(min=1))
-    class_of = (profiles @ profiles[:classes].T).argmax(axis=1)
+    totals = [uses.sum() for _, uses in contexts]
+    profiles = [(last, np.sqrt(uses / max(total, 1))) for (last, uses), total in zip(contexts, totals)]
+
+    def regrouped(class_of: np.ndarray) -> np.ndarray:
+        centres = np.zeros((len(profiles), classes), np.float32)
+        for own_class, total, (last, roots) in zip(class_of, totals, profiles):
+            centres[last, own_class] += total * roots
+        centres /= np.linalg.norm(centres, axis=0).clip(min=1)
+        return np.array([(roots @ centres.take(last, axis=0)).argmax() for last, roots in profiles])
+
+    class_of = regrouped(np.arange(classes))
     for _ in range(_CLUSTERING_STEPS):
-        centres = (np.eye(classes, dtype=np.float32)[class_of] * totals).T @ profiles
-        centres /= np.linalg.norm(centres, axis=1, keepdims=True).clip(min=1)
-        class_of = (profiles @ centres.T).argmax(axis=1)
+        class_of = regrouped(class_of)
     # Attention cannot tell the symbols of one class apart, so no class is left unused.
     used, leaders = np.unique(class_of, return_index=True)
     unused, followers = np.setdiff1d(np.arange(classes), used), np.setdiff1d(np.arange(len(class_of)), leaders)

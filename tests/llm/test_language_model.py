@@ -12,7 +12,7 @@ from spatewatch.llm import queries, statements
 from spatewatch.llm.attention import Shape, Weights, initial_parameters
 from spatewatch.llm.batches import bounds_of
 from spatewatch.llm.language_model import LanguageModel, Training, score_corpus, train_language_model, with_model_scores
-from spatewatch.llm.subwords import DirectPath, SubwordReader, assign_symbols
+from spatewatch.llm.subwords import DirectPath, PairCounts, SubwordReader, assign_symbols
 from spatewatch.llm.tables import store
 from spatewatch.llm.vocabulary import tokenizer_file
 from spatewatch.llm.word_counts import count_words, look_up_common_words, unigram_scores
@@ -146,3 +146,30 @@ def test_the_query_states_the_baseline_as_sql_does(spark, corpus):
     scored = queries.language_model_scores(spark, corpus).toArrow()
     assert_same_table(scored.drop_columns(["score", "n_subwords"]), expected)
     assert all(-math.inf < score < 0 for score in scored["score"].to_pylist())
+
+
+def test_the_order_of_rare_subwords_matters_however_wide_the_vocabulary(spark, reader):
+    lines = tokenizer_file(queries.SCORING_TOKENIZER).read_bytes().splitlines()
+    tokens = [base64.b64decode(line.split()[0]) for line in lines]
+    words = [token[1:].decode() for token in tokens if token[:1] == b" " and token[1:].isalpha() and token.islower()]
+    common, rare = " ".join(words[:3000]), words[3000:3004]
+    texts = [*[common] * 6, *[" ".join(rare)] * 3]
+    model = train_language_model(documents(spark, texts).coalesce(2), reader)
+    exchanged = " ".join(rare[at] for at in (0, 2, 1, 3))
+    as_learnt, as_exchanged = model.log10_probabilities(reader.packed_ids(pa.array([texts[-1], exchanged])))
+    assert as_learnt > as_exchanged + 3
+
+    seen = np.unique(np.frombuffer(b"".join(reader.packed_ids(pa.array(texts)).to_pylist()), reader.id_type))
+    symbols = model.direct.symbol_of[seen[seen != reader.end]]
+    moved = Weights.within(model.parameters - initial_parameters(model.shape, Training().seed), model.shape)
+    assert len(set(symbols)) == len(symbols) > 3000 and moved.embedding[symbols].any(axis=1).all()
+
+
+def test_chances_add_up_to_one_with_fifty_thousand_symbols():
+    shape, subwords = replace(TINY, symbols=50_002), np.arange(50_000)
+    pairs = PairCounts.summed(subwords, np.roll(subwords, -1), np.full(50_000, 9.0), shape.symbols)
+    direct = DirectPath.from_counts(pairs.uses, assign_symbols(pairs.uses, shape.blank), pairs, shape.classes)
+    model = LanguageModel(shape, np.dtype(np.uint16), direct, initial_parameters(shape, 0))
+    scores = scores_of(model, [[49_000], *([49_000, subword] for subword in subwords)])
+    chances = 10 ** (scores[1:] - scores[0])
+    assert (chances.sum(), chances[49_001]) == pytest.approx((1, 9 / 11), abs=1e-3)
