@@ -22,7 +22,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -68,10 +68,9 @@ RECORD = pa.schema(
     }
 )
 
-# These three bound the sampled keys that one process sorts to find the shards' ranges: 50 MB or so.
+# These two bound the number of sampled keys that one task sorts to find the shards' ranges.
 MOST_SHARDS = 20_000
 _SAMPLES_PER_SHARD = 16
-_SAMPLED_KEY_BYTES = 160
 
 _HEADER_BYTES = 600
 _ROWS_AT_ONCE = 256
@@ -183,13 +182,27 @@ def _planned_records(pages: DataFrame, layout: ArchiveLayout) -> DataFrame:
 
 
 def _splitters(sizes: DataFrame, layout: ArchiveLayout) -> list[bytes]:
-    """The keys at which shards begin. They are sampled by size and by a hash of the key, so reruns agree."""
+    """The keys at which shards begin, each just long enough to tell it from the sample before it.
+
+    They are sampled by size and by a hash of the key, so reruns agree.
+    """
     sizes, facts = materialize_and_measure(sizes, total=F.coalesce(F.sum("bytes"), F.lit(1)))
     shards = min(-(-facts["total"] // layout.shard_bytes), MOST_SHARDS)
     samples = max(shards * _SAMPLES_PER_SHARD, 1024)
     drawn = sizes.where(uniform_draw(F.col("key"), "shard") < F.col("bytes") * (samples / facts["total"]))
-    keys = sorted(drawn.select(F.substring("key", 1, _SAMPLED_KEY_BYTES)).toArrow().column(0).to_pylist())
-    return sorted({keys[shard * len(keys) // shards] for shard in range(1, shards)})
+    in_order = Window.orderBy("key")
+    ranked = drawn.groupBy("key").count().withColumns(
+        {
+            "previous": F.coalesce(F.lag("key").over(in_order), F.lit(b"")),
+            "reached": F.sum("count").over(in_order),
+            "drawn": F.sum("count").over(Window.partitionBy()),
+        }
+    )
+    # A key begins a shard if one of the evenly spaced cuts through the samples falls among its copies.
+    next_cut = f"greatest(((reached - count) * {shards} + drawn - 1) div drawn, 1)"
+    chosen = ranked.where(f"{next_cut} * drawn < reached * {shards}")
+    differing = "filter(sequence(1, length(key)), at -> substring(key, at, 1) != substring(previous, at, 1))"
+    return sorted(chosen.selectExpr(f"substring(key, 1, array_min({differing}))").toArrow().column(0).to_pylist())
 
 
 def _write_shards(batches: Batches, folder: str, layout: ArchiveLayout) -> Iterator[pa.RecordBatch]:

@@ -117,3 +117,13 @@ def test_damage_is_noticed(spark, pages, tmp_path, damage, complaint):
 
 def test_the_query_is_what_sql_states(spark, corpus):
     assert_same_table(queries.archived_pages(spark, corpus).toArrow(), stated(statements.ARCHIVED_PAGES, corpus))
+
+
+@pytest.mark.parametrize("ending", ["", "&page={}"])
+def test_pages_under_one_long_url_are_spread_over_shards(spark, tmp_path, ending):
+    rows = [(at, f"https://hot.test/?q={'x' * 300}{ending.format(at)}", f"{at:0400}") for at in range(600)]
+    manifest = rows_of(write_archive(spark.createDataFrame(made_up.table(rows, made_up.PAGE)), str(tmp_path), SMALL))
+    shards = Counter(row["file"][:5] for row in manifest for _ in range(row["records"]))
+    assert list(shards.values()) == [60] * 10
+    records = sorted(read_archive(spark, str(tmp_path)).collect(), key=lambda record: record.file)
+    assert [(record.url, record.page_id) for record in records] == sorted((url, at) for at, url, _ in rows)
