@@ -9,7 +9,7 @@ import logging
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spatewatch.filesystem import FileSystem, literal_glob
@@ -92,32 +92,88 @@ def _files_with_line_breaks(spark: SparkSession, paths: Sequence[str], fields: i
 def _first_faults(lines: DataFrame, fields: int) -> DataFrame:
     """Follow each file's lines into and out of quotes, and give the first line at which that goes wrong.
 
-    Most lines end in the same state wherever they begin, or make sense from one state only. They
-    settle the state, and the lines after them keep it or flip it.
+    The blocks of a file are followed apart, so only one summary of each has to reach the same task.
     """
-    line = F.col("line")
-    in_order = Window.partitionBy("path").orderBy("block", "serial")
-    from_outside, from_inside = _ends_in_quotes(line), _ends_in_quotes(F.concat(F.lit('"'), line))
-    settled = F.expr("if(from_outside != from_inside, NULL, coalesce(from_outside, from_inside, false))")
+    in_file = Window.partitionBy("path").orderBy("block")
+    exits = {"from_outside": F.col("if_outside.ends_inside"), "from_inside": F.col("if_inside.ends_inside")}
+    blocks = (
+        _follow_quotes(_block_summaries(lines, fields).withColumns(exits), in_file, F.lit(False))
+        .selectExpr("path", "block", "if(begins_inside, if_inside, if_outside) AS summary")
+        .select("path", "block", "summary.*")
+        .withColumn("continued", F.last("tail", True).over(in_file.rowsBetween(Window.unboundedPreceding, -1)))
+    )
+    separators = F.col("continued.separators") + F.sum("head").over(Window.partitionBy("path", "continued.start"))
+    is_unclosed = F.col("ends_inside") & F.lead("block").over(in_file).isNull()
+    fault = F.least(
+        F.col("fault"),
+        _fault(is_unclosed, "last_line", 1, "a quote that is never closed"),
+        _excess(separators, "continued.start", fields),
+    )
+    faulty = blocks.withColumn("fault", fault).where("fault IS NOT NULL")
+    return faulty.groupBy("path").agg(F.min("fault").alias("first")).select("path", "first.fault", "first.place.text")
+
+
+def _block_summaries(lines: DataFrame, fields: int) -> DataFrame:
+    """What each block comes to ``if_outside`` and ``if_inside`` quotes at its start.
+
+    That is its first ``fault``, its ``last_line``, whether that ``ends_inside`` quotes, the separators
+    that its ``head`` adds to a record of an earlier block, and its ``tail``, the last record that it begins.
+    """
+    line, entered_inside = F.col("line"), F.col("entered_inside")
+    place = F.struct("block", "serial", F.left(line, F.lit(80)).alias("text"))
+    facts = {"place": place}
+    for side, text in (("outside", line), ("inside", F.concat(F.lit('"'), line))):
+        facts[f"from_{side}"] = _ends_in_quotes(text)
+        facts[f"separators_{side}"] = F.regexp_count(text, F.lit(rf"\G{_FIELD},"))
+    described = lines.withColumn("serial", F.monotonically_increasing_id()).withColumns(facts).drop("line")
+    both_ways = described.repartition("path", "block").withColumn("entered_inside", F.explode(F.lit([False, True])))
+
+    way = ("path", "block", "entered_inside")
+    in_block = Window.partitionBy(*way).orderBy("serial")
     states = (
-        lines.withColumn("serial", F.monotonically_increasing_id())
-        .withColumns({"from_outside": from_outside, "from_inside": from_inside})
-        .withColumn("flipped", F.count_if(F.expr("from_outside AND NOT from_inside")).over(in_order) % 2 == 1)
-        .withColumn("anchor", F.last(settled != F.col("flipped"), ignorenulls=True).over(in_order))
-        .withColumn("ends_inside", F.expr("coalesce(anchor, false) != flipped"))
-        .withColumn("begins_inside", F.lag("ends_inside", 1, False).over(in_order))
-        .withColumn("record", F.count_if(~F.col("begins_inside")).over(in_order))
+        _follow_quotes(both_ways, in_block, entered_inside)
+        .withColumn("record", F.count_if(~F.col("begins_inside")).over(in_block))
+        .withColumn("separators", F.expr("if(begins_inside, separators_inside, separators_outside)"))
+        .withColumn("separators", F.sum("separators").over(Window.partitionBy(*way, "record")))
     )
-    completed = F.when(F.col("begins_inside"), F.concat(F.lit('"'), line)).otherwise(line)
-    separators = F.sum(F.regexp_count(completed, F.lit(rf"\G{_FIELD},"))).over(Window.partitionBy("path", "record"))
-    fault = (
-        F.when(F.expr("if(begins_inside, from_inside, from_outside) IS NULL"), "broken quoting")
-        .when(F.col("ends_inside") & F.lead("line").over(in_order).isNull(), "a quote that is never closed")
-        .when(separators >= fields, f"a record with more than {fields} fields")
+    broken = _fault(F.expr("if(begins_inside, from_inside, from_outside) IS NULL"), "place", 0, "broken quoting")
+    summary = F.struct(
+        F.min(F.least(broken, _excess(F.col("separators"), "place", fields))).alias("fault"),
+        F.max("place").alias("last_line"),
+        F.max_by("ends_inside", "serial").alias("ends_inside"),
+        F.expr("max(if(record = 0, separators, 0))").alias("head"),
+        F.expr("max(if(begins_inside, NULL, struct(place AS start, separators)))").alias("tail"),
     )
-    first = F.min(F.struct("block", "serial", "fault", F.left(line, F.lit(80)).alias("text")))
-    faulty = states.withColumn("fault", fault).dropna(subset="fault")
-    return faulty.groupBy("path").agg(first.alias("first")).select("path", "first.fault", "first.text")
+    summaries = states.groupBy(*way).agg(summary.alias("summary"))
+    return summaries.groupBy("path", "block").agg(
+        F.first(F.when(~entered_inside, F.col("summary")), True).alias("if_outside"),
+        F.first(F.when(entered_inside, F.col("summary")), True).alias("if_inside"),
+    )
+
+
+def _follow_quotes(pieces: DataFrame, in_order: WindowSpec, starts_inside: Column) -> DataFrame:
+    """Add ``begins_inside`` and ``ends_inside`` to lines or blocks, by how they end from outside and from inside.
+
+    Most pieces end in the same state wherever they begin, or make sense from one state only. They
+    settle the state, and the pieces after them keep it or flip it.
+    """
+    settled = F.expr("if(from_outside != from_inside, NULL, coalesce(from_outside, from_inside, false))")
+    return (
+        pieces.withColumn("flipped", F.count_if(F.expr("from_outside AND NOT from_inside")).over(in_order) % 2 == 1)
+        .withColumn("anchor", F.last(settled != F.col("flipped"), ignorenulls=True).over(in_order))
+        .withColumn("ends_inside", F.coalesce("anchor", starts_inside) != F.col("flipped"))
+        .withColumn("begins_inside", F.coalesce(F.lag("ends_inside").over(in_order), starts_inside))
+    )
+
+
+def _fault(applies: Column, place: str, precedence: int, fault: str) -> Column:
+    """Faults sort by their line, and those of one line by ``precedence``."""
+    fields = F.col(place).alias("place"), F.lit(precedence).alias("precedence"), F.lit(fault).alias("fault")
+    return F.when(applies, F.struct(*fields))
+
+
+def _excess(separators: Column, place: str, fields: int) -> Column:
+    return _fault(separators >= fields, place, 2, f"a record with more than {fields} fields")
 
 
 def _ends_in_quotes(text: Column) -> Column:

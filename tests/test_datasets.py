@@ -105,6 +105,33 @@ def test_randomly_damaged_files_are_refused_or_read_as_python_reads_them(spark,
     assert sorted(read) == sorted((path, *row) for path, rows in expected.items() for row in rows or ())
 
 
+def test_faults_are_the_same_wherever_the_blocks_of_a_file_end(spark, tmp_path, configure):
+    seeds = ('1,"a\nb,c,d,e\n""f""",2\n3,4" pipe,5\n', '"x\n","\ny","\n""\n",z\n"",6\n', '"\n"\n"\n","\n"\n"\n",,\n')
+    for number, body in enumerate(mutations(seeds, '",\n7', count=150)):
+        (tmp_path / f"{number}.csv").write_text(f"a,b,c\n{body}")
+    configure("spark.sql.files.maxPartitionNum", "8")
+    found = []
+    for split in ("128m", "9", "3"):
+        configure("spark.sql.files.maxPartitionBytes", split)
+        found.append(sorted(csv_datasets._first_faults(csv_datasets._lines(spark, [str(tmp_path)]), 3).collect()))
+    assert found[0] == found[1] == found[2] and len({row.fault for row in found[0]}) == 3
+
+
+def test_checking_quotes_never_gathers_the_lines_of_a_file_in_one_task(spark, tmp_path, configure):
+    def rows_dealt_by_file(node):
+        if node.nodeName() == "Exchange" and node.outputPartitioning().expressions().size() == 1:
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        for at in range(node.children().size()):
+            yield from rows_dealt_by_file(node.children().apply(at))
+
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.files.maxPartitionBytes", "10k")
+    (tmp_path / "a.csv").write_text('"1","two\nlines","3"\n' * 5000)
+    faults = csv_datasets._first_faults(csv_datasets._lines(spark, [f"{tmp_path}/a.csv"]), 3)
+    assert faults.collect() == []
+    assert max(rows_dealt_by_file(faults._jdf.queryExecution().executedPlan())) == 10
+
+
 def test_neither_a_lone_quote_nor_another_files_line_break_keeps_a_file_from_being_split(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", "20k")
     (tmp_path / "pipes.csv").write_text("\n".join([f"{HEADER},remark", *[f'{RECORD},5" pipe'] * 2001]))
