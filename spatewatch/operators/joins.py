@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from spatewatch.operators.spreading import rows_per_task, stored_bytes
+from spatewatch.operators.spreading import rows_per_task, spread_to_fit, stored_bytes, thin_out_copies
 from spatewatch.workspace import materialize_and_measure
 
 BROADCAST_LIMIT_SETTING = "spark.spatewatch.broadcastLimitBytes"
@@ -76,15 +76,20 @@ def answer_per_key(
 def unseen_rows(arrived: DataFrame, at_most: int, known: DataFrame) -> DataFrame:
     """The distinct rows of ``arrived``, of which there are ``at_most``, that ``known`` lacks. Null equals null.
 
-    This is an aggregation, so any number of copies shrinks to one per task before the shuffle.
-    If few rows arrived, their hashes are broadcast to keep nearly all known rows out of it.
+    If few rows arrived, their hashes are broadcast to keep nearly all known rows out of the shuffle.
+    Otherwise the number of tasks follows the rows of both sides, and these are dealt out before they
+    are grouped, since grouping them first would hold a whole split of distinct rows in memory.
     """
-    columns = arrived.columns
-    if fits_broadcast(arrived, 64 * at_most):
+    columns, few_arrived = arrived.columns, fits_broadcast(arrived, 64 * at_most)
+    if few_arrived:
         fingerprint = F.xxhash64(*columns).alias("fingerprint")
         suspects = known.select(*columns, fingerprint)
         known = suspects.join(F.broadcast(arrived.select(fingerprint)), "fingerprint", "left_semi")
+    else:
+        arrived = thin_out_copies(arrived, at_most)
     both = arrived.withColumn("is_known", F.lit(False)).union(known.select(*columns, F.lit(True)))
+    if not few_arrived:
+        both = spread_to_fit(both, at_most + known.count(), columns)
     return both.groupBy(*columns).agg(F.max("is_known").alias("is_known")).where("NOT is_known").drop("is_known")
 
 

@@ -1,14 +1,22 @@
 """Sharing out work where the size of the input alone would put too much of it into one task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ROWS_PER_TASK_SETTING = "spark.spatewatch.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 2_000_000
 
 _FEWEST_ROWS_WORTH_A_TASK = 10_000
 
+# Grouping this many distinct readings takes a task about 170 MB.
+_ROWS_HELD_BY_A_TASK = 500_000
+
+_ROWS_PER_BUCKET = 5_000
+_CROWDED_BUCKET_ROWS = 10 * _ROWS_PER_BUCKET
+
 # Spark does not cut files into smaller splits than this by default.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
@@ -29,6 +37,25 @@ def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(_shuffle_tasks(rows.sparkSession), *keys)
 
 
+def spread_to_fit(rows: DataFrame, at_most: int, keys: Sequence[str]) -> DataFrame:
+    """Deal out ``at_most`` rows by ``keys`` to so many tasks that each can group its share in memory."""
+    tasks = math.ceil(at_most / _ROWS_HELD_BY_A_TASK)
+    return rows.repartition(max(tasks, _shuffle_tasks(rows.sparkSession)), *keys)
+
+
+def thin_out_copies(rows: DataFrame, at_most: int) -> DataFrame:
+    """Of ``at_most`` rows, keep those with very many copies once, so that no shuffle piles them up in one task.
+
+    Such a row crowds its hash bucket. Only those buckets are made distinct, which takes little memory.
+    """
+    bucket = F.pmod(F.xxhash64(*rows.columns), F.lit(at_most // _ROWS_PER_BUCKET + 1))
+    crowded = rows.groupBy(bucket.alias("bucket")).count().where(F.col("count") > _CROWDED_BUCKET_ROWS).collect()
+    if not crowded:
+        return rows
+    is_crowded = bucket.isin([row.bucket for row in crowded])
+    return rows.where(~is_crowded).union(rows.where(is_crowded).distinct())
+
+
 def on_all_cores(files: DataFrame) -> DataFrame:
     """Deal out a table of text files that is too small to give every core a split; leave a larger one alone."""
     cores = files.sparkSession.sparkContext.defaultParallelism

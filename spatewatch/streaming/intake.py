@@ -22,6 +22,9 @@ LANDED_READING = {
 }
 FILE_TOTALS = {"province": "string", "file_count": "bigint", **TOTALS}
 
+# A stored reading takes a dozen times its size in the buffer of a shuffle, which holds a whole split.
+_STORED_SPLIT_BYTES = 16 * 1024 * 1024
+
 
 def clean_readings_table(spark: SparkSession, path: str) -> AppendTable:
     return AppendTable(spark, path, LANDED_READING, by_date="obs_date")
@@ -61,7 +64,10 @@ def pass_distinct_readings(feed: DataFrame, table: HourlyTable, run: StreamRun)
 
     def write(batch: DataFrame, change_id: str) -> None:
         arrived, hours, row_count = with_hours_measured(valid_readings(batch).select(*READING))
-        table.append(unseen_rows(arrived, row_count, table.read_hours(hours)), change_id, hours)
+        # A stream has a session of its own, so this setting reaches no other job.
+        batch.sparkSession.conf.set("spark.sql.files.maxPartitionBytes", _STORED_SPLIT_BYTES)
+        stored = HourlyTable(batch.sparkSession, table.path, table.layout).read_hours(hours)
+        table.append(unseen_rows(arrived, row_count, stored), change_id, hours)
 
     return run.each_batch(feed, write)
 

@@ -13,7 +13,7 @@ from spatewatch.operators.ranking import with_position
 from spatewatch.operators.regions import connected_regions, nearby_pairs
 from spatewatch.operators.run_requests import score_requests
 from spatewatch.operators.spelling import closest_names
-from spatewatch.operators.spreading import ROWS_PER_TASK_SETTING
+from spatewatch.operators.spreading import ROWS_PER_TASK_SETTING, thin_out_copies
 from spatewatch.operators.timelines import with_preceding
 from spatewatch.operators.totals import DailyTotals
 from spatewatch.queries.inputs import Inputs
@@ -70,6 +70,24 @@ def test_unseen_rows_compare_by_value(spark, configure, limit):
     assert rows_of(unseen) == [{"value": 2.0}]
 
 
+@pytest.mark.parametrize(("known_rows", "tasks"), [(0, 2), (2_400_000, 6)])
+def test_unseen_rows_take_more_tasks_as_either_side_grows(spark, configure, capsys, known_rows, tasks):
+    configure("spark.sql.shuffle.partitions", "1")
+    unseen = joins.unseen_rows(spark.range(-500_000, 100_000), 600_000, spark.range(known_rows))
+    sizes = [row["count"] for row in unseen.groupBy(F.spark_partition_id()).count().collect()]
+    assert (len(sizes), sum(sizes)) == (tasks, 500_000 if known_rows else 600_000)
+    unseen.explain()
+    assert "Aggregate" not in capsys.readouterr().out.split("Exchange", 1)[1]
+
+
+def test_very_many_copies_shrink_to_one_and_other_rows_stay(spark):
+    rows = spark.range(300_000).selectExpr("CASE id % 3 WHEN 0 THEN id WHEN 1 THEN -1 END AS value")
+    thinned = thin_out_copies(rows, 300_000)
+    assert thinned.count() == thinned.distinct().count() == 100_002
+    unseen = joins.unseen_rows(rows, 300_000, spark.range(-1, 299_997).toDF("value"))
+    assert set(by_key(unseen, "value")) == {None, 299_997}
+
+
 def test_runs_score_the_same_when_large_daily_totals_are_salted(spark, odd_dir, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     odd = Inputs(spark, odd_dir)

@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 import pyarrow.parquet as pq
 import pytest
 
+from spatewatch.operators.joins import unseen_rows
 from spatewatch.plans.intake import refused_files_table
 from spatewatch.schemas import OBSERVATION, STORED_RISK
 from spatewatch.sinks.risk_table import RiskTable
@@ -70,6 +71,21 @@ def test_a_copy_is_suppressed_however_late_and_however_spelt(spark, tmp_path, fe
     assert by_key(table.read(), "obs_date", "rainfall_mm") == {date(2025, 10, 1): 1.5, date(1970, 1, 1): 10.0}
 
 
+def test_stored_readings_are_read_in_small_splits_by_this_stream_only(spark, tmp_path, feed, configure, monkeypatch):
+    setting, splits = "spark.sql.files.maxPartitionBytes", []
+
+    def noting_the_split(arrived, at_most, known):
+        splits.append(known.sparkSession.conf.get(setting))
+        return unseen_rows(arrived, at_most, known)
+
+    configure(setting, "1g")
+    monkeypatch.setattr(intake, "unseen_rows", noting_the_split)
+    table = intake.distinct_readings_table(spark, f"{tmp_path}/table")
+    feed.deliver(reading())
+    feed.catch_up(lambda run: intake.pass_distinct_readings(feed.stream(), table, run))
+    assert (splits, spark.conf.get(setting), table.read().count()) == ([str(16 * 1024 * 1024)] * 2, "1g", 1)
+
+
 def test_arriving_files_are_totalled_or_refused(spark, tmp_path, feed):
     totals = intake.file_totals_table(spark, f"{tmp_path}/totals")
     refused = refused_files_table(spark, f"{tmp_path}/refused")
