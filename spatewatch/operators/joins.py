@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
@@ -77,22 +77,32 @@ def unseen_rows(arrived: DataFrame, at_most: int, known: DataFrame) -> DataFrame
     """The distinct rows of ``arrived``, of which there are ``at_most``, that ``known`` lacks. Null equals null.
 
     If few rows arrived, their hashes are broadcast to keep nearly all known rows out of the shuffle.
-    Otherwise the number of tasks follows the rows of both sides, and these are dealt out before they
-    are grouped, since grouping them first would hold a whole split of distinct rows in memory.
+    Both sides are dealt out and sorted by their dates and times, so the result can be written by day
+    as it is. Rows of the same time are split by their hash, so a busy moment takes several tasks.
     """
-    columns, few_arrived = arrived.columns, fits_broadcast(arrived, 64 * at_most)
-    if few_arrived:
-        fingerprint = F.xxhash64(*columns).alias("fingerprint")
-        suspects = known.select(*columns, fingerprint)
-        known = suspects.join(F.broadcast(arrived.select(fingerprint)), "fingerprint", "left_semi")
+    columns = arrived.columns
+    fingerprint = F.xxhash64(*columns)
+    if fits_broadcast(arrived, 64 * at_most):
+        wanted = F.broadcast(arrived.select(fingerprint.alias("fingerprint")))
+        suspects = known.withColumn("fingerprint", fingerprint).join(wanted, "fingerprint", "left_semi")
+        # Choosing the ranges takes a pass of its own, which need not search all known rows again.
+        known, facts = materialize_and_measure(suspects.select(*columns), rows=F.count("*"))
+        known_count = facts["rows"]
     else:
-        arrived = thin_out_copies(arrived, at_most)
+        arrived, known_count = thin_out_copies(arrived, at_most), known.count()
     both = arrived.withColumn("is_known", F.lit(False)).union(known.select(*columns, F.lit(True)))
-    if not few_arrived:
-        both = spread_to_fit(both, at_most + known.count(), columns)
-    return both.groupBy(*columns).agg(F.max("is_known").alias("is_known")).where("NOT is_known").drop("is_known")
+    order = [*_columns_of(arrived, "date"), *_columns_of(arrived, "timestamp_ntz"), fingerprint]
+    known_first = Window.partitionBy(*order, *columns).orderBy(F.desc("is_known"))
+    numbered = spread_to_fit(both, at_most + known_count, order).withColumn("copy", F.row_number().over(known_first))
+    unseen = numbered.where("copy = 1 AND NOT is_known").select(*columns)
+    # Adding zero makes 0.0 of -0.0, so that it does not matter which of two equal rows came first.
+    return unseen.withColumns({name: F.col(name) + 0.0 for name in _columns_of(unseen, "double")})
 
 
 def fits_broadcast(side: DataFrame, size: int) -> bool:
     """Whether ``size`` bytes are within the broadcast limit of the session that ``side`` belongs to."""
     return size <= int(side.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
+def _columns_of(frame: DataFrame, kind: str) -> list[str]:
+    return [name for name, its_kind in frame.dtypes if its_kind == kind]

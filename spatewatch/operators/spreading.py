@@ -10,8 +10,9 @@ ROWS_PER_TASK_SETTING = "spark.spatewatch.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 2_000_000
 
 _FEWEST_ROWS_WORTH_A_TASK = 10_000
+_FEWEST_ROWS_WORTH_A_FILE = 100_000
 
-# Grouping this many distinct readings takes a task about 170 MB.
+# A task can sort this many readings in memory.
 _ROWS_HELD_BY_A_TASK = 500_000
 
 _ROWS_PER_BUCKET = 5_000
@@ -38,9 +39,13 @@ def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def spread_to_fit(rows: DataFrame, at_most: int, keys: Sequence[str]) -> DataFrame:
-    """Deal out ``at_most`` rows by ``keys`` to so many tasks that each can group its share in memory."""
-    tasks = math.ceil(at_most / _ROWS_HELD_BY_A_TASK)
-    return rows.repartition(max(tasks, _shuffle_tasks(rows.sparkSession)), *keys)
+    """Deal out ``at_most`` rows in ranges of ``keys`` to so many tasks that each can sort its share in memory.
+
+    Few rows get few tasks, since each task may go on to write files of its own.
+    """
+    needed = math.ceil(at_most / _ROWS_HELD_BY_A_TASK)
+    worthwhile = min(math.ceil(at_most / _FEWEST_ROWS_WORTH_A_FILE), _shuffle_tasks(rows.sparkSession))
+    return rows.repartitionByRange(max(needed, worthwhile, 1), *keys)
 
 
 def thin_out_copies(rows: DataFrame, at_most: int) -> DataFrame:

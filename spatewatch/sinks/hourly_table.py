@@ -36,14 +36,16 @@ class HourlyTable(AppendTable):
         if not self._files.exists(f"{self.path}/_hours") and self.exists():
             self._index_as_whole_days()
 
-    def append(self, rows: DataFrame, change_id: str | None = None, hours: Collection[int] | None = None) -> None:
-        """Add all rows. ``hours``, if they are known already, must cover them all."""
+    def append(
+        self, rows: DataFrame, change_id: str | None = None, hours: Collection[int] | None = None, dealt: bool = False
+    ) -> None:
+        """Add all rows. ``hours``, if they are known already, must cover them all. ``dealt`` is as in ``stage``."""
         if hours is None:
             rows, hours, _ = with_hours_measured(rows)
         batch = self.batch_name(change_id)
         for day, mask in _masks(hours).items():
             self._files.make_folder(f"{self.path}/_hours/{day}/{batch}.{mask}")
-        self._append_as(rows, batch)
+        self._append_as(rows, batch, dealt=dealt)
 
     def read_hours(self, hours: Collection[int]) -> DataFrame:
         """All rows of these hours, and perhaps some of the hours between them."""

@@ -47,13 +47,17 @@ class ParquetTable:
         self.derive = derive
         self._files = FileSystem(spark, self.path)
 
-    def stage(self, rows: DataFrame) -> str:
-        """Write ``rows`` where readers do not look yet, and return that folder."""
+    def stage(self, rows: DataFrame, dealt: bool = False) -> str:
+        """Write ``rows`` where readers do not look yet, and return that folder.
+
+        Rows that are already ``dealt`` out evenly, in ranges of days, are not shuffled again.
+        """
         folder = f"{self.path}/_pending-{uuid.uuid4().hex}"
         if self.by_date:
-            # Rebalancing gives a small day one file and splits a large one over many tasks.
-            dealt = spread_by(rows, [self.by_date]) if self.small_days else rows.hint("rebalance", self.by_date)
-            rows = dealt.sortWithinPartitions(self.by_date, *self.sorted_by)
+            if not dealt:
+                # Rebalancing gives a small day one file and splits a large one over many tasks.
+                rows = spread_by(rows, [self.by_date]) if self.small_days else rows.hint("rebalance", self.by_date)
+            rows = rows.sortWithinPartitions(self.by_date, *self.sorted_by)
         complete = self.derive(rows) if self.derive else rows
         typed = complete.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.layout.items()))
         typed.write.parquet(folder, partitionBy=self.by_date)
@@ -88,7 +92,7 @@ class AppendTable(ParquetTable):
         names = ",".join(map(str, days))
         return self._read(self._files.find(self.path, f"batch=*/{self.by_date}={{{names}}}") if names else [])
 
-    def _append_as(self, rows: DataFrame, batch: str) -> None:
+    def _append_as(self, rows: DataFrame, batch: str, **staging: bool) -> None:
         """Only the first append lists the folder, so the cost of one does not grow with the table."""
         if not self._files.exists(mark := f"{self.path}/_appendable"):
             if self._files.find(self.path, "*.parquet"):
@@ -97,7 +101,7 @@ class AppendTable(ParquetTable):
                 raise ValueError(f"{self.path} is not partitioned by {self.by_date}; load its rows into a new table")
             self._files.make_folder(mark)
         if not self._files.exists(target := f"{self.path}/batch={batch}"):
-            self._files.rename(self.stage(rows), target)
+            self._files.rename(self.stage(rows, **staging), target)
 
 
 @dataclass(frozen=True)

@@ -67,7 +67,7 @@ def pass_distinct_readings(feed: DataFrame, table: HourlyTable, run: StreamRun)
         # A stream has a session of its own, so this setting reaches no other job.
         batch.sparkSession.conf.set("spark.sql.files.maxPartitionBytes", _STORED_SPLIT_BYTES)
         stored = HourlyTable(batch.sparkSession, table.path, table.layout).read_hours(hours)
-        table.append(unseen_rows(arrived, row_count, stored), change_id, hours)
+        table.append(unseen_rows(arrived, row_count, stored), change_id, hours, dealt=True)
 
     return run.each_batch(feed, write)
 

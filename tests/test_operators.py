@@ -88,6 +88,16 @@ def test_very_many_copies_shrink_to_one_and_other_rows_stay(spark):
     assert set(by_key(unseen, "value")) == {None, 299_997}
 
 
+def test_unseen_rows_keep_small_days_together_and_split_a_busy_moment(spark):
+    day = "date_add(DATE '2025-10-01', int(if(id % 2 = 0, 0, id % 60)))"
+    rows = spark.range(400_000).selectExpr("id", f"CAST({day} AS timestamp_ntz) AS time", f"{day} AS day")
+    unseen = joins.unseen_rows(rows, 400_000, rows.limit(0))
+    shares = unseen.groupBy(F.spark_partition_id().alias("task"), "day").count().toPandas()
+    sizes = shares.groupby("task")["count"].sum()
+    assert (len(sizes), sizes.sum()) == (4, 400_000) and sizes.max() < 150_000
+    assert len(shares) < shares.day.nunique() + len(sizes)
+
+
 def test_runs_score_the_same_when_large_daily_totals_are_salted(spark, odd_dir, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     odd = Inputs(spark, odd_dir)

@@ -5,8 +5,9 @@ from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from spatewatch.operators.joins import unseen_rows
+from spatewatch.operators.joins import BROADCAST_LIMIT_SETTING, unseen_rows
 from spatewatch.plans.intake import refused_files_table
 from spatewatch.schemas import OBSERVATION, STORED_RISK
 from spatewatch.sinks.risk_table import RiskTable
@@ -71,6 +72,39 @@ def test_a_copy_is_suppressed_however_late_and_however_spelt(spark, tmp_path, fe
     assert by_key(table.read(), "obs_date", "rainfall_mm") == {date(2025, 10, 1): 1.5, date(1970, 1, 1): 10.0}
 
 
+@pytest.mark.parametrize("limit", ["-1", "1000000"])
+def test_a_batch_is_shuffled_and_sorted_once(spark, tmp_path, feed, configure, monkeypatch, capsys, limit):
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting_the_plan(writer, *arguments, **options):
+        writer._df.explain()
+        plans.append(capsys.readouterr().out)
+        write(writer, *arguments, **options)
+
+    configure(BROADCAST_LIMIT_SETTING, limit)
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_the_plan)
+    table = intake.distinct_readings_table(spark, f"{tmp_path}/table")
+    for levels in (range(20), range(10, 30)):
+        feed.deliver(*(reading(water_level_m=level) for level in levels))
+        intake.pass_distinct_readings(feed.stream(), table, StreamRun(str(feed.checkpoint))).awaitTermination()
+    assert [(plan.count("- Exchange "), plan.count("- Sort ")) for plan in plans] == [(1, 1), (1, 1)]
+    assert (table.read().count(), len(table.read().inputFiles())) == (30, 2)
+
+
+@pytest.mark.parametrize("limit", ["-1", "1000000"])
+def test_odd_readings_pass_once_and_batches_without_news_add_nothing(spark, tmp_path, feed, configure, limit):
+    configure(BROADCAST_LIMIT_SETTING, limit)
+    table = intake.distinct_readings_table(spark, f"{tmp_path}/table")
+    # The gaps and the unreadable date are made up for the test.
+    bare = {"province": None, "temperature_c": None, "humidity_percent": None}
+    signed, unsigned = reading(rainfall_mm="-0.0", **bare), reading(rainfall_mm="0", **bare)
+    for delivery in ([reading(date="unknown")], [signed, signed], [unsigned]):
+        feed.deliver(*delivery)
+        intake.pass_distinct_readings(feed.stream(), table, StreamRun(str(feed.checkpoint))).awaitTermination()
+    (row,) = rows_of(table.read())
+    assert (str(row["rainfall_mm"]), *(row[name] for name in bare)) == ("0.0", "nan", None, None)
+
+
 def test_stored_readings_are_read_in_small_splits_by_this_stream_only(spark, tmp_path, feed, configure, monkeypatch):
     setting, splits = "spark.sql.files.maxPartitionBytes", []
 
