@@ -36,6 +36,7 @@ from spatewatch.operators.selections import (
 from spatewatch.operators.trends import with_daily_rank
 from spatewatch.operators.windows import DateWindow
 from spatewatch.sinks.tables import VersionedTable
+from spatewatch.workspace import materialize
 
 _CELL_KEYS = {"event_date": "date", "event_hour": "int", "province": "string"}
 HOUR_SUMMARY = {
@@ -62,8 +63,13 @@ def hour_summary_table(spark: SparkSession, path: str) -> VersionedTable:
 
 
 def store_events(dataset: DataFrame, centroids: DataFrame, path: str) -> VersionedTable:
-    """Rebuild the table of scored, scattered events. A new extreme changes every score, hence all days."""
-    events = located_events(dataset, centroids)
+    """Rebuild the table of scored, scattered events. A new extreme changes every score, hence all days.
+
+    The bounds and the table both need every event, so the dataset is read and parsed once for the two.
+    Only the columns that the table cannot derive are kept in between.
+    """
+    located = located_events(dataset, centroids).drop("event_hour", "event_time_label")
+    events = materialize(located.select(*(name for name in located.columns if name in EVENT)))
     scale = EventScale.over(events)
     table = event_table(dataset.sparkSession, path, lambda rows: with_scatter(scale.apply(with_time_parts(rows))))
     table.replace(events)

@@ -10,7 +10,7 @@ from spatewatch.functions.draws import uniform_draw
 from spatewatch.operators.events import located_events, merge_cells, scored_events, summarize_events, with_scatter
 from spatewatch.operators.sampling import exact_sample
 from spatewatch.operators.selections import Selection
-from spatewatch.plans.event_page import EventPage, store_page
+from spatewatch.plans.event_page import EventPage, store_events, store_page
 from spatewatch.queries import events as queries
 from spatewatch.queries.inputs import Inputs
 from tests.made_up import reading
@@ -76,6 +76,31 @@ def test_the_stored_events(spark, request, tables):
     assert_same_table(stored.select(*scattered.columns).toArrow(), scattered.toArrow())
 
 
+def test_storing_events_reads_each_observation_once(spark, centroids, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted():
+        reads.add(1)
+        return True
+
+    dataset = observations(spark, [reading(**CALM), reading(**SEVERE)]).where(counted.asNondeterministic()())
+    stored = store_events(dataset, centroids, str(tmp_path)).read()
+    assert by_key(stored, "row_id", "event_risk_score") == pytest.approx({0: 0.0, 1: 1.0})
+    assert reads.value == 2
+
+
+def test_stored_events_keep_repeats_and_gaps_and_may_be_none(spark, centroids, tmp_path):
+    # The gaps and the repeated ids are made up for the test.
+    others = [reading(province=None, water_level_m=99), reading(humidity_percent=None), reading(date=None)]
+    once = observations(spark, [reading(**CALM), reading(**SEVERE), reading(temperature_c=None), *others])
+    stored = store_events(once.union(once), centroids, str(tmp_path)).read()
+    scores = stored.select("row_id", F.round("event_risk_score", 9)).collect()
+    assert Counter(map(tuple, scores)) == {(0, 0.0): 2, (1, 1.0): 2, (2, None): 2}
+    for rows in (others, []):
+        assert store_events(observations(spark, rows), centroids, str(tmp_path)).read().isEmpty()
+
+
 def test_scatter_is_normal_independent_and_on_the_map(spark, data_dir):
     points = queries.event_jitter(spark, data_dir).toPandas()
     assert points.lon.agg(["min", "max"]).tolist() + points.lat.agg(["min", "max"]).tolist() == [97, 106, 5, 21]
