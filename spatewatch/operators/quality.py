repeated_readings: drop single readings after one shuffle

Symptom: repeated_readings wrote and read 572 MB of shuffle for 0.09 GB of input.
Evidence: Counting distinct sources sent all 5.7 million readings through two shuffles (292 and 280 MB), although only 77,916 groups have copies.
Fix: Bring equal readings together once and drop the single ones, so that only copies reach the unchanged aggregation. A probe that parses one row in a hundred spreads very frequent readings over all tasks, and keeps the plain aggregation where copies are common. It only picks the plan; every row is still counted, and nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 879 -> 676 s, shuffle 6.11 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 1.54 GB, longest task 36 -> 25 s, peak JVM execution memory of a task 1007 -> 269 MB; at 6 GB of input CPU 3884 -> 2700 s, shuffle 36.44 -> 18.52 GB, spill 1.88 -> 0.00 GB, read 5.44 -> 9.22 GB, longest task 41 -> 30 s, peak JVM execution memory of a task 1007 -> 369 MB; with hot keys, at 1 GB of input CPU 846 -> 677 s, shuffle 6.10 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 1.52 GB, longest task 35 -> 29 s, peak JVM execution memory of a task 1007 -> 302 MB.

@@ -9,6 +9,7 @@ from spatewatch.operators.columns import named, with_columns_once
 from spatewatch.operators.locating import only_located, with_located_flag
 from spatewatch.operators.province_scores import DEFAULT_MIN_SAMPLES
 from spatewatch.operators.spelling import closest_names
+from spatewatch.operators.spreading import possible_copies
 from spatewatch.operators.windows import DEFAULT_DAYS_BACK, DateWindow
 from spatewatch.schemas import METRICS, RAW_FIELDS, READING_VALUES, require_columns
 from spatewatch.workspace import materialize
@@ -85,8 +86,12 @@ def unlocated_names(readings: DataFrame, centroids: DataFrame, max_edits: int =
 
 
 def repeated_groups(readings: DataFrame) -> DataFrame:
-    """One row per reading that was delivered more than once."""
-    groups = readings.groupBy(*READING_VALUES).agg(
+    """One row per reading that was delivered more than once.
+
+    Counting distinct sources takes two shuffles, so readings that came only once are dropped before it.
+    """
+    candidates = possible_copies(readings, READING_VALUES, "row_id")
+    groups = candidates.groupBy(*READING_VALUES).agg(
         F.min("row_id").alias("first_row_id"),
         F.count("*").alias("copies"),
         F.count_distinct("source_path").alias("source_count"),

@@ -3,9 +3,11 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spatewatch.workspace import materialize_and_measure
+
 ROWS_PER_TASK_SETTING = "spark.spatewatch.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 2_000_000
 
@@ -18,6 +20,12 @@ _ROWS_HELD_BY_A_TASK = 500_000
 _ROWS_PER_BUCKET = 5_000
 _CROWDED_BUCKET_ROWS = 10 * _ROWS_PER_BUCKET
 
+_ROWS_PER_PROBE = 100
+_MOST_FREQUENT_VALUES = 1_000
+
+# One shuffle of all rows spares the single ones two, which pays only if they are well over half.
+_MOST_REPEATED_SHARE = 1 / 3
+
 # Spark does not cut files into smaller splits than this by default.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
@@ -61,11 +69,44 @@ def thin_out_copies(rows: DataFrame, at_most: int) -> DataFrame:
     return rows.where(~is_crowded).union(rows.where(is_crowded).distinct())
 
 
+def possible_copies(rows: DataFrame, keys: Sequence[str], row_key: str) -> DataFrame:
+    """All rows that share their ``keys`` with another, and perhaps some that do not.
+
+    Rows with the same hash meet in one shuffle, and those that meet none are dropped. The rows of a
+    frequent key need not meet, so they are dealt out by ``row_key`` and do not pile up in one task.
+    If copies are so common that little would be dropped, all rows stay and nothing is shuffled.
+    """
+    fingerprint = F.xxhash64(*keys)
+    repeated_share, frequent = _probe_copies(rows, fingerprint, row_key)
+    if repeated_share > _MOST_REPEATED_SHARE:
+        return rows
+    is_frequent = fingerprint.isin(frequent)
+    place = F.when(is_frequent, F.xxhash64(row_key)).otherwise(fingerprint)
+    # Left to the window, the shuffle would also carry the hash, which does not compress.
+    met = rows.repartition(place).withColumn("met", F.count("*").over(Window.partitionBy(place)))
+    return met.where(is_frequent | (F.col("met") > 1)).drop("met")
+
+
 def on_all_cores(files: DataFrame) -> DataFrame:
     """Deal out a table of text files that is too small to give every core a split; leave a larger one alone."""
     cores = files.sparkSession.sparkContext.defaultParallelism
     return files.repartition(cores, "path") if stored_bytes(files) < cores * _SMALLEST_SPLIT_BYTES else files
 
 
+def _probe_copies(rows: DataFrame, value: Column, row_key: str) -> tuple[float, list]:
+    """A high estimate of the share of rows whose ``value`` repeats, and the values with enough rows to fill a task.
+
+    Unlike ``sample``, a filter on ``row_key`` moves down to the scan, so the other rows are not parsed.
+    """
+    probes, count = rows.where(F.pmod(F.xxhash64(row_key), F.lit(_ROWS_PER_PROBE)) == 0), F.col("count")
+    # Both rows of a pair are seldom probed, so a value that was met twice stands for many that were met once.
+    repeated = F.when(count > 1, F.greatest(count, F.lit(2 * _ROWS_PER_PROBE)))
+    counts, facts = materialize_and_measure(
+        probes.groupBy(value.alias("value")).count(), share=F.sum(repeated) / F.sum(count)
+    )
+    frequent = counts.where(count * _ROWS_PER_PROBE >= _FEWEST_ROWS_WORTH_A_TASK).orderBy(count.desc())
+    return facts["share"] or 0.0, [row.value for row in frequent.limit(_MOST_FREQUENT_VALUES).collect()]
+
+
 def _shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
